@@ -17,9 +17,15 @@ def emotion_rows(**templates: str) -> str:
     return f"inline(array({', '.join(rows)}))"
 
 
-def parsed_number(column: str) -> str:
-    """Text as a double, or null. Stricter than a cast, which also takes `1f` or `0x1p3`."""
-    return f"CASE WHEN {column} RLIKE r'{_DECIMAL_NUMBER}' THEN CAST({column} AS DOUBLE) END"
+def parsed_score(column: str) -> str:
+    """A score delivered as text. What is no number reads as infinite, which no load accepts.
+
+    This is stricter than a cast, which would also take `1f` or `0x1p3`.
+    """
+    return (
+        f"CASE WHEN {column} RLIKE r'{_DECIMAL_NUMBER}' THEN CAST({column} AS DOUBLE) "
+        f"WHEN {column} IS NOT NULL THEN double('inf') END"
+    )
 
 
 def zero_filled(score: str) -> str:

@@ -35,7 +35,8 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     nearby = checkpointed(nearby)
     radii = nearby.where(f"place = {k}").selectExpr("id", "distance AS radius")
     visits = _cells_in_reach(placed.join(radii, "id", "left"), placed, depth, fanout)
-    cells = visits.groupBy("cell").cogroup(placed.groupBy("cell"))
+    # Both sides descend from `placed`, and a cogroup needs fresh columns to tell them apart.
+    cells = visits.toDF(*visits.columns).groupBy("cell").cogroup(placed.groupBy("cell"))
     farther = cells.applyInPandas(lambda visitors, members: _search(visitors, members, k), _FOUND)
     best = top_k(nearby.union(farther).drop("place"), ["id"], ["distance", "neighbour"], k)
     return best.select(*nearby.columns)

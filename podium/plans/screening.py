@@ -6,7 +6,7 @@ Everything here works row by row, so it serves batch and streaming DataFrames al
 from pyspark.sql import DataFrame
 
 from podium.functions.dates import spoken_day
-from podium.functions.scores import overflows_float, parsed_number, per_emotion, zero_filled
+from podium.functions.scores import overflows_float, parsed_score, per_emotion, zero_filled
 from podium.plans.variants import Variant
 from podium.schema import DELIVERY_COLUMNS, EMOTIONS
 
@@ -28,13 +28,11 @@ def screen(delivery: DataFrame, variant: Variant) -> DataFrame:
     if absent := [name for name in ("row_id", *DELIVERY_COLUMNS) if name not in types]:
         raise MissingColumns(absent)
 
-    as_text = [emotion for emotion in EMOTIONS if types[emotion] == "string"]
     numbers = ", ".join(
-        f"{parsed_number(emotion) if emotion in as_text else f'double({emotion})'} AS {emotion}"
-        for emotion in EMOTIONS
+        f"double({parsed_score(name) if types[name] == 'string' else name}) AS {name}"
+        for name in EMOTIONS
     )
     bad_scores = per_emotion(overflows_float("scores.{e}"))
-    bad_scores += [f"({emotion} IS NOT NULL AND scores.{emotion} IS NULL)" for emotion in as_text]
     outside = "false"
     if variant.calendar:
         outside = "speech_day NOT BETWEEN DATE'{}' AND DATE'{}'".format(*variant.calendar)

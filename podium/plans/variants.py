@@ -53,3 +53,8 @@ def per_variant(compute: Callable[[Variant], DataFrame]) -> DataFrame:
     """The results for both variants in one table, told apart by a first column `variant`."""
     results = (compute(each).selectExpr(f"'{each.name}' AS variant", "*") for each in VARIANTS)
     return reduce(DataFrame.unionByName, results)
+
+
+def both_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of both deliveries in the source folder, each with its `variant`."""
+    return per_variant(lambda variant: variant.read(spark, source))

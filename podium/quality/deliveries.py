@@ -5,17 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.functions.scores import per_emotion
 from podium.functions.text import fingerprint
 from podium.operators.totals import aggregate
-from podium.plans.variants import VARIANTS, per_variant
+from podium.plans.variants import VARIANTS, both_deliveries
 from podium.schema import DELIVERY_COLUMNS
 from podium.sources.tables import literal_table
 
 _TEXT_COLUMNS = ("date", "speaker_name", "speaker_party_name", "text")
 
 
-def both_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    return per_variant(lambda variant: variant.read(spark, source))
-
-
 def latest_per_speech(deliveries: DataFrame, *fields: str) -> DataFrame:
     """One row per `speech_ref`, with the fields of the last row that each delivery has for it.
 

@@ -13,8 +13,8 @@ from podium.operators.execution import checkpointed
 from podium.operators.ranking import with_standing
 from podium.operators.totals import AVERAGE, aggregate, score_totals
 from podium.plans.screening import clean
-from podium.plans.variants import PROPORTIONAL, per_variant
-from podium.quality.deliveries import both_deliveries, latest_per_speech
+from podium.plans.variants import PROPORTIONAL, both_deliveries, per_variant
+from podium.quality.deliveries import latest_per_speech
 from podium.reports.leaderboards import rank_both_ways
 from podium.schema import EMOTIONS, SPEAKER
 

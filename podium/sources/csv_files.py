@@ -73,7 +73,10 @@ class CsvFormat(FileFormat):
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source = Folder(folder)
             for batch in batches:
-                ends = [self._end_states(source, piece) for piece in batch.to_pylist()]
+                ends = []
+                for piece in batch.to_pylist():
+                    with source.open(piece["file_name"]) as stream:
+                        ends.append(self.end_states(stream, piece))
                 yield batch.append_column("ends", pa.array(ends, pa.list_(pa.int32())))
 
         return _chain_states(pieces.mapInArrow(probe, f"{pieces.schema.toDDL()}, ends array<int>"))
@@ -98,20 +101,19 @@ class CsvFormat(FileFormat):
             raise RefusedFile("unreadable", str(error)) from error
         require_columns(header)
 
-    def _byte_range(self, piece: dict) -> tuple[int, int]:
-        start = piece["index"] * self.piece_bytes
-        return start, min(start + self.piece_bytes, piece["size"])
-
-    def _end_states(self, folder: Folder, piece: dict) -> list[int]:
+    def end_states(self, stream: BinaryIO, piece: dict) -> list[int]:
         """1 if the piece's lines end inside quotes, had they begun outside and inside them."""
         start, stop = self._byte_range(piece)
         lines = b""
         if stop < piece["size"]:
-            with folder.open(piece["file_name"]) as stream:
-                end = _seek_line(stream, stop)
-                lines = stream.read(end - _seek_line(stream, start))
+            end = _seek_line(stream, stop)
+            lines = stream.read(end - _seek_line(stream, start))
         return [int(not _QUOTES_CLOSED.fullmatch(opening + lines)) for opening in (b"", b'"')]
 
+    def _byte_range(self, piece: dict) -> tuple[int, int]:
+        start = piece["index"] * self.piece_bytes
+        return start, min(start + self.piece_bytes, piece["size"])
+
 
 def _chain_states(probed: DataFrame) -> DataFrame:
     """Derive each piece's starting state from the end states of the pieces before it.
