@@ -1,4 +1,5 @@
-"""Row-level and aggregate expressions, returned as Spark SQL text.
+"""Row-level expressions.
 
-They fit `selectExpr`, `where`, `expr` and hand-written SQL alike, and all run inside the JVM.
+All but `names` are Spark SQL text, which fits `selectExpr`, `where`, `expr` and hand-written SQL
+alike and runs inside the JVM.
 """

@@ -1,13 +1,14 @@
 """Finding politicians whom the loads split in two because a name was spelt differently."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from podium.functions.names import plain_form
 from podium.operators.execution import staged
 from podium.operators.graphs import connected_components
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
+from podium.reports.leaderboards import report_suite
+from podium.schema import POLITICIAN
 from podium.warehouse import WarehouseSource, open_warehouse
 
 
@@ -18,8 +19,7 @@ def speaker_name_groups(spark: SparkSession, source: WarehouseSource) -> DataFra
     one character is inserted, deleted or replaced, and a group is a chain of any length.
     """
     politicians = open_warehouse(spark, source).table("politician")
-    plain = F.pandas_udf(_plain_form, "string")("name")
-    names = staged(politicians.withColumn("plain", plain), "names")
+    names = staged(politicians.withColumn("plain", plain_form("name")), "names")
 
     spellings = aggregate(names, ["party", "plain"], "min(id) AS node")
     roots = connected_components(_one_edit_apart(spellings))
@@ -33,9 +33,23 @@ def speaker_name_groups(spark: SparkSession, source: WarehouseSource) -> DataFra
     )
 
 
-def _plain_form(names: pd.Series) -> pd.Series:
-    """In Python, because Spark SQL has no Unicode normalization."""
-    return names.str.normalize("NFC").str.lower().str.strip(" ").str.replace(" +", " ", regex=True)
+def merged_name_leaderboards(spark: SparkSession, source: WarehouseSource, k: int = 10) -> DataFrame:
+    """The twelve standard reports with each group of spellings counted as one speaker.
+
+    A misspelt name with one extreme speech would otherwise take a place on a leaderboard. A group
+    goes by the spelling that has the most speeches, and among equals by the lowest id.
+    """
+    warehouse = open_warehouse(spark, source)
+    counts = aggregate(warehouse.table("speech"), ["speaker"], "count(*)").toDF("id", "speeches")
+    groups = speaker_name_groups(spark, warehouse).selectExpr("politician_id AS id", "group_id")
+    members = staged(warehouse.table("politician").join(groups, "id"), "name-groups")
+    usual = aggregate(
+        members.join(counts, "id", "left"),
+        ["group_id"],
+        "min_by(name, struct(-coalesce(speeches, 0), id)) AS name",
+    )
+    renamed = lookup(members.drop("name"), usual, ["group_id"]).select(*POLITICIAN.columns)
+    return report_suite(spark, warehouse.replacing(politician=renamed), k)
 
 
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:

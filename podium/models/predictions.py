@@ -1,11 +1,15 @@
 """Learning a speech's party and scores from its words, to suggest them where they are missing.
 
-Both models are tables of word weights. They are learned by aggregation and applied by a join,
-so neither the speeches nor the vocabulary need to fit on one machine. Every fifth speech id is
-held out of training and marked 'test', so that users can measure the models themselves.
+Both models are word weights learned by aggregation, in a fixed number of passes. Speeches whose
+id is divisible by five are held out of training and marked 'test', so that users can measure
+the models themselves. Every speech gets a prediction.
 """
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.functions.scores import emotion_rows, per_emotion
 from podium.functions.text import distinct_words
@@ -19,6 +23,7 @@ from podium.warehouse import WarehouseSource, open_warehouse
 # adding, so equal speeches get exactly equal predictions.
 _UNIT = 1 << 30
 
+_PARTY_VOCABULARY_SIZE = 10_000
 _COUNT_SMOOTHING = 0.1
 
 # A word moves a score if its effect is this many standard errors from 0. Ridge shrinkage keeps
@@ -34,20 +39,25 @@ def party_from_speech(spark: SparkSession, source: WarehouseSource) -> DataFrame
         "speech_id", _split("party_name"), "party_name", f"{distinct_words('text')} AS words"
     )
     speeches = staged(speeches, "words")
-    training = speeches.where("split = 'train'").withColumnRenamed("party_name", "candidate")
-    priors = staged(aggregate(training, ["candidate"], f"{_fixed('ln(count(*))')} AS prior"), "priors")
-
-    key = ["speech_id", "split", "party_name"]
-    clues = staged(_party_weights(training).join(priors, "candidate"), "weights")
-    uses = speeches.selectExpr(*key, "explode_outer(words) AS word").join(clues, "word", "left")
-    evidence = aggregate(uses, [*key, "candidate"], "max(prior) + sum(weight) AS support")
-    best = aggregate(evidence, key, "max(struct(support, candidate)) AS best")
-
-    # Weights are positive, so of the parties without a clue only the commonest can win.
-    commonest = priors.selectExpr("max(struct(prior AS support, candidate))").scalar()
-    return best.withColumn("fallback", commonest).selectExpr(
-        *key, "greatest(best, fallback).candidate AS predicted_party"
-    )
+    training = speeches.where("split = 'train'")
+    if training.isEmpty():
+        predicted = speeches.selectExpr("*", "string(NULL) AS predicted_party")
+    else:
+        predicted = fit_party_model(training).transform(speeches)
+    return predicted.select("speech_id", "split", "party_name", "predicted_party")
+
+
+def fit_party_model(training: DataFrame) -> PipelineModel:
+    """Learn from `words` and `party_name` a savable model that adds `predicted_party`."""
+    strengths = aggregate(keywords(training, "party_name"), ["word"], "max(keyness) AS keyness")
+    telling = strengths.orderBy(F.desc("keyness"), "word").limit(_PARTY_VOCABULARY_SIZE)
+    # The empty word never occurs, so without keywords the model names the commonest party.
+    vocabulary = [row.word for row in telling.collect()] or [""]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    parties = StringIndexer(inputCol="party_name", outputCol="label").fit(training)
+    bayes = NaiveBayes(smoothing=_COUNT_SMOOTHING, rawPredictionCol="", probabilityCol="")
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_party", labels=parties.labels)
+    return PipelineModel([counter, bayes.fit(parties.transform(counter.transform(training))), naming])
 
 
 def scores_from_text(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -76,12 +86,6 @@ def scores_from_text(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     )
 
 
-def _party_weights(training: DataFrame) -> DataFrame:
-    """Per party and keyword, the logarithm of how much more often the party uses the word."""
-    lift = f"ln((seen + {_COUNT_SMOOTHING}D) / (expected + {_COUNT_SMOOTHING}D))"
-    return keywords(training, "candidate").selectExpr("word", "candidate", f"{_fixed(lift)} AS weight")
-
-
 def _emotion_weights(training: DataFrame) -> DataFrame:
     """Per word and emotion, the slope of the score on the word's share of a speech's words."""
     moments = per_emotion("struct(avg({e}) AS mean, stddev_pop({e}) AS spread) AS {e}")

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys of the same name, null matching null, in a form that survives a hot key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out
-    of a shuffle. A table that was just grouped by the keys would skip its shuffle and so pin
-    the hot key to one task. Joining on the keys as one struct prevents that, and costs nothing
-    when the table turns out small enough to broadcast.
+    of a shuffle. In a plain join, a table that was just grouped by the keys skips its shuffle
+    and so pins the hot key to one task. A null-safe join partitions both sides anew, and costs
+    nothing extra when the table turns out small enough to broadcast.
     """
-    packed = f"struct({', '.join(keys)}) AS _key"
-    values = table.selectExpr(packed, *(name for name in table.columns if name not in keys))
-    return rows.selectExpr("*", packed).join(values, "_key", how).drop("_key")
+    theirs = {key: f"_their_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())

@@ -1,6 +1,6 @@
-"""Top lists, ranks and exact quantiles within groups of any size."""
+"""Top lists and ranks within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,31 +25,8 @@ def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     Every kind of rank follows from these three. The rows are read twice and matched on the
     value, so checkpoint them if it is a floating-point aggregate.
     """
-    return lookup(rows, _standings(rows, group, value), [*group, value])
-
-
-def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Per group, `row_count` and a column for each named quantile, interpolated linearly."""
-
-    def value_at(position: str) -> str:
-        holds = f"{position} BETWEEN below AND below + level - 1"
-        return f"max(CAST({value} AS DOUBLE)) FILTER (WHERE {holds})"
-
-    def quantile(name: str, share: float) -> str:
-        position = f"({share}D * (row_count - 1))"
-        lower, upper = value_at(f"floor{position}"), value_at(f"ceil{position}")
-        between = f"{lower} + ({position} - floor{position}) * ({upper} - {lower})"
-        return f"IF({lower} = {upper}, {lower}, {between}) AS {name}"
-
-    values = _standings(rows, group, value).selectExpr("*", "below + level + above AS row_count")
-    measures = [quantile(name, share) for name, share in quantiles.items()]
-    return aggregate(values, [*group, "row_count"], *measures)
-
-
-def _standings(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     counts = aggregate(rows, [*group, value], "count(*) AS level")
-    return running_total(counts, group, [value], "level").selectExpr(
+    standings = running_total(counts, group, [value], "level").selectExpr(
         *group, value, "earlier AS below", "level", "total - earlier - level AS above"
     )
+    return lookup(rows, standings, [*group, value])

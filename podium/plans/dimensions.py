@@ -10,11 +10,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from podium.functions.dates import spoken_day
 from podium.operators.execution import checkpointed
 from podium.operators.joins import lookup
 from podium.operators.ordering import with_new_ids
 from podium.operators.totals import aggregate
-from podium.plans.screening import screen
 from podium.plans.variants import AS_IS, FIXED_CALENDAR, PROPORTIONAL, DayRange, per_variant
 from podium.schema import DATE_DIM, PARTY, POLITICIAN, TABLES, Table
 from podium.sources.store import TableStore
@@ -35,7 +35,7 @@ def calendar(spark: SparkSession, first: date, last: date, above: int = 0) -> Da
 
 def delivered_days(delivery: DataFrame) -> DayRange | None:
     """The first and last readable day of a delivery, if it has any."""
-    first, last = screen(delivery, AS_IS).selectExpr("min(speech_day)", "max(speech_day)").first()
+    first, last = _days(delivery).selectExpr("min(date)", "max(date)").first()
     return first and (first, last)
 
 
@@ -155,8 +155,7 @@ def calendar_from_data(spark: SparkSession, source: str) -> DataFrame:
 
 def calendar_fixed(spark: SparkSession, source: str, days: DayRange = FIXED_CALENDAR) -> DataFrame:
     """The proportional calendar, with the number of delivered rows that fall on each day."""
-    screened = screen(PROPORTIONAL.read(spark, source), PROPORTIONAL)
-    counts = aggregate(screened.selectExpr("speech_day AS date"), ["date"], "count(*) AS rows")
+    counts = aggregate(_days(PROPORTIONAL.read(spark, source)), ["date"], "count(*) AS rows")
     counted = calendar(spark, *days).join(counts, "date", "left")
     return counted.selectExpr(*DATE_DIM.columns, "coalesce(rows, 0) AS delivered_rows")
 
@@ -189,6 +188,10 @@ def merge_calendar(spark: SparkSession, source: str, target: str | None = None)
     return _with_stored_id(store, source, "date_dim")
 
 
+def _days(delivery: DataFrame) -> DataFrame:
+    return delivery.selectExpr(f"{spoken_day('date')} AS date")
+
+
 def _parties(rows: DataFrame) -> DataFrame:
     return with_new_ids(party_names(rows), PARTY.unique)
 

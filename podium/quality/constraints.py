@@ -107,8 +107,8 @@ def read_staged(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def _with_staged_rows(spark: SparkSession, source: str) -> Warehouse:
-    stored, staged = open_warehouse(spark, source).table, read_staged(spark, source)
-    return Warehouse(lambda name: stored(name).union(staged[name]) if name in staged else stored(name))
+    stored, staged = open_warehouse(spark, source), read_staged(spark, source)
+    return stored.replacing(**{name: stored.table(name).union(staged[name]) for name in staged})
 
 
 def _keys(warehouse: Warehouse, table: str, rules: Sequence[Rule]) -> DataFrame | None:

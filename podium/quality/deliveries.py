@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.functions.scores import per_emotion
 from podium.functions.text import fingerprint
 from podium.operators.totals import aggregate
-from podium.plans.variants import VARIANTS, both_deliveries
+from podium.plans.screening import screen
+from podium.plans.variants import VARIANTS, both_deliveries, per_variant
 from podium.schema import DELIVERY_COLUMNS
 from podium.sources.tables import literal_table
 
@@ -62,6 +63,20 @@ def delivery_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def load_dry_run(spark: SparkSession, source: str) -> DataFrame:
+    """What each load would do, without writing: its rows by outcome, and the days they span."""
+    screened = per_variant(lambda variant: screen(variant.read(spark, source), variant))
+    return aggregate(
+        screened.selectExpr("*", "coalesce(reject_reason, 'accepted') AS outcome"),
+        ["variant", "outcome"],
+        "count(*) AS row_count",
+        "count_if(score_total = 0) AS zero_sum_rows",
+        "min(row_id) AS first_row_id",
+        "min(speech_day) AS first_day",
+        "max(speech_day) AS last_day",
+    )
+
+
 def reconcile_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Per speech, whether both dictionaries were last given the same date, names and text."""
     fields = (*_TEXT_COLUMNS[:-1], f"{fingerprint('text')} AS text")

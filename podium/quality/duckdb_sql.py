@@ -1,6 +1,6 @@
 """What the checks of this package return, stated independently in DuckDB SQL for the tests."""
 
-from podium.plans.duckdb_sql import DELIVERIES_SQL
+from podium.plans.duckdb_sql import DELIVERIES_SQL, SPEECHES_SQL, each
 from podium.schema import DELIVERY_COLUMNS, EMOTIONS
 
 _WITH_STAGED = """
@@ -96,3 +96,35 @@ SELECT speech_ref, scored_rows, counted_rows,
     CASE WHEN status = 'differs' THEN unequal END AS differing_columns
 FROM compared
 """
+
+LOAD_DRY_RUN_SQL = f"""
+WITH {DELIVERIES_SQL}
+SELECT variant, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS row_count,
+    count(*) FILTER (total = 0) AS zero_sum_rows, min(row_id) AS first_row_id,
+    min(speech_day) AS first_day, max(speech_day) AS last_day
+FROM screened GROUP BY ALL
+"""
+
+REPEATED_SPEECHES_SQL = f"""
+WITH {SPEECHES_SQL}
+SELECT min(speech_id) AS first_speech_id, max(speech_id) AS last_speech_id, count(*) AS copies,
+    speech_day, speaker_name, party_name
+FROM flat
+WHERE politician_id IS NOT NULL AND speech_day IS NOT NULL AND text IS NOT NULL
+    AND anger IS NOT NULL
+GROUP BY politician_id, speech_day, speaker_name, party_name, text, {each("{e}")}
+HAVING copies > 1
+"""
+
+PARTY_SPELLINGS_SQL = f"""
+WITH {DELIVERIES_SQL}, spellings AS (
+    SELECT speaker_party_name AS party_name, count(*) AS row_count FROM delivered
+    WHERE party_name IS NOT NULL GROUP BY ALL
+)
+SELECT party_name, first(party_name) OVER alike AS usual_name, row_count FROM spellings
+WINDOW alike AS (
+    PARTITION BY regexp_replace(trim(lower(nfc_normalize(party_name)), ' '), ' +', ' ', 'g')
+    ORDER BY row_count DESC, party_name
+)
+QUALIFY party_name != usual_name
+"""

@@ -1,4 +1,4 @@
-"""Comparing the two scoring dictionaries, straight from their deliveries."""
+"""Comparing the two scoring dictionaries, starting from their deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +9,14 @@ from podium.functions.scores import (
     per_emotion,
     zero_filled,
 )
-from podium.operators.execution import checkpointed
+from podium.operators.execution import checkpointed, scratch_folder
 from podium.operators.ranking import with_standing
 from podium.operators.totals import AVERAGE, aggregate, score_totals
+from podium.plans.load import load_both_with_report
 from podium.plans.screening import clean
 from podium.plans.variants import PROPORTIONAL, both_deliveries, per_variant
 from podium.quality.deliveries import latest_per_speech
-from podium.reports.leaderboards import rank_both_ways
+from podium.reports.leaderboards import rank_both_ways, report_suite
 from podium.schema import EMOTIONS, SPEAKER
 
 
@@ -27,6 +28,13 @@ def compare_dictionaries(spark: SparkSession, source: str, k: int = 10) -> DataF
     return ranked.select("variant", "emotion", "direction", "place", *SPEAKER, "average_score")
 
 
+def load_and_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The whole routine in one job: run both loads, then the twelve reports on each warehouse."""
+    target = target or scratch_folder(spark, "warehouses")
+    load_both_with_report(spark, source, target)
+    return per_variant(lambda variant: report_suite(spark, f"{target}/{variant.name}"))
+
+
 def dictionary_rank_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Per emotion, Spearman's correlation of the mean scores of speakers that both variants have."""
     sides = {"scored": "variant = 'as_is'", "counted": "variant != 'as_is'"}

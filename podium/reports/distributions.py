@@ -5,7 +5,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.scores import dominant_emotion, emotion_rows, per_emotion
-from podium.operators.ranking import exact_quantiles
+from podium.operators.execution import staged
+from podium.operators.quantiles import exact_quantiles
 from podium.operators.totals import aggregate
 from podium.schema import EMOTIONS
 from podium.warehouse import WarehouseSource, open_warehouse
@@ -46,7 +47,8 @@ def score_histograms(spark: SparkSession, source: WarehouseSource, bins: int = 6
 
 def party_score_quartiles(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Exact box-plot figures per party and emotion, without gathering a party in one task."""
-    scores = _party_speeches(spark, source).selectExpr("party_name", emotion_rows(score="{e}"))
+    speeches = staged(_party_speeches(spark, source).select("party_name", *EMOTIONS), "scores")
+    scores = speeches.selectExpr("party_name", emotion_rows(score="{e}"))
     figures = exact_quantiles(scores, ["party_name", "emotion"], "score", _BOX_PLOT)
     return figures.withColumnRenamed("row_count", "speech_count")
 

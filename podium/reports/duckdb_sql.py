@@ -289,6 +289,18 @@ SELECT variant, emotion, direction,
 FROM means, {_DIRECTIONS} QUALIFY place <= 10
 """
 
+_VARIANT_REPORTS = f"""
+SELECT '{{0}}' AS variant, * FROM (
+    WITH spoken AS (FROM accepted WHERE variant = '{{0}}')
+    {LEADERBOARDS_SQL}
+    UNION ALL SELECT 'total_speeches', 1, NULL, NULL, count(*) FROM spoken
+)"""
+
+LOAD_AND_REPORT_SQL = f"""
+WITH {DELIVERIES_SQL}
+{_VARIANT_REPORTS.format("as_is")} UNION ALL {_VARIANT_REPORTS.format("proportional")}
+"""
+
 DICTIONARY_RANK_AGREEMENT_SQL = f"""
 WITH {_SPEAKER_MEANS}, paired AS (
     SELECT emotion, s.average_score AS x, c.average_score AS y

@@ -49,6 +49,6 @@ class Folder:
 
     def _entries(self) -> list[fs.FileInfo]:
         """Entries in name order, without those that Spark treats as hidden."""
-        entries = self._files.get_file_info(fs.FileSelector(self._root, allow_not_found=True))
+        entries = self._files.get_file_info(fs.FileSelector(self._root)) if self.exists() else []
         visible = (entry for entry in entries if not entry.base_name.startswith((".", "_")))
         return sorted(visible, key=lambda entry: entry.base_name)

@@ -17,7 +17,6 @@ from collections.abc import Container
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.sources.folders import Folder
@@ -83,25 +82,20 @@ class TableStore:
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
         """Add rows. An integer expression `part` lets them be read and replaced part by part."""
-        if table in self._tables and rows.schema.simpleString() != self._schema(table).simpleString():
+        if table in self._tables and _columns(rows.schema) != _columns(self._schema(table)):
             raise ValueError(f"The rows do not have the columns of {table}")
-        name, path = self._new_folder(table)
         if part is None:
-            rows.write.parquet(path)
-            folders = [name]
+            folders = [self._write(table, rows)]
         else:
-            _write_partitioned(rows.withColumn("part", F.expr(part)), "part", path)
-            folders = [f"{name}/{leaf}" for leaf in Folder(path).subfolders()]
+            name = self._write(table, rows.selectExpr("*", f"{part} AS part"), "part")
+            leaves = Folder(f"{self.root}/{table}/{name}").subfolders()
+            folders = [f"{name}/{leaf}" for leaf in leaves]
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
         entry["folders"] += folders
 
-    def replace(self, table: str, rows: DataFrame, folder_per: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, folder_per: str | None = None, **options) -> None:
         """Make the rows the whole table, optionally with a subfolder per value of a column."""
-        name, path = self._new_folder(table)
-        if folder_per is None:
-            rows.write.parquet(path)
-        else:
-            _write_partitioned(rows, folder_per, path)
+        name = self._write(table, rows, folder_per, **options)
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": [name]}
 
     def replace_parts(self, table: str, rows: DataFrame, part: str, parts: Container[int]) -> None:
@@ -128,16 +122,19 @@ class TableStore:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
-    def _new_folder(self, table: str) -> tuple[str, str]:
+    def _write(self, table: str, rows: DataFrame, folder_per: str | None = None, **options) -> str:
         if not re.fullmatch(r"[A-Za-z][\w-]*", table):
             raise ValueError(f"Use only letters, digits, '_' and '-' in a name: {table!r}")
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        return name, f"{self.root}/{table}/{name}"
+        if folder_per:
+            # This gathers small values into few files and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", folder_per)
+        rows.write.options(**options).parquet(f"{self.root}/{table}/{name}", partitionBy=folder_per)
+        return name
 
 
-def _write_partitioned(rows: DataFrame, column: str, path: str) -> None:
-    """Rebalancing gathers small values into few files and spreads a large one over many tasks."""
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+def _columns(schema: StructType) -> list[tuple]:
+    return [(field.name, field.dataType) for field in schema]
 
 
 def _part(folder: str) -> int:

@@ -16,10 +16,10 @@ from podium.sources.tables import table_path
 # Spark ignores an arriving file that is older than this, compared with the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 10_000
 
 _REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 4 << 20
+_REPLAY_ROWS_PER_FILE = 100_000
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -36,16 +36,16 @@ def batch_size(folder: str) -> int:
 def replay(spark: SparkSession, source: str, variant: Variant, target: str) -> DataFrame:
     """A whole stored delivery as a stream of several batches, as needed for a backfill.
 
-    A delivery of many files is streamed where it lies. One that is a single file is first cut
+    A delivery of many files is streamed where it lies. One with too few files is first cut
     up under the target, where a restarted stream finds the same files again.
     """
     folder = table_path(source, variant.delivery)
-    if size := Folder(source).file_sizes().get(folder.rpartition("/")[2]):
+    if len(Folder(folder).file_sizes()) < _REPLAY_BATCHES:
         copies = TableStore(spark, f"{target}/replay")
         if variant.delivery not in copies.tables:
-            files = _REPLAY_BATCHES * math.ceil(size / _REPLAY_BATCHES / _REPLAY_FILE_BYTES)
-            rows = variant.read(spark, source).repartitionByRange(files, "row_id")
-            copies.replace(variant.delivery, rows)
+            rows = variant.read(spark, source)
+            per_file = min(math.ceil(rows.count() / _REPLAY_BATCHES), _REPLAY_ROWS_PER_FILE)
+            copies.replace(variant.delivery, rows, maxRecordsPerFile=per_file)
             copies.publish()
         (folder,) = copies.paths(variant.delivery)
     return watch(spark, folder, batch_size(folder))

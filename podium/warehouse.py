@@ -32,13 +32,20 @@ class Warehouse:
     def in_store(cls, store: TableStore) -> "Warehouse":
         return cls(lambda name: store.read(name, TABLES[name].schema))
 
+    def replacing(self, **tables: DataFrame) -> "Warehouse":
+        """This warehouse with some tables exchanged, say for the speeches of one year only."""
+        return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
+
     def speeches(self) -> DataFrame:
         return self.table("speech").withColumnRenamed("id", "speech_id")
 
     def scored_speeches(self, how: str = "inner") -> DataFrame:
-        """Speeches with their five scores."""
+        return self.with_scores(self.speeches(), how)
+
+    def with_scores(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Follow the key `score_id` to the five scores."""
         scores = self.table("speech_score").withColumnRenamed("id", "score_id")
-        return self.speeches().join(scores, "score_id", how)
+        return rows.join(scores, "score_id", how)
 
     def with_day(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Follow the key `speech_date` to `speech_day`, `year` and `month`."""

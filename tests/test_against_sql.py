@@ -4,7 +4,7 @@ import pytest
 
 from podium.plans import corrections, dimensions, exports, load, recovery, staged
 from podium.plans import duckdb_sql as plan_sql
-from podium.quality import constraints, deliveries
+from podium.quality import constraints, deliveries, repeats
 from podium.quality import duckdb_sql as quality_sql
 from podium.reports import (
     dictionaries,
@@ -39,7 +39,10 @@ CHECKS = [
     constraints.foreign_key_audit,
     constraints.unreferenced_rows,
     deliveries.delivery_profile,
+    deliveries.load_dry_run,
     deliveries.reconcile_deliveries,
+    repeats.repeated_speeches,
+    repeats.party_spellings,
 ]
 REPORTS = [
     leaderboards.total_speeches,
@@ -73,6 +76,7 @@ REPORTS = [
     speeches.emotion_transitions,
     speeches.word_emotion_means,
     dictionaries.compare_dictionaries,
+    dictionaries.load_and_report,
     dictionaries.dictionary_rank_agreement,
     dictionaries.dictionary_dominant_agreement,
     dictionaries.dictionary_calibration,

@@ -13,15 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.models.debates import debate_centrality, speaker_day_effects
-from podium.models.names import speaker_name_groups
+from podium.models.names import merged_name_leaderboards, speaker_name_groups
 from podium.models.predictions import party_from_speech, scores_from_text
 from podium.models.profiles import similar_speakers, speaker_clusters
 from podium.models.topics import topic_emotions
 from podium.plans.duckdb_sql import each
+from podium.reports.duckdb_sql import REPORT_SUITE_SQL
 from podium.schema import EMOTIONS
 from podium.warehouse import Warehouse, open_warehouse
 from tests.datasets import calendar_row, write_tables
-from tests.helpers import ask, assert_rows, rows_of
+from tests.helpers import ask, assert_matches_sql, assert_rows, rows_of
 
 
 def profiles(folder: str) -> tuple[list[tuple], np.ndarray]:
@@ -137,14 +138,28 @@ def test_name_groups_link_one_edit_but_not_a_swap(spark, tmp_path):
     assert_rows(speaker_name_groups(spark, folder), plain_name_groups(politicians))
 
 
+def test_merged_leaderboards_count_a_group_under_its_usual_spelling(spark, tables, tmp_path):
+    politicians = ask(tables, "FROM politician")
+    speeches = Counter(speaker for (speaker,) in ask(tables, "SELECT speaker FROM speech"))
+    groups = sorted(plain_name_groups(politicians), key=lambda row: (speeches[row[0]], -row[0]))
+    usual = {group: name for _, name, group, _ in groups}
+    names = {key: usual[group] for key, _, group, _ in groups}
+    renamed = write_tables(
+        tmp_path,
+        politician=[(key, names[key], party) for key, _, party in politicians],
+        **{name: ask(tables, f"FROM {name}") for name in ("party", "speech", "speech_score")},
+    )
+    assert_matches_sql(merged_name_leaderboards(spark, tables), renamed, REPORT_SUITE_SQL)
+
+
 def with_other_test_labels(spark, folder: str) -> Warehouse:
     """The warehouse with all held-out speeches given to one speaker and one score row."""
-    stored = open_warehouse(spark, folder).table
-    labels = stored("speech").dropna().first()
-    speech = stored("speech").withColumns(
+    stored = open_warehouse(spark, folder)
+    labels = stored.table("speech").dropna().first()
+    speech = stored.table("speech").withColumns(
         {key: F.expr(f"IF(id % 5 = 0, {labels[key]}, {key})") for key in ("speaker", "score_id")}
     )
-    return Warehouse(lambda name: speech if name == "speech" else stored(name))
+    return stored.replacing(speech=speech)
 
 
 def test_party_model_beats_the_commonest_party_without_seeing_test_labels(spark, sample):

@@ -10,7 +10,8 @@ from podium.operators.graphs import connected_components
 from podium.operators.joins import lookup
 from podium.operators.neighbours import nearest_neighbours
 from podium.operators.ordering import consecutive_pairs, with_new_ids, with_runs
-from podium.operators.ranking import exact_quantiles, with_standing
+from podium.operators.quantiles import exact_quantiles
+from podium.operators.ranking import with_standing
 from podium.operators.totals import aggregate
 from podium.sources.tables import literal_table
 from tests.helpers import assert_rows, executed_plan, rows_of, settings
