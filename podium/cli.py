@@ -18,7 +18,7 @@ from podium.plans.append import append
 from podium.plans.file_load import load_folder
 from podium.plans.load import BrokenWarehouse, load, load_both_with_report
 from podium.plans.variants import VARIANTS, Variant
-from podium.quality import constraints, deliveries
+from podium.quality import constraints, deliveries, repeats
 from podium.reports import (
     dictionaries,
     distributions,
@@ -53,7 +53,7 @@ _STREAMS = {
 _REPORT_MODULES = (
     *(leaderboards, speakers, speeches, timeline, distributions, dictionaries, estimates),
     *(debates, names, predictions, profiles, topics),
-    *(constraints, deliveries),
+    *(constraints, deliveries, repeats),
 )
 
 Arguments = argparse.Namespace
@@ -158,6 +158,11 @@ def _tables(spark: SparkSession, args: Arguments) -> dict:
     return {table: store.paths(table) for table in store.tables}
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> list:
+    """List the folders of a target that no published table uses any more."""
+    return TableStore(spark, args.target).superseded_paths()
+
+
 def _export_flat(spark: SparkSession, args: Arguments) -> dict:
     """Write a warehouse as one wide table with a folder per year."""
     exports.flat_speech_export(spark, args.source, args.target)
@@ -244,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     reporter.add_argument("--options", type=json.loads, default={}, help='as JSON, e.g. {"k": 3}')
     command(_sql, "source question", table)
     command(_tables, "target")
+    command(_superseded, "target")
     command(_export_flat, "source target")
     command(_export_database, "source url").add_argument("--connections", type=int, default=8)
     command(_stream, "source target", stream).add_argument("job", choices=_STREAMS)

@@ -22,9 +22,9 @@ def debate_centrality(
     """
     warehouse = open_warehouse(spark, source)
     speeches = warehouse.with_known_speaker(warehouse.with_day(warehouse.speeches()))
-    turns = consecutive_pairs(speeches, "speech_date", "speech_id", "speaker").toDF("target", "source")
-    links = aggregate(turns.where("source != target"), ["source", "target"], "count(*) AS weight")
-    links = staged(links, "replies")
+    turns = consecutive_pairs(speeches, "speech_date", "speech_id", "speaker")
+    links = aggregate(turns.where("later != earlier"), ["later", "earlier"], "count(*)")
+    links = staged(links.toDF("source", "target", "weight"), "replies")
     ranks = pagerank(speeches.selectExpr("speaker AS node").distinct(), links, iterations, damping)
     replies = aggregate(links, ["target"], "sum(weight)").toDF("node", "replies")
     return ranks.join(replies, "node", "left").selectExpr(

@@ -33,7 +33,9 @@ def speaker_name_groups(spark: SparkSession, source: WarehouseSource) -> DataFra
     )
 
 
-def merged_name_leaderboards(spark: SparkSession, source: WarehouseSource, k: int = 10) -> DataFrame:
+def merged_name_leaderboards(
+    spark: SparkSession, source: WarehouseSource, k: int = 10
+) -> DataFrame:
     """The twelve standard reports with each group of spellings counted as one speaker.
 
     A misspelt name with one extreme speech would otherwise take a place on a leaderboard. A group
@@ -60,6 +62,7 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     is linked only to the pattern's lowest id. A pattern holds at most one spelling per
     character of the alphabet, so none can grow hot.
     """
+    # Even gaps lie between two characters, and odd gaps blank one.
     gaps = spellings.selectExpr("*", "explode(sequence(0, 2 * length(plain))) AS gap")
     patterns = gaps.selectExpr(
         "node",
@@ -67,4 +70,5 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         "gap DIV 2 AS position",
         "unhex(sha2(left(plain, gap DIV 2) || substr(plain, (gap + 3) DIV 2), 256)) AS rest",
     )
-    return patterns.selectExpr("node", "min(node) OVER (PARTITION BY party, position, rest) AS other")
+    lowest = "min(node) OVER (PARTITION BY party, position, rest) AS lowest"
+    return patterns.selectExpr("node", lowest)

@@ -8,7 +8,7 @@ the models themselves. Every speech gets a prediction.
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.scores import emotion_rows, per_emotion
@@ -56,21 +56,24 @@ def fit_party_model(training: DataFrame) -> PipelineModel:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     parties = StringIndexer(inputCol="party_name", outputCol="label").fit(training)
     bayes = NaiveBayes(smoothing=_COUNT_SMOOTHING, rawPredictionCol="", probabilityCol="")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_party", labels=parties.labels)
-    return PipelineModel([counter, bayes.fit(parties.transform(counter.transform(training))), naming])
+    fitted = bayes.fit(parties.transform(counter.transform(training)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_party", labels=parties.labels)
+    return PipelineModel([counter, fitted, names])
 
 
-def scores_from_text(spark: SparkSession, source: WarehouseSource) -> DataFrame:
+def scores_from_text(
+    spark: SparkSession, source: WarehouseSource, usual_range: tuple[float, float] = (0.0, 1.0)
+) -> DataFrame:
     """Estimate every speech's five scores from a lexicon learned on the scored speeches.
 
     A speech's signal is the mean weight of its words. A least-squares line per emotion turns
-    the signal into a score, which corrects for words that tend to come together.
+    the signal into a score, which corrects for words that tend to come together. In training,
+    scores are clipped to the usual range, so that one wild value cannot spoil the model.
     """
-    speeches = open_warehouse(spark, source).scored_speeches("left").selectExpr(
-        "speech_id", _split("anger"), *EMOTIONS, f"{distinct_words('text')} AS words"
-    )
+    columns = ("speech_id", _split("anger"), *EMOTIONS, f"{distinct_words('text')} AS words")
+    speeches = open_warehouse(spark, source).scored_speeches("left").selectExpr(*columns)
     speeches = staged(speeches, "words")
-    lexicon = staged(_emotion_weights(speeches.where("split = 'train'")), "weights")
+    lexicon = staged(_emotion_weights(_training(speeches, usual_range)), "lexicon")
 
     key = ["speech_id", "split", *EMOTIONS]
     uses = speeches.selectExpr(*key, "explode_outer(words) AS word").join(lexicon, "word", "left")
@@ -78,41 +81,48 @@ def scores_from_text(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     signals = staged(aggregate(uses, key, *means), "signals")
 
     slope = "coalesce(regr_slope({e}, signal_{e}), 0)"
-    lines = per_emotion(f"struct({slope} AS slope, avg({{e}}) - {slope} * avg(signal_{{e}}) AS base) AS {{e}}")
-    fitted = signals.where("split = 'train'").selectExpr(f"struct({', '.join(lines)})").scalar()
+    base = f"avg({{e}}) - {slope} * avg(signal_{{e}})"
+    line = _overall(_training(signals, usual_range), f"{slope} AS slope, {base} AS base")
     estimate = "line.{e}.base + line.{e}.slope * signal_{e}"
-    return signals.withColumn("line", fitted).selectExpr(
+    return signals.withColumn("line", line).selectExpr(
         "speech_id", emotion_rows(split="split", score="{e}", predicted_score=estimate)
     )
 
 
 def _emotion_weights(training: DataFrame) -> DataFrame:
     """Per word and emotion, the slope of the score on the word's share of a speech's words."""
-    moments = per_emotion("struct(avg({e}) AS mean, stddev_pop({e}) AS spread) AS {e}")
-    overall = training.selectExpr(f"struct({', '.join(moments)})").scalar()
-    uses = training.selectExpr("explode(words) AS word", "try_divide(1, size(words)) AS share", *EMOTIONS)
+    shares = training.selectExpr("words", "try_divide(1, size(words)) AS share", *EMOTIONS)
     sums = aggregate(
-        uses,
+        shares.selectExpr("explode(words) AS word", "share", *EMOTIONS),
         ["word"],
         "sum(share) AS shares",
         "sum(share * share) AS squares",
         *per_emotion("sum(share * {e}) AS {e}"),
     )
+    overall = _overall(training, "avg({e}) AS mean, stddev_pop({e}) AS spread")
     effect = "({e} - shares * overall.{e}.mean)"
     is_clear = f"abs{effect} > {_MIN_STANDARD_ERRORS} * overall.{{e}}.spread * sqrt(squares)"
-    weight = _fixed(f"{effect} / (squares + {_RIDGE})")
+    weight = f"bigint({effect} / (squares + {_RIDGE}) * {_UNIT})"
     weights = sums.withColumn("overall", overall).selectExpr(
         "word", *per_emotion(f"IF({is_clear}, {weight}, NULL) AS weight_{{e}}")
     )
     return weights.dropna("all", subset=per_emotion("weight_{e}"))
 
 
+def _training(speeches: DataFrame, usual_range: tuple[float, float]) -> DataFrame:
+    low, high = usual_range
+    clipped = {name: F.expr(f"least(greatest({name}, {low}D), {high}D)") for name in EMOTIONS}
+    return speeches.where("split = 'train'").withColumns(clipped)
+
+
+def _overall(rows: DataFrame, measures: str) -> Column:
+    """Measures over all rows for each emotion, as one value that any query can use."""
+    per_score = per_emotion(f"struct({measures}) AS {{e}}")
+    return rows.selectExpr(f"struct({', '.join(per_score)})").scalar()
+
+
 def _split(label: str) -> str:
     return (
         f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN speech_id % 5 = 0 THEN 'test' "
         "ELSE 'train' END AS split"
     )
-
-
-def _fixed(weight: str) -> str:
-    return f"bigint({weight} * {_UNIT})"

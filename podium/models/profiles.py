@@ -1,6 +1,9 @@
 """Speakers as points in the space of their five mean scores."""
 
+import json
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from podium.functions.scores import per_emotion
 from podium.operators.execution import checkpointed
@@ -24,7 +27,9 @@ def similar_speakers(spark: SparkSession, source: WarehouseSource, k: int = 5) -
     return named.select(*SPEAKER, "place", "neighbour_name", "neighbour_party", "distance")
 
 
-def speaker_clusters(spark: SparkSession, source: WarehouseSource, iterations: int = 10) -> DataFrame:
+def speaker_clusters(
+    spark: SparkSession, source: WarehouseSource, iterations: int = 10
+) -> DataFrame:
     """Group speakers into up to five emotional types by k-means.
 
     Each speaker starts in the cluster of their strongest emotion, so the result needs no seed.
@@ -39,7 +44,7 @@ def speaker_clusters(spark: SparkSession, source: WarehouseSource, iterations: i
             break
         members, centres = _join_nearest(profiles, moved), moved
     sizes = aggregate(members, ["cluster"], "count(*) AS cluster_size")
-    return lookup(members, sizes, ["cluster"]).select(*SPEAKER, "cluster", "distance", "cluster_size")
+    return lookup(members.select(*SPEAKER, "cluster", "distance"), sizes, ["cluster"])
 
 
 def _profiles(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -49,8 +54,12 @@ def _profiles(spark: SparkSession, source: WarehouseSource) -> DataFrame:
 
 
 def _join_nearest(profiles: DataFrame, centres: list[Row]) -> DataFrame:
-    def option(centre: Row) -> str:
-        squares = " + ".join(f"pow({name} - {centre[name]!r}D, 2)" for name in EMOTIONS)
-        return f"struct(sqrt({squares}) AS distance, {centre.cluster} AS cluster)"
-
-    return profiles.selectExpr("*", f"inline(array(array_min(array({', '.join(map(option, centres))}))))")
+    """The centres enter as one constant, so that every iteration reuses the compiled plan."""
+    fields = ", ".join(per_emotion("{e} double"))
+    listed = F.lit(json.dumps([centre.asDict() for centre in centres]))
+    constant = F.from_json(listed, f"array<struct<cluster int, {fields}>>")
+    squares = " + ".join(per_emotion("pow({e} - centre.{e}, 2)"))
+    options = f"transform(centres, centre -> struct(sqrt({squares}), centre.cluster))"
+    return profiles.withColumn("centres", constant).selectExpr(
+        *profiles.columns, f"inline(array(array_min({options}))) AS (distance, cluster)"
+    )

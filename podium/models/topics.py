@@ -16,9 +16,20 @@ from podium.warehouse import WarehouseSource, open_warehouse
 _KEYWORDS_PER_DAY = 100
 _VOCABULARY_SIZE = 50_000
 _LABEL_WORDS = 8
-_ITERATIONS = 15
 _TOPIC_WORDS_SCHEMA = "word string, topic int, top_words string"
 
+_LDA_SETTINGS = {
+    # Days are few, so every step sees all of them and takes nearly full effect.
+    "subsamplingRate": 1.0,
+    "learningOffset": 1.0,
+    "learningDecay": 0.01,
+    "maxIter": 20,
+    # Fixed, flat priors keep one early topic from swallowing the others.
+    "docConcentration": [2.0],
+    "optimizeDocConcentration": False,
+    "topicConcentration": 0.3,
+}
+
 
 def learn_topics(speeches: DataFrame, topics: int, seed: int) -> DataFrame:
     """For speeches with `words`, each topical `word` with its `topic` and that topic's `top_words`.
@@ -32,12 +43,13 @@ def learn_topics(speeches: DataFrame, topics: int, seed: int) -> DataFrame:
     strongest = top_k(standouts, ["speech_date"], ["keyness DESC", "word"], _KEYWORDS_PER_DAY)
     days = checkpointed(aggregate(strongest, ["speech_date"], "collect_list(word) AS words"))
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2)
-    counter = counter.fit(days)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2
+    ).fit(days)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return literal_table(spark, [], _TOPIC_WORDS_SCHEMA)
-    lda = LDA(k=topics, seed=seed, maxIter=_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0)
+    lda = LDA(k=topics, seed=seed, **_LDA_SETTINGS)
     weights = lda.fit(counter.transform(days)).topicsMatrix().toArray()
 
     labels = [
@@ -63,9 +75,11 @@ def topic_emotions(
     speeches = staged(warehouse.scored_speeches().selectExpr(*key, "speech_date", words), "words")
     topic_words = learn_topics(speeches, topics, seed)
 
-    uses = speeches.selectExpr(*key, "explode_outer(words) AS word").join(topic_words, "word", "left")
-    votes = aggregate(uses, [*key, "topic"], "count(topic) AS votes")
-    chosen = aggregate(votes, key, f"max_by(topic, votes * {topics + 1} - coalesce(topic, 0)) AS topic")
+    uses = speeches.selectExpr(*key, "explode_outer(words) AS word")
+    votes = aggregate(uses.join(topic_words, "word", "left"), [*key, "topic"], "count(topic) votes")
+    # A plain number, in which ties go to the lower topic, keeps this a hash aggregation.
+    standing = f"votes * {topics + 1} - coalesce(topic, 0)"
+    chosen = aggregate(votes, key, f"max_by(topic, {standing}) AS topic")
     totals = score_totals(warehouse.with_speaker(chosen, "left"), ["topic", "party_name"])
     labelled = totals.join(topic_words.drop("word").distinct(), "topic", "left")
     return labelled.selectExpr("topic", "top_words", "party_name", "speech_count", *AVERAGES)

@@ -48,7 +48,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     with _SETUP:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or _single_machine_folder().name)
         return context.getCheckpointDir()

@@ -21,7 +21,9 @@ _FOUND = "id bigint, place int, neighbour bigint, distance double"
 _QUERIES_AT_ONCE = 256
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: int = 2048) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, dimensions: int, k: int, cell_size: int = 2048
+) -> DataFrame:
     """For points with a unique `id` and a `vector`: `id`, `place`, `neighbour` and `distance`."""
     cell_count = math.ceil(points.count() / cell_size)
     depth = min(dimensions, math.ceil(math.log(max(cell_count, 1), 4)))
@@ -76,7 +78,8 @@ def _cells_in_reach(queries: DataFrame, placed: DataFrame, depth: int, fanout: i
             "collect_list(box) AS boxes",
         )
         reached = f"filter(boxes, box -> radius IS NULL OR sqrt({gap}) < radius).part"
-        visits = lookup(visits, regions, ["region"]).selectExpr(*kept, f"explode({reached}) AS region")
+        facing = lookup(visits, regions, ["region"])
+        visits = facing.selectExpr(*kept, f"explode({reached}) AS region")
     return visits.where("region != cell").selectExpr("id", "vector", "region AS cell")
 
 

@@ -114,7 +114,8 @@ def consecutive_pairs(rows: DataFrame, group: str, position: str, value: str) ->
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `_block`: evenly filled ranges of the order, fixed by a checkpoint."""
-    return checkpointed(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    return checkpointed(ranges.withColumn("_block", F.spark_partition_id()))
 
 
 def _windows(group: Sequence[str], order: Sequence[str]) -> tuple[str, str]:

@@ -41,7 +41,7 @@ def upsert_corrections(
     """Apply all scored speeches, in consecutive batches, and return each speech's last version."""
     store = TableStore(spark, target or scratch_folder(spark, "corrections"))
     delivery = AS_IS.read(spark, source)
-    first, last = delivery.selectExpr("coalesce(min(row_id), 0)", "coalesce(max(row_id), 0)").first()
+    first, last = delivery.selectExpr("min(row_id)", "max(row_id)").fillna(0).first()
     cuts = [first + (last - first + 1) * step // batches for step in range(batches + 1)]
     for start, stop in pairwise(cuts):
         upsert(delivery.where(f"row_id BETWEEN {start} AND {stop - 1}"), store)

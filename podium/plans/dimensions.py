@@ -77,7 +77,8 @@ class Dimensions:
         """Add the unseen pairs of speaker and party, after the parties they need."""
         self.add_parties(rows)
         parties = self._store.read("party").toDF("party", "party_name")
-        self._add_unseen(POLITICIAN, name_pairs(rows).join(parties, "party_name").drop("party_name"))
+        pairs = name_pairs(rows).join(parties, "party_name")
+        self._add_unseen(POLITICIAN, pairs.drop("party_name"))
 
     def add_days(self, days: DayRange | None) -> None:
         """Make the calendar cover these days and its own without a gap."""

@@ -90,7 +90,8 @@ def load_table(
     spark: SparkSession, source: str, target: str, variant: Variant, strict: bool = False
 ) -> LoadReport:
     """Load the variant's delivery from the source folder, with whatever columns it really has."""
-    return load(read_table(spark, source, variant.delivery), TableStore(spark, target), variant, strict)
+    delivery = read_table(spark, source, variant.delivery)
+    return load(delivery, TableStore(spark, target), variant, strict)
 
 
 def unreadable_dates(delivery: DataFrame, variant: Variant) -> DataFrame:
@@ -164,7 +165,7 @@ def rejected_rows(spark: SparkSession, source: str, target: str | None = None) -
 
 def _load_both(spark: SparkSession, source: str, target: str | None, run: Callable) -> list:
     target = target or scratch_folder(spark, "warehouses")
-    loads = (partial(run, spark, source, f"{target}/{variant.name}", variant) for variant in VARIANTS)
+    loads = (partial(run, spark, source, f"{target}/{each.name}", each) for each in VARIANTS)
     return run_together(spark, *loads)
 
 

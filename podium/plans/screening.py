@@ -37,9 +37,10 @@ def screen(delivery: DataFrame, variant: Variant) -> DataFrame:
     if variant.calendar:
         outside = "speech_day NOT BETWEEN DATE'{}' AND DATE'{}'".format(*variant.calendar)
 
+    day = spoken_day("date", variant.date_pattern)
     # Behind a one-row generator, values are parsed once instead of in every test that uses them.
-    parsed = f"{spoken_day('date', variant.date_pattern)} AS speech_day, struct({numbers}) AS scores"
-    return delivery.selectExpr("*", f"inline(array(struct({parsed})))").selectExpr(
+    parsed = f"inline(array(struct({day} AS speech_day, struct({numbers}) AS scores)))"
+    return delivery.selectExpr("*", parsed).selectExpr(
         "*",
         f"{' + '.join(per_emotion(zero_filled('scores.{e}')))} AS score_total",
         f"""CASE WHEN speaker_name IS NULL THEN 'missing_speaker'

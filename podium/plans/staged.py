@@ -35,7 +35,8 @@ def judge(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
     faults["no_parent"] = [f"({key} IS NOT NULL AND {key}_found IS NULL)" for key in table.parents]
 
     cases = (f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items() if tests)
-    return flagged.selectExpr(*table.columns, f"CASE {' '.join(cases)} ELSE 'published' END outcome")
+    outcome = f"CASE {' '.join(cases)} ELSE 'published' END AS outcome"
+    return flagged.selectExpr(*table.columns, outcome)
 
 
 def publish(staged_rows: Mapping[str, DataFrame], store: TableStore, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from podium.sources.tables import read_table
 
 DayRange = tuple[date, date]
 
+# The days that the proportional load accepts, and the calendar of a delivery without dates.
 FIXED_CALENDAR: DayRange = (date(2000, 1, 1), date(2025, 12, 31))
 
 

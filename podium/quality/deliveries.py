@@ -21,7 +21,10 @@ def latest_per_speech(deliveries: DataFrame, *fields: str) -> DataFrame:
     deduplications and a full join, and collapses a much repeated speech before the shuffle.
     """
     rows = deliveries.where("speech_ref IS NOT NULL").selectExpr(
-        "speech_ref", "variant = 'as_is' AS is_scored", "row_id", f"struct({', '.join(fields)}) AS row"
+        "speech_ref",
+        "variant = 'as_is' AS is_scored",
+        "row_id",
+        f"struct({', '.join(fields)}) AS row",
     )
     return aggregate(
         rows,
@@ -47,7 +50,7 @@ def delivery_profile(spark: SparkSession, source: str) -> DataFrame:
     cells += per_emotion("'{e}', isnan({e}) OR abs({e}) = double('inf'), binary(NULL), {e}")
     stacked = both_deliveries(spark, source).selectExpr(
         "variant",
-        f"stack({len(DELIVERY_COLUMNS)}, {', '.join(cells)}) AS (column_name, is_odd, bytes, number)",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, is_odd, bytes, number)",
     )
     values = aggregate(stacked, stacked.columns, "count(*) AS rows").drop("bytes", "number")
     # These rows count nothing; they keep an empty delivery's columns in the profile.

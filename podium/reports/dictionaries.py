@@ -36,7 +36,7 @@ def load_and_report(spark: SparkSession, source: str, target: str | None = None)
 
 
 def dictionary_rank_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """Per emotion, Spearman's correlation of the mean scores of speakers that both variants have."""
+    """Per emotion, Spearman's correlation of the mean scores of speakers in both variants."""
     sides = {"scored": "variant = 'as_is'", "counted": "variant != 'as_is'"}
     averages = [
         measure
@@ -89,7 +89,10 @@ def dictionary_calibration(spark: SparkSession, source: str) -> DataFrame:
         return per_emotion(f"IF({defined}, {estimate}, NULL) AS {function}_{{e}}")
 
     lines = points.selectExpr(
-        "count(*) AS pairs", *fit("slope", "share"), *fit("intercept", "share"), *fit("r2", "share", "score")
+        "count(*) AS pairs",
+        *fit("slope", "share"),
+        *fit("intercept", "share"),
+        *fit("r2", "share", "score"),
     )
     return lines.selectExpr(
         emotion_rows(

@@ -63,11 +63,11 @@ def emotion_correlations(spark: SparkSession, source: WarehouseSource) -> DataFr
         *per_emotion("IF(min({e}) < max({e}), stddev_pop({e}), NULL) AS spread_{e}"),
         *(f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in pairs),
     )
-    rows = (f"'{a}', '{b}', speeches, try_divide({a}_{b}, spread_{a} * spread_{b})" for a, b in pairs)
-    return moments.selectExpr(
-        "party_name",
-        f"stack({len(pairs)}, {', '.join(rows)}) AS (emotion_a, emotion_b, speech_count, correlation)",
+    rows = ", ".join(
+        f"'{a}', '{b}', speeches, try_divide({a}_{b}, spread_{a} * spread_{b})" for a, b in pairs
     )
+    columns = "emotion_a, emotion_b, speech_count, correlation"
+    return moments.selectExpr("party_name", f"stack({len(pairs)}, {rows}) AS ({columns})")
 
 
 def _party_speeches(spark: SparkSession, source: WarehouseSource) -> DataFrame:

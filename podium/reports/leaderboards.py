@@ -52,7 +52,8 @@ def all_leaderboards(totals: DataFrame, k: int = 10, scored: str = "speech_count
     entries = totals.selectExpr(
         *SPEAKER, f"stack({len(boards)}, {', '.join(boards)}) AS (report, sign, measure)"
     )
-    ranked = top_k(entries.where("measure IS NOT NULL"), ["report"], ["sign * measure", *_BY_NAME], k)
+    order = ["sign * measure", *_BY_NAME]
+    ranked = top_k(entries.where("measure IS NOT NULL"), ["report"], order, k)
     return ranked.select("report", "place", *SPEAKER, "measure")
 
 

@@ -17,8 +17,8 @@ _DAY_RANGE = ("min(speech_day) AS first_day", "max(speech_day) AS last_day")
 
 def speaker_profiles(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Each speaker's speeches, active days and mean emotions: the table behind the leaderboards."""
-    warehouse = open_warehouse(spark, source)
-    days = score_totals(warehouse.flat_speeches(), [*SPEAKER, "speech_day"], "count(anger) AS scored")
+    speeches = open_warehouse(spark, source).flat_speeches()
+    days = score_totals(speeches, [*SPEAKER, "speech_day"], "count(anger) AS scored")
     totals = merge_totals(
         days.where("speaker_name IS NOT NULL"),
         SPEAKER,
@@ -70,14 +70,13 @@ def party_stints(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     speeches = warehouse.with_speaker(warehouse.with_day(warehouse.scored_speeches()))
     speeches = speeches.where("party_name IS NOT NULL").select(*SPEAKER, *order, *EMOTIONS)
 
-    # Only a name that is listed under two parties can have two stints, which spares most of the sort.
+    # Only a name listed under two parties can have two stints, which spares most of the sort.
     names = aggregate(warehouse.table("politician"), ["name"], "min(party) < max(party) AS moved")
     movers = names.where("moved").selectExpr("name AS speaker_name")
-    runs = with_runs(lookup(speeches, movers, ["speaker_name"]), ["speaker_name"], order, "party_name")
+    speeches = lookup(speeches, movers, ["speaker_name"])
 
-    stints = score_totals(
-        runs.where("run_count > 1"), [*SPEAKER, "run"], "max(previous_label) AS previous", *_DAY_RANGE
-    )
+    runs = with_runs(speeches, ["speaker_name"], order, "party_name").where("run_count > 1")
+    stints = score_totals(runs, [*SPEAKER, "run"], "max(previous_label) AS previous", *_DAY_RANGE)
     return stints.selectExpr(
         "speaker_name",
         "int(run) AS stint",

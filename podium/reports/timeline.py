@@ -13,9 +13,8 @@ from podium.operators.totals import AVERAGE, AVERAGES, MERGED_TOTALS, merge_tota
 from podium.warehouse import Warehouse, WarehouseSource, open_warehouse
 
 _DRILL_DOWN = ("party_name", "year", "month")
-_LEVELS = [
-    (*party, *period) for party in ((), ("party_name",)) for period in ((), ("year",), ("year", "month"))
-]
+_PERIODS = [(), ("year",), ("year", "month")]
+_LEVELS = _PERIODS + [("party_name", *period) for period in _PERIODS]
 
 
 def emotion_summary(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -45,14 +44,17 @@ def party_year_trends(spark: SparkSession, source: WarehouseSource) -> DataFrame
         "year",
         emotion_rows(speech_count="speech_count", floor_share="share", average_score=AVERAGE),
     )
-    year_before = "PARTITION BY party_name, emotion ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    year_before = (
+        "PARTITION BY party_name, emotion ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    )
     return means.selectExpr("*", f"max(average_score) OVER ({year_before}) AS previous_average")
 
 
 def daily_emotion_series(spark: SparkSession, source: WarehouseSource, days: int = 30) -> DataFrame:
     """Each emotion's mean on every calendar day, and over the speeches of the trailing days."""
     daily = _daily_totals(open_warehouse(spark, source), "right").selectExpr(
-        "speech_day AS date", emotion_rows(speech_count="coalesce(speech_count, 0)", total="sum_{e}")
+        "speech_day AS date",
+        emotion_rows(speech_count="coalesce(speech_count, 0)", total="sum_{e}"),
     )
     trailing = f"OVER (PARTITION BY emotion ORDER BY unix_date(date) RANGE {days - 1} PRECEDING)"
     return daily.selectExpr(
@@ -114,7 +116,8 @@ def party_mood_shifts(spark: SparkSession, source: WarehouseSource) -> DataFrame
     )
     strength = "double(count_before) * count_after * pow(average_after - average_before, 2)"
     order = [f"{strength} DESC", "shift_day"]
-    return top_k(splits.where("count_before > 0"), ["party_name", "emotion"], order, 1).drop("place")
+    strongest = top_k(splits.where("count_before > 0"), ["party_name", "emotion"], order, 1)
+    return strongest.drop("place")
 
 
 def _with_party_and_day(warehouse: Warehouse, how: str) -> DataFrame:

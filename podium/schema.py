@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 
+# The scores that every speech carries. Their order settles ties between them.
 EMOTIONS = ("anger", "disgust", "fear", "joy", "sadness")
 
 # Reports know a speaker by two names, so someone who changes party is two speakers.

@@ -127,9 +127,8 @@ def _chain_states(probed: DataFrame) -> DataFrame:
     )
     counted = probed.selectExpr("*", f"count_if(ends[0] > ends[1]) {earlier} AS flips")
     settled = f"last(IF(ends[0] = ends[1], ends[0] - flips, NULL), true) {earlier}"
-    return counted.selectExpr(
-        "file_name", "size", "index", "piece", f"(coalesce({settled}, 0) + flips) % 2 = 1 AS in_quotes"
-    )
+    in_quotes = f"(coalesce({settled}, 0) + flips) % 2 = 1 AS in_quotes"
+    return counted.selectExpr("*", in_quotes).drop("ends", "flips")
 
 
 def _seek_line(stream: BinaryIO, offset: int) -> int:

@@ -20,7 +20,8 @@ from podium.schema import FILE_COLUMNS
 from podium.sources.files import FileFormat, RefusedFile, require_columns
 
 # Type codes and flag bits of R's serialization format.
-_SYMBOL, _PAIR, _STRING, _LOGICALS, _INTEGERS, _DOUBLES, _STRINGS, _LIST = 1, 2, 9, 10, 13, 14, 16, 19
+_SYMBOL, _PAIR, _STRING = 1, 2, 9
+_LOGICALS, _INTEGERS, _DOUBLES, _STRINGS, _LIST = 10, 13, 14, 16, 19
 _ALTREP, _NIL, _EARLIER_SYMBOL = 238, 254, 255
 _HAS_ATTRIBUTES, _HAS_NAME, _LATIN1 = 0x200, 0x400, 0x4000
 _NA_INTEGER = -(2**31)
@@ -52,7 +53,8 @@ class RdsFormat(FileFormat):
                 raise RefusedFile("no_frame")
             names = frame.attribute("names")
             require_columns(names)
-            table = pa.table({name: _text(frame.values[names.index(name)]) for name in FILE_COLUMNS})
+            columns = [_text(frame.values[names.index(name)]) for name in FILE_COLUMNS]
+            table = pa.table(columns, names=FILE_COLUMNS)
         except _DAMAGE as error:
             raise RefusedFile("unreadable", str(error)) from error
         for batch in table.to_batches(_ROWS_PER_BATCH):

@@ -64,6 +64,20 @@ class TableStore:
         wanted = (folder for folder in folders if parts is None or _part(folder) in parts)
         return [f"{self.root}/{table}/{folder}" for folder in wanted]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that replaced or stopped writes left behind, for a retention job to remove.
+
+        Writes that began after the last manifest may still be published and are not listed.
+        """
+        unused = []
+        for table, entry in self._tables.items():
+            in_use = {folder.partition("/")[0] for folder in entry["folders"]}
+            for name in Folder(f"{self.root}/{table}").subfolders():
+                written_for = re.fullmatch(r"v(\d+)-[0-9a-f]{12}", name)
+                if written_for and int(written_for[1]) <= self._version and name not in in_use:
+                    unused.append(f"{self.root}/{table}/{name}")
+        return unused
+
     def read(
         self,
         table: str,
@@ -93,7 +107,9 @@ class TableStore:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
         entry["folders"] += folders
 
-    def replace(self, table: str, rows: DataFrame, folder_per: str | None = None, **options) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, folder_per: str | None = None, **options
+    ) -> None:
         """Make the rows the whole table, optionally with a subfolder per value of a column."""
         name = self._write(table, rows, folder_per, **options)
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": [name]}

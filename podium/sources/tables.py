@@ -18,7 +18,9 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(table_path(folder, name))
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: str | StructType
+) -> DataFrame:
     """A table of the given rows that Spark can read without starting Python workers."""
     if not rows:
         return spark.createDataFrame([], schema).limit(0)

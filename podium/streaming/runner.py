@@ -24,8 +24,8 @@ _REPLAY_ROWS_PER_FILE = 100_000
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The delivered rows of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(DELIVERY_SCHEMA).parquet(folder)
 
 
 def batch_size(folder: str) -> int:
@@ -77,8 +77,8 @@ def apply_batches(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
     return writer.start(checkpointLocation=f"{target}/_progress/{job}")
 
 

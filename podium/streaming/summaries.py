@@ -87,6 +87,8 @@ def stream_monthly_shares(spark: SparkSession, source: str, target: str | None =
     return backfill(spark, source, target, PROPORTIONAL, keep_monthly_shares, MONTHLY_SHARES)
 
 
-def stream_arrival_monitor(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_arrival_monitor(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The load report per arrival day once all scored speeches have arrived."""
     return backfill(spark, source, target, AS_IS, keep_arrival_report, ARRIVALS)

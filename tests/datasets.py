@@ -121,7 +121,8 @@ def _awkward_warehouse(rng: random.Random) -> dict[str, list[tuple]]:
     def key(hot: int, table: list[tuple], lost: int) -> int | None:
         return rng.choices([hot, rng.choice(table)[0], None, lost], [33, 60, 4, 3])[0]
 
-    ids = [*range(-50, 400), *(rng.getrandbits(bits) + 400 for bits in range(15, 60) for _ in "abc")]
+    far_ids = [rng.getrandbits(bits) + 400 for bits in range(15, 60) for _ in range(3)]
+    ids = sorted({*range(-50, 400), *far_ids})
     speech = [
         (
             speech_id,
@@ -130,7 +131,7 @@ def _awkward_warehouse(rng: random.Random) -> dict[str, list[tuple]]:
             rng.choices(_TEXTS, [9, 9, 9, 9, 9, 9, 3])[0],
             key(0, scores, 501),
         )
-        for speech_id in rng.sample(sorted(set(ids)), len(set(ids)))
+        for speech_id in rng.sample(ids, len(ids))
     ]
     return dict(zip(TABLES, (party, date_dim, politician, scores, speech)))
 
@@ -174,7 +175,7 @@ def _awkward_delivery(rng: random.Random, levels: list[float]) -> list[tuple]:
             rng.choice([None, "-", *_PARTIES, *["Red"] * 9]),
             rng.choices(_TEXTS, [9, 9, 9, 9, 9, 9, 1])[0],
             scores,
-            rng.choices([5, rng.randrange(90), rng.randrange(-2, 3) << 40, None], [20, 70, 5, 5])[0],
+            rng.choices([5, rng.randrange(90), rng.randint(-2, 2) << 40, None], [20, 70, 5, 5])[0],
             rng.choices([datetime(2019, 12, 20, 23, 59) + wait, None], [15, 1])[0],
         )
         is_copy = rows and rng.random() < 0.15

@@ -18,7 +18,7 @@ def test_load_append_and_report(spark, tmp_path, target, capsys):
     assert main(["load", files, target, "--format", "csv"]) == 0
     assert json.loads(capsys.readouterr().out)["rows_skipped"] == 1
     assert main(["append", str(extra), target, "extra"]) == 0
-    assert main(["report", target, "top_speakers", "--options", '{"k": 5}', "--output", output]) == 0
+    assert main(["report", target, "top_speakers", '--options={"k": 5}', "--output", output]) == 0
     assert_rows(spark.read.parquet(output), [("Ada", "Red", 2), ("Cy", "Red", 1)])
 
     assert main(["sql", target, "SELECT max(name) FROM politician"]) == 0

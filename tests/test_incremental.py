@@ -18,6 +18,8 @@ from podium.warehouse import copy_warehouse, open_warehouse
 from tests.datasets import delivered, delivery
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, sql_for
 
+MERGES = [dimensions.merge_parties, dimensions.merge_politicians, dimensions.merge_calendar]
+
 
 def test_party_table(spark, tables):
     parties = dimensions.party_dim(spark, tables)
@@ -35,9 +37,7 @@ def test_politician_table(spark, tables):
     assert {(row.variant, row.party_id, row.party_name) for row in rows} <= parties
 
 
-@pytest.mark.parametrize(
-    "merge", [dimensions.merge_parties, dimensions.merge_politicians, dimensions.merge_calendar]
-)
+@pytest.mark.parametrize("merge", MERGES)
 def test_merge_keeps_stored_ids_and_puts_new_ones_above(spark, tables, merge):
     merged = merge(spark, tables)
     assert_matches_sql(merged.drop("id"), tables, sql_for(merge, duckdb_sql))
@@ -49,7 +49,7 @@ def test_merge_keeps_stored_ids_and_puts_new_ones_above(spark, tables, merge):
 
 def test_merging_again_changes_nothing(spark, awkward):
     target = copy_warehouse(spark, awkward)
-    for merge in (dimensions.merge_parties, dimensions.merge_politicians, dimensions.merge_calendar):
+    for merge in MERGES:
         first = rows_of(merge(spark, awkward, target))
         assert_rows(merge(spark, awkward, target), first)
 

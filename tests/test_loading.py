@@ -90,7 +90,8 @@ def test_an_empty_delivery_gives_the_fixed_calendar(spark, target):
 
 
 def test_only_a_load_that_finishes_replaces_the_warehouse(spark, tmp_path, target):
-    load(delivery(spark, delivered(1, speaker="Old", party="Gone")), TableStore(spark, target), AS_IS)
+    earlier = delivery(spark, delivered(1, speaker="Old", party="Gone"))
+    load(earlier, TableStore(spark, target), AS_IS)
     rows = delivery(spark, delivered(2), delivered(3, "undated"))
 
     with pytest.raises(AnalysisException):

@@ -224,7 +224,8 @@ def test_topics_recover_the_subjects_that_days_were_given(spark, tmp_path):
         speech=[*speech, (-1, None, None, None, 0)],
     )
     rows = topic_emotions(spark, folder, topics=2).collect()
-    assert sorted((row.speech_count, row.average_joy) for row in rows) == [(1, 0), (1000, 0), (1000, 1)]
+    moods = sorted((row.speech_count, row.average_joy) for row in rows)
+    assert moods == [(1, 0), (1000, 0), (1000, 1)]
     for row in rows:
         assert set((row.top_words or "").split()) <= set(subjects[int(row.average_joy)])
 

@@ -52,7 +52,8 @@ def test_runs_continue_across_blocks(spark, run_length):
     for _, members in groupby(rows, key=lambda row: row[0]):
         runs = [list(run) for _, run in groupby(members, key=lambda row: row[2])]
         for number, (first, *rest) in enumerate(runs):
-            expected.append((*first, number + 1, len(runs), runs[number - 1][0][2] if number else None))
+            previous_label = runs[number - 1][0][2] if number else None
+            expected.append((*first, number + 1, len(runs), previous_label))
             expected += [(*row, number + 1, len(runs), None) for row in rest]
     table = literal_table(spark, rows, "name string, at long, label string")
     assert_rows(with_runs(table, ["name"], ["at"], "label"), expected)
@@ -109,13 +110,13 @@ def test_neighbours_are_exact_even_with_a_heap_of_equal_points(spark, count, cel
     vectors = np.random.default_rng(5).exponential(size=(count, 3))
     vectors[::3] = 0
     vectors[1::5, 0] = 0
-    points = literal_table(spark, list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    points = literal_table(spark, [*enumerate(vectors.tolist())], "id long, vector array<double>")
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
 
     found = nearest_neighbours(points, dimensions=3, k=5, cell_size=cell_size).toArrow()
 
     nearest = np.sort(distances, axis=1)[:, 1:6]
-    expected = [(point, place + 1, value.item()) for (point, place), value in np.ndenumerate(nearest)]
+    expected = [(point, place + 1, gap.item()) for (point, place), gap in np.ndenumerate(nearest)]
     assert_rows(found.select(["id", "place", "distance"]), expected)
     pairs = {(point, other) for point, _, other, _ in rows_of(found) if point != other}
     assert_rows(found.drop_columns("place"), [(*pair, distances[pair].item()) for pair in pairs])

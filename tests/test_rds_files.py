@@ -19,6 +19,7 @@ from tests.datasets import lay_out
 from tests.helpers import assert_rows, rows_of
 
 FACTOR = {"levels": r.strings(["", "NA"]), "class": r.strings(["factor"])}
+TIMESTAMP = {"class": r.strings(["POSIXct", "POSIXt"])}
 COLUMNS = {
     "Sitting": r.strings(["morning"] * 5),
     "Text": r.strings(["Мир 😀", None, "", "early", "endless"]),
@@ -80,7 +81,7 @@ def test_load_stores_shares_and_keeps_missing_counts_unknown(spark, tmp_path, ta
 
 def test_reads_timestamps_missing_codes_and_compact_vectors(spark, tmp_path):
     columns = dict.fromkeys(FILE_COLUMNS, r.doubles([0, 0])) | {
-        "Date": r.doubles([86400 * 18322 + 86399, nan], {"class": r.strings(["POSIXct", "POSIXt"])}),
+        "Date": r.doubles([86400 * 18322 + 86399, nan], TIMESTAMP),
         "Speaker_name": r.compact("wrap_string", r.chain(r.strings(["a", None]), r.integers([0]))),
         "Speaker_party_name": r.integers([r.NA_INTEGER, 2], FACTOR),
         "Text": r.compact("deferred_string", r.word(2) + r.integers([7, 8]) + r.integers([0])),

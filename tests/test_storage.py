@@ -32,6 +32,17 @@ def test_writes_become_visible_together_when_published(spark, target):
     assert_rows(TableStore(spark, target).read("numbers"), [(9,)])
 
 
+def test_only_folders_that_can_no_longer_be_published_are_superseded(spark, target):
+    writer = TableStore(spark, target)
+    writer.replace("numbers", spark.range(1))
+    writer.publish()
+    replaced = writer.paths("numbers")
+    writer.replace("numbers", spark.range(2))
+    assert TableStore(spark, target).superseded_paths() == []
+    writer.publish()
+    assert TableStore(spark, target).superseded_paths() == replaced
+
+
 def test_a_writer_that_was_overtaken_is_refused(spark, target):
     first, second = TableStore(spark, target), TableStore(spark, target)
     first.publish()
