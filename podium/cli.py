@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.models import debates, names, predictions, profiles, topics
 from podium.plans import corrections, exports, staged
 from podium.plans.append import append
+from podium.plans.catalog import publish_to_catalog
 from podium.plans.file_load import load_folder
 from podium.plans.load import BrokenWarehouse, load, load_both_with_report
 from podium.plans.variants import VARIANTS, Variant
@@ -128,10 +129,17 @@ def _publish_staged(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _copy(spark: SparkSession, args: Arguments) -> None:
-    """Make a writable copy of a warehouse, or compact one by copying it onto itself."""
+    """Make a copy of a warehouse that deliveries can be added to."""
     copy_warehouse(spark, args.source, args.target)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the many small writes that appends or a stream have left in a target."""
+    store = TableStore(spark, args.target)
+    store.compact()
+    store.publish()
+
+
 def _check_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Say which files of a folder a load would refuse, and why."""
     return check_files(spark, args.source, _FILE_FORMATS[args.format])
@@ -169,6 +177,12 @@ def _export_flat(spark: SparkSession, args: Arguments) -> dict:
     return _tables(spark, args)
 
 
+def _export_catalog(spark: SparkSession, args: Arguments) -> None:
+    """Copy a warehouse to bucketed tables under TARGET, named in a catalog DATABASE."""
+    warehouse = open_warehouse(spark, args.source)
+    publish_to_catalog(spark, warehouse, args.database, args.target, args.buckets)
+
+
 def _export_database(spark: SparkSession, args: Arguments) -> None:
     """Write a warehouse to a JDBC address, logging in as PODIUM_DB_USER with PODIUM_DB_PASSWORD."""
     login = {key: os.environ.get(f"PODIUM_DB_{key.upper()}") for key in ("user", "password")}
@@ -189,8 +203,9 @@ def _stream_pairs(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream_inbox(spark: SparkSession, args: Arguments) -> None:
-    """Append each CSV file that arrives in a folder to a warehouse."""
-    query = loading.watch_csv_inbox(spark, args.source, args.target, interval=args.interval)
+    """Append each CSV or R file that arrives in a folder to a warehouse."""
+    settings = _FILE_FORMATS[args.format], _variant(args)
+    query = loading.watch_inbox(spark, args.source, args.target, *settings, interval=args.interval)
     query.awaitTermination()
 
 
@@ -241,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_upsert, "source target", variant)
     command(_publish_staged, "source target name", table)
     command(_copy, "source target")
+    command(_compact, "target")
     checker = command(_check_files, "source", table)
     checker.add_argument("--format", choices=_FILE_FORMATS, default="csv")
     command(_audit, "source", table)
@@ -251,8 +267,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_tables, "target")
     command(_superseded, "target")
     command(_export_flat, "source target")
+    cataloguer = command(_export_catalog, "source target database")
+    cataloguer.add_argument("--buckets", type=int, default=256)
     command(_export_database, "source url").add_argument("--connections", type=int, default=8)
     command(_stream, "source target", stream).add_argument("job", choices=_STREAMS)
     command(_stream_pairs, "scored counted target", stream)
-    command(_stream_inbox, "source target", stream)
+    inbox = command(_stream_inbox, "source target", stream, variant)
+    inbox.add_argument("--format", choices=_FILE_FORMATS, default="csv")
     return parser

@@ -2,8 +2,6 @@
 
 from podium.schema import EMOTIONS
 
-_DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-
 
 def per_emotion(template: str) -> list[str]:
     """The template once for each emotion, which takes the place of `{e}`."""
@@ -22,10 +20,8 @@ def parsed_score(column: str) -> str:
 
     This is stricter than a cast, which would also take `1f` or `0x1p3`.
     """
-    return (
-        f"CASE WHEN {column} RLIKE r'{_DECIMAL_NUMBER}' THEN CAST({column} AS DOUBLE) "
-        f"WHEN {column} IS NOT NULL THEN double('inf') END"
-    )
+    number = f"IF({column} RLIKE '[^0-9.eE+-]', NULL, try_cast({column} AS DOUBLE))"
+    return f"IF({column} IS NULL, NULL, coalesce({number}, double('inf')))"
 
 
 def zero_filled(score: str) -> str:

@@ -76,10 +76,9 @@ def topic_emotions(
     topic_words = learn_topics(speeches, topics, seed)
 
     uses = speeches.selectExpr(*key, "explode_outer(words) AS word")
-    votes = aggregate(uses.join(topic_words, "word", "left"), [*key, "topic"], "count(topic) votes")
-    # A plain number, in which ties go to the lower topic, keeps this a hash aggregation.
-    standing = f"votes * {topics + 1} - coalesce(topic, 0)"
-    chosen = aggregate(votes, key, f"max_by(topic, {standing}) AS topic")
+    tally = ", ".join(f"count_if(topic = {topic})" for topic in range(1, topics + 1))
+    votes = aggregate(uses.join(topic_words, "word", "left"), key, f"array({tally}) AS votes")
+    chosen = votes.selectExpr(*key, "int(array_position(votes, nullif(array_max(votes), 0))) topic")
     totals = score_totals(warehouse.with_speaker(chosen, "left"), ["topic", "party_name"])
     labelled = totals.join(topic_words.drop("word").distinct(), "topic", "left")
     return labelled.selectExpr("topic", "top_words", "party_name", "speech_count", *AVERAGES)

@@ -36,11 +36,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
     nodes = checkpointed(nodes)
     count = nodes.count()
     moves = staged(_transitions(nodes, links, count, damping), "transitions")
-    ranks = nodes.sparkSession.range(1, numPartitions=1).selectExpr(
-        "bigint(NULL) AS source", f"1D / {max(count, 1)} AS rank"
-    )
-    # The first step only deals the pool's starting rank out to the nodes.
-    for step in range(1, iterations + 2):
+    # The pool deals out the starting ranks.
+    ranks = moves.where("source IS NULL").selectExpr("target AS source", f"part / {count} AS rank")
+    for step in range(1, iterations + 1):
         passed = aggregate(lookup(moves, ranks, ["source"]), ["target"], "sum(rank * part) AS rank")
         ranks = passed.toDF("source", "rank")
         if step % _STEPS_PER_CHECKPOINT == 0:

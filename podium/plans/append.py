@@ -28,6 +28,7 @@ def append(delivery: DataFrame, store: TableStore, variant: Variant, name: str)
     The receipt is published together with the rows, under the delivery's name. Appending that
     name again only returns the receipt. Skipped rows go to the table `rejected_rows_<name>`.
     """
+    store.refresh()
     mark = f"delivery:{name}"
     if mark in store.marks:
         return Receipt(**store.marks[mark])

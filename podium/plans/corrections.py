@@ -24,6 +24,7 @@ def upsert(batch: DataFrame, store: TableStore, variant: Variant = AS_IS) -> Non
     The latest arrival of a speech wins, and among equals the highest `row_id`. As that order
     is total, batches may be applied in any order and any number of times.
     """
+    store.refresh()
     fields = ("received_at", "row_id", *SPEECH_COLUMNS)
     incoming = clean(batch, variant).where("speech_ref IS NOT NULL").select("speech_ref", *fields)
     parts = parts_of(incoming, SPEECH_REF_PART)

@@ -30,14 +30,17 @@ def load_folder(
     variant: Variant,
     strict: bool = False,
 ) -> LoadReport:
-    """Replace the target warehouse with the files of a folder.
+    """Replace the target warehouse with the files of a folder, or with a single file.
 
     Every file is checked before a table is written. Refused files give no rows, stay where
     they are, and are listed with their reason in the table `refused_files`.
     """
     files, rows = read_files(spark, folder, file_format)
+    store = TableStore(spark, target)
+    if store.tables and files.where("status = 'ok'").isEmpty():
+        raise ValueError(f"{folder} has no file that can be loaded, so {target} is left as it is")
     refused = files.where("status != 'ok'").drop("row_count")
-    report = load(rows, TableStore(spark, target), variant, strict, {REFUSED_FILES: refused})
+    report = load(rows, store, variant, strict, {REFUSED_FILES: refused})
     log.info("Loaded %s into %s: %s", folder, target, report)
     return report
 

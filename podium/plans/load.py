@@ -1,5 +1,6 @@
 """The full load: replace a warehouse with the contents of one delivery."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
@@ -26,6 +27,8 @@ from podium.sources.store import TableStore
 from podium.sources.tables import literal_table, read_table
 from podium.warehouse import SPEECH_COLUMNS, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class LoadReport(NamedTuple):
     """What a load read, stored and skipped. `zero_sum_rows` is counted only for shares."""
@@ -61,6 +64,7 @@ def load(
     are published. If the load fails or stops, readers go on seeing the earlier warehouse.
     With `strict`, a single unreadable date stops the load instead of costing only its row.
     """
+    store.refresh()
     intake = Intake(delivery, variant)
     tally = intake.tally
     if strict and tally.unreadable_dates:
@@ -140,7 +144,8 @@ def strict_load_check(spark: SparkSession, source: str, target: str | None = Non
         dates = unreadable_dates(variant.read(spark, source), variant)
         try:
             load_table(spark, source, target, variant, strict=True)
-        except UnreadableDates:
+        except UnreadableDates as stop:
+            log.warning("The %s load was stopped: %s", variant.name, stop)
             return dates
         return dates.where("false")
 

@@ -17,7 +17,7 @@ class Stopped(Exception):
 
 
 class StoppingStore(TableStore):
-    """A store that stops its job just before it would add to the given table."""
+    """A store that stops its job, once, just before it would add to the given table."""
 
     def __init__(self, spark: SparkSession, root: str, before: str):
         super().__init__(spark, root)
@@ -25,6 +25,7 @@ class StoppingStore(TableStore):
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
         if table == self._before:
+            self._before = None
             raise Stopped(f"Stopped before writing {table}")
         super().append(table, rows, part)
 

@@ -45,6 +45,7 @@ def publish(staged_rows: Mapping[str, DataFrame], store: TableStore, name: str)
     The others go, whole, to the tables `quarantined_<table>`. Parents are judged first, since
     a staged speech may point only at stored rows and at staged ones that are published.
     """
+    store.refresh()
     ledger = f"outcomes_{name}"
     if ledger in store.tables:
         return store.read(ledger)

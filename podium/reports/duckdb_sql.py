@@ -210,7 +210,8 @@ SELECT date, emotion, coalesce(max(speech_count) FILTER (age = 0), 0) AS speech_
     max(average_score) FILTER (age = 0) AS average_score,
     coalesce(sum(speech_count), 0)::BIGINT AS trailing_count,
     sum(speech_count * average_score) / sum(speech_count) AS trailing_average
-FROM date_dim CROSS JOIN {_EMOTIONS} LEFT JOIN reached USING (date, emotion) GROUP BY date, emotion
+FROM (SELECT date, unnest([{each("'{e}'")}]) AS emotion FROM date_dim)
+LEFT JOIN reached USING (date, emotion) GROUP BY date, emotion
 """
 
 UNUSUAL_DAYS_SQL = f"""

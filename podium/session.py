@@ -1,10 +1,15 @@
 """A Spark session tuned for these jobs. They also run on any session with Spark's defaults."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default Spark spends a task on looking up each file of a streaming batch.
+FEWER_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 SETTINGS = {
+    **FEWER_LISTING_TASKS,
     # One speaker, party or day can hold a large part of all speeches.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,3 +27,16 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partitions are left to `spark-submit`."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("podium").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

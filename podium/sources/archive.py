@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.execution import scratch_folder
-from podium.sources.folders import Folder
+from podium.sources.folders import Folder, TaskFolder
 from podium.sources.tables import read_table
 
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, content binary"
@@ -21,15 +21,16 @@ def unpack(archive: DataFrame, folder: str) -> None:
     Delivered names repeat and cannot be trusted as paths, so a file is called by its id and
     the harmless characters of its name. A retried task writes the same bytes again.
     """
+    place = Folder(archive.sparkSession, folder)
+    place.create()
+    target = TaskFolder(place.address)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = Folder(folder)
         for batch in batches:
             for name, content in zip(*batch.columns):
                 target.put(name.as_py(), content.as_py())
             yield batch.select(["name"])
 
-    Folder(folder).create()
     harmless = "right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '-'), 200)"
     named = archive.selectExpr(f"format_string('%019d_%s', file_id, {harmless}) AS name", "content")
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()

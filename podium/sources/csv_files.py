@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from podium.schema import FILE_COLUMNS
 from podium.sources.files import FileFormat, RefusedFile, require_columns
-from podium.sources.folders import Folder
+from podium.sources.folders import TaskFolder
 
 # The cell values that spreadsheets, R and pandas write for a missing value.
 MISSING_VALUE_MARKERS = (
@@ -67,15 +67,14 @@ class CsvFormat(FileFormat):
         markers = ", ".join(map(repr, self.missing_markers))
         return f"IF({column} IN ({markers}), NULL, {column})" if markers else column
 
-    def prepare_split(self, pieces: DataFrame, folder: str) -> DataFrame:
+    def prepare_split(self, pieces: DataFrame, folder: TaskFolder) -> DataFrame:
         """Add `in_quotes`: whether the piece's first line continues a quoted cell."""
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            source = Folder(folder)
             for batch in batches:
                 ends = []
                 for piece in batch.to_pylist():
-                    with source.open(piece["file_name"]) as stream:
+                    with folder.open(piece["file_name"]) as stream:
                         ends.append(self.end_states(stream, piece))
                 yield batch.append_column("ends", pa.array(ends, pa.list_(pa.int32())))
 

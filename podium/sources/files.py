@@ -7,7 +7,7 @@ over its tasks, and a format decodes one piece at a time into Arrow batches.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import BinaryIO, NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from podium.operators.execution import staged
 from podium.operators.totals import aggregate
 from podium.schema import DELIVERY_COLUMNS, FILE_COLUMNS
-from podium.sources.folders import Folder
+from podium.sources.folders import Folder, TaskFolder
 from podium.sources.tables import literal_table
 
 # A row's id is its piece's number times this, plus its position in the piece. Ids therefore
@@ -68,7 +68,7 @@ class FileFormat(ABC):
         """Into how many pieces a file of this size is cut."""
         return 1
 
-    def prepare_split(self, pieces: DataFrame, folder: str) -> DataFrame:
+    def prepare_split(self, pieces: DataFrame, folder: TaskFolder) -> DataFrame:
         """Add what the pieces must know about each other. Called only if a file was cut."""
         return pieces
 
@@ -77,19 +77,22 @@ class FileFormat(ABC):
         return column
 
 
-def check_files(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
+def check_files(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """One row per file: `file_name`, `status`, the `detail` of a refusal, and `row_count`."""
-    return _verdicts(_decoded(spark, folder, file_format, list_files(folder), keep_rows=False))
+    folder, sizes = list_files(spark, path)
+    return _verdicts(_decoded(spark, folder, file_format, sizes, keep_rows=False))
 
 
 def read_files(
     spark: SparkSession,
-    folder: str,
+    path: str,
     file_format: FileFormat,
-    sizes: Mapping[str, int] | None = None,
+    wanted: Callable[[str, int], bool] | None = None,
 ) -> FileDelivery:
-    """Decode all files of the folder, or those named in `sizes`, once."""
-    sizes = list_files(folder) if sizes is None else sizes
+    """Decode the files at a path once: all of them, or those `wanted` by name and size."""
+    folder, sizes = list_files(spark, path)
+    if wanted:
+        sizes = {name: size for name, size in sizes.items() if wanted(name, size)}
     decoded = staged(_decoded(spark, folder, file_format, sizes, keep_rows=True), "decoded")
     files = staged(_verdicts(decoded), "verdicts")
     refused = files.where("status != 'ok'").select("file_name")
@@ -98,12 +101,17 @@ def read_files(
     return FileDelivery(files, rows.selectExpr("row_id", *cells, "file_name"))
 
 
-def list_files(folder: str) -> dict[str, int]:
-    """The size of each delivered file, by name. A folder that does not exist is an error."""
-    source = Folder(folder)
-    if not source.exists():
-        raise FileNotFoundError(f"No such folder: {folder}")
-    return source.file_sizes()
+def list_files(spark: SparkSession, path: str) -> tuple[TaskFolder, dict[str, int]]:
+    """The folder and sizes of the files at a path, which is a folder or a single file."""
+    place = Folder(spark, path)
+    if place.is_file():
+        parent, _, name = place.address.rpartition("/")
+        folder = TaskFolder(parent)
+        return folder, {name: folder.file_sizes()[name]}
+    if not place.exists():
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    folder = TaskFolder(place.address)
+    return folder, folder.file_sizes()
 
 
 def require_columns(names: Sequence[str | None]) -> None:
@@ -113,7 +121,7 @@ def require_columns(names: Sequence[str | None]) -> None:
 
 
 def _pieces(
-    spark: SparkSession, folder: str, file_format: FileFormat, sizes: Mapping[str, int]
+    spark: SparkSession, folder: TaskFolder, file_format: FileFormat, sizes: Mapping[str, int]
 ) -> DataFrame:
     """The pieces of the files, spread over tasks. `piece` counts overall, `index` per file."""
     counts = [file_format.piece_count(size) for size in sizes.values()]
@@ -132,7 +140,7 @@ def _pieces(
 
 def _decoded(
     spark: SparkSession,
-    folder: str,
+    folder: TaskFolder,
     file_format: FileFormat,
     sizes: Mapping[str, int],
     keep_rows: bool,
@@ -151,10 +159,9 @@ def _decoded(
         yield _batch(name, 1, status=[status], detail=[detail], row_count=[count])
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = Folder(folder)
         for batch in batches:
             for piece in batch.to_pylist():
-                with source.open(piece["file_name"]) as stream:
+                with folder.open(piece["file_name"]) as stream:
                     yield from decode_piece(stream, piece)
 
     pieces = _pieces(spark, folder, file_format, sizes)

@@ -1,44 +1,84 @@
-"""Byte-level access to a folder, on any storage that Arrow supports and from any process."""
+"""Folders on shared storage, as the job itself and as its Python tasks reach them."""
 
 import io
-import os
 import re
 import uuid
+from contextlib import closing
 from typing import BinaryIO
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder named the way Spark names it: a plain path, or a file, hdfs, s3a or gs address."""
+    """Listings and small files, through the same file system and credentials that Spark uses."""
 
-    def __init__(self, path: str):
-        if path.startswith("file:") or "://" not in path:
-            self._files = fs.LocalFileSystem()
-            self._root = os.path.abspath(re.sub(r"^file:(//)?", "", path))
-        else:
-            address = quote(re.sub(r"^s3[an]:", "s3:", path.rstrip("/")), safe=":/@")
-            self._files, self._root = fs.FileSystem.from_uri(address)
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def address(self) -> str:
+        """The folder's full address. A plain path lies on the cluster's default file system."""
+        return self._files.makeQualified(self._root).toString()
 
     def exists(self) -> bool:
-        return self._files.get_file_info(self._root).type == fs.FileType.Directory
+        return self._files.isDirectory(self._root)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._root)
 
     def create(self) -> None:
-        self._files.create_dir(self._root)
+        self._files.mkdirs(self._root)
 
-    def has(self, name: str) -> bool:
-        return self._files.get_file_info(f"{self._root}/{name}").type != fs.FileType.NotFound
+    def count(self, pattern: str = "[^._]*") -> int:
+        """The number of entries that match a glob, by default those that Spark does not hide."""
+        return len(self._matches(pattern))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of each file, by name. Unlike Spark's file sources, this keeps empty files."""
-        return {entry.base_name: entry.size for entry in self._entries() if entry.is_file}
+    def names(self, pattern: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def read_last(self, pattern: str) -> bytes | None:
+        """The content of the matching file whose name sorts last, if there is one."""
+        if not (matches := self._matches(pattern)):
+            return None
+        with closing(self._files.open(matches[-1].getPath())) as stream:
+            return stream.readAllBytes()
+
+    def write_new(self, name: str, content: bytes) -> None:
+        """Write a file that must not exist yet, so that readers see all of it or none of it."""
+        unfinished, final = self._child(f".{uuid.uuid4().hex}"), self._child(name)
+        with closing(self._files.create(unfinished)) as stream:
+            stream.write(content)
+        if self._files.exists(final) or not self._files.rename(unfinished, final):
+            raise FileExistsError(final.toString())
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(self._root, name)
 
-    def subfolders(self) -> list[str]:
-        return [entry.base_name for entry in self._entries() if not entry.is_file]
+    def _matches(self, pattern: str) -> list[JavaObject]:
+        return self._files.globStatus(self._child(pattern)) or []
+
+
+class TaskFolder:
+    """Delivered files, through Arrow's file systems, since Python tasks cannot use Hadoop's."""
+
+    def __init__(self, address: str):
+        address = re.sub(r"^s3[an]:", "s3:", address)
+        self._files, self._root = fs.FileSystem.from_uri(quote(address, safe=":/@"))
+
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each visible file, by name. Unlike Spark's sources, this keeps empty ones."""
+        entries = self._files.get_file_info(fs.FileSelector(self._root))
+        sizes = sorted((entry.base_name, entry.size) for entry in entries if entry.is_file)
+        return {name: size for name, size in sizes if not name.startswith((".", "_"))}
 
     def open(self, name: str) -> BinaryIO:
-        return io.BufferedReader(self._files.open_input_file(f"{self._root}/{name}"), 1 << 20)
+        file = self._files.open_input_file(f"{self._root}/{name}")
+        return io.BufferedReader(file, min(file.size() + 1, 1 << 20))
 
     def put(self, name: str, content: bytes) -> None:
         """Write a file so that readers see all of it or none of it."""
@@ -46,9 +86,3 @@ class Folder:
         with self._files.open_output_stream(unfinished, compression=None) as stream:
             stream.write(content)
         self._files.move(unfinished, f"{self._root}/{name}")
-
-    def _entries(self) -> list[fs.FileInfo]:
-        """Entries in name order, without those that Spark treats as hidden."""
-        entries = self._files.get_file_info(fs.FileSelector(self._root)) if self.exists() else []
-        visible = (entry for entry in entries if not entry.base_name.startswith((".", "_")))
-        return sorted(visible, key=lambda entry: entry.base_name)

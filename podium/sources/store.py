@@ -25,8 +25,8 @@ from podium.sources.tables import literal_table
 _MANIFESTS = "_manifests"
 
 
-def is_store(root: str) -> bool:
-    return Folder(root).has(_MANIFESTS)
+def is_store(spark: SparkSession, root: str) -> bool:
+    return Folder(spark, f"{root}/{_MANIFESTS}").exists()
 
 
 def parts_of(rows: DataFrame, part: str) -> set[int]:
@@ -44,15 +44,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.marks: dict[str, Any] = {}
-        self._tables: dict[str, dict] = {}
-        self._version = 0
-        self._manifests = Folder(f"{self.root}/{_MANIFESTS}")
-        if latest := max(self._manifests.file_sizes(), default=None):
-            with self._manifests.open(latest) as stream:
-                manifest = json.load(stream)
-            self.marks, self._tables = manifest["marks"], manifest["tables"]
-            self._version = manifest["version"]
+        self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Go to the latest manifest, and forget any writes that were not published."""
+        manifest = json.loads(self._manifests.read_last("*.json") or "{}")
+        self.marks: dict[str, Any] = manifest.get("marks", {})
+        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._version: int = manifest.get("version", 0)
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def tables(self) -> list[str]:
@@ -71,8 +72,8 @@ class TableStore:
         """
         unused = []
         for table, entry in self._tables.items():
-            in_use = {folder.partition("/")[0] for folder in entry["folders"]}
-            for name in Folder(f"{self.root}/{table}").subfolders():
+            in_use = _writes(entry)
+            for name in Folder(self.spark, f"{self.root}/{table}").names("v*"):
                 written_for = re.fullmatch(r"v(\d+)-[0-9a-f]{12}", name)
                 if written_for and int(written_for[1]) <= self._version and name not in in_use:
                     unused.append(f"{self.root}/{table}/{name}")
@@ -89,10 +90,13 @@ class TableStore:
             if empty_schema is None:
                 raise LookupError(f"{self.root} has no table {table}")
             return literal_table(self.spark, [], empty_schema)
-        schema, paths = self._schema(table), self.paths(table, parts)
+        schema, paths = self._schema(table), tuple(self.paths(table, parts))
         if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # A written folder never changes, so its files need to be listed only once.
+        if paths not in self._opened:
+            self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[paths]
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
         """Add rows. An integer expression `part` lets them be read and replaced part by part."""
@@ -102,10 +106,10 @@ class TableStore:
             folders = [self._write(table, rows)]
         else:
             name = self._write(table, rows.selectExpr("*", f"{part} AS part"), "part")
-            leaves = Folder(f"{self.root}/{table}/{name}").subfolders()
+            leaves = Folder(self.spark, f"{self.root}/{table}/{name}").names("part=*")
             folders = [f"{name}/{leaf}" for leaf in leaves]
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
-        entry["folders"] += folders
+        entry.update(folders=entry["folders"] + folders, part=part)
 
     def replace(
         self, table: str, rows: DataFrame, folder_per: str | None = None, **options
@@ -120,6 +124,14 @@ class TableStore:
             entry["folders"] = [name for name in entry["folders"] if _part(name) not in parts]
         self.append(table, rows, part)
 
+    def compact(self) -> None:
+        """Rewrite as one write each table that has grown out of several."""
+        for table, entry in list(self._tables.items()):
+            if len(_writes(entry)) > 1:
+                rows, part = self.read(table), entry["part"]
+                entry["folders"] = []
+                self.append(table, rows, part)
+
     def start_afresh(self) -> None:
         """Leave all earlier tables and marks out of the next manifest."""
         self._tables, self.marks = {}, {}
@@ -127,12 +139,11 @@ class TableStore:
     def publish(self) -> None:
         """Make every write since the last manifest visible at once."""
         version = self._version + 1
-        name = f"{version:010d}.json"
-        if self._manifests.has(name):
-            raise RuntimeError(f"Another job published to {self.root} first; run this one again")
         manifest = {"version": version, "marks": self.marks, "tables": self._tables}
-        self._manifests.create()
-        self._manifests.put(name, json.dumps(manifest).encode())
+        try:
+            self._manifests.write_new(f"{version:010d}.json", json.dumps(manifest).encode())
+        except FileExistsError as error:
+            raise RuntimeError(f"Another job published to {self.root} first; run again") from error
         self._version = version
 
     def _schema(self, table: str) -> StructType:
@@ -153,5 +164,9 @@ def _columns(schema: StructType) -> list[tuple]:
     return [(field.name, field.dataType) for field in schema]
 
 
+def _writes(entry: dict) -> set[str]:
+    return {folder.partition("/")[0] for folder in entry["folders"]}
+
+
 def _part(folder: str) -> int:
     return int(folder.rpartition("part=")[2])

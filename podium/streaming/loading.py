@@ -1,4 +1,4 @@
-"""Keeping a warehouse loaded as rows or CSV files arrive."""
+"""Keeping a warehouse loaded as rows or files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +9,10 @@ from podium.plans.dimensions import Dimensions
 from podium.plans.intake import REJECTED_ROWS, Intake
 from podium.plans.load import stored_speeches
 from podium.plans.variants import AS_IS, Variant
+from podium.session import FEWER_LISTING_TASKS, temporary_settings
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack
 from podium.sources.csv_files import CsvFormat
-from podium.sources.files import list_files, read_files
+from podium.sources.files import FileFormat, read_files
 from podium.sources.store import TableStore
 from podium.sources.tables import read_table
 from podium.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, apply_batches, batch_size, replay
@@ -43,14 +44,16 @@ def keep_loaded(
     return apply_batches(rows, target, "load", apply, interval)
 
 
-def watch_csv_inbox(
+def watch_inbox(
     spark: SparkSession,
     inbox: str,
     target: str,
+    file_format: FileFormat,
+    variant: Variant,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each CSV file that arrives in the inbox once, and note it in the `file_ledger`.
+    """Append each file that arrives in the inbox once, and note it in the `file_ledger`.
 
     Files must be moved in complete. A refused file gives no rows and stays where it is; the
     ledger has the reason. Skipped records go to the table `rejected_rows_inbox`.
@@ -59,17 +62,20 @@ def watch_csv_inbox(
 
     def apply(arrivals: DataFrame, store: TableStore) -> None:
         nonlocal last_speech_id
-        # Spark reports no row for a file of no bytes, so those are looked up here.
-        empty = {name: 0 for name, size in list_files(inbox).items() if not size}
-        sizes = dict(sorted(arrivals.collect())) | empty
+        arrived = {name for (name,) in arrivals.collect()}
+
+        def wanted(name: str, size: int) -> bool:
+            """Spark reports no row for a file of no bytes, so the ledger decides on those."""
+            return name in arrived or size == 0
+
         (files, rows), dimensions = run_together(
             spark,
-            lambda: read_files(spark, inbox, CsvFormat(), sizes),
+            lambda: read_files(spark, inbox, file_format, wanted),
             lambda: Dimensions(store, scan_speeches=last_speech_id is None),
         )
         if last_speech_id is None:
             last_speech_id = dimensions.last_speech_id()
-        intake = Intake(rows, AS_IS)
+        intake = Intake(rows, variant)
         entries = _ledger_entries(files, intake.screened).join(
             store.read(FILE_LEDGER, _LEDGER_SCHEMA).where("status = 'empty'"), "file_name", "anti"
         )
@@ -82,7 +88,7 @@ def watch_csv_inbox(
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(inbox, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    names = files.selectExpr("substring_index(path, '/', -1)", "length")
+    names = files.selectExpr("substring_index(path, '/', -1)")
     return apply_batches(names, target, "inbox", apply, interval)
 
 
@@ -98,7 +104,9 @@ def stream_csv_inbox(spark: SparkSession, source: str, target: str | None = None
     target = target or scratch_folder(spark, "warehouse")
     inbox = f"{target}/inbox"
     unpack(read_table(spark, source, "csv_files", ARCHIVE_SCHEMA), inbox)
-    watch_csv_inbox(spark, inbox, target, batch_size(inbox)).awaitTermination()
+    with temporary_settings(spark, FEWER_LISTING_TASKS):
+        query = watch_inbox(spark, inbox, target, CsvFormat(), AS_IS, batch_size(spark, inbox))
+        query.awaitTermination()
     ledger = TableStore(spark, target).read(FILE_LEDGER, _LEDGER_SCHEMA)
     return ledger.selectExpr(
         FILE_ID, "status != 'ok' AS refused", "rows_read", "speeches_inserted", "rows_skipped"

@@ -28,9 +28,9 @@ def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BAT
     return reader.schema(DELIVERY_SCHEMA).parquet(folder)
 
 
-def batch_size(folder: str) -> int:
+def batch_size(spark: SparkSession, folder: str) -> int:
     """How many files to take at a time so that a full folder is worked off in several batches."""
-    return min(max(len(Folder(folder).file_sizes()) // _REPLAY_BATCHES, 1), FILES_PER_BATCH)
+    return min(max(Folder(spark, folder).count() // _REPLAY_BATCHES, 1), FILES_PER_BATCH)
 
 
 def replay(spark: SparkSession, source: str, variant: Variant, target: str) -> DataFrame:
@@ -40,7 +40,7 @@ def replay(spark: SparkSession, source: str, variant: Variant, target: str) -> D
     up under the target, where a restarted stream finds the same files again.
     """
     folder = table_path(source, variant.delivery)
-    if len(Folder(folder).file_sizes()) < _REPLAY_BATCHES:
+    if Folder(spark, folder).count() < _REPLAY_BATCHES:
         copies = TableStore(spark, f"{target}/replay")
         if variant.delivery not in copies.tables:
             rows = variant.read(spark, source)
@@ -48,7 +48,7 @@ def replay(spark: SparkSession, source: str, variant: Variant, target: str) -> D
             copies.replace(variant.delivery, rows, maxRecordsPerFile=per_file)
             copies.publish()
         (folder,) = copies.paths(variant.delivery)
-    return watch(spark, folder, batch_size(folder))
+    return watch(spark, folder, batch_size(spark, folder))
 
 
 def apply_batches(

@@ -9,6 +9,7 @@ from podium.plans.screening import clean, screen
 from podium.plans.variants import AS_IS, PROPORTIONAL, Variant
 from podium.reports.leaderboards import all_leaderboards
 from podium.schema import SPEAKER
+from podium.session import temporary_settings
 from podium.sources.store import TableStore, parts_of
 from podium.streaming.runner import apply_batches, backfill
 
@@ -18,17 +19,31 @@ ARRIVALS = "arrivals"
 
 _YEAR_PART = "year(month_start)"
 
+# A stream keeps one state store for each shuffle partition that is set when it first starts, and
+# saves all of them after every batch. State that the calendar bounds needs only a few.
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CALENDAR_STATE = {_STATE_PARTITIONS: 4}
+
 
 def keep_leaderboards(
-    rows: DataFrame, target: str, variant: Variant = AS_IS, interval: str | None = None
+    rows: DataFrame,
+    target: str,
+    variant: Variant = AS_IS,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Publish the eleven speaker leaderboards as the table `leaderboards` after every batch."""
+    """Publish the eleven speaker leaderboards as the table `leaderboards` after every batch.
+
+    The speakers' totals are kept in `state_partitions` stores, by default one per core.
+    """
 
     def publish(totals: DataFrame, store: TableStore) -> None:
-        store.replace(LEADERBOARDS, all_leaderboards(totals).coalesce(1))
+        store.replace(LEADERBOARDS, all_leaderboards(totals))
 
     totals = score_totals(clean(rows, variant), SPEAKER)
-    return apply_batches(totals, target, LEADERBOARDS, publish, interval, "complete")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    with temporary_settings(rows.sparkSession, {_STATE_PARTITIONS: state_partitions or cores}):
+        return apply_batches(totals, target, LEADERBOARDS, publish, interval, "complete")
 
 
 def keep_monthly_shares(
@@ -45,7 +60,8 @@ def keep_monthly_shares(
 
     speeches = clean(rows, variant).selectExpr("*", "trunc(speech_day, 'month') AS month_start")
     months = score_totals(speeches, key).selectExpr(*key, "speech_count", *AVERAGES)
-    return apply_batches(months, target, MONTHLY_SHARES, upsert, interval, "update")
+    with temporary_settings(rows.sparkSession, _CALENDAR_STATE):
+        return apply_batches(months, target, MONTHLY_SHARES, upsert, interval, "update")
 
 
 def keep_arrival_report(
@@ -74,7 +90,8 @@ def keep_arrival_report(
         f"count_if(delay > {late_after_days}) AS late_rows",
         "max(delay) AS max_delay_days",
     )
-    return apply_batches(report, target, ARRIVALS, publish, interval, "complete")
+    with temporary_settings(rows.sparkSession, _CALENDAR_STATE):
+        return apply_batches(report, target, ARRIVALS, publish, interval, "complete")
 
 
 def stream_leaderboards(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
     """Open the target of a load, or a folder that holds the tables as `<name>.parquet`."""
     if isinstance(source, Warehouse):
         return source
-    if is_store(source):
+    if is_store(spark, source):
         return Warehouse.in_store(TableStore(spark, source))
     return Warehouse(lambda name: read_table(spark, source, name, TABLES[name].schema))
 
@@ -89,10 +89,7 @@ def copy_warehouse(
     target: str | None = None,
     tables: Sequence[str] = tuple(TABLES),
 ) -> str:
-    """Publish a writable copy of the tables and return its folder, a scratch one by default.
-
-    Copying a warehouse onto itself compacts it: each table is one folder again afterwards.
-    """
+    """Publish a writable copy of the tables and return its folder, a scratch one by default."""
     warehouse = open_warehouse(spark, source)
     store = TableStore(spark, target or scratch_folder(spark, "warehouse"))
     run_together(spark, *(partial(store.replace, name, warehouse.table(name)) for name in tables))

@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from podium.session import get_session
+from podium.session import get_session, temporary_settings
 from tests.datasets import awkward_tables, write_tables
-from tests.helpers import MANY_PARTITIONS, settings
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +11,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -42,7 +41,7 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture
 def many_partitions(spark):
     """Keep small data spread over several partitions, as large data would be."""
-    with settings(spark, MANY_PARTITIONS):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -55,4 +54,4 @@ def tables(request) -> str:
 
 @pytest.fixture
 def target(tmp_path) -> str:
-    return str(tmp_path / "target")
+    return str(tmp_path / "the target")

@@ -1,30 +1,15 @@
 """Comparing Spark's results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from podium.reports.duckdb_sql import SCORES_SQL
 
-MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a folder."""

@@ -161,6 +161,14 @@ def test_load_sets_bad_files_and_records_aside(spark, tmp_path, target):
     )
 
 
+def test_one_file_loads_and_a_refused_one_does_not_empty_the_warehouse(spark, tmp_path, target):
+    folder = lay_out(tmp_path, good=HEADER + RECORD, other=HEADER + RECORD, bad=b"")
+    load_folder(spark, f"{folder}/good", target, CsvFormat(), AS_IS)
+    with pytest.raises(ValueError, match="no file that can be loaded"):
+        load_folder(spark, f"{folder}/bad", target, CsvFormat(), AS_IS)
+    assert stored_speeches(spark, target).count() == 1
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         check_files(spark, str(tmp_path / "absent"), CsvFormat())

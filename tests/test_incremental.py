@@ -67,9 +67,10 @@ def test_append_doubles_nothing_after_a_stop_or_a_repeat(spark, target):
     load(delivery(spark, delivered(7)), TableStore(spark, target), AS_IS)
     rows = delivery(spark, delivered(7), delivered(8, "2020-03-04", "Ben"), delivered(9, None))
 
+    half_written = StoppingStore(spark, target, before="speech")
     with pytest.raises(Stopped):
-        append(rows, StoppingStore(spark, target, before="speech"), AS_IS, "march")
-    receipt = append(rows, TableStore(spark, target), AS_IS, "march")
+        append(rows, half_written, AS_IS, "march")
+    receipt = append(rows, half_written, AS_IS, "march")
     assert append(rows, TableStore(spark, target), AS_IS, "march") == receipt
 
     store = TableStore(spark, target)

@@ -6,6 +6,7 @@ from math import inf, nan
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from podium.plans.intake import REJECTED_ROWS
@@ -114,6 +115,19 @@ def test_only_a_load_that_finishes_replaces_the_warehouse(spark, tmp_path, targe
     assert_rows(TableStore(spark, target).read("party").select("name"), [("Red",)])
 
 
+def test_a_load_survives_tasks_that_die_after_most_of_their_work(spark, target):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    rows = [delivered(key, speaker=f"S{key % 7}", scores=(key, 0, 0, 0, 0)) for key in range(50)]
+    unreliable = delivery(spark, *rows).repartition(2).mapInArrow(die_once, DELIVERY_SCHEMA)
+    load(unreliable, TableStore(spark, target), AS_IS)
+    speeches = stored_speeches(spark, target).select("speech_id", "speaker_name", "anger")
+    assert_rows(speeches, [(key, f"S{key % 7}", float(key)) for key in range(50)])
+
+
 def test_one_failing_load_does_not_stop_the_other(spark, tmp_path, target):
     write_table(tmp_path / "counted_speeches.parquet", [delivered(1)], DELIVERY_SCHEMA)
     with pytest.raises(AnalysisException):

@@ -13,8 +13,9 @@ from podium.operators.ordering import consecutive_pairs, with_new_ids, with_runs
 from podium.operators.quantiles import exact_quantiles
 from podium.operators.ranking import with_standing
 from podium.operators.totals import aggregate
+from podium.session import temporary_settings
 from podium.sources.tables import literal_table
-from tests.helpers import assert_rows, executed_plan, rows_of, settings
+from tests.helpers import assert_rows, executed_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -88,7 +89,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, small_cluster):
+    with temporary_settings(spark, small_cluster):
         joined = lookup(rows, sizes, ["key"])
         assert "skew=true" in executed_plan(joined)
         assert joined.where("key IS NULL AND size = 20000").count() == 20_000

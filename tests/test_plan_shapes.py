@@ -1,16 +1,21 @@
 """The physical plans that keep the reports affordable when no table can be broadcast."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from podium.plans.catalog import publish_to_catalog
 from podium.reports import distributions, leaderboards, speakers, speeches, timeline
-from tests.helpers import executed_plan, settings
+from podium.reports.duckdb_sql import REPORT_SUITE_SQL
+from podium.session import temporary_settings
+from podium.warehouse import open_warehouse
+from tests.helpers import assert_matches_sql, executed_plan
 
 
 @pytest.fixture(autouse=True)
 def large_tables(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -44,3 +49,13 @@ def test_a_leaderboard_reads_one_score_and_sorts_nothing_globally(spark, sample)
 def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     plan = executed_plan(leaderboards.report_suite(spark, sample))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_catalog_tables_join_speeches_to_scores_without_a_shuffle(spark, sample, awkward, target):
+    for source in (sample, awkward):
+        published = publish_to_catalog(spark, open_warehouse(spark, source), "debates", target, 4)
+    reports = leaderboards.report_suite(spark, published)
+    assert_matches_sql(reports, awkward, REPORT_SUITE_SQL)
+    assert "hashpartitioning(score_id" in executed_plan(leaderboards.report_suite(spark, awkward))
+    assert "hashpartitioning(score_id" not in executed_plan(reports)
+    assert len(list(Path(target).glob("*/speech/_SUCCESS"))) == 2

@@ -12,7 +12,7 @@ from podium.schema import PARTY, POLITICIAN, TABLES
 from podium.sources.database import Database, in_process_database
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table
-from podium.warehouse import copy_warehouse, open_warehouse
+from podium.warehouse import open_warehouse
 from tests.helpers import assert_rows
 
 
@@ -61,14 +61,19 @@ def test_bad_names_other_columns_and_unknown_tables_are_refused(spark, target):
         store.read("absent")
 
 
-def test_copying_a_warehouse_onto_itself_compacts_it(spark, target):
+def test_compacting_keeps_rows_parts_and_marks(spark, target):
     store = TableStore(spark, target)
-    for row in [(1, "Red"), (2, "Blue")]:
-        store.append("party", literal_table(spark, [row], PARTY.schema))
+    for start in (0, 2):
+        store.append("plain", spark.range(start, start + 2))
+        store.append("parted", spark.range(start, start + 2), part="id % 2")
+    store.marks["batch"] = 1
+    store.compact()
     store.publish()
-    compacted = TableStore(spark, copy_warehouse(spark, target, target))
-    assert len(compacted.paths("party")) == 1
-    assert_rows(compacted.read("party"), [(1, "Red"), (2, "Blue")])
+
+    compacted = TableStore(spark, target)
+    assert len(compacted.paths("plain")) == len(compacted.paths("parted", [1])) == 1
+    assert compacted.marks == {"batch": 1} and compacted.read("plain").count() == 4
+    assert_rows(compacted.read("parted", parts=[1]), [(1,), (3,)])
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

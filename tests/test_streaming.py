@@ -10,6 +10,7 @@ from podium.plans.load import load, stored_speeches
 from podium.plans.variants import AS_IS
 from podium.quality.constraints import audit
 from podium.schema import DELIVERY_SCHEMA
+from podium.sources.csv_files import CsvFormat
 from podium.sources.store import TableStore
 from podium.streaming import duckdb_sql, loading, pairing, redeliveries, spells, summaries
 from podium.streaming.runner import watch
@@ -72,7 +73,7 @@ def test_inbox_appends_each_file_once_across_stops(spark, tmp_path, target, requ
     lay_out(tmp_path, **{"b 100%.csv": HEADER + RECORD * 2 + b"undated\n"})
 
     def work_off_inbox() -> None:
-        loading.watch_csv_inbox(spark, inbox, target, files_per_batch=2).awaitTermination()
+        loading.watch_inbox(spark, inbox, target, CsvFormat(), AS_IS, 2).awaitTermination()
 
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
