@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.execution import run_together
+from podium.operators.totals import aggregate
 from podium.plans.dimensions import Dimensions
 from podium.plans.intake import REJECTED_ROWS, Intake
 from podium.plans.variants import AS_IS, Variant
@@ -33,8 +34,11 @@ def append(delivery: DataFrame, store: TableStore, variant: Variant, name: str)
     if mark in store.marks:
         return Receipt(**store.marks[mark])
 
-    intake, dimensions = run_together(
-        store.spark, lambda: Intake(delivery, variant), lambda: Dimensions(store)
+    intake, dimensions, _ = run_together(
+        store.spark,
+        lambda: Intake(delivery, variant),
+        lambda: Dimensions(store),
+        lambda: _require_unique_row_ids(delivery),
     )
     tally = intake.tally
     first_speech_id = dimensions.last_speech_id() + 1
@@ -68,3 +72,10 @@ def append_delivery(spark: SparkSession, source: str, target: str | None = None)
         f"{delivered} AND speaker >= {receipt.first_politician_id} AS new_speaker",
         *SPEECH_COLUMNS,
     )
+
+
+def _require_unique_row_ids(delivery: DataFrame) -> None:
+    """Row ids become primary keys, and an append does not audit the whole warehouse."""
+    counts = aggregate(delivery, ["row_id"], "count(*) AS rows")
+    if clash := counts.where("row_id IS NULL OR rows > 1").first():
+        raise ValueError(f"row_id must be filled and unique; {clash.rows} rows have {clash.row_id}")

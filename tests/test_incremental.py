@@ -67,6 +67,8 @@ def test_append_doubles_nothing_after_a_stop_or_a_repeat(spark, target):
     load(delivery(spark, delivered(7)), TableStore(spark, target), AS_IS)
     rows = delivery(spark, delivered(7), delivered(8, "2020-03-04", "Ben"), delivered(9, None))
 
+    with pytest.raises(ValueError, match="row_id must be filled and unique"):
+        append(rows.union(rows), TableStore(spark, target), AS_IS, "march")
     half_written = StoppingStore(spark, target, before="speech")
     with pytest.raises(Stopped):
         append(rows, half_written, AS_IS, "march")
