@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from podium.functions.scores import emotion_rows, per_emotion
 from podium.functions.text import distinct_words
 from podium.models.keywords import keywords
-from podium.operators.execution import staged
+from podium.operators.execution import on_all_cores, staged
 from podium.operators.totals import aggregate
 from podium.schema import EMOTIONS
 from podium.warehouse import WarehouseSource, open_warehouse
@@ -35,7 +35,7 @@ _RIDGE = 0.05
 def party_from_speech(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Predict every speech's party by naive Bayes over the words that set parties apart."""
     warehouse = open_warehouse(spark, source)
-    speeches = warehouse.with_speaker(warehouse.speeches(), "left").selectExpr(
+    speeches = warehouse.with_speaker(on_all_cores(warehouse.speeches()), "left").selectExpr(
         "speech_id", _split("party_name"), "party_name", f"{distinct_words('text')} AS words"
     )
     speeches = staged(speeches, "words")
@@ -71,8 +71,9 @@ def scores_from_text(
     scores are clipped to the usual range, so that one wild value cannot spoil the model.
     """
     columns = ("speech_id", _split("anger"), *EMOTIONS, f"{distinct_words('text')} AS words")
-    speeches = open_warehouse(spark, source).scored_speeches("left").selectExpr(*columns)
-    speeches = staged(speeches, "words")
+    warehouse = open_warehouse(spark, source)
+    speeches = warehouse.with_scores(on_all_cores(warehouse.speeches()), "left")
+    speeches = staged(speeches.selectExpr(*columns), "words")
     lexicon = staged(_emotion_weights(_training(speeches, usual_range)), "lexicon")
 
     key = ["speech_id", "split", *EMOTIONS]

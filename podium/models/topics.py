@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.text import distinct_words
 from podium.models.keywords import keywords
-from podium.operators.execution import checkpointed, staged
+from podium.operators.execution import checkpointed, on_all_cores, staged
 from podium.operators.ranking import top_k
 from podium.operators.totals import AVERAGES, aggregate, score_totals
 from podium.schema import EMOTIONS
@@ -72,7 +72,8 @@ def topic_emotions(
     warehouse = open_warehouse(spark, source)
     key = ["speech_id", "speaker", *EMOTIONS]
     words = f"{distinct_words('text')} AS words"
-    speeches = staged(warehouse.scored_speeches().selectExpr(*key, "speech_date", words), "words")
+    speeches = warehouse.with_scores(on_all_cores(warehouse.speeches()))
+    speeches = staged(speeches.selectExpr(*key, "speech_date", words), "words")
     topic_words = learn_topics(speeches, topics, seed)
 
     uses = speeches.selectExpr(*key, "explode_outer(words) AS word")

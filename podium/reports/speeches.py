@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.scores import dominant_emotion, emotion_rows
 from podium.functions.text import distinct_words
-from podium.operators.execution import staged
+from podium.operators.execution import on_all_cores, staged
 from podium.operators.joins import lookup
 from podium.operators.ordering import consecutive_pairs
 from podium.operators.ranking import top_k
@@ -65,7 +65,8 @@ def word_emotion_means(
     spark: SparkSession, source: WarehouseSource, min_speeches: int = 20
 ) -> DataFrame:
     """For every word that enough speeches use, the mean emotions of those speeches."""
-    speeches = open_warehouse(spark, source).scored_speeches()
+    warehouse = open_warehouse(spark, source)
+    speeches = warehouse.with_scores(on_all_cores(warehouse.speeches()))
     uses = speeches.selectExpr(f"explode({distinct_words('text')}) AS word", *EMOTIONS)
     totals = score_totals(uses, ["word"]).where(f"speech_count >= {min_speeches}")
     return totals.selectExpr("word", "speech_count", *AVERAGES)

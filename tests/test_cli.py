@@ -1,12 +1,14 @@
 """The command line, from files to reports."""
 
 import json
+from datetime import datetime
 
 from podium.cli import main
 from podium.reports.questions import ad_hoc_questions
-from podium.schema import DELIVERY_SCHEMA
+from podium.schema import DELIVERY_SCHEMA, SPEECH
+from podium.sources.database import in_process_database
 from podium.sources.store import TableStore
-from tests.datasets import HEADER, RECORD, delivered, lay_out, write_table
+from tests.datasets import HEADER, RECORD, delivered, lay_out, write_table, write_tables
 from tests.helpers import assert_rows
 
 
@@ -41,3 +43,45 @@ def test_stream_works_off_a_folder(spark, tmp_path, target, capsys):
     folders = json.loads(capsys.readouterr().out)["arrivals"]
     assert folders == TableStore(spark, target).paths("arrivals")
     assert_rows(spark.read.parquet(*folders), [(None, 1, 1, 0, 0, None)])
+
+
+def test_inbox_and_pair_streams(spark, tmp_path, target, capsys):
+    inbox, arrivals = lay_out(tmp_path, first=HEADER + RECORD, blank=b""), tmp_path / "arrivals"
+    row = delivered(1, ref=9, received=datetime(2020, 3, 2))
+    write_table(arrivals / "first.parquet", [row], DELIVERY_SCHEMA)
+
+    assert main(["check-files", inbox]) == 0
+    assert "empty" in capsys.readouterr().out
+    assert main(["stream-inbox", inbox, target]) == 0
+    assert main(["stream-pairs", str(arrivals), str(arrivals), target]) == 0
+    assert main(["upsert", str(arrivals), target]) == 0
+
+    store = TableStore(spark, target)
+    assert [store.read(name).count() for name in ("speech", "pairs", "current_speeches")] == [1] * 3
+
+
+def test_maintenance_and_exports(spark, tmp_path, target, capsys):
+    source = write_tables(
+        tmp_path / "source",
+        scored_speeches=[delivered(1)],
+        staged_speech=[(2, None, None, "staged", None)],
+    )
+    database = in_process_database(spark, "commands")
+    for command in (
+        ["load-both", source, f"{tmp_path}/both"],
+        ["copy", f"{tmp_path}/both/as_is", target],
+        ["publish-staged", source, target, "leftovers"],
+        ["compact", target],
+        ["audit", target, "--output", f"{tmp_path}/audit"],
+        ["export-flat", target, f"{tmp_path}/flat"],
+        ["export-catalog", target, f"{tmp_path}/catalog", "commands", "--buckets", "2"],
+        ["export-database", target, database.url],
+    ):
+        assert main(command) == 0, command
+
+    assert spark.read.parquet(f"{tmp_path}/audit").where("violations > 0").isEmpty()
+    assert TableStore(spark, f"{tmp_path}/flat").read("flat_speeches").count() == 2
+    assert spark.table("commands.speech").count() == database.read(spark, SPEECH).count() == 2
+    capsys.readouterr()
+    assert main(["superseded", target]) == 0
+    assert len(json.loads(capsys.readouterr().out)) == 6
