@@ -12,13 +12,14 @@ from podium.plans.variants import AS_IS, Variant
 from podium.session import FEWER_LISTING_TASKS, temporary_settings
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack
 from podium.sources.csv_files import CsvFormat
-from podium.sources.files import FileFormat, read_files
+from podium.sources.files import FileDelivery, FileFormat, read_files
 from podium.sources.store import TableStore
 from podium.sources.tables import read_table
 from podium.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, apply_batches, batch_size, replay
 
 FILE_LEDGER = "file_ledger"
 
+_LAST_WRITE = "inbox:last_write"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LEDGER_SCHEMA = (
     "file_name string, status string, detail string, "
@@ -29,7 +30,10 @@ _LEDGER_SCHEMA = (
 def keep_loaded(
     rows: DataFrame, target: str, variant: Variant = AS_IS, interval: str | None = None
 ) -> StreamingQuery:
-    """Load arriving rows into a new warehouse, in which a speech's id is its `row_id`."""
+    """Load arriving rows into a new warehouse, in which a speech's id is its `row_id`.
+
+    No other job may add speeches to that warehouse, as their ids could clash with later rows.
+    """
 
     def apply(batch: DataFrame, store: TableStore) -> None:
         if "speech" in store.tables and "stream:load" not in store.marks:
@@ -58,33 +62,14 @@ def watch_inbox(
     Files must be moved in complete. A refused file gives no rows and stays where it is; the
     ledger has the reason. Skipped records go to the table `rejected_rows_inbox`.
     """
-    last_speech_id = None
 
     def apply(arrivals: DataFrame, store: TableStore) -> None:
-        nonlocal last_speech_id
         arrived = {name for (name,) in arrivals.collect()}
-
-        def wanted(name: str, size: int) -> bool:
-            """Spark reports no row for a file of no bytes, so the ledger decides on those."""
-            return name in arrived or size == 0
-
-        (files, rows), dimensions = run_together(
-            spark,
-            lambda: read_files(spark, inbox, file_format, wanted),
-            lambda: Dimensions(store, scan_speeches=last_speech_id is None),
-        )
-        if last_speech_id is None:
-            last_speech_id = dimensions.last_speech_id()
-        intake = Intake(rows, variant)
-        entries = _ledger_entries(files, intake.screened).join(
-            store.read(FILE_LEDGER, _LEDGER_SCHEMA).where("status = 'empty'"), "file_name", "anti"
+        # Spark reports no row for a file of no bytes, so the ledger decides on those.
+        delivery = read_files(
+            spark, inbox, file_format, wanted=lambda name, size: name in arrived or size == 0
         )
-        run_together(
-            spark,
-            lambda: intake.write(store, dimensions, last_speech_id, f"{REJECTED_ROWS}_inbox"),
-            lambda: store.append(FILE_LEDGER, entries),
-        )
-        last_speech_id += intake.tally.last_row_id
+        _append_files(delivery, store, variant)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(inbox, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
@@ -113,6 +98,27 @@ def stream_csv_inbox(spark: SparkSession, source: str, target: str | None = None
     )
 
 
+def _append_files(delivery: FileDelivery, store: TableStore, variant: Variant) -> None:
+    """A batch notes its last id, which spares the next a scan unless another job came between."""
+    noted = store.marks.get(_LAST_WRITE)
+    is_current = noted is not None and noted["folder"] == store.paths("speech")[-1]
+    intake, dimensions = run_together(
+        store.spark,
+        lambda: Intake(delivery.rows, variant),
+        lambda: Dimensions(store, scan_speeches=not is_current),
+    )
+    last_id = noted["last_id"] if is_current else dimensions.last_speech_id()
+    known = store.read(FILE_LEDGER, _LEDGER_SCHEMA).where("status = 'empty'")
+    entries = _ledger_entries(delivery.files, intake.screened).join(known, "file_name", "anti")
+    run_together(
+        store.spark,
+        lambda: intake.write(store, dimensions, last_id, f"{REJECTED_ROWS}_inbox"),
+        lambda: store.append(FILE_LEDGER, entries),
+    )
+    last_id += intake.tally.last_row_id
+    store.marks[_LAST_WRITE] = {"folder": store.paths("speech")[-1], "last_id": last_id}
+
+
 def _ledger_entries(files: DataFrame, screened: DataFrame) -> DataFrame:
     skipped = aggregate(screened, ["file_name"], "count(reject_reason) AS skipped")
     return files.join(skipped, "file_name", "left").selectExpr(

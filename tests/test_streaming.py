@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from podium.plans.append import append
 from podium.plans.load import load, stored_speeches
 from podium.plans.variants import AS_IS
 from podium.quality.constraints import audit
@@ -95,6 +96,20 @@ def test_inbox_appends_each_file_once_across_stops(spark, tmp_path, target, requ
     assert audit(open_warehouse(spark, target)).where("violations > 0").isEmpty()
 
 
+def test_inbox_ids_stay_clear_of_an_append_between_two_batches(spark, tmp_path, target):
+    inbox = lay_out(tmp_path, first=HEADER + RECORD)
+    query = loading.watch_inbox(spark, inbox, target, CsvFormat(), AS_IS, interval="1 second")
+    try:
+        query.processAllAvailable()
+        append(delivery(spark, delivered(1)), TableStore(spark, target), AS_IS, "between")
+        (tmp_path / "second").write_bytes(HEADER + RECORD)
+        (tmp_path / "second").rename(f"{inbox}/second")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(stored_speeches(spark, target).select("speech_id"), [(1,), (2,), (3,)])
+
+
 def test_row_stream_refuses_a_warehouse_that_it_did_not_start(spark, scattered, target):
     load(delivery(spark, delivered(1)), TableStore(spark, target), AS_IS)
     with pytest.raises(StreamingQueryException, match="could clash"):
