@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame
 
 from podium.reports.duckdb_sql import SCORES_SQL
 
+# Settings under which Spark treats a few thousand rows of one key as it would treat gigabytes.
+EAGER_SKEW_SPLITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a folder."""

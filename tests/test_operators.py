@@ -15,7 +15,7 @@ from podium.operators.ranking import with_standing
 from podium.operators.totals import aggregate
 from podium.session import temporary_settings
 from podium.sources.tables import literal_table
-from tests.helpers import assert_rows, executed_plan, rows_of
+from tests.helpers import EAGER_SKEW_SPLITS, assert_rows, executed_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -83,13 +83,7 @@ def test_new_ids_are_unique_and_do_not_depend_on_partitioning(spark):
 def test_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
     sizes = aggregate(rows, ["key"], "count(*) AS size")
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with temporary_settings(spark, small_cluster):
+    with temporary_settings(spark, EAGER_SKEW_SPLITS):
         joined = lookup(rows, sizes, ["key"])
         assert "skew=true" in executed_plan(joined)
         assert joined.where("key IS NULL AND size = 20000").count() == 20_000

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from podium.operators.graphs import pagerank
 from podium.plans.catalog import publish_to_catalog
 from podium.reports import distributions, leaderboards, speakers, speeches, timeline
 from podium.reports.duckdb_sql import REPORT_SUITE_SQL
 from podium.session import temporary_settings
 from podium.warehouse import open_warehouse
-from tests.helpers import assert_matches_sql, executed_plan
+from tests.helpers import EAGER_SKEW_SPLITS, assert_matches_sql, executed_plan
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +52,25 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+@pytest.mark.parametrize("hot_key", ["speaker", "speech_date", "score_id"])
+def test_a_key_with_a_third_of_the_speeches_is_split_over_tasks(spark, sample, hot_key):
+    keys = [
+        f"IF({name == hot_key} AND id % 3 = 0, 1, id) AS {name}"
+        for name in ("speaker", "speech_date", "score_id")
+    ]
+    speech = spark.range(60_000, numPartitions=8).selectExpr("id", *keys, "md5(string(id)) AS text")
+    warehouse = open_warehouse(spark, sample).replacing(speech=speech)
+    with temporary_settings(spark, EAGER_SKEW_SPLITS):
+        assert f"Join(skew=true) [{hot_key}#" in executed_plan(warehouse.flat_speeches())
+
+
+def test_pagerank_joins_only_on_keys(spark):
+    nodes = spark.range(3).toDF("node")
+    links = nodes.selectExpr("node AS source", "(node + 1) % 3 AS target", "1L AS weight")
+    plan = executed_plan(pagerank(nodes, links, iterations=2, damping=0.85))
+    assert "Join" in plan and not re.search("Cartesian|NestedLoop", plan)
+
+
 def test_catalog_tables_join_speeches_to_scores_without_a_shuffle(spark, sample, awkward, target):
     for source in (sample, awkward):
         published = publish_to_catalog(spark, open_warehouse(spark, source), "debates", target, 4)
