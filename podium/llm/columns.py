@@ -1,0 +1,69 @@
+"""Adding computed columns to a table whose other columns may have any names."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from podium.llm.arrays import slices
+from podium.operators.joins import lookup
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def with_computed(
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    fields: str,
+    slice_size: int = 1 << 20,
+) -> DataFrame:
+    """Add the `fields` that `compute` makes of a text or list column, replacing any namesakes.
+
+    `compute` returns an array per field. It is given about `slice_size` bytes or list items at
+    a time, however many rows Spark puts in a batch. The other columns never leave the JVM.
+    """
+    schema = StructType.fromDDL(fields)
+    arrow_fields = list(to_arrow_type(schema))
+
+    @F.arrow_udf(schema)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            length = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
+            for low, high in slices(length(batch).fill_null(0).to_numpy(), slice_size):
+                results = zip(compute(batch[low:high]), arrow_fields, strict=True)
+                arrays = [as_arrow(values, field.type) for values, field in results]
+                yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+
+    # Behind a generator the function runs once, even if a later filter reads one of its fields.
+    others = map(named, rows.drop(*schema.names).columns)
+    return rows.select(*others, F.inline(F.array(computed(source))))
+
+
+def as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array | pa.ChunkedArray:
+    if isinstance(values, pa.Array | pa.ChunkedArray):
+        return values.cast(kind)
+    return pa.array(values, kind)
+
+
+def sliced(rows: DataFrame, keys: Sequence[str], member: str, load: Column) -> DataFrame:
+    """Salt each group by its size: add its number of `slices`, and the `slice` of each row.
+
+    `load` is the part of one slice that a row fills. Rows are dealt by a hash of `member`.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.sum(load.cast("decimal(20,9)"))).alias("slices"))
+    counted = lookup(rows, sizes.withColumn("slices", F.col("slices").cast("int")), keys)
+    return counted.withColumn("slice", F.pmod(F.xxhash64(member, *keys), "slices").cast("int"))
+
+
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as its column `copies` says, without that column."""
+    counter = F.explode(F.sequence(F.lit(1), named(copies)))
+    return rows.withColumn(copies, counter).drop(copies)
