@@ -3,7 +3,8 @@
 import io
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -81,8 +82,13 @@ class TaskFolder:
         return io.BufferedReader(file, min(file.size() + 1, 1 << 20))
 
     def put(self, name: str, content: bytes) -> None:
+        with self.writing(name) as stream:
+            stream.write(content)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[BinaryIO]:
         """Write a file so that readers see all of it or none of it."""
         unfinished = f"{self._root}/.{uuid.uuid4().hex}"
-        with self._files.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
+        with self._files.open_output_stream(unfinished, None, buffer_size=1 << 16) as stream:
+            yield stream
         self._files.move(unfinished, f"{self._root}/{name}")
