@@ -1,4 +1,4 @@
-"""Adding computed columns to a table whose other columns may have any names."""
+"""DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -10,7 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from podium.llm.arrays import slices
+from podium.operators.execution import staged
 from podium.operators.joins import lookup
+from podium.session import temporary_settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def named(name: str) -> Column:
@@ -67,3 +71,14 @@ def repeated(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its column `copies` says, without that column."""
     counter = F.explode(F.sequence(F.lit(1), named(copies)))
     return rows.withColumn(copies, counter).drop(copies)
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows from a scratch table on shared storage. The shuffles that made it are let go."""
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return staged(rows, "corpus")
+
+
+def unpacked(struct: str, names: Sequence[str]) -> list[Column]:
+    """Fields of a struct in which a caller's columns were kept clear of the working ones."""
+    return [F.col(struct).getField(name).alias(name) for name in names]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.llm.arrays import covered, merged_spans, offsets_of, ranges, run_offsets, slices
-from podium.llm.columns import named
+from podium.llm.frames import named
 from podium.llm.packs import Frequencies, Packs, addressed, opened, short_keys, text_size
 
 # Windows that are cut, and bytes of pieces that are sorted, at one time. Both fit a CPU cache.

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from podium.llm.arrays import lists, run_offsets
-from podium.llm.columns import as_arrow
+from podium.llm.frames import as_arrow
 
 PACK_BYTES = 4 << 20
 _SMALLEST_PACK_BYTES = 64 << 10

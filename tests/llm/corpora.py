@@ -1,6 +1,8 @@
 """Small made-up corpora."""
 
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,9 @@ def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
 
 def unordered(rows) -> list:
     return sorted(map(tuple, rows), key=repr)
+
+
+def runs_python(rows: DataFrame) -> bool:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return any(word in plan.getvalue() for word in ("Python", "Pandas", "Arrow"))
