@@ -1,12 +1,86 @@
 """The corpus operators on the tables of a folder, with digests in place of bulky outputs."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm import bpe, warc
+from podium.llm.decontamination import with_contamination
+from podium.llm.html_extraction import with_main_text
+from podium.llm.jaccard_join import with_jaccard_groups
+from podium.llm.language_id import fit_language_model, with_languages
 from podium.llm.substring_dedup import remove_repeated_passages
 from podium.llm.suffix_dedup import remove_repeated_bytes
+from podium.operators.execution import scratch_folder
 from podium.sources.tables import read_table
 
+_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's `token_ids`, with digests of them and of the bytes that they decode to.
+
+    The multilingual vocabulary is read from `tokenizer_dir`, by default `$TOKENIZER_DIR`.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    vocabulary = bpe.Vocabulary.from_rank_file(folder / _RANK_FILE)
+    return bpe.with_decoded(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "token_ids",
+    )
+
+
+def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document."""
+    return tokenised(read_table(spark, source, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def archive_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write every page to web archives, by default in scratch space, and index what is read back."""
+    target = target or scratch_folder(spark, "archives")
+    warc.write_warc(read_table(spark, source, "pages"), target)
+    return warc.payload_index(warc.read_warc(spark, target))
+
+
+def held_out_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Learn languages from two thirds of the documents, and identify them in all documents."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    docs = read_table(spark, source, "documents").withColumn("held_out", held_out)
+    model = fit_language_model(docs.where("NOT held_out"))
+    return with_languages(docs, model).selectExpr(
+        "doc_id", "held_out", "lang_pred", "score", "array_join(languages.lang, ',') AS languages"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The group of each document, where links need 80% of all five-word shingles in common."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return with_jaccard_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of every page."""
+    pages = with_main_text(read_table(spark, source, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in 13-word passages of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return with_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
 
 def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are cut out."""
