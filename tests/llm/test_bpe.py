@@ -1,5 +1,6 @@
 import os
 import random
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -15,26 +16,31 @@ from tests.llm.corpora import ODD_ROWS, documents, unordered, with_extras
 PARTS = ["'", "re", "s", "ll", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "é", "語", "🙂", "1", "!", "the"]
 
 
-@pytest.fixture(scope="module")
-def vocabulary():
-    return Vocabulary.from_rank_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+@cache
+def tokenizers() -> tuple[Vocabulary, tiktoken.Encoding]:
+    own = Vocabulary.from_rank_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    definition = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": own.ranks, "special_tokens": {}}
+    return own, tiktoken.Encoding("same", **definition)
+
+
+def expected_ids(text: str) -> list[int]:
+    return tokenizers()[1].encode_ordinary(text)
 
 
 @pytest.fixture(scope="module")
-def expected_ids(vocabulary):
-    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
-    return tiktoken.Encoding("own", **settings).encode_ordinary
+def vocabulary():
+    return tokenizers()[0]
 
 
 @settings(deadline=None)
 @given(piece=st.text("aeéthn語", min_size=1, max_size=300))
-def test_a_piece_is_merged_as_tiktoken_does(vocabulary, expected_ids, piece):
+def test_a_piece_is_merged_as_tiktoken_does(vocabulary, piece):
     assert merge_pairs(piece.encode(), vocabulary.ranks) == expected_ids(piece)
 
 
 @pytest.mark.parametrize("chunk_chars, overlap", [(32_768, 256), (40, 12), (3, 0)])
 def test_any_chunking_gives_the_same_ids_and_decodes_to_the_text(
-    spark, vocabulary, expected_ids, chunk_chars, overlap
+    spark, vocabulary, chunk_chars, overlap
 ):
     chance = random.Random(5)
     rows = [(n, "".join(chance.choices(PARTS, k=n))) for n in [*range(60), 30_000]]

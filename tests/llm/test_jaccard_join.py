@@ -19,7 +19,8 @@ def brute_force(rows, percent, width):
         sets.append({tuple(words[at : at + width]) for at in starts})
     groups, links = list(range(len(rows))), Counter()
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
-        if one and 100 * len(one & other) >= percent * len(one | other):
+        both = len(one & other)
+        if both and 100 * both >= percent * (len(one) + len(other) - both):
             links.update([i, j])
             groups = [groups[i] if group == groups[j] else group for group in groups]
     for at, (doc_id, _) in enumerate(rows):
