@@ -6,14 +6,15 @@ from podium.operators.execution import staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 
-# A keyword is used this many times more often than expected, and a G-test puts the chance of
-# that below one in a thousand.
+# A keyword is used over this many times as often as expected.
 _MIN_LIFT = 1.5
-_MIN_KEYNESS = 10.8
 
 
 def keywords(speeches: DataFrame, group: str) -> DataFrame:
-    """For speeches with `words`, each group's keywords: `word`, `seen`, `expected`, `keyness`."""
+    """For speeches with `words`, each group's keywords: `word`, `seen`, `expected`, `keyness`.
+
+    Keyness is the G statistic, which says how unlikely so many uses would be by chance.
+    """
     uses = speeches.selectExpr(group, "explode(words) AS word")
     counts = staged(aggregate(uses, [group, "word"], "count(*) AS seen"), "word-counts")
     by_word = aggregate(counts, ["word"], "sum(seen) AS word_uses")
@@ -22,7 +23,8 @@ def keywords(speeches: DataFrame, group: str) -> DataFrame:
     )
     compared = lookup(lookup(counts, by_word, ["word"]), by_group, [group]).selectExpr(
         *counts.columns,
+        "group_uses",
         "word_uses * (group_uses / all_uses) AS expected",
         "2 * (seen * ln(seen / expected) - seen + expected) AS keyness",
     )
-    return compared.where(f"seen > {_MIN_LIFT} * expected AND keyness > {_MIN_KEYNESS}")
+    return compared.where(f"seen > {_MIN_LIFT} * expected")

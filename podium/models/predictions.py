@@ -5,16 +5,14 @@ id is divisible by five are held out of training and marked 'test', so that user
 the models themselves. Every speech gets a prediction.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.scores import emotion_rows, per_emotion
 from podium.functions.text import distinct_words
 from podium.models.keywords import keywords
-from podium.operators.execution import on_all_cores, staged
+from podium.operators.execution import staged
+from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.schema import EMOTIONS
 from podium.warehouse import WarehouseSource, open_warehouse
@@ -23,8 +21,11 @@ from podium.warehouse import WarehouseSource, open_warehouse
 # adding, so equal speeches get exactly equal predictions.
 _UNIT = 1 << 30
 
-_PARTY_VOCABULARY_SIZE = 10_000
-_COUNT_SMOOTHING = 0.1
+# A keyword gets half its weight at the keyness that chance reaches once in a thousand times.
+_EVEN_ODDS_KEYNESS = 10.8
+
+# A score joins a speech's words as the half-octave that it lies in, such as `joy:-7`.
+_SCORE_BAND = "concat('{e}:', IF({e} > 0, string(floor(2 * log2({e}))), string(sign({e}))))"
 
 # A word moves a score if its effect is this many standard errors from 0. Ridge shrinkage keeps
 # the weight of a rare word small.
@@ -33,32 +34,38 @@ _RIDGE = 0.05
 
 
 def party_from_speech(spark: SparkSession, source: WarehouseSource) -> DataFrame:
-    """Predict every speech's party by naive Bayes over the words that set parties apart."""
+    """Predict every speech's party by naive Bayes over all its words and its five scores."""
     warehouse = open_warehouse(spark, source)
-    speeches = warehouse.with_speaker(on_all_cores(warehouse.speeches()), "left").selectExpr(
-        "speech_id", _split("party_name"), "party_name", f"{distinct_words('text')} AS words"
-    )
+    bands = f"array_compact(array({', '.join(per_emotion(_SCORE_BAND))}))"
+    words = f"concat({distinct_words('text')}, {bands}) AS words"
+    speeches = warehouse.with_speaker(warehouse.scored_speeches("left"), "left")
+    speeches = speeches.selectExpr("speech_id", _split("party_name"), "party_name", words)
     speeches = staged(speeches, "words")
-    training = speeches.where("split = 'train'")
-    if training.isEmpty():
-        predicted = speeches.selectExpr("*", "string(NULL) AS predicted_party")
-    else:
-        predicted = fit_party_model(training).transform(speeches)
-    return predicted.select("speech_id", "split", "party_name", "predicted_party")
-
-
-def fit_party_model(training: DataFrame) -> PipelineModel:
-    """Learn from `words` and `party_name` a savable model that adds `predicted_party`."""
-    strengths = aggregate(keywords(training, "party_name"), ["word"], "max(keyness) AS keyness")
-    telling = strengths.orderBy(F.desc("keyness"), "word").limit(_PARTY_VOCABULARY_SIZE)
-    # The empty word never occurs, so without keywords the model names the commonest party.
-    vocabulary = [row.word for row in telling.collect()] or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    parties = StringIndexer(inputCol="party_name", outputCol="label").fit(training)
-    bayes = NaiveBayes(smoothing=_COUNT_SMOOTHING, rawPredictionCol="", probabilityCol="")
-    fitted = bayes.fit(parties.transform(counter.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_party", labels=parties.labels)
-    return PipelineModel([counter, fitted, names])
+    weights = staged(party_weights(speeches.where("split = 'train'")), "party-weights")
+
+    uses = speeches.selectExpr("speech_id", "size(words) size", "explode(array_append(words, '')) word")
+    fit = "sum(weight) + max(prior - size * toll) AS fit"
+    fits = aggregate(uses.join(weights, "word"), ["speech_id", "party_name"], fit)
+    best = aggregate(fits, ["speech_id"], "min(struct(-fit, party_name)).party_name predicted_party")
+    return speeches.drop("words").join(best, "speech_id", "left")
+
+
+def party_weights(training: DataFrame) -> DataFrame:
+    """Learn from `words` and `party_name` how much each `word` speaks for a party that favours it.
+
+    A party's fit to a speech is its `prior`, plus the `weight` of each word, less a `toll` per word
+    for the favourites that the speech does not use. The model is a table and grows with the
+    vocabulary. The empty word names the commonest party, which every speech may fall back on.
+    """
+    trust = f"1 / (1 + exp(({_EVEN_ODDS_KEYNESS} - keyness) / 2))"
+    favourites = keywords(training, "party_name").withColumn("trust", F.expr(trust))
+    toll = f"bigint(sum(trust * (seen - expected) / group_uses) * {_UNIT}) AS toll"
+    priors = aggregate(training, ["party_name"], f"bigint(ln(count(*)) * {_UNIT}) AS prior")
+    parties = priors.join(aggregate(favourites, ["party_name"], toll), "party_name", "left").fillna(0)
+    weight = f"bigint(trust * ln(seen / expected) * {_UNIT}) AS weight"
+    fallback = priors.orderBy(F.desc("prior"), "party_name").limit(1)
+    weights = favourites.selectExpr("party_name", "word", weight)
+    return lookup(weights.union(fallback.selectExpr("party_name", "''", "0")), parties, ["party_name"])
 
 
 def scores_from_text(
@@ -71,15 +78,15 @@ def scores_from_text(
     scores are clipped to the usual range, so that one wild value cannot spoil the model.
     """
     columns = ("speech_id", _split("anger"), *EMOTIONS, f"{distinct_words('text')} AS words")
-    warehouse = open_warehouse(spark, source)
-    speeches = warehouse.with_scores(on_all_cores(warehouse.speeches()), "left")
+    speeches = open_warehouse(spark, source).scored_speeches("left")
     speeches = staged(speeches.selectExpr(*columns), "words")
     lexicon = staged(_emotion_weights(_training(speeches, usual_range)), "lexicon")
 
-    key = ["speech_id", "split", *EMOTIONS]
-    uses = speeches.selectExpr(*key, "explode_outer(words) AS word").join(lexicon, "word", "left")
-    means = per_emotion(f"coalesce(sum(weight_{{e}}), 0) / count(*) / {_UNIT} AS signal_{{e}}")
-    signals = staged(aggregate(uses, key, *means), "signals")
+    uses = speeches.selectExpr("speech_id", "explode(words) AS word").join(lexicon, "word")
+    sums = aggregate(uses, ["speech_id"], *per_emotion("sum(weight_{e}) AS weight_{e}"))
+    means = per_emotion(f"coalesce(try_divide(weight_{{e}}, size(words)), 0) / {_UNIT} signal_{{e}}")
+    signals = speeches.join(sums, "speech_id", "left")
+    signals = staged(signals.selectExpr("speech_id", "split", *EMOTIONS, *means), "signals")
 
     slope = "coalesce(regr_slope({e}, signal_{e}), 0)"
     base = f"avg({{e}}) - {slope} * avg(signal_{{e}})"

@@ -1,85 +1,106 @@
-"""Discovering what the debates were about, and how each party felt about it."""
+"""Discovering what the debates were about, and how each party felt about it.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+Speeches are short, so each is taken to have one topic: a mixture of multinomials, fitted by
+expectation-maximisation over the words of all speeches. Words are hashed, so every word counts
+and the model's size does not depend on the vocabulary.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.functions.text import distinct_words
 from podium.models.keywords import keywords
-from podium.operators.execution import checkpointed, on_all_cores, staged
+from podium.operators.execution import staged
 from podium.operators.ranking import top_k
 from podium.operators.totals import AVERAGES, aggregate, score_totals
 from podium.schema import EMOTIONS
-from podium.sources.tables import literal_table
 from podium.warehouse import WarehouseSource, open_warehouse
 
-_KEYWORDS_PER_DAY = 100
-_VOCABULARY_SIZE = 50_000
+_FEATURES = 1 << 18
 _LABEL_WORDS = 8
-_TOPIC_WORDS_SCHEMA = "word string, topic int, top_words string"
-
-_LDA_SETTINGS = {
-    # Days are few, so every step sees all of them and takes nearly full effect.
-    "subsamplingRate": 1.0,
-    "learningOffset": 1.0,
-    "learningDecay": 0.01,
-    "maxIter": 20,
-    # Fixed, flat priors keep one early topic from swallowing the others.
-    "docConcentration": [2.0],
-    "optimizeDocConcentration": False,
-    "topicConcentration": 0.3,
-}
-
-
-def learn_topics(speeches: DataFrame, topics: int, seed: int) -> DataFrame:
-    """For speeches with `words`, each topical `word` with its `topic` and that topic's `top_words`.
-
-    Single speeches are too short to learn from, so a document is a sitting day, described by the
-    words that stood out in all its speeches. That also leaves out the filler words of any
-    language without a stop list. Latent Dirichlet allocation then groups the keywords.
-    """
-    spark = speeches.sparkSession
-    standouts = keywords(speeches.where("speech_date IS NOT NULL"), "speech_date")
-    strongest = top_k(standouts, ["speech_date"], ["keyness DESC", "word"], _KEYWORDS_PER_DAY)
-    days = checkpointed(aggregate(strongest, ["speech_date"], "collect_list(word) AS words"))
-
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2
-    ).fit(days)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return literal_table(spark, [], _TOPIC_WORDS_SCHEMA)
-    lda = LDA(k=topics, seed=seed, **_LDA_SETTINGS)
-    weights = lda.fit(counter.transform(days)).topicsMatrix().toArray()
-
-    labels = [
-        " ".join(vocabulary[index] for index in (-column).argsort()[:_LABEL_WORDS])
-        for column in weights.T
-    ]
-    homes = weights.argmax(axis=1).tolist()
-    rows = [(word, topic + 1, labels[topic]) for word, topic in zip(vocabulary, homes)]
-    return literal_table(spark, rows, _TOPIC_WORDS_SCHEMA)
+
+# The part of a speech that is filler, drawn from all speeches alike. It replaces a stop list.
+_FILLER = 0.5
+
+# Topics start almost alike, so that they part along the strongest patterns first.
+_STARTING_SPREAD = 0.3
+
+
+def with_topics(speeches: DataFrame, topics: int, seed: int = 0, steps: int = 16) -> DataFrame:
+    """Add a `topic`, counted from 1, to speeches with `words`. It is null only without a word."""
+    features = F.expr(f"transform(words, word -> int(pmod(xxhash64(word), {_FEATURES})))")
+    worded = speeches.where("size(words) > 0").select(features.alias("features"))
+    worded = staged(worded, "features")
+    uses = worded.selectExpr("explode(features) AS feature", "1 / size(features) AS share")
+    usage = aggregate(uses, ["feature"], "sum(share) AS share").toArrow().sort_by("feature")
+    known, common = usage["feature"].to_numpy(), usage["share"].to_numpy()
+
+    def shared(lifts: np.ndarray) -> Broadcast:
+        weights = np.log(_FILLER + (1 - _FILLER) * lifts).astype(np.float32)
+        return speeches.sparkSession.sparkContext.broadcast((known, weights))
+
+    model = shared(np.random.default_rng(seed).lognormal(0, _STARTING_SPREAD, (topics, len(known))))
+    for _ in range(steps):
+        expected = worded.mapInArrow(partial(_expected_uses, model), "cell long, uses double")
+        cells = aggregate(expected, ["cell"], "sum(uses) AS uses").toArrow()
+        counts = np.zeros((topics, len(known)))
+        counts.flat[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
+        sizes = counts.sum(axis=1, keepdims=True).clip(np.finfo(float).tiny)
+        model.destroy()
+        model = shared(counts / sizes * (common.sum() / common))
+
+    @F.arrow_udf("int")
+    def likeliest(feature_lists: pa.Array) -> pa.Array:
+        return pa.array(_Speeches(model, feature_lists).beliefs.argmax(axis=0) + 1, pa.int32())
+
+    return speeches.withColumn("topic", F.when(F.size("words") > 0, likeliest(features)))
 
 
 def topic_emotions(
     spark: SparkSession, source: WarehouseSource, topics: int = 12, seed: int = 0
 ) -> DataFrame:
-    """The number and mean emotions of each party's speeches on each discovered topic.
+    """The number and mean emotions of each party's scored speeches on each discovered topic.
 
-    A speech belongs to the topic that most of its topical words belong to. Speeches without
-    such a word are reported under a null topic, so every scored speech counts once.
+    Topics are learnt from the texts alone, also from those without scores, and are labelled by
+    the words that set them apart. Speeches without any word are reported under a null topic.
     """
     warehouse = open_warehouse(spark, source)
-    key = ["speech_id", "speaker", *EMOTIONS]
     words = f"{distinct_words('text')} AS words"
-    speeches = warehouse.with_scores(on_all_cores(warehouse.speeches()))
-    speeches = staged(speeches.selectExpr(*key, "speech_date", words), "words")
-    topic_words = learn_topics(speeches, topics, seed)
-
-    uses = speeches.selectExpr(*key, "explode_outer(words) AS word")
-    tally = ", ".join(f"count_if(topic = {topic})" for topic in range(1, topics + 1))
-    votes = aggregate(uses.join(topic_words, "word", "left"), key, f"array({tally}) AS votes")
-    chosen = votes.selectExpr(*key, "int(array_position(votes, nullif(array_max(votes), 0))) topic")
-    totals = score_totals(warehouse.with_speaker(chosen, "left"), ["topic", "party_name"])
-    labelled = totals.join(topic_words.drop("word").distinct(), "topic", "left")
+    speeches = warehouse.scored_speeches("left").selectExpr("speaker", *EMOTIONS, words)
+    speeches = staged(with_topics(staged(speeches, "words"), topics, seed), "topics")
+    telling = top_k(keywords(speeches, "topic"), ["topic"], ["keyness DESC", "word"], _LABEL_WORDS)
+    label = "array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS top_words"
+    scored = warehouse.with_speaker(speeches.where("anger IS NOT NULL"), "left")
+    totals = score_totals(scored, ["topic", "party_name"])
+    labelled = totals.join(aggregate(telling, ["topic"], label), "topic", "left")
     return labelled.selectExpr("topic", "top_words", "party_name", "speech_count", *AVERAGES)
+
+
+class _Speeches:
+    """A batch of speeches, and by topic and speech the `beliefs` that the model has in each."""
+
+    def __init__(self, model: Broadcast, feature_lists: pa.ListArray):
+        known, weights = model.value
+        self.sizes = feature_lists.value_lengths().to_numpy()
+        self.words = known.searchsorted(feature_lists.flatten().to_numpy())
+        self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        fits = np.stack([np.bincount(self.owners, w[self.words], len(self.sizes)) for w in weights])
+        likelihoods = np.exp(fits - fits.max(axis=0))
+        self.beliefs = likelihoods / likelihoods.sum(axis=0)
+
+
+def _expected_uses(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's use of each word by each topic. Every speech weighs the same, however long."""
+    uses = np.zeros(model.value[1].shape)
+    for batch in batches:
+        speeches = _Speeches(model, batch["features"])
+        for topic, shares in zip(uses, speeches.beliefs / speeches.sizes):
+            topic += np.bincount(speeches.words, shares[speeches.owners], len(topic))
+    cells = np.flatnonzero(uses)
+    yield pa.record_batch({"cell": cells, "uses": uses.flat[cells]})

@@ -36,12 +36,6 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out a table of fewer files than cores, ahead of costly work on each of its rows."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 0 < len(table.inputFiles()) < cores else table
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once. A failure is raised only after all of them have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

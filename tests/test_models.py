@@ -5,7 +5,7 @@ import re
 import unicodedata
 from collections import Counter
 from datetime import date, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -152,12 +152,12 @@ def test_merged_leaderboards_count_a_group_under_its_usual_spelling(spark, table
     assert_matches_sql(merged_name_leaderboards(spark, tables), renamed, REPORT_SUITE_SQL)
 
 
-def with_other_test_labels(spark, folder: str) -> Warehouse:
-    """The warehouse with all held-out speeches given to one speaker and one score row."""
+def with_other_test_labels(spark, folder: str, *keys: str) -> Warehouse:
+    """The warehouse with one value for each of the keys in all held-out speeches."""
     stored = open_warehouse(spark, folder)
     labels = stored.table("speech").dropna().first()
     speech = stored.table("speech").withColumns(
-        {key: F.expr(f"IF(id % 5 = 0, {labels[key]}, {key})") for key in ("speaker", "score_id")}
+        {key: F.expr(f"IF(id % 5 = 0, {labels[key]}, {key})") for key in keys}
     )
     return stored.replacing(speech=speech)
 
@@ -169,7 +169,7 @@ def test_party_model_beats_the_commonest_party_without_seeing_test_labels(spark,
     baseline = (test.party_name == train.party_name.mode()[0]).mean()
     assert (test.party_name == test.predicted_party).mean() > baseline + 0.3
 
-    blinded = party_from_speech(spark, with_other_test_labels(spark, sample))
+    blinded = party_from_speech(spark, with_other_test_labels(spark, sample, "speaker"))
     columns = ["speech_id", "predicted_party"]
     assert_rows(blinded.select(columns), rows_of(result.select(columns)))
 
@@ -181,7 +181,7 @@ def test_score_model_beats_the_mean_without_seeing_test_scores(spark, sample):
         baseline = ((test.score - rows[rows.split == "train"].score.mean()) ** 2).mean()
         assert ((test.score - test.predicted_score) ** 2).mean() < 0.6 * baseline
 
-    blinded = scores_from_text(spark, with_other_test_labels(spark, sample))
+    blinded = scores_from_text(spark, with_other_test_labels(spark, sample, "speaker", "score_id"))
     columns = ["speech_id", "emotion", "predicted_score"]
     assert_rows(blinded.select(columns), rows_of(result.select(columns)))
 
@@ -192,7 +192,8 @@ def test_every_speech_gets_a_prediction_and_equal_texts_the_same(spark, awkward)
     assert sorted(parties.speech_id) == sorted(texts)
     assert ((parties.split == "unlabelled") == parties.party_name.isna()).all()
     assert parties.predicted_party.isin(parties[parties.split == "train"].party_name).all()
-    assert parties.groupby(parties.speech_id.map(texts)).predicted_party.nunique().eq(1).all()
+    inputs = dict(ask(awkward, f"SELECT speech_id, (text, {each('{e}')})::VARCHAR FROM flat"))
+    assert parties.groupby(parties.speech_id.map(inputs)).predicted_party.nunique().eq(1).all()
 
     scores = scores_from_text(spark, awkward).toArrow().to_pandas()
     assert len(scores) == 5 * len(texts) and np.isfinite(scores.predicted_score).all()
@@ -207,19 +208,33 @@ def test_nothing_is_predicted_without_training_speeches(spark, tmp_path):
     assert_rows(scores_from_text(spark, folder), unscored)
 
 
-def test_topics_recover_the_subjects_that_days_were_given(spark, tmp_path):
+def test_the_party_model_keeps_any_number_of_telling_words_and_reads_scores(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvw", repeat=3)]
+    speech = [(key, key // 5 % 20, None, words[key // 5], None) for key in range(5 * len(words))]
+    wordless = [(-key, key % 2, None, None, key % 2) for key in range(1, 201)]
+    folder = write_tables(
+        tmp_path,
+        party=[(key, f"Party {key}") for key in range(20)],
+        politician=[(key, "Ada", key) for key in range(20)],
+        speech_score=[(0, 0.3, 0.0, 0.0, 0.0, 0.0), (1, 0.1, 0.0, 0.0, 0.0, 0.0)],
+        speech=speech + wordless,
+    )
+    assert len(words) > 12_000
+    assert party_from_speech(spark, folder).where("NOT party_name <=> predicted_party").isEmpty()
+
+
+def test_topics_recover_the_subjects_of_undated_speeches(spark, tmp_path):
     rng = random.Random(8)
     subjects = [
         "tax budget debt deficit levy loan bond rate fund bank".split(),
         "school pupil teacher exam class lesson book grade term study".split(),
     ]
     speech = [
-        (key, None, key % 20, " ".join(["the", *rng.sample(subjects[key % 2], 6)]), key % 2)
+        (key, None, None, " ".join(["the", *rng.sample(subjects[key % 2], 6)]), key % 2)
         for key in range(2000)
     ]
     folder = write_tables(
         tmp_path,
-        date_dim=[calendar_row(day, date(2020, 1, 1) + timedelta(day)) for day in range(20)],
         speech_score=[(0, 1.0, 0.0, 0.0, 0.0, 0.0), (1, 0.0, 0.0, 0.0, 1.0, 0.0)],
         speech=[*speech, (-1, None, None, None, 0)],
     )
@@ -230,6 +245,9 @@ def test_topics_recover_the_subjects_that_days_were_given(spark, tmp_path):
         assert set((row.top_words or "").split()) <= set(subjects[int(row.average_joy)])
 
 
-def test_topics_account_for_every_scored_speech(spark, tables):
-    counts = topic_emotions(spark, tables).groupBy("party_name").sum("speech_count")
-    assert_rows(counts, ask(tables, "SELECT party_name, count(*) FROM scored GROUP BY ALL"))
+def test_every_scored_speech_is_counted_and_has_a_topic_if_it_has_a_word(spark, tables):
+    topics = topic_emotions(spark, tables)
+    counts = topics.groupBy("party_name", topics.topic.isNotNull()).sum("speech_count")
+    has_word = r"regexp_matches(coalesce(text, ''), '\pL')"
+    question = f"SELECT party_name, {has_word}, count(*) FROM scored GROUP BY ALL"
+    assert_rows(counts, ask(tables, question))
