@@ -51,6 +51,28 @@ def running_total(
     )
 
 
+def with_sums_of_others(
+    rows: DataFrame, group: Sequence[str], member: str, values: Sequence[str]
+) -> DataFrame:
+    """Add `others_<value>`: each value summed over the group's other members.
+
+    The members before and after a row are added up. Subtracting the row from the group's total
+    instead would lose small values beside a huge one.
+    """
+
+    def around(partition: Sequence[str], order: str, value: str) -> str:
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        sums = (f"sum({value}) OVER ({window} {way} {_EARLIER})" for way in ("ASC", "DESC"))
+        return " + ".join(f"coalesce({total}, 0)" for total in sums)
+
+    block = [*group, "_block"]
+    blocks = rows.selectExpr("*", f"pmod(xxhash64({member}), {_ID_LANES}) AS _block")
+    totals = aggregate(blocks, block, *(f"sum({value}) AS {value}" for value in values))
+    outside = totals.selectExpr(*block, *(f"{around(group, '_block', v)} AS _{v}" for v in values))
+    others = (f"_{value} + {around(block, member, value)} AS others_{value}" for value in values)
+    return lookup(blocks, outside, block).selectExpr(*rows.columns, *others)
+
+
 def with_runs(rows: DataFrame, group: Sequence[str], order: Sequence[str], label: str) -> DataFrame:
     """Number each group's runs of consecutive rows that share a non-null label.
 

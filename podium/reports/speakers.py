@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.functions.scores import emotion_rows, per_emotion
 from podium.operators.execution import checkpointed
 from podium.operators.joins import lookup
-from podium.operators.ordering import with_runs
+from podium.operators.ordering import with_runs, with_sums_of_others
 from podium.operators.ranking import with_standing
 from podium.operators.totals import AVERAGE, AVERAGES, aggregate, merge_totals, score_totals
 from podium.reports.leaderboards import speaker_totals
@@ -40,20 +40,15 @@ def speaker_profiles(spark: SparkSession, source: WarehouseSource) -> DataFrame:
 def speakers_against_party(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Each speaker's mean per emotion beside that of the rest of the party, and their place."""
     speakers = speaker_totals(open_warehouse(spark, source)).where("party_name IS NOT NULL")
-    speakers = checkpointed(speakers)
-    parties = aggregate(
-        speakers,
-        ["party_name"],
-        "sum(speech_count) AS party_count",
-        *per_emotion("sum(sum_{e}) AS party_{e}"),
-    )
-    means = lookup(speakers, parties, ["party_name"]).selectExpr(
+    totals = ["speech_count", *per_emotion("sum_{e}")]
+    compared = checkpointed(with_sums_of_others(speakers, ["party_name"], "speaker_name", totals))
+    means = compared.selectExpr(
         *SPEAKER,
         emotion_rows(
             speech_count="speech_count",
             average_score=AVERAGE,
-            others_count="party_count - speech_count",
-            others_average="try_divide(party_{e} - sum_{e}, party_count - speech_count)",
+            others_count="others_speech_count",
+            others_average="try_divide(others_sum_{e}, others_speech_count)",
         ),
     )
     ranked = with_standing(means, ["party_name", "emotion"], "average_score")
