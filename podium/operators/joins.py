@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.execution import staged
+
+_TILES_PER_TASK = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys of the same name, null matching null, in a form that survives a hot key.
@@ -17,3 +21,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     theirs = {key: f"_their_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024) -> DataFrame:
+    """An inner join for keys that may be hot on both sides, so that few rows make many pairs.
+
+    Adaptive execution weighs a task by its input and would leave such a key in one. Here its pairs
+    are cut into tiles of about `tile` rows a side, and the number of tasks follows the tiles.
+    """
+    sides = (rows.select(*keys, F.lit(n).alias("side")) for n, rows in enumerate((left, right)))
+    cuts = (F.ceil(F.count_if(F.col("side") == n) / tile).alias(f"_cuts{n}") for n in (0, 1))
+    hot = DataFrame.union(*sides).groupBy(*keys).agg(*cuts).where("_cuts0 * _cuts1 > 1")
+    hot = staged(hot, "hot-keys")
+    (tiles,) = hot.selectExpr("coalesce(sum(_cuts0 * _cuts1), 0)").first()
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, tiles // _TILES_PER_TASK)
+    salted_keys = [*keys, "_cut0", "_cut1"]
+
+    def salted(rows: DataFrame, own: int, other: int) -> DataFrame:
+        placed = lookup(rows, hot, keys, "left").fillna(1, ["_cuts0", "_cuts1"])
+        return placed.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"_cuts{own}").alias(f"_cut{own}"),
+            F.expr(f"explode(sequence(0, _cuts{other} - 1)) AS _cut{other}"),
+        ).repartition(tasks, *salted_keys)
+
+    return salted(left, 0, 1).join(salted(right, 1, 0), salted_keys).drop("_cut0", "_cut1")

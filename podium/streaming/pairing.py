@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.scores import dominant_emotion
 from podium.operators.execution import run_together, scratch_folder
+from podium.operators.joins import tiled_join
 from podium.plans.variants import VARIANTS
 from podium.sources.store import TableStore, parts_of
 from podium.streaming.runner import apply_batches, replay
@@ -12,7 +13,7 @@ from podium.streaming.runner import apply_batches, replay
 PAIRS = "pairs"
 
 _SEEN = "paired_rows"
-_YEAR_PART = "year(received_at)"
+_MONTH = "12 * year({0}) + month({0})"
 
 
 def keep_pairs(
@@ -25,18 +26,19 @@ def keep_pairs(
     """Append to `pairs` each scored and counted row of one speech that were received close in time.
 
     A stream-stream join would have to drop late rows or keep every row in its state. Instead,
-    a few bytes per row are filed by year of arrival, and a batch reads only the years it nears.
+    a few bytes per row are filed by month of arrival, and a batch reads only the months it nears.
     """
     arrivals = _arrivals(scored, is_scored=True).union(_arrivals(counted, is_scored=False))
     margin = f"INTERVAL {days_apart} DAYS"
-    near_years = f"explode(sequence(year(received_at - {margin}), year(received_at + {margin})))"
+    first, last = (_MONTH.format(f"received_at {sign} {margin}") for sign in "-+")
+    near_months = f"explode(sequence({first}, {last}))"
 
     def pair(batch: DataFrame, store: TableStore) -> None:
-        earlier = store.read(_SEEN, batch.schema, parts_of(batch, near_years))
+        earlier = store.read(_SEEN, batch.schema, parts_of(batch, near_months))
         run_together(
             store.spark,
             lambda: store.append(PAIRS, _new_pairs(batch, earlier, days_apart)),
-            lambda: store.append(_SEEN, batch, _YEAR_PART),
+            lambda: store.append(_SEEN, batch, _MONTH.format("received_at")),
         )
 
     return apply_batches(arrivals, target, PAIRS, pair, interval)
@@ -67,6 +69,7 @@ def _new_pairs(batch: DataFrame, earlier: DataFrame, days_apart: int) -> DataFra
 
     Time is cut into periods and joined on too, so a speech that is resent for years is spread
     over many tasks, and its rows meet only those of the same and the neighbouring periods.
+    A speech with many rows in one period is split further.
     """
     period = f"floor(unix_date(date(received_at)) / {max(days_apart, 1)})"
     seekers = batch.selectExpr(
@@ -83,7 +86,7 @@ def _new_pairs(batch: DataFrame, earlier: DataFrame, days_apart: int) -> DataFra
         "struct(received_at, row_id, emotion) AS partner",
     )
     close = f"abs(seeker.received_at - partner.received_at) <= INTERVAL {days_apart} DAYS"
-    matches = seekers.join(partners, ["speech_ref", "is_scored", "period"]).where(close)
+    matches = tiled_join(seekers, partners, ["speech_ref", "is_scored", "period"]).where(close)
     return matches.selectExpr(
         "speech_ref",
         "IF(is_scored, partner, seeker).row_id AS scored_row_id",

@@ -41,7 +41,8 @@ def keep_versions(rows: DataFrame, target: str, interval: str | None = None) ->
             *EMOTIONS,
         )
         seen = store.read(VERSIONS, versions.schema, parts)
-        store.append(VERSIONS, versions.distinct().join(seen, key, "anti"), SPEECH_REF_PART)
+        unseen = versions.dropDuplicates(key).join(seen, key, "anti")
+        store.append(VERSIONS, unseen, SPEECH_REF_PART)
 
     return apply_batches(rows, target, VERSIONS, append_unseen, interval)
 

@@ -19,7 +19,7 @@ ANY_FILE_AGE = "36500d"
 FILES_PER_BATCH = 10_000
 
 _REPLAY_BATCHES = 3
-_REPLAY_ROWS_PER_FILE = 100_000
+_REPLAY_ROWS_PER_FILE = 1_000_000
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -36,18 +36,20 @@ def batch_size(spark: SparkSession, folder: str) -> int:
 def replay(spark: SparkSession, source: str, variant: Variant, target: str) -> DataFrame:
     """A whole stored delivery as a stream of several batches, as needed for a backfill.
 
-    A delivery of many files is streamed where it lies. One with too few files is first cut
-    up under the target, where a restarted stream finds the same files again.
+    Spark never splits a file over batches. So each file of the delivery that is not yet known by
+    its path is first cut up into one fixed folder under the target, and that folder is streamed.
+    A delivery may gain files between runs, but a file must not change once it was taken in.
     """
-    folder = table_path(source, variant.delivery)
-    if Folder(spark, folder).count() < _REPLAY_BATCHES:
-        copies = TableStore(spark, f"{target}/replay")
-        if variant.delivery not in copies.tables:
-            rows = variant.read(spark, source)
-            per_file = min(math.ceil(rows.count() / _REPLAY_BATCHES), _REPLAY_ROWS_PER_FILE)
-            copies.replace(variant.delivery, rows, maxRecordsPerFile=per_file)
-            copies.publish()
-        (folder,) = copies.paths(variant.delivery)
+    folder = f"{target}/replay/{variant.delivery}"
+    per_batch = math.ceil(variant.read(spark, source).count() / _REPLAY_BATCHES)
+    # As a pattern, the path may name a single file as well as a folder.
+    files = watch(spark, table_path(source, f"{{{variant.delivery}}}"))
+    files.writeStream.trigger(availableNow=True).start(
+        folder,
+        "parquet",
+        checkpointLocation=f"{target}/_progress/replay_{variant.delivery}",
+        maxRecordsPerFile=min(per_batch, _REPLAY_ROWS_PER_FILE),
+    ).awaitTermination()
     return watch(spark, folder, batch_size(spark, folder))
 
 
