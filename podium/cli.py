@@ -13,11 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.models import debates, names, predictions, profiles, topics
-from podium.plans import corrections, exports, staged
+from podium.plans import compaction, corrections, exports, quarantine, staged
 from podium.plans.append import append
 from podium.plans.catalog import publish_to_catalog
-from podium.plans.file_load import load_folder
-from podium.plans.load import BrokenWarehouse, load, load_both_with_report
+from podium.plans.file_load import NoUsableFile, load_folder
+from podium.plans.load import BrokenWarehouse, LoadReport, load, load_both_with_report
 from podium.plans.variants import VARIANTS, Variant
 from podium.quality import constraints, deliveries, repeats
 from podium.reports import (
@@ -81,7 +81,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or get_session(), args)
-    except (ValueError, FileNotFoundError, AnalysisException, BrokenWarehouse) as error:
+    except (ValueError, LookupError, FileNotFoundError, AnalysisException, BrokenWarehouse) as error:
+        if isinstance(error, NoUsableFile):
+            print(json.dumps(_told(error.report)))
         print(f"podium: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame) and args.output:
@@ -97,12 +99,19 @@ def _load(spark: SparkSession, args: Arguments) -> dict:
     """Replace a warehouse with a Parquet delivery or a folder of CSV or R files."""
     variant = _variant(args)
     if args.format in _FILE_FORMATS:
-        file_format = _FILE_FORMATS[args.format]
-        report = load_folder(spark, args.source, args.target, file_format, variant, args.strict)
-    else:
-        delivery = spark.read.parquet(args.source)
-        report = load(delivery, TableStore(spark, args.target), variant, args.strict)
-    return report._asdict()
+        settings = _FILE_FORMATS[args.format], variant, args.strict, args.database
+        return _told(load_folder(spark, args.source, args.target, *settings))
+    store = TableStore(spark, args.target, args.database)
+    return _told(load(spark.read.parquet(args.source), store, variant, args.strict))
+
+
+def _told(report: LoadReport) -> dict:
+    """The counts of a load, after naming each refused file on the error stream."""
+    counts = report._asdict()
+    if (refusals := counts.pop("refusals")) is not None:
+        for name, *reason in refusals.toLocalIterator():
+            print(f"podium: refused {name}: {', '.join(filter(None, reason))}", file=sys.stderr)
+    return counts
 
 
 def _load_both(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,7 +120,7 @@ def _load_both(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _append(spark: SparkSession, args: Arguments) -> dict:
-    """Add a Parquet delivery to a warehouse, once per NAME."""
+    """Add a Parquet delivery to a warehouse once. It is known by its NAME or its content."""
     store = TableStore(spark, args.target)
     return append(spark.read.parquet(args.source), store, _variant(args), args.name)._asdict()
 
@@ -122,22 +131,32 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     corrections.upsert(spark.read.parquet(args.source), store, _variant(args))
 
 
+def _current(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the current version of every speech that was upserted."""
+    return corrections.current_speeches(TableStore(spark, args.target))
+
+
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the quarantined rows that lack only a party, with their speaker's party at the time."""
+    store = TableStore(spark, args.target)
+    quarantine.recover_parties(store, _variant(args))
+    return store.read(quarantine.RECOVERED_ROWS)
+
+
 def _publish_staged(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Publish a folder's staged rows that keep the warehouse's rules, once per NAME."""
+    """Publish a folder's staged rows that keep the warehouse's rules, once."""
     store = TableStore(spark, args.target)
     return staged.publish(constraints.read_staged(spark, args.source), store, args.name)
 
 
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Make a copy of a warehouse that deliveries can be added to."""
-    copy_warehouse(spark, args.source, args.target)
+    copy_warehouse(spark, args.source, args.target, database=args.database)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the many small writes that appends or a stream have left in a target."""
-    store = TableStore(spark, args.target)
-    store.compact()
-    store.publish()
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the many small files that appends or a stream have left in a target."""
+    return compaction.compact(TableStore(spark, args.target), args.file_bytes)
 
 
 def _check_files(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -171,10 +190,9 @@ def _superseded(spark: SparkSession, args: Arguments) -> list:
     return TableStore(spark, args.target).superseded_paths()
 
 
-def _export_flat(spark: SparkSession, args: Arguments) -> dict:
-    """Write a warehouse as one wide table with a folder per year."""
+def _export_flat(spark: SparkSession, args: Arguments) -> None:
+    """Write a warehouse as the wide table TARGET/flat_speeches, with a folder per year."""
     exports.flat_speech_export(spark, args.source, args.target)
-    return _tables(spark, args)
 
 
 def _export_catalog(spark: SparkSession, args: Arguments) -> None:
@@ -237,6 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
 
+    views = argparse.ArgumentParser(add_help=False)
+    views.add_argument("--database", help="keep views of the target's tables in this database")
+
     parser = argparse.ArgumentParser(prog="podium", description=sys.modules["podium"].__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -248,15 +269,18 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional, metavar=positional.upper())
         return added
 
-    loader = command(_load, "source target", variant)
+    loader = command(_load, "source target", variant, views)
     loader.add_argument("--format", choices=["parquet", *_FILE_FORMATS])
     loader.add_argument("--strict", action="store_true", help="stop at an unreadable date")
     command(_load_both, "source target", table)
-    command(_append, "source target name", variant)
+    command(_append, "source target", variant).add_argument("name", metavar="NAME", nargs="?")
     command(_upsert, "source target", variant)
-    command(_publish_staged, "source target name", table)
-    command(_copy, "source target")
-    command(_compact, "target")
+    command(_current, "target", table)
+    command(_recover, "target", table, variant)
+    command(_publish_staged, "source target", table).add_argument("name", metavar="NAME", nargs="?")
+    command(_copy, "source target", views)
+    compactor = command(_compact, "target", table)
+    compactor.add_argument("--file-bytes", type=int, default=compaction.FILE_BYTES)
     checker = command(_check_files, "source", table)
     checker.add_argument("--format", choices=_FILE_FORMATS, default="csv")
     command(_audit, "source", table)

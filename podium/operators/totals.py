@@ -5,6 +5,7 @@ joins and divide last. Spark adds these up inside each task before it shuffles,
 group with a third of all speeches no more costly than any other.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,3 +32,10 @@ def score_totals(speeches: DataFrame, keys: Sequence[str], *measures: str) -> Da
 def merge_totals(totals: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Add up finer totals by the keys, and compute any further measures."""
     return aggregate(totals, keys, *MERGED_TOTALS, *measures)
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A short name for the rows of some tables, the same in any order and any layout of files."""
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28))"
+    sums = [tuple(table.selectExpr("count(*)", f"sum({row_hash})").first()) for table in tables]
+    return hashlib.sha256(repr(sums).encode()).hexdigest()[:16]

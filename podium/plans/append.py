@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.execution import run_together
-from podium.operators.totals import aggregate
+from podium.operators.totals import aggregate, content_digest
 from podium.plans.dimensions import Dimensions
 from podium.plans.intake import REJECTED_ROWS, Intake
 from podium.plans.variants import AS_IS, Variant
 from podium.sources.store import TableStore
-from podium.warehouse import SPEECH_COLUMNS, Warehouse, copy_warehouse
+from podium.warehouse import SPEECH_COLUMNS, copy_warehouse, open_warehouse
 
 
 class Receipt(NamedTuple):
@@ -21,15 +21,31 @@ class Receipt(NamedTuple):
     id_offset: int
     first_speech_id: int
     first_politician_id: int
+    last_speech_id: int = 2**63 - 1
 
 
-def append(delivery: DataFrame, store: TableStore, variant: Variant, name: str) -> Receipt:
+def claim_name(store: TableStore, kind: str, name: str | None, *tables: DataFrame) -> str:
+    """The name under which the store knows these rows: the given one, or else their digest.
+
+    A name that the store has seen with other rows is refused.
+    """
+    digest = content_digest(*tables)
+    if name and store.marks.setdefault(f"content:{kind}:{name}", digest) != digest:
+        raise ValueError(f"{store.root} already took other rows under the name {name}")
+    return name or digest
+
+
+def append(
+    delivery: DataFrame, store: TableStore, variant: Variant, name: str | None = None
+) -> Receipt:
     """Add a delivery once, reusing the parties, politicians and days that are known.
 
-    The receipt is published together with the rows, under the delivery's name. Appending that
-    name again only returns the receipt. Skipped rows go to the table `rejected_rows_<name>`.
+    The receipt is published together with the rows, under the delivery's name, by default a
+    digest of its content. Appending the same delivery again only returns the receipt. Skipped
+    rows go to the table `rejected_rows_<name>`.
     """
     store.refresh()
+    name = claim_name(store, "delivery", name, delivery)
     mark = f"delivery:{name}"
     if mark in store.marks:
         return Receipt(**store.marks[mark])
@@ -48,6 +64,7 @@ def append(delivery: DataFrame, store: TableStore, variant: Variant, name: str)
         id_offset=first_speech_id - tally.first_row_id,
         first_speech_id=first_speech_id,
         first_politician_id=dimensions.last_id("politician") + 1,
+        last_speech_id=first_speech_id - tally.first_row_id + tally.last_row_id,
     )
     intake.write(store, dimensions, receipt.id_offset, quarantine=f"{REJECTED_ROWS}_{name}")
     store.marks[mark] = receipt._asdict()
@@ -62,9 +79,9 @@ def append_delivery(spark: SparkSession, source: str, target: str | None = None)
     a speaker that the warehouse did not know.
     """
     store = TableStore(spark, target or copy_warehouse(spark, source))
-    receipt = append(AS_IS.read(spark, source), store, AS_IS, AS_IS.delivery)
-    delivered = f"speech_id >= {receipt.first_speech_id}"
-    speeches = Warehouse.in_store(store).flat_speeches()
+    receipt = append(AS_IS.read(spark, source), store, AS_IS)
+    delivered = f"(speech_id BETWEEN {receipt.first_speech_id} AND {receipt.last_speech_id})"
+    speeches = open_warehouse(spark, store.root).flat_speeches()
     return speeches.selectExpr(
         f"IF({delivered}, 'delivered', 'stored') AS origin",
         f"speech_id - IF({delivered}, {receipt.id_offset}L, 0) AS source_id",

@@ -1,41 +1,71 @@
-"""Keeping the current version of each speech while redeliveries and corrections arrive."""
+"""Keeping the current version of each speech while redeliveries and corrections arrive.
+
+A batch appends the versions that win to `speech_versions`, and the keys of those that they beat
+to `replaced_versions`. Stored text is neither read nor rewritten until `drop_replaced` runs.
+"""
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.operators.execution import scratch_folder
+from podium.operators.execution import run_together, scratch_folder, staged
+from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.plans.screening import clean
 from podium.plans.variants import AS_IS, Variant
 from podium.sources.store import TableStore, parts_of
 from podium.warehouse import SPEECH_COLUMNS
 
-CURRENT_SPEECHES = "current_speeches"
+SPEECH_VERSIONS = "speech_versions"
+REPLACED_VERSIONS = "replaced_versions"
 
 # Sources number their speeches as they are held, so a batch touches few runs of a million
 # numbers. Folding the runs into 4,096 parts bounds the folders however numbers are spread.
 SPEECH_REF_PART = "pmod(shiftright(coalesce(speech_ref, -1), 20), 4096)"
 
+_KEY = ["speech_ref", "version"]
+_VERSION = f"struct(received_at, row_id, xxhash64({', '.join(SPEECH_COLUMNS)}) AS content)"
+
 
 def upsert(batch: DataFrame, store: TableStore, variant: Variant = AS_IS) -> None:
-    """Apply a batch to the table `current_speeches`, rewriting only the parts that it touches.
+    """Apply a batch, writing only the speeches that it changes.
 
-    The latest arrival of a speech wins, and among equals the highest `row_id`. As that order
-    is total, batches may be applied in any order and any number of times.
+    The latest arrival of a speech wins, and among equals the highest `row_id`. A hash of the
+    content makes that order total, so batches may be applied in any order and any number of times.
     """
     store.refresh()
-    fields = ("received_at", "row_id", *SPEECH_COLUMNS)
-    incoming = clean(batch, variant).where("speech_ref IS NOT NULL").select("speech_ref", *fields)
-    parts = parts_of(incoming, SPEECH_REF_PART)
-    versions = store.read(CURRENT_SPEECHES, incoming.schema, parts).union(incoming)
-    newest = aggregate(versions, ["speech_ref"], f"max(struct({', '.join(fields)})) AS newest")
-    store.replace_parts(
-        CURRENT_SPEECHES, newest.select("speech_ref", "newest.*"), SPEECH_REF_PART, parts
+    incoming = clean(batch, variant).where("speech_ref IS NOT NULL")
+    incoming = incoming.selectExpr("speech_ref", f"{_VERSION} AS version", *SPEECH_COLUMNS)
+    newest = staged(aggregate(incoming, ["speech_ref"], "max(version) AS version"), "newest")
+    stored = store.read(SPEECH_VERSIONS, incoming.schema, parts_of(newest, SPEECH_REF_PART))
+    held = aggregate(stored.join(newest, "speech_ref", "semi"), ["speech_ref"], "max(version) held")
+    winners = newest.join(held, "speech_ref", "left").where("held IS NULL OR version > held")
+    winners = staged(winners, "winners")
+    changed = lookup(incoming, winners, _KEY, "semi").dropDuplicates(["speech_ref"])
+    beaten = winners.where("held IS NOT NULL").selectExpr("speech_ref", "held AS version")
+    run_together(
+        store.spark,
+        lambda: store.append(SPEECH_VERSIONS, changed, SPEECH_REF_PART),
+        lambda: store.append(REPLACED_VERSIONS, beaten),
     )
     store.publish()
 
 
+def current_speeches(store: TableStore) -> DataFrame:
+    """The current version of every speech that was upserted."""
+    current = store.read(SPEECH_VERSIONS).join(store.read(REPLACED_VERSIONS), _KEY, "anti")
+    return current.select("speech_ref", "version.received_at", "version.row_id", *SPEECH_COLUMNS)
+
+
+def drop_replaced(store: TableStore) -> None:
+    """Rewrite the parts that hold replaced versions without them. Nothing is published yet."""
+    replaced = store.read(REPLACED_VERSIONS)
+    parts = parts_of(replaced, SPEECH_REF_PART)
+    current = store.read(SPEECH_VERSIONS, parts=parts).join(replaced, _KEY, "anti")
+    store.replace_parts(SPEECH_VERSIONS, current, SPEECH_REF_PART, parts)
+    store.replace(REPLACED_VERSIONS, replaced.limit(0))
+
+
 def upsert_corrections(
     spark: SparkSession, source: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -46,4 +76,4 @@ def upsert_corrections(
     cuts = [first + (last - first + 1) * step // batches for step in range(batches + 1)]
     for start, stop in pairwise(cuts):
         upsert(delivery.where(f"row_id BETWEEN {start} AND {stop - 1}"), store)
-    return store.read(CURRENT_SPEECHES).drop("received_at")
+    return current_speeches(store).drop("received_at")

@@ -2,26 +2,42 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.operators.execution import scratch_folder
+from podium.operators.execution import run_together, scratch_folder
 from podium.plans.load import LoadReport, load, stored_speeches
 from podium.plans.variants import AS_IS, PROPORTIONAL, Variant
-from podium.sources.archive import unpacked
+from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack, unpacked
 from podium.sources.csv_files import CsvFormat
 from podium.sources.files import FileFormat, read_files
 from podium.sources.rds_files import RdsFormat
 from podium.sources.store import TableStore
+from podium.sources.tables import literal_table, read_table
 
 REFUSED_FILES = "refused_files"
 
 # R frames mark a count that was never taken, and its share stays unknown instead of becoming 0.
 RDS_PROPORTIONAL = replace(PROPORTIONAL, missing_as_nan=True)
 
+_RUNS = (
+    "variant string, run string, outcome string, published boolean, files_found bigint, "
+    "files_refused bigint, rows_read bigint, speeches_inserted bigint, rows_skipped bigint"
+)
+
 log = logging.getLogger(__name__)
 
 
+class NoUsableFile(ValueError):
+    """A delivery gave nothing to load, and nothing was published. `report` says what it held."""
+
+    def __init__(self, folder: str, report: LoadReport):
+        super().__init__(f"{folder} has no file that can be loaded, of {report.files_found} found")
+        self.report = report
+
+
 def load_folder(
     spark: SparkSession,
     folder: str,
@@ -29,19 +45,27 @@ def load_folder(
     file_format: FileFormat,
     variant: Variant,
     strict: bool = False,
+    database: str | None = None,
 ) -> LoadReport:
-    """Replace the target warehouse with the files of a folder, or with a single file.
+    """Replace the target warehouse with the files in and below a folder, or with a single file.
 
     Every file is checked before a table is written. Refused files give no rows, stay where
-    they are, and are listed with their reason in the table `refused_files`.
+    they are, and are listed with their reason in the report and in the table `refused_files`.
+    If the folder is absent or empty or all files are refused, `NoUsableFile` is raised.
     """
-    files, rows = read_files(spark, folder, file_format)
-    store = TableStore(spark, target)
-    if store.tables and files.where("status = 'ok'").isEmpty():
-        raise ValueError(f"{folder} has no file that can be loaded, so {target} is left as it is")
-    refused = files.where("status != 'ok'").drop("row_count")
-    report = load(rows, store, variant, strict, {REFUSED_FILES: refused})
-    log.info("Loaded %s into %s: %s", folder, target, report)
+    nothing = LoadReport(variant.name, 0, 0, 0, 0, 0, 0, None, files_found=0, files_refused=0)
+    try:
+        files, rows = read_files(spark, folder, file_format)
+    except FileNotFoundError as error:
+        raise NoUsableFile(folder, nothing) from error
+    found, refused = files.selectExpr("count(*)", "count_if(status != 'ok')").first()
+    refusals = files.where("status != 'ok'").drop("row_count")
+    counts = {"files_found": found, "files_refused": refused, "refusals": refusals}
+    if found == refused:
+        raise NoUsableFile(folder, nothing._replace(**counts))
+    store = TableStore(spark, target, database)
+    report = load(rows, store, variant, strict, {REFUSED_FILES: refusals})._replace(**counts)
+    log.log(logging.WARNING if refused else logging.INFO, "Loaded %s: %s", folder, report)
     return report
 
 
@@ -57,3 +81,35 @@ def load_rds_proportional(spark: SparkSession, source: str, target: str | None =
     target = target or scratch_folder(spark, "warehouse")
     load_folder(spark, unpacked(spark, source, "rds_files"), target, RdsFormat(), RDS_PROPORTIONAL)
     return stored_speeches(spark, target).drop("speech_id")
+
+
+def file_load_report(spark: SparkSession, source: str) -> DataFrame:
+    """Load both archives of files, try each one's refused files again alone, and report all runs.
+
+    A run is 'complete', 'partial' if a file was refused, or 'failed' if no file was usable.
+    Each has a new target, and `published` says whether that then holds a warehouse.
+    """
+
+    def runs(table: str, file_format: FileFormat, variant: Variant) -> list[tuple]:
+        archive, rows = read_table(spark, source, table, ARCHIVE_SCHEMA), []
+        for run in ("delivery", "retry"):
+            folder, target = scratch_folder(spark, table), scratch_folder(spark, "warehouse")
+            unpack(archive, folder)
+            try:
+                report = load_folder(spark, folder, target, file_format, variant)
+                outcome = "partial" if report.files_refused else "complete"
+            except NoUsableFile as failure:
+                report, outcome = failure.report, "failed"
+            published = bool(TableStore(spark, target).tables)
+            files = (report.files_found, report.files_refused)
+            records = (report.rows_read, report.speeches_inserted, report.rows_skipped)
+            rows.append((variant.name, run, outcome, published, *files, *records))
+            archive = archive.join(report.refusals.selectExpr(FILE_ID), "file_id", "semi")
+        return rows
+
+    both = run_together(
+        spark,
+        partial(runs, "csv_files", CsvFormat(), AS_IS),
+        partial(runs, "rds_files", RdsFormat(), RDS_PROPORTIONAL),
+    )
+    return literal_table(spark, list(chain(*both)), _RUNS)

@@ -7,7 +7,7 @@ from podium.operators.totals import aggregate
 from podium.plans.dimensions import NAME_PAIR, Dimensions
 from podium.plans.screening import accepted, rejected, screen
 from podium.plans.variants import DayRange, Variant
-from podium.schema import EMOTIONS
+from podium.schema import EMOTIONS, SPEECH_SCORE
 from podium.sources.store import TableStore
 
 REJECTED_ROWS = "rejected_rows"
@@ -57,7 +57,8 @@ class Intake:
         """Add the delivery to the store's tables, without publishing them.
 
         A speech and its score row both get the id `row_id + id_offset`, so the two tables agree
-        without a join, however often a task is retried.
+        without a join, however often a task is retried. The scores are written beside their
+        speeches first, where reports can read them, and copied to their own table from there.
         """
         rows = accepted(self.screened, self.variant).selectExpr("*", f"row_id + {id_offset}L AS id")
 
@@ -68,11 +69,11 @@ class Intake:
                 lambda: dimensions.add_days(self.days or default_days),
             )
             columns = ("id", "speaker", "speech_date", "string(text) AS text", "id AS score_id")
-            store.append("speech", dimensions.with_keys(rows).selectExpr(*columns))
+            speeches = dimensions.with_keys(rows).selectExpr(*columns, *EMOTIONS)
+            store.append("speech", speeches, extras=EMOTIONS)
+            scores = store.spark.read.schema(SPEECH_SCORE.schema).parquet(store.paths("speech")[-1])
+            store.append("speech_score", scores)
 
         run_together(
-            store.spark,
-            write_speeches,
-            lambda: store.append("speech_score", rows.select("id", *EMOTIONS)),
-            lambda: store.append(quarantine, rejected(self.screened)),
+            store.spark, write_speeches, lambda: store.append(quarantine, rejected(self.screened))
         )

@@ -25,13 +25,16 @@ from podium.plans.variants import (
 from podium.quality.constraints import audit
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table, read_table
-from podium.warehouse import SPEECH_COLUMNS, Warehouse
+from podium.warehouse import SPEECH_COLUMNS, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
 
 class LoadReport(NamedTuple):
-    """What a load read, stored and skipped. `zero_sum_rows` is counted only for shares."""
+    """What a load read, stored and skipped. `zero_sum_rows` is counted only for shares.
+
+    A load of files also counts them, and lists the `refusals` by `file_name`, `status` and `detail`.
+    """
 
     variant: str
     rows_read: int
@@ -41,6 +44,9 @@ class LoadReport(NamedTuple):
     politicians: int
     calendar_days: int
     zero_sum_rows: int | None
+    files_found: int | None = None
+    files_refused: int | None = None
+    refusals: DataFrame | None = None
 
 
 class UnreadableDates(ValueError):
@@ -107,7 +113,7 @@ def unreadable_dates(delivery: DataFrame, variant: Variant) -> DataFrame:
 
 def stored_speeches(spark: SparkSession, target: str) -> DataFrame:
     """The published speeches of a warehouse, read back through their keys."""
-    speeches = Warehouse.in_store(TableStore(spark, target)).flat_speeches()
+    speeches = open_warehouse(spark, target).flat_speeches()
     return speeches.select("speech_id", *SPEECH_COLUMNS)
 
 
@@ -133,8 +139,10 @@ def load_both_with_report(spark: SparkSession, source: str, target: str | None =
     If one fails, the other still finishes and publishes before the failure is raised.
     """
     reports = _load_both(spark, source, target, load_table)
-    counts = ", ".join(f"{name} bigint" for name in LoadReport._fields[1:])
-    return literal_table(spark, reports, f"variant string, {counts}")
+    fields = LoadReport._fields[: LoadReport._fields.index("files_found")]
+    counts = ", ".join(f"{name} bigint" for name in fields[1:])
+    rows = [report[: len(fields)] for report in reports]
+    return literal_table(spark, rows, f"variant string, {counts}")
 
 
 def strict_load_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

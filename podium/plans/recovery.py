@@ -23,11 +23,11 @@ class StoppingStore(TableStore):
         super().__init__(spark, root)
         self._before = before
 
-    def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, *layout, **named_layout) -> None:
         if table == self._before:
             self._before = None
             raise Stopped(f"Stopped before writing {table}")
-        super().append(table, rows, part)
+        super().append(table, rows, *layout, **named_layout)
 
 
 def refresh_after_stop(spark: SparkSession, source: str) -> DataFrame:

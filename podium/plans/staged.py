@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.operators.execution import run_together, staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
+from podium.plans.append import claim_name
 from podium.quality.constraints import read_staged
 from podium.schema import POLITICIAN, SPEECH, SPEECH_SCORE, Table
 from podium.sources.store import TableStore
@@ -39,13 +40,17 @@ def judge(rows: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
     return flagged.selectExpr(*table.columns, outcome)
 
 
-def publish(staged_rows: Mapping[str, DataFrame], store: TableStore, name: str) -> DataFrame:
+def publish(
+    staged_rows: Mapping[str, DataFrame], store: TableStore, name: str | None = None
+) -> DataFrame:
     """Append the staged rows that pass, once, and return every distinct row's outcome.
 
     The others go, whole, to the tables `quarantined_<table>`. Parents are judged first, since
     a staged speech may point only at stored rows and at staged ones that are published.
+    The rows are known by their `name`, by default a digest of their content.
     """
     store.refresh()
+    name = claim_name(store, "staged", name, *(staged_rows[table] for table in sorted(staged_rows)))
     ledger = f"outcomes_{name}"
     if ledger in store.tables:
         return store.read(ledger)
@@ -69,7 +74,7 @@ def publish(staged_rows: Mapping[str, DataFrame], store: TableStore, name: str)
 def publish_staged(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the source's staged rows to the target, or to a copy of the stored warehouse."""
     store = TableStore(spark, target or copy_warehouse(spark, source))
-    return publish(read_staged(spark, source), store, "staged")
+    return publish(read_staged(spark, source), store)
 
 
 def _among(stored_keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ Parsing for Big Data Analytics", SIGMOD 2019, describe this two-pass scheme).
 """
 
 import csv
-import math
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
@@ -50,7 +49,11 @@ _RECORDS_PER_BATCH = 10_000
 _LONGEST_CELL = 2**31 - 1
 
 # Text that ends outside quotes. A quote opens a quoted cell only at the start of a cell.
-_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
+_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
+
+# Only LF and CRLF end a line, but Python's reader also stops at a lone CR. While it reads, such a
+# CR is replaced by a surrogate, which valid UTF-8 cannot hold.
+_LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,6 @@ class CsvFormat(FileFormat):
     missing_markers: tuple[str, ...] = MISSING_VALUE_MARKERS
     piece_bytes: int = 32 << 20
 
-    def piece_count(self, size: int) -> int:
-        return max(1, math.ceil(size / self.piece_bytes))
-
     def cell(self, column: str) -> str:
         markers = ", ".join(map(repr, self.missing_markers))
         return f"IF({column} IN ({markers}), NULL, {column})" if markers else column
@@ -146,11 +146,14 @@ def _records(stream: BinaryIO, start: int, stop: int, in_quotes: bool) -> Iterat
     if position >= stop:
         return
 
+    hidden = 0
+
     def lines() -> Iterator[str]:
-        nonlocal position
+        nonlocal position, hidden
         for line in stream:
-            position += len(line)
-            yield line.decode()
+            text, count = _LONE_CR.subn(_HIDDEN_CR, line.decode())
+            position, hidden = position + len(line), hidden + count
+            yield text
         raise csv.Error("the file ends inside a quoted cell")
 
     reader = csv.reader(chain(['"'] if in_quotes else [], lines()))
@@ -158,4 +161,5 @@ def _records(stream: BinaryIO, start: int, stop: int, in_quotes: bool) -> Iterat
         next(reader)
     while position < stop:
         if record := next(reader):
-            yield record
+            yield [cell.replace(_HIDDEN_CR, "\r") for cell in record] if hidden else record
+            hidden = 0

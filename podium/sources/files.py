@@ -7,28 +7,32 @@ over its tasks, and a format decodes one piece at a time into Arrow batches.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from podium.operators.execution import staged
+from podium.operators.execution import checkpointed, staged
 from podium.operators.totals import aggregate
 from podium.schema import DELIVERY_COLUMNS, FILE_COLUMNS
 from podium.sources.folders import Folder, TaskFolder
 from podium.sources.tables import literal_table
 
 # A row's id is its piece's number times this, plus its position in the piece. Ids therefore
-# follow the order of the files and are the same in every attempt of a task.
+# follow the order within a file and are the same in every attempt of a task.
 ROWS_PER_PIECE = 1 << 31
 
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 16 << 20, 128 << 20
 _BYTES_TO_OPEN = 128 << 10
 
+_LISTED = pa.schema({"file_name": pa.string(), "size": pa.int64()})
+
 # A task emits the records of a piece and then one row with the piece's status.
 _DECODED = pa.schema(
     {
@@ -60,14 +64,12 @@ class FileDelivery(NamedTuple):
 class FileFormat(ABC):
     """A kind of delivered file. Subclasses say how to decode a piece, and may split files."""
 
+    piece_bytes: int = 2**62
+
     @abstractmethod
     def decode(self, stream: BinaryIO, piece: dict) -> Iterator[Sequence[pa.Array]]:
         """Yield the required columns of a piece in batches, or raise `RefusedFile`."""
 
-    def piece_count(self, size: int) -> int:
-        """Into how many pieces a file of this size is cut."""
-        return 1
-
     def prepare_split(self, pieces: DataFrame, folder: TaskFolder) -> DataFrame:
         """Add what the pieces must know about each other. Called only if a file was cut."""
         return pieces
@@ -79,21 +81,17 @@ class FileFormat(ABC):
 
 def check_files(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """One row per file: `file_name`, `status`, the `detail` of a refusal, and `row_count`."""
-    folder, sizes = list_files(spark, path)
-    return _verdicts(_decoded(spark, folder, file_format, sizes, keep_rows=False))
-
-
-def read_files(
-    spark: SparkSession,
-    path: str,
-    file_format: FileFormat,
-    wanted: Callable[[str, int], bool] | None = None,
-) -> FileDelivery:
-    """Decode the files at a path once: all of them, or those `wanted` by name and size."""
-    folder, sizes = list_files(spark, path)
-    if wanted:
-        sizes = {name: size for name, size in sizes.items() if wanted(name, size)}
-    decoded = staged(_decoded(spark, folder, file_format, sizes, keep_rows=True), "decoded")
+    return _verdicts(_decoded(*list_files(spark, path), file_format, keep_rows=False))
+
+
+def read_files(spark: SparkSession, path: str, file_format: FileFormat) -> FileDelivery:
+    """Decode all files at or below a path once."""
+    return read_listed(*list_files(spark, path), file_format)
+
+
+def read_listed(folder: TaskFolder, listing: DataFrame, file_format: FileFormat) -> FileDelivery:
+    """Decode once the files of a folder that are listed by `file_name` and `size`."""
+    decoded = staged(_decoded(folder, listing, file_format, keep_rows=True), "decoded")
     files = staged(_verdicts(decoded), "verdicts")
     refused = files.where("status != 'ok'").select("file_name")
     rows = decoded.where("row_id IS NOT NULL").join(refused, "file_name", "anti")
@@ -101,17 +99,33 @@ def read_files(
     return FileDelivery(files, rows.selectExpr("row_id", *cells, "file_name"))
 
 
-def list_files(spark: SparkSession, path: str) -> tuple[TaskFolder, dict[str, int]]:
-    """The folder and sizes of the files at a path, which is a folder or a single file."""
+def list_files(spark: SparkSession, path: str) -> tuple[TaskFolder, DataFrame]:
+    """A folder, and the relative `file_name` and `size` of each file at or below a path.
+
+    Tasks list the tree level by level. Unlike Spark's own listings, this keeps empty files.
+    """
     place = Folder(spark, path)
     if place.is_file():
         parent, _, name = place.address.rpartition("/")
-        folder = TaskFolder(parent)
-        return folder, {name: folder.file_sizes()[name]}
+        only = [(name, place.size())]
+        return TaskFolder(parent), literal_table(spark, only, from_arrow_schema(_LISTED))
     if not place.exists():
         raise FileNotFoundError(f"No such file or folder: {path}")
     folder = TaskFolder(place.address)
-    return folder, folder.file_sizes()
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for subfolder in batch["file_name"].to_pylist():
+                entries = pa.array(folder.entries(subfolder), pa.struct(_LISTED))
+                yield pa.RecordBatch.from_struct_array(entries)
+
+    subfolders, levels = literal_table(spark, [("",)], "file_name string"), []
+    while True:
+        levels.append(checkpointed(subfolders.mapInArrow(look_into, from_arrow_schema(_LISTED))))
+        subfolders = levels[-1].where("size IS NULL")
+        if subfolders.isEmpty():
+            return folder, reduce(DataFrame.union, levels).where("size IS NOT NULL")
+        subfolders = subfolders.repartition(spark.sparkContext.defaultParallelism, "file_name")
 
 
 def require_columns(names: Sequence[str | None]) -> None:
@@ -120,30 +134,31 @@ def require_columns(names: Sequence[str | None]) -> None:
         raise RefusedFile("missing_columns", ",".join(absent))
 
 
-def _pieces(
-    spark: SparkSession, folder: TaskFolder, file_format: FileFormat, sizes: Mapping[str, int]
-) -> DataFrame:
+def _pieces(folder: TaskFolder, listing: DataFrame, file_format: FileFormat) -> DataFrame:
     """The pieces of the files, spread over tasks. `piece` counts overall, `index` per file."""
-    counts = [file_format.piece_count(size) for size in sizes.values()]
-    listing = list(zip(sizes, sizes.values(), counts, accumulate(counts, initial=0)))
-    files = literal_table(spark, listing, "file_name string, size long, count long, first long")
-    pieces = files.selectExpr(
-        "file_name", "size", "posexplode(sequence(first, first + count - 1)) AS (index, piece)"
+    last_index = f"int(greatest(size - 1, 0) DIV {file_format.piece_bytes})"
+    pieces = listing.selectExpr("*", f"explode(sequence(0, {last_index})) AS index").selectExpr(
+        "*", "spark_partition_id() AS lane", f"monotonically_increasing_id() % {2**33} AS piece"
     )
-    work = sum(sizes.values()) + (len(sizes) + 1) * _BYTES_TO_OPEN
-    per_core = work / spark.sparkContext.defaultParallelism
+    pieces = checkpointed(pieces)
+    cost = f"sum(least(size, {file_format.piece_bytes}) + {_BYTES_TO_OPEN}) AS work"
+    lanes = aggregate(pieces, ["lane"], "count(*) AS pieces", cost, "max(index) AS cuts").collect()
+    counts = [0] * (1 + max((lane.lane for lane in lanes), default=0))
+    for lane in lanes:
+        counts[lane.lane] = lane.pieces
+    firsts = F.lit(list(accumulate(counts, initial=0)))
+    pieces = pieces.withColumn("piece", F.col("piece") + firsts[F.col("lane")]).drop("lane")
+
+    work = sum(lane.work for lane in lanes) + _BYTES_TO_OPEN
+    per_core = work / listing.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(work / min(max(per_core, _MIN_TASK_BYTES), _MAX_TASK_BYTES))
-    if sum(counts) > len(counts):
+    if any(lane.cuts for lane in lanes):
         pieces = file_format.prepare_split(pieces.repartition(tasks), folder)
     return pieces.repartition(tasks)
 
 
 def _decoded(
-    spark: SparkSession,
-    folder: TaskFolder,
-    file_format: FileFormat,
-    sizes: Mapping[str, int],
-    keep_rows: bool,
+    folder: TaskFolder, listing: DataFrame, file_format: FileFormat, keep_rows: bool
 ) -> DataFrame:
     def decode_piece(stream: BinaryIO, piece: dict) -> Iterator[pa.RecordBatch]:
         name, count, status, detail = piece["file_name"], 0, "ok", None
@@ -164,7 +179,7 @@ def _decoded(
                 with folder.open(piece["file_name"]) as stream:
                     yield from decode_piece(stream, piece)
 
-    pieces = _pieces(spark, folder, file_format, sizes)
+    pieces = _pieces(folder, listing, file_format)
     return pieces.mapInArrow(decode_all, from_arrow_schema(_DECODED))
 
 

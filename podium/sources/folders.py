@@ -1,6 +1,7 @@
 """Folders on shared storage, as the job itself and as its Python tasks reach them."""
 
 import io
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._root).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -57,6 +61,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(unfinished, final):
             raise FileExistsError(final.toString())
 
+    def move_to(self, path: str) -> None:
+        """Give the folder an address that is still free, on the same file system."""
+        destination = self._new_path(path)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(self._root, destination):
+            raise FileExistsError(path)
+
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._root, name)
 
@@ -71,11 +82,11 @@ class TaskFolder:
         address = re.sub(r"^s3[an]:", "s3:", address)
         self._files, self._root = fs.FileSystem.from_uri(quote(address, safe=":/@"))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of each visible file, by name. Unlike Spark's sources, this keeps empty ones."""
-        entries = self._files.get_file_info(fs.FileSelector(self._root))
-        sizes = sorted((entry.base_name, entry.size) for entry in entries if entry.is_file)
-        return {name: size for name, size in sizes if not name.startswith((".", "_"))}
+    def entries(self, subfolder: str) -> list[tuple[str, int | None]]:
+        """The relative path and size of each visible entry of a subfolder. Folders have no size."""
+        found = self._files.get_file_info(fs.FileSelector(posixpath.join(self._root, subfolder)))
+        visible = (entry for entry in found if not entry.base_name.startswith((".", "_")))
+        return sorted((posixpath.join(subfolder, e.base_name), e.size) for e in visible)
 
     def open(self, name: str) -> BinaryIO:
         file = self._files.open_input_file(f"{self._root}/{name}")

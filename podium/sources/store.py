@@ -8,12 +8,15 @@ folder, and a small JSON manifest, written last, lists the folders that make up
 
 A run that stops early leaves folders that no manifest lists, and readers never notice them.
 Nothing is overwritten or deleted. A root takes one writer at a time.
+
+Other tools need not know any of this: given a `database`, a store keeps a catalog view
+`<database>.<table>` pointed at each table's current folders.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from podium.sources.folders import Folder
 from podium.sources.tables import literal_table
+from podium.sources.views import point_views
 
 _MANIFESTS = "_manifests"
 
@@ -39,10 +43,13 @@ class TableStore:
 
     `marks` holds small JSON values that are published with the tables. Jobs note there which
     deliveries and batches they have applied, which is what makes repeating them harmless.
+    A `database` is remembered, so every later job on the root keeps its views current too.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        if database is not None and not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"Use only letters, digits and '_' in a database name: {database!r}")
+        self.spark, self.database = spark, database
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
         self.refresh()
@@ -50,6 +57,7 @@ class TableStore:
     def refresh(self) -> None:
         """Go to the latest manifest, and forget any writes that were not published."""
         manifest = json.loads(self._manifests.read_last("*.json") or "{}")
+        self.database = self.database or manifest.get("database")
         self.marks: dict[str, Any] = manifest.get("marks", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self._version: int = manifest.get("version", 0)
@@ -98,9 +106,24 @@ class TableStore:
             self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
         return self._opened[paths]
 
-    def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
-        """Add rows. An integer expression `part` lets them be read and replaced part by part."""
-        if table in self._tables and _columns(rows.schema) != _columns(self._schema(table)):
+    def read_with_extras(self, table: str) -> DataFrame | None:
+        """The table with the extra columns of its appends, if all of them had the same."""
+        if schema := self._tables.get(table, {}).get("with_extras"):
+            return self.spark.read.schema(schema).parquet(*self.paths(table))
+        return None
+
+    def part(self, table: str) -> str | None:
+        return self._tables[table].get("part")
+
+    def append(
+        self, table: str, rows: DataFrame, part: str | None = None, extras: Sequence[str] = ()
+    ) -> None:
+        """Add rows. An integer expression `part` lets them be read and replaced part by part.
+
+        The columns in `extras` are written along, but are not columns of the table.
+        """
+        schema = rows.drop(*extras).schema if extras else rows.schema
+        if table in self._tables and _columns(schema) != _columns(self._schema(table)):
             raise ValueError(f"The rows do not have the columns of {table}")
         if part is None:
             folders = [self._write(table, rows)]
@@ -108,14 +131,15 @@ class TableStore:
             name = self._write(table, rows.selectExpr("*", f"{part} AS part"), "part")
             leaves = Folder(self.spark, f"{self.root}/{table}/{name}").names("part=*")
             folders = [f"{name}/{leaf}" for leaf in leaves]
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": []})
-        entry.update(folders=entry["folders"] + folders, part=part)
-
-    def replace(
-        self, table: str, rows: DataFrame, folder_per: str | None = None, **options
-    ) -> None:
-        """Make the rows the whole table, optionally with a subfolder per value of a column."""
-        name = self._write(table, rows, folder_per, **options)
+        entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "folders": []})
+        with_extras = ", ".join(map(" ".join, rows.dtypes)) if extras else None
+        if entry["folders"] and entry.get("with_extras") != with_extras:
+            with_extras = None
+        entry.update(folders=entry["folders"] + folders, part=part, with_extras=with_extras)
+
+    def replace(self, table: str, rows: DataFrame, **options) -> None:
+        """Make the rows the whole table. The options go to Spark's Parquet writer."""
+        name = self._write(table, rows, **options)
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": [name]}
 
     def replace_parts(self, table: str, rows: DataFrame, part: str, parts: Container[int]) -> None:
@@ -124,13 +148,12 @@ class TableStore:
             entry["folders"] = [name for name in entry["folders"] if _part(name) not in parts]
         self.append(table, rows, part)
 
-    def compact(self) -> None:
-        """Rewrite as one write each table that has grown out of several."""
-        for table, entry in list(self._tables.items()):
-            if len(_writes(entry)) > 1:
-                rows, part = self.read(table), entry["part"]
-                entry["folders"] = []
-                self.append(table, rows, part)
+    def rewrite(self, table: str, files: int) -> None:
+        """Write a table anew in so many files, or with a few files for each of its parts."""
+        rows = self.read_with_extras(table) or self.read(table)
+        extras = [name for name in rows.columns if name not in self._schema(table).names]
+        self._tables[table]["folders"] = []
+        self.append(table, rows.coalesce(files), self.part(table), extras)
 
     def start_afresh(self) -> None:
         """Leave all earlier tables and marks out of the next manifest."""
@@ -140,11 +163,15 @@ class TableStore:
         """Make every write since the last manifest visible at once."""
         version = self._version + 1
         manifest = {"version": version, "marks": self.marks, "tables": self._tables}
+        manifest["database"] = self.database
         try:
             self._manifests.write_new(f"{version:010d}.json", json.dumps(manifest).encode())
         except FileExistsError as error:
             raise RuntimeError(f"Another job published to {self.root} first; run again") from error
         self._version = version
+        if self.database:
+            tables = {name: (self._schema(name), self._tables[name]["folders"]) for name in self.tables}
+            point_views(self.spark, self.database, self.root, tables)
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
@@ -161,7 +188,7 @@ class TableStore:
 
 
 def _columns(schema: StructType) -> list[tuple]:
-    return [(field.name, field.dataType) for field in schema]
+    return [(field.name, field.dataType.simpleString()) for field in schema]
 
 
 def _writes(entry: dict) -> set[str]:

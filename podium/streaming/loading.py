@@ -1,23 +1,29 @@
 """Keeping a warehouse loaded as rows or files arrive."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.operators.execution import run_together, scratch_folder
+from podium.operators.execution import run_together, scratch_folder, staged
+from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.plans.dimensions import Dimensions
 from podium.plans.intake import REJECTED_ROWS, Intake
 from podium.plans.load import stored_speeches
 from podium.plans.variants import AS_IS, Variant
+from podium.schema import SPEECH
 from podium.session import FEWER_LISTING_TASKS, temporary_settings
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack
 from podium.sources.csv_files import CsvFormat
-from podium.sources.files import FileDelivery, FileFormat, read_files
+from podium.sources.files import FileDelivery, FileFormat, list_files, read_listed
+from podium.sources.folders import Folder, TaskFolder
 from podium.sources.store import TableStore
 from podium.sources.tables import read_table
 from podium.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, apply_batches, batch_size, replay
 
 FILE_LEDGER = "file_ledger"
+CLASHING_ROWS = "clashing_rows"
 
 _LAST_WRITE = "inbox:last_write"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,6 +38,7 @@ def keep_loaded(
 ) -> StreamingQuery:
     """Load arriving rows into a new warehouse, in which a speech's id is its `row_id`.
 
+    A row whose id is null, repeated in its batch or already stored goes to `clashing_rows`.
     No other job may add speeches to that warehouse, as their ids could clash with later rows.
     """
 
@@ -40,7 +47,7 @@ def keep_loaded(
             raise ValueError(f"{target} holds speeches whose ids the stream's could clash with")
         intake, dimensions = run_together(
             store.spark,
-            lambda: Intake(batch, variant),
+            lambda: Intake(_without_clashes(batch, store), variant),
             lambda: Dimensions(store, scan_speeches=False),
         )
         intake.write(store, dimensions)
@@ -56,25 +63,38 @@ def watch_inbox(
     variant: Variant,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    sweep_seconds: float = 3600,
 ) -> StreamingQuery:
-    """Append each file that arrives in the inbox once, and note it in the `file_ledger`.
+    """Append each file that arrives in or below the inbox once, and note it in the `file_ledger`.
 
     Files must be moved in complete. A refused file gives no rows and stays where it is; the
     ledger has the reason. Skipped records go to the table `rejected_rows_inbox`.
+
+    A batch opens only its own files. Spark reports no row for a file of no bytes, so the inbox is
+    swept for those when the stream starts, and again after `sweep_seconds` at the earliest.
     """
+    address = Folder(spark, inbox).address
+
+    def sweep() -> tuple[DataFrame, float]:
+        return list_files(spark, inbox)[1].where("size = 0"), time.monotonic() + sweep_seconds
+
+    empty_files, next_sweep = sweep()
 
     def apply(arrivals: DataFrame, store: TableStore) -> None:
-        arrived = {name for (name,) in arrivals.collect()}
-        # Spark reports no row for a file of no bytes, so the ledger decides on those.
-        delivery = read_files(
-            spark, inbox, file_format, wanted=lambda name, size: name in arrived or size == 0
-        )
-        _append_files(delivery, store, variant)
+        nonlocal empty_files, next_sweep
+        if time.monotonic() > next_sweep:
+            empty_files, next_sweep = sweep()
+        if empty_files is not None:
+            noted = store.read(FILE_LEDGER, _LEDGER_SCHEMA).where("status = 'empty'")
+            arrivals, empty_files = arrivals.union(empty_files.join(noted, "file_name", "anti")), None
+        _append_files(read_listed(TaskFolder(address), arrivals, file_format), store, variant)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(inbox, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    names = files.selectExpr("substring_index(path, '/', -1)")
-    return apply_batches(names, target, "inbox", apply, interval)
+    files = reader.load(
+        inbox, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
+    listing = files.selectExpr(f"substr(path, {len(address) + 2}) AS file_name", "length AS size")
+    return apply_batches(listing, target, "inbox", apply, interval)
 
 
 def stream_load_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -98,6 +118,19 @@ def stream_csv_inbox(spark: SparkSession, source: str, target: str | None = None
     )
 
 
+def _without_clashes(batch: DataFrame, store: TableStore) -> DataFrame:
+    """Set aside the rows whose id cannot be a key. Only stored ids in the batch's range are read."""
+    first, last = batch.selectExpr("min(row_id)", "max(row_id)").first()
+    stored = store.read("speech", SPEECH.schema).select("id")
+    ids = batch.select("row_id").union(stored.where(stored.id.between(first, last)))
+    clashes = ids.groupBy("row_id").count().where("count > 1 OR row_id IS NULL").select("row_id")
+    if clashes.isEmpty():
+        return batch
+    clashes = staged(clashes, "clashes")
+    store.append(CLASHING_ROWS, lookup(batch, clashes, ["row_id"], "semi"))
+    return lookup(batch, clashes, ["row_id"], "anti")
+
+
 def _append_files(delivery: FileDelivery, store: TableStore, variant: Variant) -> None:
     """A batch notes its last id, which spares the next a scan unless another job came between."""
     noted = store.marks.get(_LAST_WRITE)
@@ -108,8 +141,7 @@ def _append_files(delivery: FileDelivery, store: TableStore, variant: Variant) -
         lambda: Dimensions(store, scan_speeches=not is_current),
     )
     last_id = noted["last_id"] if is_current else dimensions.last_speech_id()
-    known = store.read(FILE_LEDGER, _LEDGER_SCHEMA).where("status = 'empty'")
-    entries = _ledger_entries(delivery.files, intake.screened).join(known, "file_name", "anti")
+    entries = _ledger_entries(delivery.files, intake.screened)
     run_together(
         store.spark,
         lambda: intake.write(store, dimensions, last_id, f"{REJECTED_ROWS}_inbox"),

@@ -23,10 +23,14 @@ class Warehouse:
 
     No join carries a broadcast hint. Each dimension is joined on its own, so Spark weighs its
     real size, broadcasts it if it is small and otherwise shuffles and splits any hot key.
+
+    `scored` is `speech` with each row's five scores beside it, where loads have stored them so.
+    It spares every report the one join of two large tables.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], scored: DataFrame | None = None):
         self.table = cache(read)
+        self._scored = scored
 
     @classmethod
     def in_store(cls, store: TableStore) -> "Warehouse":
@@ -34,12 +38,15 @@ class Warehouse:
 
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with some tables exchanged, say for the speeches of one year only."""
-        return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
+        scored = None if tables.keys() & {"speech", "speech_score"} else self._scored
+        return Warehouse(lambda name: tables[name] if name in tables else self.table(name), scored)
 
     def speeches(self) -> DataFrame:
         return self.table("speech").withColumnRenamed("id", "speech_id")
 
     def scored_speeches(self, how: str = "inner") -> DataFrame:
+        if self._scored is not None:
+            return self._scored.withColumnRenamed("id", "speech_id")
         return self.with_scores(self.speeches(), how)
 
     def with_scores(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -79,7 +86,8 @@ def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
     if isinstance(source, Warehouse):
         return source
     if is_store(spark, source):
-        return Warehouse.in_store(TableStore(spark, source))
+        store = TableStore(spark, source)
+        return Warehouse(Warehouse.in_store(store).table, store.read_with_extras("speech"))
     return Warehouse(lambda name: read_table(spark, source, name, TABLES[name].schema))
 
 
@@ -88,10 +96,11 @@ def copy_warehouse(
     source: WarehouseSource,
     target: str | None = None,
     tables: Sequence[str] = tuple(TABLES),
+    database: str | None = None,
 ) -> str:
     """Publish a writable copy of the tables and return its folder, a scratch one by default."""
     warehouse = open_warehouse(spark, source)
-    store = TableStore(spark, target or scratch_folder(spark, "warehouse"))
+    store = TableStore(spark, target or scratch_folder(spark, "warehouse"), database)
     run_together(spark, *(partial(store.replace, name, warehouse.table(name)) for name in tables))
     store.publish()
     return store.root

@@ -68,6 +68,7 @@ def lay_out(parent: Path, **files: bytes) -> str:
     folder = parent / "files"
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return str(folder)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from podium.plans import corrections, dimensions, exports, load, recovery, staged
+from podium.plans import corrections, dimensions, exports, load, quarantine, recovery, staged
 from podium.plans import duckdb_sql as plan_sql
 from podium.quality import constraints, deliveries, repeats
 from podium.quality import duckdb_sql as quality_sql
@@ -31,6 +31,7 @@ PLANS = [
     dimensions.calendar_fixed,
     corrections.upsert_corrections,
     staged.publish_staged,
+    quarantine.replay_quarantine,
     exports.flat_speech_export,
     exports.export_to_database,
 ]

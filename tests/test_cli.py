@@ -33,6 +33,8 @@ def test_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, tar
     files = lay_out(tmp_path, first=HEADER + b"undated,Ben,Red\n")
     assert main(["load", files, target, "--format", "csv", "--strict"]) == 1
     assert "cannot be read" in capsys.readouterr().err
+    assert main(["load", lay_out(tmp_path, first=b"Date\n"), target, "--format", "csv"]) == 1
+    assert "refused first: missing_columns" in capsys.readouterr().err
     assert main(["report", target]) == 1
 
 
@@ -57,7 +59,7 @@ def test_inbox_and_pair_streams(spark, tmp_path, target, capsys):
     assert main(["upsert", str(arrivals), target]) == 0
 
     store = TableStore(spark, target)
-    assert [store.read(name).count() for name in ("speech", "pairs", "current_speeches")] == [1] * 3
+    assert [store.read(name).count() for name in ("speech", "pairs", "speech_versions")] == [1] * 3
 
 
 def test_maintenance_and_exports(spark, tmp_path, target, capsys):
@@ -80,7 +82,7 @@ def test_maintenance_and_exports(spark, tmp_path, target, capsys):
         assert main(command) == 0, command
 
     assert spark.read.parquet(f"{tmp_path}/audit").where("violations > 0").isEmpty()
-    assert TableStore(spark, f"{tmp_path}/flat").read("flat_speeches").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/flat/flat_speeches").count() == 2
     assert spark.table("commands.speech").count() == database.read(spark, SPEECH).count() == 2
     capsys.readouterr()
     assert main(["superseded", target]) == 0

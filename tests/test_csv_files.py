@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import re
 from datetime import date
 
@@ -11,7 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from podium.plans.file_load import REFUSED_FILES, load_csv_as_is, load_folder
+from podium.plans.file_load import (
+    REFUSED_FILES,
+    NoUsableFile,
+    file_load_report,
+    load_csv_as_is,
+    load_folder,
+)
 from podium.plans.intake import REJECTED_ROWS
 from podium.plans.load import stored_speeches
 from podium.plans.variants import AS_IS
@@ -23,9 +30,11 @@ from podium.sources.files import RefusedFile, check_files, read_files
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table
 from podium.streaming.loading import stream_csv_inbox
-from tests.datasets import HEADER, RECORD, lay_out
+from tests.datasets import HEADER, RECORD, lay_out, write_tables
 from tests.helpers import assert_rows, rows_of
 
+FRAGMENTS = [b'"', b'""', b",", b"\n", b"\r\n", b"\r", b"a"]
+
 
 def read_plainly(content: bytes) -> tuple[str, str | None, list[list]]:
     """A file's status, absent columns and records, read in one go."""
@@ -125,13 +134,13 @@ def test_cells_stay_whole_and_in_order_wherever_a_file_is_cut(spark, tmp_path, p
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b'"', b'""', b",", b"\n", b"\r\n", b"a"])), st.integers(1, 12))
+@given(st.lists(st.sampled_from(FRAGMENTS)), st.integers(1, 12))
 def test_pieces_give_what_the_whole_file_gives(fragments, piece_bytes):
     content = HEADER + b"".join(fragments)
 
     def decoded(file_format: CsvFormat) -> list | str:
         rows, in_quotes = [], False
-        for index in range(file_format.piece_count(len(content))):
+        for index in range(math.ceil(len(content) / file_format.piece_bytes)):
             piece = {"index": index, "size": len(content), "in_quotes": in_quotes}
             try:
                 for columns in file_format.decode(io.BytesIO(content), piece):
@@ -169,6 +178,35 @@ def test_one_file_loads_and_a_refused_one_does_not_empty_the_warehouse(spark, tm
     assert stored_speeches(spark, target).count() == 1
 
 
+def test_nested_files_load_and_a_lone_carriage_return_is_text(spark, tmp_path, target):
+    odd = HEADER + RECORD.replace(b"Order", b'one\r"two\r')
+    folder = lay_out(tmp_path, **{"a": HEADER + RECORD, "day=2/a": odd, "x/y/a": b"", "_x/a": odd})
+    report = load_folder(spark, folder, target, CsvFormat(), AS_IS)
+    assert (report.files_found, report.files_refused) == (3, 1)
+    assert_rows(report.refusals, [("x/y/a", "empty", None)])
+    assert_rows(stored_speeches(spark, target).select("text"), [("Order",), ('one\r"two\r',)])
+
+
+def test_an_absent_or_empty_folder_publishes_nothing(spark, tmp_path, target):
+    for folder in (str(tmp_path / "absent"), lay_out(tmp_path)):
+        with pytest.raises(NoUsableFile):
+            load_folder(spark, folder, target, CsvFormat(), AS_IS)
+    assert TableStore(spark, target).tables == []
+
+
+def test_the_operator_is_told_how_each_run_ended(spark, tmp_path):
+    files = [(1, "a", HEADER + RECORD + b"undated\n"), (2, "a", b""), (3, "b", HEADER)]
+    assert_rows(
+        file_load_report(spark, write_tables(tmp_path, csv_files=files)),
+        [
+            ("as_is", "delivery", "partial", True, 3, 1, 2, 1, 1),
+            ("as_is", "retry", "failed", False, 1, 1, 0, 0, 0),
+            ("proportional", "delivery", "failed", False, 0, 0, 0, 0, 0),
+            ("proportional", "retry", "failed", False, 0, 0, 0, 0, 0),
+        ],
+    )
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         check_files(spark, str(tmp_path / "absent"), CsvFormat())

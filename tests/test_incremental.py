@@ -6,8 +6,10 @@ import pytest
 
 from podium.plans import dimensions, duckdb_sql
 from podium.plans.append import append, append_delivery
-from podium.plans.corrections import CURRENT_SPEECHES, upsert
+from podium.plans.compaction import compact
+from podium.plans.corrections import SPEECH_VERSIONS, current_speeches, upsert
 from podium.plans.load import load
+from podium.plans.quarantine import recover_parties, replay_quarantine
 from podium.plans.recovery import Stopped, StoppingStore
 from podium.plans.staged import publish, publish_staged
 from podium.plans.variants import AS_IS
@@ -15,7 +17,7 @@ from podium.quality.constraints import audit, read_staged
 from podium.schema import STAGED_TABLES
 from podium.sources.store import TableStore
 from podium.warehouse import copy_warehouse, open_warehouse
-from tests.datasets import delivered, delivery
+from tests.datasets import delivered, delivery, write_tables
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, sql_for
 
 MERGES = [dimensions.merge_parties, dimensions.merge_politicians, dimensions.merge_calendar]
@@ -105,11 +107,11 @@ def test_upsert_keeps_the_latest_version_and_leaves_other_parts_alone(spark, tar
     )
     store = TableStore(spark, target)
     upsert(first, store)
-    untouched = store.paths(CURRENT_SPEECHES, parts=[3])
+    untouched = store.paths(SPEECH_VERSIONS, parts=[3])
     for _ in range(2):
         upsert(second, store)
-        assert_rows(store.read(CURRENT_SPEECHES).select("row_id"), [(5,), (7,), (10,)])
-    assert store.paths(CURRENT_SPEECHES, parts=[3]) == untouched != []
+        assert_rows(current_speeches(store).select("row_id"), [(5,), (7,), (10,)])
+    assert store.paths(SPEECH_VERSIONS, parts=[3]) == untouched != []
 
 
 def test_staged_rows_are_published_or_quarantined_once(spark, sample):
@@ -125,3 +127,70 @@ def test_staged_rows_are_published_or_quarantined_once(spark, sample):
         assert store.read(name).count() == before.table(name).count() + sum(passed)
         assert store.read(f"quarantined_{name}").count() == passed.count(False)
     assert audit(open_warehouse(spark, target)).where("violations > 0").isEmpty()
+
+
+def test_a_correction_writes_no_unchanged_text(spark, target):
+    store = TableStore(spark, target)
+    upsert(delivery(spark, *(delivered(n, text=f"old {n}", ref=n) for n in range(3))), store)
+    before = set(store.paths(SPEECH_VERSIONS))
+    correction = delivered(9, text="new 1", ref=1)
+    upsert(delivery(spark, correction, correction, delivered(2, text="old 2", ref=2)), store)
+    written = set(store.paths(SPEECH_VERSIONS)) - before
+    assert_rows(spark.read.parquet(*written).select("text"), [("new 1",)])
+
+    texts = [("old 0",), ("new 1",), ("old 2",)]
+    assert_rows(current_speeches(store).select("text"), texts)
+    compact(store)
+    assert_rows(store.read(SPEECH_VERSIONS).select("text"), texts)
+    assert_rows(current_speeches(store).select("text"), texts)
+
+
+@pytest.mark.parametrize("job", [append_delivery, publish_staged])
+def test_each_of_two_deliveries_is_taken_once(spark, tmp_path, target, job):
+    for number, text in enumerate("AB"):
+        write_tables(
+            tmp_path / text,
+            scored_speeches=[delivered(1, text=text)],
+            staged_speech=[(number, None, None, text, None)],
+        )
+    for text in "AABBA":
+        job(spark, str(tmp_path / text), target)
+    assert_rows(open_warehouse(spark, target).speeches().select("text"), [("A",), ("B",)])
+
+
+def test_a_known_name_with_other_rows_is_refused(spark, target):
+    store = TableStore(spark, target)
+    append(delivery(spark, delivered(1)), store, AS_IS, "march")
+    with pytest.raises(ValueError, match="other rows"):
+        append(delivery(spark, delivered(1, text=None)), store, AS_IS, "march")
+
+
+def test_rows_without_a_party_take_the_nearest_donors_once(spark, target):
+    rows = [
+        delivered(1, "2020-03-11", party="Blue"),
+        delivered(2, "2020-03-01", party="Red"),
+        delivered(3, "2020-03-01", party="Green"),
+        delivered(4, "2020-03-05", party=None),
+        delivered(5, "2020-03-06", party=None),
+        delivered(6, "2020-03-01", party=None),
+        delivered(7, "2020-03-01", "ada", party=None),
+        delivered(8, "undated", party=None),
+        delivered(9, party=None, scores=(1e300, 0.0, 0.0, 0.0, 0.0)),
+    ]
+    load(delivery(spark, *rows), TableStore(spark, target), AS_IS)
+    with pytest.raises(Stopped):
+        recover_parties(StoppingStore(spark, target, before="recovered_rows"))
+    for _ in range(2):
+        outcomes = replay_quarantine(spark, "not read again", target)
+        assert_rows(
+            outcomes.select("row_id", "outcome", "donor_row_id", "party_name"),
+            [
+                (4, "recovered", 2, "Red"),
+                (5, "recovered", 1, "Blue"),
+                (6, "recovered", 2, "Red"),
+                (7, "no_donor", None, None),
+                (8, "other_fault", None, None),
+                (9, "other_fault", None, None),
+            ],
+        )
+    assert open_warehouse(spark, target).speeches().count() == 6

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from podium.operators.graphs import pagerank
+from podium.operators.joins import tiled_join
 from podium.plans.catalog import publish_to_catalog
+from podium.plans.load import load_as_is
 from podium.reports import distributions, leaderboards, speakers, speeches, timeline
 from podium.reports.duckdb_sql import REPORT_SUITE_SQL
 from podium.session import temporary_settings
 from podium.warehouse import open_warehouse
-from tests.helpers import EAGER_SKEW_SPLITS, assert_matches_sql, executed_plan
+from tests.helpers import EAGER_SKEW_SPLITS, assert_matches_sql, assert_rows, executed_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -79,3 +81,22 @@ def test_catalog_tables_join_speeches_to_scores_without_a_shuffle(spark, sample,
     assert "hashpartitioning(score_id" in executed_plan(leaderboards.report_suite(spark, awkward))
     assert "hashpartitioning(score_id" not in executed_plan(reports)
     assert len(list(Path(target).glob("*/speech/_SUCCESS"))) == 2
+
+
+def test_a_loaded_warehouse_never_joins_speeches_to_scores(spark, awkward, target):
+    speeches, reports = load_as_is(spark, awkward, target), leaderboards.report_suite(spark, target)
+    assert "score_id" not in executed_plan(speeches) + executed_plan(reports)
+    loaded = open_warehouse(spark, target)
+    joined = loaded.replacing(speech=loaded.table("speech")).flat_speeches()
+    assert_rows(speeches, rows_of(joined.select(speeches.columns)))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(spark):
+    left, right = (
+        spark.range(size).selectExpr("IF(id < 10, id, -1) AS speech_ref", f"id AS {name}")
+        for size, name in ((410, "scored"), (310, "counted"))
+    )
+    pairs = tiled_join(left, right, ["speech_ref"], tile=32).selectExpr("*", "spark_partition_id() task")
+    found = pairs.toArrow().to_pandas()
+    assert len(found) == len(found.drop_duplicates(["scored", "counted"])) == 10 + 400 * 300
+    assert found.task.value_counts().max() < len(found) / 4

@@ -2,18 +2,29 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from podium.operators.execution import scratch_folder
+from podium.plans.addresses import reload_at_fixed_address
+from podium.plans.append import append
+from podium.plans.compaction import compact
 from podium.plans.exports import FLAT_SPEECHES, export_to_database, flat_speech_export
+from podium.plans.load import load, stored_speeches
+from podium.plans.recovery import Stopped, StoppingStore
+from podium.plans.screening import MissingColumns
+from podium.plans.variants import AS_IS
 from podium.schema import PARTY, POLITICIAN, TABLES
 from podium.sources.database import Database, in_process_database
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table
 from podium.warehouse import open_warehouse
-from tests.helpers import assert_rows
+from tests.datasets import delivered, delivery, write_tables
+from tests.helpers import ask, assert_rows, rows_of
 
 
 def test_writes_become_visible_together_when_published(spark, target):
@@ -67,8 +78,8 @@ def test_compacting_keeps_rows_parts_and_marks(spark, target):
         store.append("plain", spark.range(start, start + 2))
         store.append("parted", spark.range(start, start + 2), part="id % 2")
     store.marks["batch"] = 1
-    store.compact()
     store.publish()
+    compact(store)
 
     compacted = TableStore(spark, target)
     assert len(compacted.paths("plain")) == len(compacted.paths("parted", [1])) == 1
@@ -76,6 +87,49 @@ def test_compacting_keeps_rows_parts_and_marks(spark, target):
     assert_rows(compacted.read("parted", parts=[1]), [(1,), (3,)])
 
 
+def test_compacting_survives_a_stop_and_remembers_deliveries(spark, target):
+    deliveries = [delivery(spark, delivered(1, speaker=name)) for name in ("Ada", "Ben")]
+    for rows in deliveries:
+        append(rows, TableStore(spark, target), AS_IS)
+    speeches = rows_of(stored_speeches(spark, target))
+    with pytest.raises(Stopped):
+        compact(StoppingStore(spark, target, before="speech"))
+    files = {row[0]: row[1:3] for row in rows_of(compact(TableStore(spark, target)))}
+    assert files["speech"] == files["speech_score"] == files["politician"] == (2, 1)
+    append(deliveries[0], TableStore(spark, target), AS_IS)
+    assert_rows(stored_speeches(spark, target), speeches)
+
+
+def test_compacted_files_are_near_the_wanted_size(spark, target):
+    store = TableStore(spark, target)
+    store.replace("noise", spark.range(40_000).selectExpr("xxhash64(id) n"), maxRecordsPerFile=1000)
+    store.publish()
+    assert_rows(compact(store, file_bytes=100_000).drop("bytes_after"), [("noise", 40, 4)])
+
+
+def test_views_follow_reloads_and_appends_but_not_failed_loads(spark, tmp_path, target):
+    source = write_tables(
+        tmp_path / "source",
+        party=[(1, "Old"), (2, "Unused")],
+        politician=[(1, "Olga", 1)],
+        speech=[(1, 1, None, "old", None), (2, 9, None, None, None), (3, None, None, None, None)],
+        scored_speeches=[delivered(1), delivered(2, "2020-03-03"), delivered(3, None, "Ben")],
+    )
+    found = {"party": (2, 1, 1), "politician": (1, 1, 2), "speech": (3, 3, 2)}
+    found |= {"date_dim": (0, 0, 3), "speech_score": (0, 0, 2)}
+    assert_rows(
+        reload_at_fixed_address(spark, source, target, "fixed"),
+        [("before", name, f"fixed.{name}", *counts[:2]) for name, counts in found.items()]
+        + [("after", name, f"fixed.{name}", counts[2], 2) for name, counts in found.items()],
+    )
+    with pytest.raises(MissingColumns):
+        load(spark.range(1), TableStore(spark, target), AS_IS)
+    append(delivery(spark, delivered(1, text="new")), TableStore(spark, target), AS_IS)
+    speech = spark.newSession().table("fixed.speech")
+    assert speech.columns == list(TABLES["speech"].columns)
+    assert_rows(speech.select("text"), [("Order!",), ("Order!",), ("new",)])
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
@@ -91,11 +145,20 @@ def test_flat_export_has_a_folder_per_year_and_replaces_the_earlier_one(
 ):
     flat_speech_export(spark, sample, target)
     flat_speech_export(spark, awkward, target)
-    (folder,) = TableStore(spark, target).paths(FLAT_SPEECHES)
+    folder, ids = f"{target}/{FLAT_SPEECHES}", ask(awkward, "SELECT id FROM speech")
+    assert_rows(spark.read.parquet(folder).select("speech_id"), ids)
+    assert len(duckdb.read_parquet(f"{folder}/**/*.parquet")) == len(ids)
     years = {path.name.removeprefix("year=") for path in Path(folder).glob("year=*")}
     assert years == {"2019", "2020", "2023", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_a_missing_source_leaves_the_database_untouched(spark, tmp_path):
+    database = Mock(Database)
+    with pytest.raises(AnalysisException):
+        export_to_database(spark, str(tmp_path / "mistyped"), database)
+    assert database.mock_calls == []
+
+
 def test_a_second_database_export_replaces_the_first(spark, sample, awkward):
     database = in_process_database(spark, "twice")
     export_to_database(spark, sample, database)

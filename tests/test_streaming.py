@@ -1,7 +1,9 @@
 """Streams lose and double nothing when they are stopped at the worst moments."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,18 +48,28 @@ def two_stops(monkeypatch):
     monkeypatch.setattr(TableStore, "publish", unreliable)
 
 
-@pytest.mark.parametrize(
-    "stream",
-    [
-        loading.stream_load_as_is,
-        summaries.stream_leaderboards,
-        summaries.stream_monthly_shares,
-        summaries.stream_arrival_monitor,
-        redeliveries.stream_drop_redeliveries,
-        pairing.stream_pair_dictionaries,
-        spells.stream_speaker_spells,
-    ],
-)
+ROW_STREAMS = [
+    loading.stream_load_as_is,
+    summaries.stream_leaderboards,
+    summaries.stream_monthly_shares,
+    summaries.stream_arrival_monitor,
+    redeliveries.stream_drop_redeliveries,
+    pairing.stream_pair_dictionaries,
+    spells.stream_speaker_spells,
+]
+
+
+@pytest.mark.parametrize("stream", ROW_STREAMS)
+def test_a_source_may_grow_between_runs_on_one_target(spark, tmp_path, target, stream):
+    source, tables = tmp_path / "source", awkward_tables(seed=12)
+    for parts in ([0], [1], [2, 3]):
+        for name, part in product(("scored_speeches", "counted_speeches"), parts):
+            path = source / f"{name}.parquet" / f"{part}.parquet"
+            write_table(path, tables[name][part:80:4], DELIVERY_SCHEMA)
+        assert_matches_sql(stream(spark, str(source), target), source, sql_for(stream, duckdb_sql))
+
+
+@pytest.mark.parametrize("stream", ROW_STREAMS)
 def test_restarts_and_arrival_order_change_nothing(spark, scattered, target, two_stops, stream):
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
@@ -110,6 +122,29 @@ def test_inbox_ids_stay_clear_of_an_append_between_two_batches(spark, tmp_path,
     assert_rows(stored_speeches(spark, target).select("speech_id"), [(1,), (2,), (3,)])
 
 
+def test_inbox_knows_nested_files_by_path_and_is_listed_once(spark, tmp_path, target, monkeypatch):
+    files = {"a": HEADER + RECORD, "day=2/a": HEADER + RECORD * 2, "day=2/late/a": b""}
+    listing = Mock(wraps=loading.list_files)
+    monkeypatch.setattr(loading, "list_files", listing)
+    inbox = lay_out(tmp_path, **files)
+    loading.watch_inbox(spark, inbox, target, CsvFormat(), AS_IS, 1).awaitTermination()
+    ledger = TableStore(spark, target).read(loading.FILE_LEDGER)
+    assert_rows(ledger.select("file_name", "speeches_inserted"), zip(files, (1, 2, 0)))
+    assert listing.call_count == 1
+
+
+def test_clashing_row_ids_never_reach_the_speeches(spark, tmp_path, target):
+    first = [delivered(1, text="first"), delivered(2), delivered(2), delivered(None)]
+    second = [delivered(1, text="second"), delivered(3, text="third")]
+    for name, rows in (("first", first), ("second", second)):
+        write_table(tmp_path / "arrivals" / name, rows, DELIVERY_SCHEMA)
+        loading.keep_loaded(watch(spark, f"{tmp_path}/arrivals"), target).awaitTermination()
+    speeches = stored_speeches(spark, target).select("speech_id", "text")
+    assert_rows(speeches, [(1, "first"), (3, "third")])
+    clashing = TableStore(spark, target).read(loading.CLASHING_ROWS)
+    assert_rows(clashing.select("row_id"), [(1,), (2,), (2,), (None,)])
+
+
 def test_row_stream_refuses_a_warehouse_that_it_did_not_start(spark, scattered, target):
     load(delivery(spark, delivered(1)), TableStore(spark, target), AS_IS)
     with pytest.raises(StreamingQueryException, match="could clash"):
