@@ -22,6 +22,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(named(name).cast("string"))
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -53,7 +58,7 @@ def with_computed(
 
 def as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array | pa.ChunkedArray:
     if isinstance(values, pa.Array | pa.ChunkedArray):
-        return values.cast(kind)
+        return values.cast(options=pc.CastOptions(kind, allow_invalid_utf8=True))
     return pa.array(values, kind)
 
 

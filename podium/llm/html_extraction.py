@@ -11,14 +11,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from podium.llm.frames import named, with_computed
+from podium.llm.frames import valid_text, with_computed
 from podium.llm.html_lines import HEADINGS, TEXT_BLOCKS, Block, Line, read_lines
 
-# What text counts for outside `<main>` and `<article>`, on a page that has them.
-_OUTSIDE_LANDMARKS = 0.2
+# What text counts for outside the blocks that announce themselves as content, if any do.
+_UNANNOUNCED = 0.2
 
-# What content counts for in the element that has the first text after a headline.
-_AFTER_HEADLINE = 3.0
+# What a line of the lower cluster counts for when the element of the article is chosen.
+_SPARSE_LINE = 0.3
+
+# What text counts for in the element that has the first paragraph after a headline.
+_AFTER_HEADLINE = 8.0
+
+# So many lines, such as a date and a byline, may stand between a headline and that paragraph.
+_BYLINES = 2
 
 # A line with more than this share of its text in links is a menu.
 _MENU_LINKS = 0.7
@@ -38,7 +44,7 @@ def with_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1
     def extract(htmls: pa.Array) -> list[list[str]]:
         return [[main_text(html or "", sigma) for html in htmls.to_pylist()]]
 
-    return with_computed(pages, named(html_column).cast("string"), extract, "text string")
+    return with_computed(pages, valid_text(html_column), extract, "text string")
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
@@ -49,9 +55,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     prose = unlinked * (allowed & ~menus)
     if not prose.any():
         return ""
-    in_landmark = _inside([block for block in blocks if block.landmark], len(lines))
-    if prose[in_landmark].any():
-        prose[~in_landmark] *= _OUTSIDE_LANDMARKS
+    prose *= _announced(lines, blocks, prose)
 
     ratios = prose / [max(line.tags, 1) for line in lines]
     smoothed = gaussian_smoothing(ratios, sigma)
@@ -88,17 +92,20 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _outside_furniture(lines: list[Line], blocks: list[Block], unlinked: np.ndarray) -> np.ndarray:
     """The lines that the markup itself does not call a menu, footer, advert or the like.
 
-    Such a name is ignored on a wrapper around most of the page, and on an article's headline.
+    Such a name is ignored on a wrapper around the article, and on the article's headline.
     """
     headings = np.array([line.block.tag in HEADINGS for line in lines], bool)
     comments = _inside([block for block in blocks if block.comments], len(lines))
-    landmarks = _inside([block for block in blocks if block.landmark], len(lines))
-    central = (landmarks | np.array([line.block.tag == "h1" for line in lines], bool)) & ~comments
-    text, marks = (np.append(0, v.cumsum()) for v in (unlinked * ~(headings | comments), central))
+    text = np.append(0, np.cumsum(unlinked * ~(headings | comments)))
+    landmarks = [b for b in blocks if b.landmark and b.first < b.end and not comments[b.first]]
+    headlines = {line.block for line, said in zip(lines, comments) if line.headline and not said}
+    around_article = _with_ancestors(_with_ancestors(headlines, blocks) & {*landmarks}, blocks)
+    telling = {block for block in landmarks if block.tag != "article" or len(landmarks) == 1}
+    central = _with_ancestors(headlines | telling, blocks)
 
     def wraps_page(block: Block) -> bool:
         most = text[block.end] - text[block.first] > text[-1] / 2
-        return most and marks[block.end] > marks[block.first] and not block.in_landmark
+        return block in around_article or (most and block in central and block.tag != "header")
 
     def heads_article(block: Block) -> bool:
         return block.in_landmark and "header" in f"{block.tag} {block.classes}"
@@ -108,17 +115,32 @@ def _outside_furniture(lines: list[Line], blocks: list[Block], unlinked: np.ndar
     return ~_inside(others, len(lines)) & (headings | ~_inside(furniture, len(lines)))
 
 
+def _announced(lines: list[Line], blocks: list[Block], prose: np.ndarray) -> np.ndarray:
+    """The weight of each line, given where the markup says that the content is."""
+    body_text = (prose > 0) & [line.block.tag not in HEADINGS for line in lines]
+    in_landmark = _inside([block for block in blocks if block.landmark], len(lines))
+    if body_text[in_landmark].any():
+        certain = (in_landmark & [line.headline for line in lines]).any()
+        return np.where(in_landmark, 1, 0 if certain else _UNANNOUNCED)
+    suggested = _inside([block for block in blocks if block.suggestive], len(lines))
+    return np.where(suggested | ~body_text[suggested].any(), 1, _UNANNOUNCED)
+
+
 def _whole_region(
-    lines: list[Line], blocks: list[Block], prose: np.ndarray, content: np.ndarray, dense: np.ndarray
+    lines: list[Line],
+    blocks: list[Block],
+    prose: np.ndarray,
+    content: np.ndarray,
+    dense: np.ndarray,
 ) -> np.ndarray:
     """The lines of the element with the most content, of those like it, and of their headline."""
     containers = _containers(blocks)
     homes = [containers[line.block] for line in lines]
     votes = Counter()
-    for at in np.flatnonzero(content):
-        votes[homes[at]] += prose[at]
-    headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and prose[at]]
-    for home in {homes[at + 1] for at in headlines if at + 1 < len(lines)}:
+    for at in np.flatnonzero(prose):
+        votes[homes[at]] += prose[at] * (1 if content[at] else _SPARSE_LINE)
+    headlines = [at for at, line in enumerate(lines) if line.headline and prose[at]]
+    for home in {homes[_first_paragraph(lines, at)] for at in headlines}:
         votes[home] *= _AFTER_HEADLINE
     best = holder = max(votes, key=votes.get)
 
@@ -134,7 +156,7 @@ def _whole_region(
     own = np.array([continues(home) for home in homes])
     if best.tag == "section":
         own |= np.array([home is best.parent for home in homes]) & (best.parent.tag != "body")
-    if best.tag in ("html", "body"):
+    if best.tag in ("html", "body") and content[own].any():
         # No element marks the edges here, so the clusters alone do.
         ends = np.flatnonzero(own & content)
     else:
@@ -142,11 +164,16 @@ def _whole_region(
     region = np.zeros(len(lines), bool)
     region[ends[0] : ends[-1] + 1] = True
     region &= own | _inside([block for block in blocks if continues(block)], len(lines))
-    before = [at for at in headlines if ends[0] - 3 <= at < ends[0] and prose[at : ends[0]].all()]
-    region[before[-1:]] = not region[headlines].any()
+    before = [at for at in headlines if ends[0] - _BYLINES - 1 <= at < ends[0]]
+    region[before[-1:]] = True
     return region
 
 
+def _first_paragraph(lines: list[Line], headline: int) -> int:
+    following = range(headline + 1, min(headline + _BYLINES + 2, len(lines))) or [headline]
+    return next((at for at in following if lines[at].block.tag == "p"), following[0])
+
+
 def _containers(blocks: list[Block]) -> dict[Block, Block]:
     """For each block, the nearest one that is more than a paragraph, list or table of another."""
     kinds = Counter(block.kind for block in blocks if block.end - block.first == 1)
@@ -158,6 +185,14 @@ def _containers(blocks: list[Block]) -> dict[Block, Block]:
     return containers
 
 
+def _with_ancestors(some: set[Block], blocks: list[Block]) -> set[Block]:
+    found = set(some)
+    for block in reversed(blocks):
+        if block in found and block.parent:
+            found.add(block.parent)
+    return found
+
+
 def _inside(blocks: list[Block], line_count: int) -> np.ndarray:
     depth = [0] * (line_count + 1)
     for block in blocks:

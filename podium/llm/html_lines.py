@@ -40,6 +40,9 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     advertising sponsor sponsored promo""".split()
 )
 
+# A class or id that is made of only these words commonly names the article.
+_CONTENT_WORDS = frozenset("main article post entry story content body text".split())
+
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAMES = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -51,7 +54,7 @@ class Block:
     """A block element, which holds the lines from `first` up to `end`.
 
     By its tag or its names it may be `furniture` of the page, such as readers' `comments`, or a
-    `landmark` that announces the main content.
+    `landmark` that announces the main content. A `suggestive` name only hints at that.
     """
 
     tag: str
@@ -63,6 +66,7 @@ class Block:
     comments: bool = False
     landmark: bool = False
     in_landmark: bool = False
+    suggestive: bool = False
 
     @property
     def kind(self) -> tuple:
@@ -72,12 +76,16 @@ class Block:
 
 @dataclass(frozen=True)
 class Line:
-    """The text between two breaks, how much of it is in links, and the tags since the last line."""
+    """The text between two breaks, how much of it is in links, and the tags since the last line.
+
+    A `headline` is a first-level heading, or makes up most of the page's title.
+    """
 
     text: str
     linked: int
     tags: int
     block: Block
+    headline: bool
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
@@ -94,7 +102,7 @@ class _LineReader(HTMLParser):
         self._block = Block("body", "", None, 0)
         self.lines, self.blocks = [], [self._block]
         self._open: list[tuple[str, bool]] = []
-        self._open_counts = Counter()
+        self._open_counts, self._title = Counter(), ""
         self._parts, self._linked, self._tags, self._unread = [], 0, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,6 +123,8 @@ class _LineReader(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
+        if self._open_counts["title"] and not self._title:
+            self._title = " ".join(data.split())
         if not self._unread:
             self._parts.append(data)
             if self._open_counts["a"]:
@@ -132,13 +142,14 @@ class _LineReader(HTMLParser):
         self._block.end = len(self.lines)
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        words, unread = set(), tag in _UNREAD
+        names, unread = [], tag in _UNREAD
         if attributes and tag not in ("html", "body"):
             naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-            names = _STATE_NAMES.sub("", " ".join(attributes.get(name, "") for name in naming))
-            words = {word.lower() for word in _NAME_WORDS.findall(names)}
+            spelt = _STATE_NAMES.sub("", " ".join(attributes.get(name, "") for name in naming))
+            names = [set(map(str.lower, _NAME_WORDS.findall(name))) for name in spelt.split()]
             unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unread |= bool(_INVISIBLE.search(attributes.get("style", "")))
+        words = set().union(*names)
         furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
         if tag in _BLOCKS:
             block = Block(tag, attributes.get("class", ""), self._block, len(self.lines))
@@ -146,6 +157,7 @@ class _LineReader(HTMLParser):
             role = attributes.get("role") or attributes.get("itemprop") or tag
             block.landmark = role in ("main", "article", "articleBody")
             block.in_landmark = self._block.landmark or self._block.in_landmark
+            block.suggestive = any(name and name <= _CONTENT_WORDS for name in names)
             self.blocks.append(block)
             self._block = block
         elif not (self._open_counts["pre"] or self._open_counts["code"]):
@@ -167,6 +179,8 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._linked, len(text)), self._tags, self._block))
+            titular = 2 * len(text) > len(self._title) and text in self._title
+            headline, linked = titular or self._block.tag == "h1", min(self._linked, len(text))
+            self.lines.append(Line(text, linked, self._tags, self._block, headline))
             self._tags = 0
         self._parts, self._linked = [], 0

@@ -32,6 +32,10 @@ LAYOUTS = {
         <div><p>About us</p>{MENU}</div>""",
     "table": f"""<table><tr><td>{MENU}<td><b>Flood</b><br>{ONE}<br><br>Later<br>Short.<br>{TWO}
         <br>End.<tr><td>All rights reserved.</table>""",
+    "wrapped": f"""<main><div class="layout sidebar-right"><article><h1>Flood</h1>{BODY}</article>
+        <aside><article>{PITCH * 20}</article></aside></div></main><div>{PITCH * 50}</div>""",
+    "titled": f"""<title>Flood</title><div>{MENU}</div><div><h2>Flood</h2>{BODY}</div>
+        <div>{f"<p>{PITCH * 3}</p>" * 8}</div>""",
     "split": f"""<form><h1>Flood</h1><div class="t"><p>{ONE}</p><h2>Later</h2></div><div>{PITCH}
         </div><div class="t"><p>Short.</p><p>{TWO}</p><p>End.</p></div>{MENU}</form>""",
 }
@@ -45,7 +49,7 @@ def test_the_article_is_found_whole_in_any_layout(layout):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<article><p><b>a&amp;b<br><p>c<i>d</i> \n<a href=x>e</a> &#233;&lt;</article>", "a&b cd e é<"),
+        ("<article><p><b>a&amp;b<br><p>c<i>d</i> \n<a href=x>e</a> &#233;&lt;", "a&b cd e é<"),
         (f"<div class=ad>{PITCH}</div><article><h1>A</h1><p>B</article>", "A B"),
         (f"{MENU}<p>Hi</p>{MENU}<p>{ONE}</p><p>{TWO}</p>{MENU}<p>Imprint</p>", f"{ONE} {TWO}"),
         ("just text", "just text"),
