@@ -12,6 +12,9 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # Entry n keeps the first n bytes of a value from `eight_bytes`.
 BYTE_MASKS = np.array([256**kept - 1 for kept in range(9)], np.uint64)
 
+# Spark's name for the type of `span_lists`.
+SPANS = "array<struct<start: long, end: long>>"
+
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between the texts. Null is empty."""
@@ -36,7 +39,7 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
 
 
 def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """Sorted spans over texts that lie end to end, as a list per text and counted from its start."""
+    """Sorted spans over texts that lie end to end, as a list per text, counted from its start."""
     offsets = np.searchsorted(starts, bounds)
     origin = np.repeat(bounds[:-1], np.diff(offsets))
     spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.arrays import byte_strings, lists, offsets_of, text_bytes
-from podium.llm.frames import named, repeated, with_computed
+from podium.llm.frames import named, repeated, valid_text, with_computed
 
 # The pre-tokeniser of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,11 +75,11 @@ def encode(
     text = F.coalesce(named(text_column).cast("string"), F.lit(""))
     rows = docs.select(named(id_column).alias("id"), text.alias("text"))
     one_chunk = F.octet_length("text") <= chunk_chars + overlap
-    short = with_computed(rows.where(one_chunk), F.col("text"), encoder.encode_texts, tokens)
+    short = with_computed(rows.where(one_chunk), valid_text("text"), encoder.encode_texts, tokens)
 
-    cut = partial(_cut, chunk_chars, overlap)
+    cut, cuts = partial(_cut, chunk_chars, overlap), "chunks array<struct<start int, chunk string>>"
     long = rows.where(~one_chunk).withColumn("digest", F.sha2("text", 256))
-    long = with_computed(long, F.col("text"), cut, "chunks array<struct<start: int, chunk: string>>")
+    long = with_computed(long, valid_text("text"), cut, cuts)
     chunks = long.select("id", "digest", F.inline("chunks"))
     chunks = chunks.groupBy(chunks.columns).count()
     chunks = with_computed(chunks, F.col("chunk"), encoder.piece_lengths, "lengths array<int>")
@@ -91,7 +91,9 @@ def encode(
     return DataFrame.union(*parts).withColumnRenamed("id", id_column)
 
 
-def with_decoded(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
+def with_decoded(
+    rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids"
+) -> DataFrame:
     """Add `decoded`: the raw bytes of a row's tokens, one after the other.
 
     They need not be valid UTF-8, since a token may hold part of a character. A null list gives
@@ -167,7 +169,7 @@ class _Encoder:
     def encode_chunks(self, texts: pa.ListArray) -> list:
         return self._encode(self._stitched(chunks.values.sort(by="start")) for chunks in texts)
 
-    def _stitched(self, chunks: pa.StructArray) -> list[str]:
+    def _stitched(self, chunks: pa.StructArray) -> Iterable[str]:
         starts, parts = chunks.field("start").to_pylist(), chunks.field("chunk").to_pylist()
         text = "".join(part[: b - a] for part, (a, b) in zip(parts, pairwise(starts))) + parts[-1]
         lengths = (found.values.to_numpy().tolist() for found in chunks.field("lengths"))
@@ -175,9 +177,9 @@ class _Encoder:
             list(accumulate(own[:-_UNSURE_PIECES], initial=start))
             for start, own in zip(starts, lengths)
         )
-        return [text[a:b] for a, b in pairwise(stitch(text, bounds, self._pattern))]
+        return (text[a:b] for a, b in pairwise(stitch(text, bounds, self._pattern)))
 
-    def _encode(self, texts: Iterable[list[str]]) -> list[pa.ListArray]:
+    def _encode(self, texts: Iterable[Iterable[str]]) -> list[pa.ListArray]:
         cached, merged = self._cache.get, self._merge
         packed = [b"".join([cached(piece) or merged(piece) for piece in text]) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.int32)

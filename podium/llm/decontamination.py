@@ -3,6 +3,7 @@
 See "A Fast Algorithm for Multi-Pattern Searching" (1994). The symbols here are words.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.arrays import (
+    SPANS,
     lists,
     merged_spans,
     mix,
@@ -36,7 +38,7 @@ _LANE_WORDS = 256
 
 _COMPARED_AT_ONCE = 1 << 16
 
-_FOUND = "n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+_FOUND = f"n_words long, spans {SPANS}, items array<string>"
 
 
 def with_contamination(
@@ -64,7 +66,7 @@ def with_contamination(
     if window < 1:
         raise ValueError("A window holds at least one word")
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
-    blocks = max(1, ceil(text_size(items, F.col("text")) / block_bytes))
+    blocks = max(1, ceil(text_size(items, F.concat_ws(" ", "item_id", "text")) / block_bytes))
     text = named(text_column).cast("string")
 
     def search(rows: DataFrame, source: Column, block: int) -> DataFrame:
@@ -86,7 +88,7 @@ def with_contamination(
     return judged.select(*unpacked("row", docs.drop(*results).columns), *results)
 
 
-def _with_more_hits(found: DataFrame, text: Column, passes) -> DataFrame:
+def _with_more_hits(found: DataFrame, text: Column, passes: Iterable[DataFrame]) -> DataFrame:
     """Merge in what further passes found. Only their hits are stored, once per distinct text."""
     columns = ("sha2(text, 256) AS digest", "spans", "items")
     stored = [saved(one.where("size(spans) > 0").selectExpr(*columns)) for one in passes]
@@ -98,7 +100,7 @@ def _with_more_hits(found: DataFrame, text: Column, passes) -> DataFrame:
     both = lookup(found.withColumn("digest", F.sha2(text, 256)), more, ["digest"], "left")
     spans, items = (F.expr(f"concat({name}, nvl(more_{name}, array()))") for name in columns[1:])
     both = both.withColumn("items", F.array_sort(F.array_distinct(items)))
-    return with_computed(both, spans, _unite_spans, "spans array<struct<start: long, end: long>>")
+    return with_computed(both, spans, _unite_spans, f"spans {SPANS}")
 
 
 def _unite_spans(spans: pa.ListArray) -> list[pa.ListArray]:
@@ -125,7 +127,8 @@ def compile_patterns(items: pa.Table, window: int) -> tuple[pa.Array, list[dict]
         if len(chosen):
             windows = (counts - lengths + 1)[chosen]
             starts, owners = ranges(words.bounds[chosen], windows), np.repeat(chosen, windows)
-            tables.append(vars(_Patterns.of(words, hashes, starts, lengths[owners], numbers[owners])))
+            patterns = _Patterns.of(words, hashes, starts, lengths[owners], numbers[owners])
+            tables.append(vars(patterns))
     return names, tables
 
 

@@ -132,7 +132,7 @@ def _with_groups(
 
 
 def _placed(candidates: DataFrame, join: "_Join") -> DataFrame:
-    """Give each text a shard, a `slice` of the family of a `pivot`, and a `root` it is joined to."""
+    """Give each text a shard, a `slice` of a `pivot`'s family, and a `root` it is joined to."""
     badges = candidates.selectExpr("node", "size", "oddness", "explode(badges) AS badge")
     wearers = aggregate(badges, ["badge"], "min(struct(oddness, node)) AS best")
     pivots = aggregate(lookup(badges, wearers, ["badge"]), ["node", "size"], "min(best).node pivot")
@@ -181,8 +181,8 @@ def _search_other_shards(placed: DataFrame, join: "_Join") -> DataFrame:
 
     visitors = lookup(visits, placed.select(*_SEARCHED), ["node"])
     hosts = lookup(visits.drop("node").distinct(), indexed.select(*shard, *_SEARCHED), shard)
-    present = visitors.selectExpr("*", "true guest").unionByName(hosts.selectExpr("*", "false guest"))
-    lanes = present.groupBy(*shard, "lane")
+    guests = visitors.withColumn("guest", F.lit(True))
+    lanes = guests.unionByName(hosts.withColumn("guest", F.lit(False))).groupBy(*shard, "lane")
     return lanes.applyInArrow(lambda texts: join.search_as_guests(texts), _FOUND)
 
 

@@ -28,7 +28,7 @@ from podium.llm.arrays import (
     slices,
     text_bytes,
 )
-from podium.llm.frames import named, with_computed
+from podium.llm.frames import named, valid_text, with_computed
 from podium.llm.words import LETTERS, split_words
 
 UNDETERMINED = "und"
@@ -67,7 +67,7 @@ def fit_language_model(
     labels are refused, which bounds what is collected and broadcast. Rows with a null label or
     without words teach nothing; without any other rows the model knows no language.
     """
-    label, text = named(lang_column).cast("string"), named(text_column).cast("string")
+    label, text = named(lang_column).cast("string"), valid_text(text_column)
     labelled = docs.select(label.alias("lang"), text.alias("text")).where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The column {lang_column} has more than {max_languages} languages")
@@ -100,7 +100,7 @@ def with_languages(
     table = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     identify = partial(_identify, model.languages, table, penalty)
     slice_size = (4 << 20) // max(4, len(model.languages))
-    return with_computed(docs, named(text_column).cast("string"), identify, _RESULT, slice_size)
+    return with_computed(docs, valid_text(text_column), identify, _RESULT, slice_size)
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,8 @@ def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray,
     texts = np.arange(ranking.shape[1])
     shares = np.zeros_like(open_shares)
     shares[ranking[0], texts] = 1
-    best = evidence.sums(evidence.weights * np.log(evidence.only(texts, ranking[:1]).likelihoods[0]))
+    (alone,) = evidence.only(texts, ranking[:1]).likelihoods
+    best = evidence.sums(evidence.weights * np.log(alone))
     price = penalty * np.log(2 + evidence.sums(evidence.weights))
     for size in range(2, len(ranking) + 1):
         # No set of languages explains a text better than all of them together do.

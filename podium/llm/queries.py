@@ -35,13 +35,15 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document."""
     return tokenised(read_table(spark, source, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def archive_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write every page to web archives, by default in scratch space, and index what is read back."""
+    """Write all pages to web archives, by default in scratch space, and index what is read back."""
     target = target or scratch_folder(spark, "archives")
     warc.write_warc(read_table(spark, source, "pages"), target)
     return warc.payload_index(warc.read_warc(spark, target))

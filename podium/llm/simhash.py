@@ -93,7 +93,8 @@ def close_pairs(
     shared = saved(sizes.selectExpr(*bucket, f"ceil(count / {slice_size}) AS slices"))
     entries = saved(lookup(entries, shared, bucket))
     stored = entries.selectExpr(*bucket, "fingerprint", "pmod(xxhash64(fingerprint), slices) slice")
-    probes = entries.selectExpr(*bucket, "fingerprint other", "explode(sequence(0, slices - 1)) slice")
+    every_slice = "explode(sequence(0, slices - 1)) AS slice"
+    probes = entries.selectExpr(*bucket, "fingerprint AS other", every_slice)
     return (
         stored.join(probes, [*bucket, "slice"])
         .selectExpr("*", "bit_count(fingerprint ^ other) AS distance")

@@ -8,6 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from podium.llm.arrays import (
+    SPANS,
     gram_hashes,
     offsets_of,
     ranges,
@@ -40,7 +41,7 @@ def remove_repeated_passages(
     Rows with equal ids, such as repeated rows, take nothing from each other. No rows give no
     rows. A text of any length is searched whole, in about twenty times its size of memory.
     """
-    fields = "n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept string"
+    fields = f"n_words long, n_removed long, spans {SPANS}, kept string"
     return remove_windows(docs, _Words, min_words, fields, id_column, text_column, pack_bytes)
 
 

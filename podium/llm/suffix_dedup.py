@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from podium.llm.arrays import (
     BYTE_MASKS,
+    SPANS,
     eight_bytes,
     gram_hashes,
     ranges,
@@ -46,7 +47,7 @@ def remove_repeated_bytes(
     part and may be null or equal; a repeated row repeats its text. No rows give no rows. A text
     of any length is searched whole, in about ten times its size of memory.
     """
-    fields = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    fields = f"n_bytes long, spans {SPANS}, kept binary"
     return remove_windows(docs, _Bytes, min_bytes, fields, id_column, text_column, pack_bytes)
 
 

@@ -27,7 +27,9 @@ _ENTRIES = """file string, offset long, length long, problem string, record_type
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_ESCAPES = {code: quote(chr(code)) for code in range(ord(" ") + 1)}
 
 _BATCH_BYTES = 4 << 20

@@ -13,12 +13,13 @@ from podium.llm.bpe import SPLIT_PATTERN, Vocabulary, encode, merge_pairs, with_
 from podium.sources.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, documents, unordered, with_extras
 
-PARTS = ["'", "re", "s", "ll", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "é", "語", "🙂", "1", "!", "the"]
+PARTS = ["re", "ll", "the", "  ", *"'s \n\x1c\x85\xa0é語🙂1!"]
 
 
 @cache
 def tokenizers() -> tuple[Vocabulary, tiktoken.Encoding]:
-    own = Vocabulary.from_rank_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    own = Vocabulary.from_rank_file(folder / "byte_bpe_multi_50k.tiktoken")
     definition = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": own.ranks, "special_tokens": {}}
     return own, tiktoken.Encoding("same", **definition)
 

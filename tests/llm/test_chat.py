@@ -28,10 +28,8 @@ def test_each_reply_is_the_only_target_of_one_example(spark):
     assert first.text == "<turn>user<text>2+2?</turn>\n<turn>assistant<text>4</turn>\n"
     rest = "<turn>user<text>a<b & c</turn>\n<turn>assistant<text>Five 🙂</turn>\n"
     assert second.text == first.text + rest
-    assert [(e.n_turns, e.text[e.loss_start : e.loss_end], e.complete) for e in (first, second)] == [
-        (2, "4", False),
-        (4, "Five 🙂", True),
-    ]
+    targets = [(e.n_turns, e.text[e.loss_start : e.loss_end], e.complete) for e in (first, second)]
+    assert targets == [(2, "4", False), (4, "Five 🙂", True)]
 
 
 def test_control_strings_survive_in_a_conversation_that_is_spread_over_tasks(spark):
@@ -40,7 +38,8 @@ def test_control_strings_survive_in_a_conversation_that_is_spread_over_tasks(spa
     roles = ["user", "assistant", "assistant", "a<text>b"]
     said = [(chance.choice(roles), "".join(chance.choices(parts, k=n % 9))) for n in range(120)]
     said.append(("assistant", "long " * 200_000))
-    examples = examples_of(spark, [(1, n, *turn) for n, turn in enumerate(said)], examples_per_task=7)
+    rows = [(1, n, *turn) for n, turn in enumerate(said)]
+    examples = examples_of(spark, rows, examples_per_task=7)
     replies = [n for n, (role, _) in enumerate(said) if role == "assistant"]
     assert [(e.example, list(map(tuple, e.turns)), e.reply) for e in examples] == [
         (example, said[: n + 1], said[n][1]) for example, n in enumerate(replies)

@@ -62,14 +62,15 @@ def test_divide_skip_finds_what_counting_finds(lists, needed, unwanted):
 
 
 @pytest.mark.parametrize(
-    "percent, width, shard_size, count_links", [(80, 5, 8, False), (80, 5, 8, True), (55, 2, 3, False)]
+    "percent, width, shard_size, count_links",
+    [(80, 5, 8, False), (80, 5, 8, True), (55, 2, 3, False)],
 )
 def test_equals_brute_force_across_small_shards(spark, percent, width, shard_size, count_links):
     rows = families(percent)
     options = {"shard_size": shard_size, "count_links": count_links, "pack_bytes": 40_000}
     found = with_jaccard_groups(documents(spark, rows), percent / 100, width, **options)
-    expected = brute_force(rows, percent, width)
-    assert unordered(found.drop("text").collect()) == unordered(e[: 3 + count_links] for e in expected)
+    expected = (row[: 3 + count_links] for row in brute_force(rows, percent, width))
+    assert unordered(found.drop("text").collect()) == unordered(expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -12,7 +12,8 @@ SYLLABLES = {"aa": "ka ti mo ru na se", "bb": "sch ein ber ü na se", "cc": "д
 
 def speak(chance, lang, words):
     syllables = SYLLABLES[lang].split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spoken = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spoken))
 
 
 def labelled(spark, rows):
@@ -41,7 +42,9 @@ def test_held_out_texts_get_their_one_language(spark, model):
     assert all(row.lang_pred == lang and 0.6 < row.score <= 1 for row, lang in zip(rows, truth))
 
 
-@pytest.mark.parametrize("words", [{"aa": 40, "bb": 200}, {"bb": 9000, "aa": 20_000, "cc": 200_000}])
+@pytest.mark.parametrize(
+    "words", [{"aa": 40, "bb": 200}, {"bb": 9000, "aa": 20_000, "cc": 200_000}]
+)
 def test_the_shares_of_a_mixture_are_recovered_from_the_whole_text(spark, model, words):
     parts = {lang: speak(random.Random(8), lang, count) + " " for lang, count in words.items()}
     text = "".join(parts.values())

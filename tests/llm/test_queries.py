@@ -51,7 +51,8 @@ def test_archive_round_trip(spark, sample):
 def test_held_out_languages(spark, sample):
     labels = dict(read(sample, "documents", "doc_id", "lang"))
     rows = queries.held_out_languages(spark, sample).collect()
-    assert {row.doc_id: row.held_out for row in rows} == {n: crc32(b"%d" % n) % 3 == 1 for n in labels}
+    held_out = {doc_id: crc32(b"%d" % doc_id) % 3 == 1 for doc_id in labels}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]
     assert sum(right) > 0.9 * len(right)
 
@@ -74,7 +75,7 @@ def test_benchmark_overlap(spark, sample, docs):
     found = test_decontamination.brute_force(docs, read(sample, "benchmark", "item_id", "text"), 13)
     assert_rows(
         queries.benchmark_overlap(spark, sample),
-        [(*counts, len(items), digest(",".join(items)), verdict) for *counts, items, verdict in found],
+        [(*counts, len(items), digest(",".join(items)), hit) for *counts, items, hit in found],
     )
 
 

@@ -41,7 +41,8 @@ def brute_force(text):
 
 def test_fingerprints_equal_brute_force(spark):
     chance = random.Random(11)
-    rows = [(n, " ".join(prose(chance, n))) for n in (1, 2, 3, 40, 30_000)] + ODD_ROWS + [(900, None)]
+    rows = [(n, " ".join(prose(chance, n))) for n in (1, 2, 3, 40, 30_000)]
+    rows += [*ODD_ROWS, (900, None)]
     prints = simhash(with_extras(documents(spark, rows), "words", "hash", "fingerprint"))
     assert not runs_python(prints)
     assert unordered(prints.collect()) == unordered((n, brute_force(text)) for n, text in rows)

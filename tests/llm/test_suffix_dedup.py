@@ -26,7 +26,7 @@ def brute_force(rows, width):
 
 def found(spark, rows, width, **options):
     result = remove_repeated_bytes(documents(spark, rows), width, **options).collect()
-    return unordered((r.doc_id, r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in result)
+    return unordered((r.doc_id, r.n_bytes, list(map(tuple, r.spans)), r.kept) for r in result)
 
 
 @settings(deadline=None)

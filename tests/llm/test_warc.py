@@ -36,10 +36,12 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compre
     at %= len(whole)
     damaged = whole[:at] + junk + whole[at + cut :]
     entries = salvaged(damaged)
-    assert [*(e.offset for e in entries), len(damaged)] == [0, *accumulate(e.length for e in entries)]
+    ends = accumulate(entry.length for entry in entries)
+    assert [*(entry.offset for entry in entries), len(damaged)] == [0, *ends]
     blocks = {entry.block for entry in entries if not entry.problem}
     originals = [b"block %d " % number * 20 for number in range(6)]
-    assert {b for b, bytes_ in zip(originals, records) if bytes_ in damaged} <= blocks <= {*originals}
+    untouched = {block for block, written in zip(originals, records) if written in damaged}
+    assert untouched <= blocks <= set(originals)
 
 
 @pytest.mark.parametrize(
