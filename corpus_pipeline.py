@@ -18,8 +18,9 @@ from podium.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# The share of a document that its main language must have.
-MIN_LANGUAGE_SHARE = 0.5
+# The share of a document that its main language must have. A quotation in another language may
+# stay, but an evenly mixed or doubtful text goes.
+MIN_LANGUAGE_SHARE = 0.65
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
