@@ -56,6 +56,7 @@ _REPORT_MODULES = (
     *(debates, names, predictions, profiles, topics),
     *(constraints, deliveries, repeats),
 )
+_REFUSALS = (ValueError, LookupError, FileNotFoundError, AnalysisException, BrokenWarehouse)
 
 Arguments = argparse.Namespace
 
@@ -81,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or get_session(), args)
-    except (ValueError, LookupError, FileNotFoundError, AnalysisException, BrokenWarehouse) as error:
+    except _REFUSALS as error:
         if isinstance(error, NoUsableFile):
             print(json.dumps(_told(error.report)))
         print(f"podium: {error}", file=sys.stderr)

@@ -43,11 +43,13 @@ def party_from_speech(spark: SparkSession, source: WarehouseSource) -> DataFrame
     speeches = staged(speeches, "words")
     weights = staged(party_weights(speeches.where("split = 'train'")), "party-weights")
 
-    uses = speeches.selectExpr("speech_id", "size(words) size", "explode(array_append(words, '')) word")
+    each_word = "explode(array_append(words, '')) AS word"
+    uses = speeches.selectExpr("speech_id", "size(words) AS size", each_word)
     fit = "sum(weight) + max(prior - size * toll) AS fit"
     fits = aggregate(uses.join(weights, "word"), ["speech_id", "party_name"], fit)
-    best = aggregate(fits, ["speech_id"], "min(struct(-fit, party_name)).party_name predicted_party")
-    return speeches.drop("words").join(best, "speech_id", "left")
+    best = aggregate(fits, ["speech_id"], "min(struct(-fit, party_name)).party_name")
+    predicted = best.toDF("speech_id", "predicted_party")
+    return speeches.drop("words").join(predicted, "speech_id", "left")
 
 
 def party_weights(training: DataFrame) -> DataFrame:
@@ -61,11 +63,13 @@ def party_weights(training: DataFrame) -> DataFrame:
     favourites = keywords(training, "party_name").withColumn("trust", F.expr(trust))
     toll = f"bigint(sum(trust * (seen - expected) / group_uses) * {_UNIT}) AS toll"
     priors = aggregate(training, ["party_name"], f"bigint(ln(count(*)) * {_UNIT}) AS prior")
-    parties = priors.join(aggregate(favourites, ["party_name"], toll), "party_name", "left").fillna(0)
+    tolls = aggregate(favourites, ["party_name"], toll)
+    parties = priors.join(tolls, "party_name", "left").fillna(0)
     weight = f"bigint(trust * ln(seen / expected) * {_UNIT}) AS weight"
     fallback = priors.orderBy(F.desc("prior"), "party_name").limit(1)
     weights = favourites.selectExpr("party_name", "word", weight)
-    return lookup(weights.union(fallback.selectExpr("party_name", "''", "0")), parties, ["party_name"])
+    weights = weights.union(fallback.selectExpr("party_name", "''", "0"))
+    return lookup(weights, parties, ["party_name"])
 
 
 def scores_from_text(
@@ -84,7 +88,7 @@ def scores_from_text(
 
     uses = speeches.selectExpr("speech_id", "explode(words) AS word").join(lexicon, "word")
     sums = aggregate(uses, ["speech_id"], *per_emotion("sum(weight_{e}) AS weight_{e}"))
-    means = per_emotion(f"coalesce(try_divide(weight_{{e}}, size(words)), 0) / {_UNIT} signal_{{e}}")
+    means = per_emotion(f"nvl(try_divide(weight_{{e}}, size(words)), 0) / {_UNIT} AS signal_{{e}}")
     signals = speeches.join(sums, "speech_id", "left")
     signals = staged(signals.selectExpr("speech_id", "split", *EMOTIONS, *means), "signals")
 

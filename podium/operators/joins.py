@@ -23,7 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024
+) -> DataFrame:
     """An inner join for keys that may be hot on both sides, so that few rows make many pairs.
 
     Adaptive execution weighs a task by its input and would leave such a key in one. Here its pairs

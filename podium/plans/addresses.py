@@ -19,7 +19,7 @@ _LINKS = {
     "speech_score": "JOIN {0}.speech_score t ON t.id = s.score_id",
     "speech": "",
 }
-_STAGES = "stage string, table_name string, address string, row_count bigint, linked_speeches bigint"
+_STAGES = "stage string, table_name string, address string, row_count long, linked_speeches long"
 
 
 def reload_at_fixed_address(

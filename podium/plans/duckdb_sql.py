@@ -230,7 +230,8 @@ EXPORT_TO_DATABASE_SQL = f"WITH {SPEECHES_SQL} SELECT speech_id, {_SPEECH} FROM
 
 REPLAY_QUARANTINE_SQL = f"""
 WITH {DELIVERIES_SQL}, skipped AS (
-    SELECT *, reject_reason = 'missing_party' AND speech_day IS NOT NULL AND NOT overflows AS curable
+    SELECT *,
+        reject_reason = 'missing_party' AND speech_day IS NOT NULL AND NOT overflows AS curable
     FROM screened WHERE variant = 'as_is' AND reject_reason IS NOT NULL
 ), recovered AS (
     SELECT s.row_id, donor.row_id AS donor_row_id, s.speech_day, s.speaker_name, donor.party_name,

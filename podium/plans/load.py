@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 class LoadReport(NamedTuple):
     """What a load read, stored and skipped. `zero_sum_rows` is counted only for shares.
 
-    A load of files also counts them, and lists the `refusals` by `file_name`, `status` and `detail`.
+    A load of files counts them, and lists the `refusals` by `file_name`, `status` and `detail`.
     """
 
     variant: str

@@ -54,7 +54,9 @@ def replay_quarantine(spark: SparkSession, source: str, target: str | None = Non
         load_table(spark, source, store.root, AS_IS)
     recover_parties(store)
     speeches = store.read(RECOVERED_ROWS).join(stored_speeches(spark, store.root), "speech_id")
-    recovered = speeches.selectExpr("row_id", "'recovered' outcome", "donor_row_id", *SPEECH_COLUMNS)
+    recovered = speeches.selectExpr(
+        "row_id", "'recovered' AS outcome", "donor_row_id", *SPEECH_COLUMNS
+    )
     left = _with_day_if_curable(store.read(REJECTED_ROWS), AS_IS)
     outcome = "nvl2(speech_day, 'no_donor', 'other_fault') AS outcome"
     return recovered.unionByName(left.selectExpr("row_id", outcome), allowMissingColumns=True)

@@ -60,6 +60,7 @@ class TableStore:
         self.database = self.database or manifest.get("database")
         self.marks: dict[str, Any] = manifest.get("marks", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._published = set(self._tables)
         self._version: int = manifest.get("version", 0)
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
@@ -170,8 +171,10 @@ class TableStore:
             raise RuntimeError(f"Another job published to {self.root} first; run again") from error
         self._version = version
         if self.database:
-            tables = {name: (self._schema(name), self._tables[name]["folders"]) for name in self.tables}
+            tables = {n: (self._schema(n), entry["folders"]) for n, entry in self._tables.items()}
             point_views(self.spark, self.database, self.root, tables)
+            drop_views(self.spark, self.database, self._published - set(tables))
+        self._published = set(self._tables)
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])

@@ -1,7 +1,7 @@
 """Fixed names in Spark's catalog for tables whose folders change with every write."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -28,8 +28,17 @@ def point_views(
             rows = f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{files}"
         else:
             rows = f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-        view = f"{_quoted(database)}.{_quoted(table.replace('-', '_'))}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+        spark.sql(f"CREATE OR REPLACE VIEW {_view(database, table)} AS {rows}")
+
+
+def drop_views(spark: SparkSession, database: str, tables: Iterable[str]) -> None:
+    """Withdraw the names of tables that are no longer published. Their files stay."""
+    for table in tables:
+        spark.sql(f"DROP VIEW IF EXISTS {_view(database, table)}")
+
+
+def _view(database: str, table: str) -> str:
+    return f"{_quoted(database)}.{_quoted(table.replace('-', '_'))}"
 
 
 def _quoted(name: str) -> str:

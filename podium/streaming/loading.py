@@ -86,7 +86,8 @@ def watch_inbox(
             empty_files, next_sweep = sweep()
         if empty_files is not None:
             noted = store.read(FILE_LEDGER, _LEDGER_SCHEMA).where("status = 'empty'")
-            arrivals, empty_files = arrivals.union(empty_files.join(noted, "file_name", "anti")), None
+            arrivals = arrivals.union(empty_files.join(noted, "file_name", "anti"))
+            empty_files = None
         _append_files(read_listed(TaskFolder(address), arrivals, file_format), store, variant)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -119,7 +120,7 @@ def stream_csv_inbox(spark: SparkSession, source: str, target: str | None = None
 
 
 def _without_clashes(batch: DataFrame, store: TableStore) -> DataFrame:
-    """Set aside the rows whose id cannot be a key. Only stored ids in the batch's range are read."""
+    """Set aside rows whose id cannot be a key. Only stored ids in the batch's range are read."""
     first, last = batch.selectExpr("min(row_id)", "max(row_id)").first()
     stored = store.read("speech", SPEECH.schema).select("id")
     ids = batch.select("row_id").union(stored.where(stored.id.between(first, last)))

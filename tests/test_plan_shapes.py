@@ -96,7 +96,7 @@ def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(spark):
         spark.range(size).selectExpr("IF(id < 10, id, -1) AS speech_ref", f"id AS {name}")
         for size, name in ((410, "scored"), (310, "counted"))
     )
-    pairs = tiled_join(left, right, ["speech_ref"], tile=32).selectExpr("*", "spark_partition_id() task")
-    found = pairs.toArrow().to_pandas()
+    pairs = tiled_join(left, right, ["speech_ref"], tile=32)
+    found = pairs.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
     assert len(found) == len(found.drop_duplicates(["scored", "counted"])) == 10 + 400 * 300
     assert found.task.value_counts().max() < len(found) / 4
