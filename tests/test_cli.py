@@ -1,6 +1,7 @@
 """The command line, from files to reports."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 from podium.cli import main
@@ -86,4 +87,5 @@ def test_maintenance_and_exports(spark, tmp_path, target, capsys):
     assert spark.table("commands.speech").count() == database.read(spark, SPEECH).count() == 2
     capsys.readouterr()
     assert main(["superseded", target]) == 0
-    assert len(json.loads(capsys.readouterr().out)) == 6
+    merged = Counter(path.split("/")[-2] for path in json.loads(capsys.readouterr().out))
+    assert merged == {"politician": 2, "speech": 2, "speech_score": 2, "outcomes_leftovers": 1}
