@@ -25,6 +25,9 @@ from podium.llm.frames import as_arrow
 PACK_BYTES = 4 << 20
 _SMALLEST_PACK_BYTES = 64 << 10
 
+# A task works off its packs one after the other, up to this much text.
+_TASK_BYTES = 256 << 20
+
 # A function of a pack's rows and of the replies to that pack, one table per earlier question.
 PackFunction = Callable[[pa.Table, list[pa.Table]], Iterable]
 
@@ -36,6 +39,7 @@ class Packs:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(1, ceil(size / pack_bytes), min(tasks, size // _SMALLEST_PACK_BYTES))
         self.mean_bytes = size // self.count
+        self._tasks = min(self.count, max(tasks, ceil(size / _TASK_BYTES)))
         self._rows = rows.withColumn("pack", F.pmod(dealt_by, self.count).cast("int"))
 
     def apply(
@@ -97,7 +101,7 @@ class Packs:
         return self.answer(questions, tally, f"bucket int, pack int, {counts}")
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(self.count, F.col(number)).groupBy(number)
+        return rows.repartitionById(self._tasks, F.col(number)).groupBy(number)
 
 
 @dataclass(frozen=True)
