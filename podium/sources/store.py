@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from podium.sources.folders import Folder
 from podium.sources.tables import literal_table
-from podium.sources.views import point_views
+from podium.sources.views import drop_views, point_views
 
 _MANIFESTS = "_manifests"
 
