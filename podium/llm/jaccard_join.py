@@ -40,7 +40,7 @@ _BADGES = 4
 # A text takes one place in a shard, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 2048
 
-_TEXTS = "text string, copies long, lowest long"
+_TEXTS = "text string, copies long, id long"
 _PROFILES = """digest binary, node long, copies long, lowest long, size long,
     shared array<long>, badges array<long>, oddness double"""
 _SEARCHED = ("node", "root", "copies", "size", "shared")
@@ -110,7 +110,7 @@ def _with_groups(
         raise ValueError("The threshold lies above 0 and up to 1, and a shingle has words")
     number = named(id_column).cast("long").alias("id")
     text = F.coalesce(named(text_column).cast("string"), F.lit(""))
-    texts = docs.select(text.alias("text"), F.expr("1L AS copies"), number.alias("lowest"))
+    texts = docs.select(text.alias("text"), F.expr("1L AS copies"), number)
     texts = texts.mapInArrow(_without_copies, _TEXTS)
     packs = Packs(texts, F.xxhash64("text"), text_size(docs, text), pack_bytes)
     census = packs.census(join.all_shingles)
@@ -233,7 +233,7 @@ class _Join:
         digests = [sha256(text.as_buffer()).digest() for text in texts["text"]]
         nodes = (rows["pack"][0].as_py() << 32) + np.arange(len(texts))
         shared = lists(np.concatenate(shared).view(np.int64), offsets_of(shared_counts * hopeful))
-        return [digests, nodes, texts["copies"], texts["lowest"], sizes, shared, badges, oddness]
+        return [digests, nodes, texts["copies"], texts["id"], sizes, shared, badges, oddness]
 
     def search_at_home(self, shard: pa.Table) -> pa.Table:
         """Join the members of a shard. Those that reach its guest, the pivot, get it as root."""
@@ -314,5 +314,5 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _merge_copies(texts: pa.Table) -> pa.Table:
     groups = texts.group_by("text", use_threads=False)
-    merged = groups.aggregate([("copies", "sum"), ("lowest", "min")])
-    return merged.rename_columns({"copies_sum": "copies", "lowest_min": "lowest"})
+    merged = groups.aggregate([("copies", "sum"), ("id", "min")])
+    return merged.rename_columns({"copies_sum": "copies", "id_min": "id"})

@@ -7,10 +7,10 @@ string, a *piece* or super-k-mer, to the bucket of that minimiser (Deorowicz et
 
 Minimisers are counted first. A piece whose minimiser occurs once repeats nothing and stays
 where it is. Pieces whose minimiser would crowd a bucket are cut into single windows, which
-are counted and routed by their own hashes.
+are counted and routed by their own hashes. Of the copies of a text in one pack, one is cut.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -108,20 +108,20 @@ class _Router:
 
     def uncounted(self, rows: pa.Table, censuses: list[pa.Table]) -> Iterator[np.ndarray]:
         """The hashes for the next census: minimisers, then the windows of crowded minimisers."""
-        for level, _, _, hashes in self._pieces(self.symbols(rows), censuses):
+        for level, _, _, hashes in _Pack(self, rows, censuses).pieces():
             if level == len(censuses):
                 yield hashes
 
     def send(self, rows: pa.Table, censuses: list[pa.Table]) -> list:
         """Address each distinct piece to its bucket, with the combined marks of its copies."""
-        symbols, numbering = self.symbols(rows), {}
+        pack, combine = _Pack(self, rows, censuses), self.symbols.combine
         found = [np.zeros((3, 0), np.int64)]
-        for starts, numbers, hashes in self._numbered(symbols, censuses, numbering):
+        for starts, numbers, hashes in pack.numbered_pieces():
             keys = short_keys(hashes, self.buckets)
-            found.append(_combined(symbols.combine, numbers, keys, _marks_at(symbols, starts)))
-        _, keys, marks = _combined(symbols.combine, *np.concatenate(found, axis=1))
+            found.append(_combined(combine, numbers, keys, pack.marks_at(starts)))
+        _, keys, marks = _combined(combine, *np.concatenate(found, axis=1))
         order = np.argsort(keys)
-        keys, pieces = keys[order], pa.array(list(numbering), pa.binary()).take(order)
+        keys, pieces = keys[order], pa.array(list(pack.numbering), pa.binary()).take(order)
         return addressed(
             rows["pack"], keys >> 32, keys.astype(np.int32), order, pieces, marks[order]
         )
@@ -133,45 +133,64 @@ class _Router:
         order = np.argsort(columns[0])
         pieces, firsts, lengths, marks = (column[order] for column in columns)
         offsets = run_offsets(pieces)
-        symbols = self.symbols(rows)
-        spans = [np.zeros((2, 0), np.int64)]
-        for starts, numbers, _ in self._numbered(symbols, censuses, {}):
+        pack = _Pack(self, rows, censuses)
+        bounds, spans = pack.symbols.bounds, [pack.lost_to_copies]
+        for starts, numbers, _ in pack.numbered_pieces():
             counts = offsets[numbers + 1] - offsets[numbers]
             run = ranges(offsets[numbers], counts)
             starts = np.repeat(starts, counts) + firsts[run]
             ends = starts + lengths[run] + self.window - 1
-            gone = symbols.removes(marks[run], _marks_at(symbols, starts))
-            spans.append(merged_spans(starts[gone], ends[gone], symbols.bounds))
-        removed = merged_spans(*np.concatenate(spans, axis=1), symbols.bounds)
-        return [rows["others"], *symbols.without(*removed)]
-
-    def _numbered(
-        self, symbols: Symbols, censuses: list[pa.Table], numbering: dict[bytes, int]
-    ) -> Iterator[tuple]:
+            gone = self.symbols.removes(marks[run], pack.marks_at(starts))
+            spans.append(merged_spans(starts[gone], ends[gone], bounds))
+        removed = merged_spans(*np.concatenate(spans, axis=1), bounds)
+        return [rows["others"], *pack.symbols.without(*removed)]
+
+
+class _Pack:
+    """The texts of one pack, and the pieces that they are cut into, given the censuses so far."""
+
+    def __init__(self, router: _Router, rows: pa.Table, censuses: list[pa.Table]):
+        self.symbols = symbols = router.symbols(rows)
+        self.numbering: dict[bytes, int] = {}
+        self._window, self._crowd = router.window, router.crowd
+        self._counted = [Frequencies.from_reply(census, router.buckets) for census in censuses]
+
+        firsts, ends = symbols.bounds[:-1], symbols.bounds[1:]
+        windows = np.maximum(ends - firsts - self._window + 1, 0)
+        groups = run_offsets(pc.rank(rows["text"], tiebreaker="dense").to_numpy())
+        of_copies = np.repeat(symbols.combine.reduceat(symbols.marks, groups[:-1]), np.diff(groups))
+        lost = symbols.removes(of_copies, symbols.marks) & (windows > 0)
+        self.lost_to_copies = firsts[lost], ends[lost]
+        # The first copy is searched in any case, for the sake of the other texts.
+        lost[groups[:-1]] = False
+        searched = covered(ends[-1], firsts, firsts + windows * ~lost)
+        self._searched = searched[: max(0, len(searched) - self._window + 1)]
+
+    def marks_at(self, positions: np.ndarray) -> np.ndarray:
+        return self.symbols.marks[self.symbols.bounds.searchsorted(positions, "right") - 1]
+
+    def numbered_pieces(self) -> Iterator[tuple]:
         """Start, number and hash of the pieces that travel. Equal pieces share a number."""
-        for _, starts, lengths, hashes in self._pieces(symbols, censuses):
-            spelt = symbols.spell(starts, starts + lengths + self.window - 1)
+        numbering = self.numbering
+        for _, starts, lengths, hashes in self.pieces():
+            spelt = self.symbols.spell(starts, starts + lengths + self._window - 1)
             numbers = [numbering.setdefault(piece, len(numbering)) for piece in spelt]
             yield starts, np.array(numbers, np.int64), hashes
 
-    def _pieces(self, symbols: Symbols, censuses: list[pa.Table]) -> Iterator[tuple]:
+    def pieces(self) -> Iterator[tuple]:
         """Level, start, windows and hash of pieces: those that travel, or await their census."""
-        counted = [Frequencies.from_reply(census, self.buckets) for census in censuses]
-        firsts, ends = symbols.bounds[:-1], symbols.bounds[1:]
-        fitting = covered(ends[-1], firsts, np.maximum(firsts, ends - self.window + 1))
-        fitting = fitting[: max(0, len(fitting) - self.window + 1)]
-        for tile in range(0, len(fitting), _TILE_WINDOWS):
-            wanted = fitting[tile : tile + _TILE_WINDOWS]
-            end = tile + len(wanted) + self.window - 1
-            for level, gram in enumerate(((self.window + 1) // 2, self.window)):
+        for tile in range(0, len(self._searched), _TILE_WINDOWS):
+            wanted = self._searched[tile : tile + _TILE_WINDOWS]
+            end = tile + len(wanted) + self._window - 1
+            for level, gram in enumerate(((self._window + 1) // 2, self._window)):
                 if not wanted.any():
                     break
-                starts, lengths, hashes = super_kmers(symbols.grams(tile, end, gram), wanted)
-                if level == len(counted):
+                starts, lengths, hashes = super_kmers(self.symbols.grams(tile, end, gram), wanted)
+                if level == len(self._counted):
                     yield level, tile + starts, lengths, hashes
                     break
-                seen = counted[level].of(hashes)
-                crowded = (seen > self.crowd) & (level == 0)
+                seen = self._counted[level].of(hashes)
+                crowded = (seen > self._crowd) & (level == 0)
                 travels = (seen > 1) & ~crowded
                 yield level, tile + starts[travels], lengths[travels], hashes[travels]
                 wanted = covered(len(wanted), starts[crowded], (starts + lengths)[crowded])
@@ -236,13 +255,9 @@ def _marked_runs(
 
 
 def _combined(
-    combine: Callable, numbers: np.ndarray, keys: np.ndarray, marks: np.ndarray
+    combine: np.ufunc, numbers: np.ndarray, keys: np.ndarray, marks: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """Each distinct piece number in order, with its key and the combined marks of its copies."""
     order = np.argsort(numbers)
     firsts = run_offsets(numbers[order])[:-1]
     return numbers[order[firsts]], keys[order[firsts]], combine.reduceat(marks[order], firsts)
-
-
-def _marks_at(symbols: Symbols, positions: np.ndarray) -> np.ndarray:
-    return symbols.marks[symbols.bounds.searchsorted(positions, "right") - 1]

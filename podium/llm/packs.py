@@ -33,7 +33,7 @@ PackFunction = Callable[[pa.Table, list[pa.Table]], Iterable]
 
 
 class Packs:
-    """Rows with a `text`, dealt by a hash into `count` packs. There are as many buckets."""
+    """Rows with an `id` and a `text`, hashed into `count` packs. There are as many buckets."""
 
     def __init__(self, rows: DataFrame, dealt_by: Column, size: int, pack_bytes: int):
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -45,20 +45,18 @@ class Packs:
     def apply(
         self, function: PackFunction, schema: str | StructType, replies: Sequence[DataFrame] = ()
     ) -> DataFrame:
-        """Run `function` on each pack, sorted by text. It returns the columns of `schema`."""
+        """Run `function` on each pack, in a fixed order. It returns the columns of `schema`."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         as_table = partial(_as_table, to_arrow_schema(schema))
         packs = self._grouped(self._rows, "pack")
         if not replies:
-            return packs.applyInArrow(
-                lambda rows: as_table(function(rows.sort_by("text"), [])), schema
-            )
+            return packs.applyInArrow(lambda rows: as_table(function(_ordered(rows), [])), schema)
 
         questions = range(len(replies))
 
         def with_replies(rows: pa.Table, mail: pa.Table) -> pa.Table:
             sorted_mail = [mail.filter(pc.equal(mail["question"], number)) for number in questions]
-            return as_table(function(rows.sort_by("text"), sorted_mail))
+            return as_table(function(_ordered(rows), sorted_mail))
 
         numbered = [reply.withColumn("question", F.lit(n)) for n, reply in enumerate(replies)]
         mail = reduce(lambda some, more: some.unionByName(more, True), numbered)
@@ -152,6 +150,10 @@ def opened(mail: pa.Table, sender: str, *names: str) -> list:
     return [senders, *(c.to_numpy() if pa.types.is_integer(c.type) else c for c in columns)]
 
 
+def _ordered(pack: pa.Table) -> pa.Table:
+    return pack.sort_by([("text", "ascending"), ("id", "ascending")])
+
+
 def _as_table(schema: pa.Schema, columns: Iterable) -> pa.Table:
     arrays = [as_arrow(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.Table.from_arrays(arrays, schema=schema)

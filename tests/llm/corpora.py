@@ -45,7 +45,10 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
 
 
 def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
-    """Documents of fresh words and shared passages, one of which is in half of them."""
+    """Documents of fresh words and shared passages, one of which is in half of them.
+
+    One text has thirty copies.
+    """
     chance = random.Random(seed)
     common, *passages = (prose(chance, chance.randrange(8, 30)) for _ in range(12))
     rows = []
@@ -54,7 +57,7 @@ def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
         words += common * (doc_id % 2) + prose(chance, chance.randrange(4))
         words += edited(chance, chance.choice(passages), chance.randrange(3))
         rows.append((doc_id, chance.choice([" ", " ", "\n", " \t"]).join(words)))
-    return rows
+    return rows + [(copy % 20 * 50, rows[0][1]) for copy in range(30)]
 
 
 def unordered(rows) -> list:
