@@ -71,16 +71,13 @@ def load_folder(
 
 def load_csv_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build a warehouse from the archived CSV files, keeping the scores as delivered."""
-    target = target or scratch_folder(spark, "warehouse")
-    load_folder(spark, unpacked(spark, source, "csv_files"), target, CsvFormat(), AS_IS)
-    return stored_speeches(spark, target).drop("speech_id")
+    return _loaded_speeches(spark, unpacked(spark, source, "csv_files"), target, CsvFormat(), AS_IS)
 
 
 def load_rds_proportional(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build a warehouse from the archived R data frames, storing word counts as shares."""
-    target = target or scratch_folder(spark, "warehouse")
-    load_folder(spark, unpacked(spark, source, "rds_files"), target, RdsFormat(), RDS_PROPORTIONAL)
-    return stored_speeches(spark, target).drop("speech_id")
+    folder = unpacked(spark, source, "rds_files")
+    return _loaded_speeches(spark, folder, target, RdsFormat(), RDS_PROPORTIONAL)
 
 
 def file_load_report(spark: SparkSession, source: str) -> DataFrame:
@@ -113,3 +110,16 @@ def file_load_report(spark: SparkSession, source: str) -> DataFrame:
         partial(runs, "rds_files", RdsFormat(), RDS_PROPORTIONAL),
     )
     return literal_table(spark, list(chain(*both)), _RUNS)
+
+
+def _loaded_speeches(
+    spark: SparkSession, folder: str, target: str | None, file_format: FileFormat, variant: Variant
+) -> DataFrame:
+    """The speeches that a load stored: none, with an error in the log, if no file was usable."""
+    unused = scratch_folder(spark, "warehouse")
+    try:
+        load_folder(spark, folder, target or unused, file_format, variant)
+    except NoUsableFile as failure:
+        log.error("%s; nothing was published", failure)
+        target = None
+    return stored_speeches(spark, target or unused).drop("speech_id")

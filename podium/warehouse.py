@@ -24,29 +24,38 @@ class Warehouse:
     No join carries a broadcast hint. Each dimension is joined on its own, so Spark weighs its
     real size, broadcasts it if it is small and otherwise shuffles and splits any hot key.
 
-    `scored` is `speech` with each row's five scores beside it, where loads have stored them so.
-    It spares every report the one join of two large tables.
+    `read_scored` gives `speech` with each row's five scores beside it, if loads stored them so.
+    That spares every report the one join of two large tables.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], scored: DataFrame | None = None):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        read_scored: Callable[[], DataFrame | None] = lambda: None,
+    ):
         self.table = cache(read)
-        self._scored = scored
+        self._scored = cache(read_scored)
 
     @classmethod
     def in_store(cls, store: TableStore) -> "Warehouse":
-        return cls(lambda name: store.read(name, TABLES[name].schema))
+        return cls(
+            lambda name: store.read(name, TABLES[name].schema),
+            lambda: store.read_with_extras("speech"),
+        )
 
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with some tables exchanged, say for the speeches of one year only."""
-        scored = None if tables.keys() & {"speech", "speech_score"} else self._scored
-        return Warehouse(lambda name: tables[name] if name in tables else self.table(name), scored)
+        return Warehouse(
+            lambda name: tables[name] if name in tables else self.table(name),
+            lambda: None if tables.keys() & {"speech", "speech_score"} else self._scored(),
+        )
 
     def speeches(self) -> DataFrame:
         return self.table("speech").withColumnRenamed("id", "speech_id")
 
     def scored_speeches(self, how: str = "inner") -> DataFrame:
-        if self._scored is not None:
-            return self._scored.withColumnRenamed("id", "speech_id")
+        if (scored := self._scored()) is not None:
+            return scored.withColumnRenamed("id", "speech_id")
         return self.with_scores(self.speeches(), how)
 
     def with_scores(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -86,8 +95,7 @@ def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
     if isinstance(source, Warehouse):
         return source
     if is_store(spark, source):
-        store = TableStore(spark, source)
-        return Warehouse(Warehouse.in_store(store).table, store.read_with_extras("speech"))
+        return Warehouse.in_store(TableStore(spark, source))
     return Warehouse(lambda name: read_table(spark, source, name, TABLES[name].schema))
 
 
