@@ -4,6 +4,7 @@ import random
 import pytest
 
 from podium.llm.substring_dedup import remove_repeated_passages
+from podium.session import temporary_settings
 from tests.llm.corpora import ODD_ROWS, documents, patchwork, prose, unordered, with_extras
 
 
@@ -35,6 +36,12 @@ def test_equals_brute_force_with_crowded_minimisers_and_odd_rows(spark, width):
     assert found(spark, rows, width, pack_bytes=6000) == unordered(brute_force(rows, width))
 
 
+def test_steps_agree_when_each_computes_its_packs_anew(spark):
+    rows = patchwork(16, 60)
+    with temporary_settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        assert found(spark, rows, 6, pack_bytes=1500) == unordered(brute_force(rows, 6))
+
+
 def test_long_and_periodic_texts(spark):
     long = prose(random.Random(4), 70_000)
     rows = [

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from podium.llm.html_extraction import with_main_text
 from podium.llm.warc import payload_index, read_warc, write_warc
 from podium.llm.warc_records import record_bytes, salvage
 from podium.sources.tables import literal_table
@@ -113,6 +114,12 @@ def test_gaps_of_a_folder_are_rows(spark, tmp_path):
     ]
 
 
+def test_a_payload_that_is_not_utf8_still_gives_its_article(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(record(0, block=b"<nav>Home</nav><p>Caf\xe9 closed"))
+    pages = with_main_text(read_warc(spark, str(tmp_path)), "payload")
+    assert pages.first().text == "Caf\ufffd closed"
+
+
 def test_no_pages(spark, target):
     assert write_warc(literal_table(spark, [], PAGES), target) == 0
     assert payload_index(read_warc(spark, target)).isEmpty()
