@@ -39,11 +39,11 @@ def prefix_examples(
         .withColumn("first", F.explode(firsts))
         .withColumn("cuts", F.slice("cuts", F.col("first") + 1, examples_per_task))
         .withColumn("text", F.expr("left(text, element_at(cuts, -1).reach)"))
-        .repartition("conv_id", "first")
+        .repartition("thread", "first")
     )
     cuts = conversations.where(few).withColumn("first", F.lit(0)).unionByName(shares)
     return cuts.select("*", F.posexplode("cuts").alias("number", "cut")).selectExpr(
-        "conv_id",
+        "thread AS conv_id",
         "first + number AS example",
         "cut.n_turns",
         "left(text, cut.reach) AS text",
@@ -73,8 +73,8 @@ def _rendered(turns: DataFrame, trained_role: str, columns: tuple[str, ...]) ->
     """Each conversation's whole `text`, and the `cuts` at which its examples end."""
     conversation, position, *strings = map(named, columns)
     strings = (F.coalesce(column.cast("string"), F.lit("")) for column in strings)
-    rows = turns.select(conversation, position, *strings).toDF("conv_id", "turn", "role", "text")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    rows = turns.select(conversation, position, *strings).toDF("thread", "turn", "role", "text")
+    order = Window.partitionBy("thread").orderBy(F.asc_nulls_last("turn"), "role", "text")
     role, said = _escape(F.col("role")), _escape(F.col("text"))
     trainable = F.col("role") == trained_role
     written = F.concat(F.lit(_OPEN), role, F.lit(_TEXT), "said", F.lit(_CLOSE))
@@ -83,7 +83,7 @@ def _rendered(turns: DataFrame, trained_role: str, columns: tuple[str, ...]) ->
         F.row_number().over(order).alias("n_turns"),
         F.lead("role").over(order).isNull().alias("complete"),
     )
-    so_far = Window.partitionBy("conv_id").orderBy("n_turns")
+    so_far = Window.partitionBy("thread").orderBy("n_turns")
     placed = (
         numbered.withColumn("said", said)
         .withColumn("written", written)
@@ -92,7 +92,7 @@ def _rendered(turns: DataFrame, trained_role: str, columns: tuple[str, ...]) ->
     masked = F.when(trainable, F.length("said")).otherwise(0).alias("masked")
     cut = F.struct("reach", "n_turns", masked, trainable.alias("trainable"), "complete")
     parts = F.sort_array(F.collect_list(F.struct("n_turns", "written")))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy("thread").agg(
         F.array_join(parts.written, "").alias("text"),
         F.sort_array(F.collect_list(F.when(trainable | F.col("complete"), cut))).alias("cuts"),
     )
