@@ -6,6 +6,7 @@ the edges of a region, so these are then moved to the edges of the element that
 """
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -136,37 +137,39 @@ def _whole_region(
     """The lines of the element with the most content, of those like it, and of their headline."""
     containers = _containers(blocks)
     homes = [containers[line.block] for line in lines]
+    headlines = [at for at, line in enumerate(lines) if line.headline and prose[at]]
     votes = Counter()
     for at in np.flatnonzero(prose):
         votes[homes[at]] += prose[at] * (1 if content[at] else _SPARSE_LINE)
-    headlines = [at for at, line in enumerate(lines) if line.headline and prose[at]]
     for home in {homes[_first_paragraph(lines, at)] for at in headlines}:
         votes[home] *= _AFTER_HEADLINE
-    best = holder = max(votes, key=votes.get)
-
-    while holder and holder.tag != "article":
-        holder = holder.parent
-    if holder:
-        return _inside([holder], len(lines))
+    best = max(votes, key=votes.get)
+    if article := _enclosing_article(best):
+        return _inside([article], len(lines))
 
     def continues(block: Block) -> bool:
-        telling = bool(block.classes) or block.tag == "section"
-        return block is best or (telling and block.kind == best.kind)
-
-    own = np.array([continues(home) for home in homes])
-    if best.tag == "section":
-        own |= np.array([home is best.parent for home in homes]) & (best.parent.tag != "body")
-    if best.tag in ("html", "body") and content[own].any():
-        # No element marks the edges here, so the clusters alone do.
-        ends = np.flatnonzero(own & content)
-    else:
-        ends = np.flatnonzero(own | (_inside([best], len(lines)) & content & dense))
-    region = np.zeros(len(lines), bool)
-    region[ends[0] : ends[-1] + 1] = True
-    region &= own | _inside([block for block in blocks if continues(block)], len(lines))
+        span = slice(block.first, block.end)
+        reads_on = bool(block.classes) and content[span].any() and prose[span].all()
+        return block is best or block.tag == "section" or reads_on
+
+    parts = {block for block in blocks if block.kind == best.kind and continues(block)}
+    if best.tag == "section" and best.parent.tag != "body":
+        parts.add(best.parent)
+    own, inside = np.array([home in parts for home in homes]), _inside(parts, len(lines))
+    sure = inside & content & (dense | (own & [line.block.tag == "p" for line in lines]))
+    # Where no element marks the edges, the clusters alone do.
+    unmarked = best.tag in ("html", "body") and sure[own].any()
+    ends = np.flatnonzero(own & sure if unmarked else own | sure)
+    inside[: ends[0]] = inside[ends[-1] + 1 :] = False
     before = [at for at in headlines if ends[0] - _BYLINES - 1 <= at < ends[0]]
-    region[before[-1:]] = True
-    return region
+    inside[before[-1:]] = True
+    return inside
+
+
+def _enclosing_article(block: Block | None) -> Block | None:
+    while block and block.tag != "article":
+        block = block.parent
+    return block
 
 
 def _first_paragraph(lines: list[Line], headline: int) -> int:
@@ -177,10 +180,12 @@ def _first_paragraph(lines: list[Line], headline: int) -> int:
 def _containers(blocks: list[Block]) -> dict[Block, Block]:
     """For each block, the nearest one that is more than a paragraph, list or table of another."""
     kinds = Counter(block.kind for block in blocks if block.end - block.first == 1)
+    with_paragraphs = {block.parent for block in blocks if block.tag == "p"}
     containers = {}
     for block in blocks:
         one_of_many = block.end - block.first == 1 and kinds[block.kind] > 1
-        is_part = block.tag in TEXT_BLOCKS or (one_of_many and not block.landmark)
+        as_paragraph = one_of_many and not block.landmark and block.parent not in with_paragraphs
+        is_part = block.tag in TEXT_BLOCKS or as_paragraph
         containers[block] = containers[block.parent] if is_part else block
     return containers
 
@@ -193,7 +198,7 @@ def _with_ancestors(some: set[Block], blocks: list[Block]) -> set[Block]:
     return found
 
 
-def _inside(blocks: list[Block], line_count: int) -> np.ndarray:
+def _inside(blocks: Iterable[Block], line_count: int) -> np.ndarray:
     depth = [0] * (line_count + 1)
     for block in blocks:
         depth[block.first] += 1

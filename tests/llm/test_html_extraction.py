@@ -36,6 +36,8 @@ LAYOUTS = {
         <aside><article>{PITCH * 20}</article></aside></div></main><div>{PITCH * 50}</div>""",
     "titled": f"""<title>Flood</title><div>{MENU}</div><div><h2>Flood</h2>{BODY}</div>
         <div>{f"<p>{PITCH * 3}</p>" * 8}</div>""",
+    "boxes": f"""<div class="box">{MENU}<p>{PITCH}</p></div><div class="box"><div>Log in</div>
+        <h1>Flood</h1>{BODY}<div>Print</div></div><div class="box"><p>Imprint</p></div>""",
     "split": f"""<form><h1>Flood</h1><div class="t"><p>{ONE}</p><h2>Later</h2></div><div>{PITCH}
         </div><div class="t"><p>Short.</p><p>{TWO}</p><p>End.</p></div>{MENU}</form>""",
 }
