@@ -50,6 +50,11 @@ class Vocabulary:
             raise ValueError(f"{path} lacks a token for some single byte")
         return cls(ranks, pattern)
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id, or null where the vocabulary has a gap."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+
 
 def encode(
     docs: DataFrame,
@@ -58,6 +63,7 @@ def encode(
     text_column: str = "text",
     chunk_chars: int = 32_768,
     overlap: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The id and the `token_ids` of each row. Special tokens are ordinary text.
 
@@ -65,13 +71,15 @@ def encode(
     over the cluster and pre-tokenised there, stitched where their boundaries fall into step, and
     the pieces are then encoded. The result is the same for any chunk size, also if a piece is
     longer than the overlap. A text of one chunk has nothing to stitch and is not shuffled.
+    `round_trip` adds the column of `with_decoded` too, without a second Python worker per task.
 
     A null text is empty and has no tokens. Ids may be null or equal, and a repeated row is
     returned as often. Other columns are left out. No rows give no rows.
     """
     if chunk_chars < 1 or overlap < 0:
         raise ValueError("Chunks have at least one character and no negative overlap")
-    encoder, tokens = _Encoder(vocabulary), "token_ids array<int>"
+    encoder = _Encoder(vocabulary, round_trip)
+    tokens = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
     text = F.coalesce(named(text_column).cast("string"), F.lit(""))
     rows = docs.select(named(id_column).alias("id"), text.alias("text"))
     one_chunk = F.octet_length("text") <= chunk_chars + overlap
@@ -87,8 +95,8 @@ def encode(
     long = chunks.groupBy("id", "digest", "count").agg(gathered)
     long = with_computed(long, F.col("chunks"), encoder.encode_chunks, tokens, slice_size=32)
 
-    parts = (part.select("id", "token_ids") for part in (short, repeated(long, "count")))
-    return DataFrame.union(*parts).withColumnRenamed("id", id_column)
+    long = repeated(long.drop("digest", "chunks"), "count")
+    return short.drop("text").unionByName(long).withColumnRenamed("id", id_column)
 
 
 def with_decoded(
@@ -99,18 +107,7 @@ def with_decoded(
     They need not be valid UTF-8, since a token may hold part of a character. A null list gives
     no bytes, as does a null inside a list. An id that is not in the vocabulary is an error.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
-
-    def decode(id_lists: pa.ListArray) -> list[pa.Array]:
-        ids = id_lists.flatten()
-        spelt = tokens.take(ids)
-        if spelt.null_count > ids.null_count:
-            raise IndexError("A token id is not in the vocabulary")
-        data, offsets = text_bytes(spelt)
-        counts = id_lists.value_lengths().fill_null(0).to_numpy()
-        return [byte_strings(data, offsets[offsets_of(counts)])]
-
+    decode = partial(_decode, vocabulary.tokens())
     return with_computed(rows, named(ids_column), decode, "decoded binary")
 
 
@@ -155,8 +152,9 @@ def stitch(text: str, chunk_bounds: Iterable[list[int]], pattern: "regex.Pattern
 class _Encoder:
     """One task's encoder, with a bounded cache of each piece's ids as packed integers."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, round_trip: bool):
         self._ranks = vocabulary.ranks
+        self._tokens = vocabulary.tokens() if round_trip else None
         self._pattern = regex.compile(vocabulary.pattern)
         self._cache, self._cached_chars = {}, 0
 
@@ -179,11 +177,12 @@ class _Encoder:
         )
         return (text[a:b] for a, b in pairwise(stitch(text, bounds, self._pattern)))
 
-    def _encode(self, texts: Iterable[Iterable[str]]) -> list[pa.ListArray]:
+    def _encode(self, texts: Iterable[Iterable[str]]) -> list[pa.Array]:
         cached, merged = self._cache.get, self._merge
         packed = [b"".join([cached(piece) or merged(piece) for piece in text]) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.int32)
-        return [lists(ids, offsets_of(list(map(len, packed))) // ids.itemsize)]
+        id_lists = lists(ids, offsets_of(list(map(len, packed))) // ids.itemsize)
+        return [id_lists, *(() if self._tokens is None else _decode(self._tokens, id_lists))]
 
     def _merge(self, piece: str) -> bytes:
         if self._cached_chars > _CACHED_CHARS:
@@ -194,6 +193,16 @@ class _Encoder:
         return self._cache.setdefault(piece, struct.pack(f"{len(ids)}i", *ids))
 
 
+def _decode(tokens: pa.Array, id_lists: pa.ListArray) -> list[pa.Array]:
+    ids = id_lists.flatten()
+    spelt = tokens.take(ids)
+    if spelt.null_count > ids.null_count:
+        raise IndexError("A token id is not in the vocabulary")
+    data, offsets = text_bytes(spelt)
+    counts = id_lists.value_lengths().fill_null(0).to_numpy()
+    return [byte_strings(data, offsets[offsets_of(counts)])]
+
+
 def _cut(chunk_chars: int, overlap: int, texts: pa.Array) -> list:
     def chunks(text: str) -> list[tuple[int, str]]:
         starts = range(0, max(1, len(text) - overlap), chunk_chars)

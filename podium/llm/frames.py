@@ -50,6 +50,8 @@ def with_computed(
                 results = zip(compute(batch[low:high]), arrow_fields, strict=True)
                 arrays = [as_arrow(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # The worker lives on for other tasks, and should not keep this one's peak of memory.
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator the function runs once, even if a later filter reads one of its fields.
     others = map(named, rows.drop(*schema.names).columns)

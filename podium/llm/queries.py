@@ -26,7 +26,7 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     vocabulary = bpe.Vocabulary.from_rank_file(folder / _RANK_FILE)
-    return bpe.with_decoded(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.encode(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
