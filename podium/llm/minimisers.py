@@ -8,9 +8,12 @@ string, a *piece* or super-k-mer, to the bucket of that minimiser (Deorowicz et
 Minimisers are counted first. A piece whose minimiser occurs once repeats nothing and stays
 where it is. Pieces whose minimiser would crowd a bucket are cut into single windows, which
 are counted and routed by their own hashes. Of the copies of a text in one pack, one is cut.
+
+No hash can deal out a *heap*: rows equal in both id and text that would overfill a pack. Two of
+them stand in for it in the search, and their result is joined to all of its rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -23,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.llm.arrays import covered, merged_spans, offsets_of, ranges, run_offsets, slices
-from podium.llm.frames import named
-from podium.llm.packs import Frequencies, Packs, addressed, opened, short_keys, text_size
+from podium.llm.frames import named, repeated, saved
+from podium.llm.packs import Frequencies, Packs, addressed, opened, short_keys
+from podium.operators.joins import lookup
+from podium.operators.totals import aggregate
 
 # Windows that are cut, and bytes of pieces that are sorted, at one time. Both fit a CPU cache.
 _TILE_WINDOWS = 1 << 15
@@ -34,6 +39,12 @@ _SORTED_BYTES = 1 << 16
 _PACK_BYTES_PER_PIECE = 256
 _NEVER_CROWDED = 16
 
+# What a row takes of a pack besides its text.
+_ROW_BYTES = 32
+
+# One stand-in would not show that a heap repeats its own text.
+_STAND_INS = 2
+
 _PIECES = "keys array<int>, numbers array<int>, pieces array<binary>, marks array<long>"
 _RUNS = "numbers array<int>, firsts array<int>, lengths array<int>, marks array<long>"
 
@@ -84,7 +95,44 @@ def remove_windows(
     text = named(text_column).cast("string")
     others = F.struct(*map(named, docs.drop(text_column, *result.names).columns))
     rows = docs.select(named(id_column).alias("id"), text.alias("text"), others.alias("others"))
-    packs = Packs(rows, F.xxhash64("id", "text"), text_size(docs, text), pack_bytes)
+    rows = rows.withColumn("deal", F.xxhash64("id", "text"))
+    load = f"sum(nvl(octet_length(text), 0L) + {_ROW_BYTES})"
+    overfills = f"count(*) > {_STAND_INS} AND {load} > {pack_bytes}"
+    loads = aggregate(rows, ["deal"], f"{load} AS load", f"{overfills} AS heaped")
+    size, heaps = loads.selectExpr("nvl(sum(load), 0)", "count_if(heaped)").first()
+    search = partial(_search, symbols, window, result, size, pack_bytes)
+    found = _search_with_stand_ins(rows, loads, search) if heaps else search(rows)
+    return found.select("others.*", *result.names)
+
+
+def _search_with_stand_ins(
+    rows: DataFrame, loads: DataFrame, search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What `search` gives for the rows, though it sees only the stand-ins of each heap."""
+    heaps = saved(loads.where("heaped").select("deal", "heaped"))
+    heap = F.expr("IF(heaped, struct(id, sha2(text, 256) AS digest), NULL)")
+    rows = lookup(rows, heaps, ["deal"], "left").withColumn("heap", heap)
+    loose, heaped = rows.where("heaped IS NULL"), rows.where("heaped")
+    stand_ins = heaped.select("id", "text", "deal", "heap").distinct()
+    stand_ins = repeated(stand_ins.withColumn("copies", F.lit(_STAND_INS)), "copies")
+    searched = loose.unionByName(stand_ins, True)
+    found = search(searched.selectExpr("id", "text", "deal", "struct(others, heap) AS others"))
+    found = found.withColumns({"heap": F.col("others.heap"), "others": F.col("others.others")})
+    of_heaps = found.where("heap IS NOT NULL").drop("others").distinct()
+    copied = lookup(heaped.select("others", "heap"), of_heaps, ["heap"])
+    return found.where("heap IS NULL").unionByName(copied)
+
+
+def _search(
+    symbols: type[Symbols],
+    window: int,
+    result: StructType,
+    size: int,
+    pack_bytes: int,
+    rows: DataFrame,
+) -> DataFrame:
+    """The column `others` of each row, and the fields of its `result`."""
+    packs = Packs(rows, F.col("deal"), size, pack_bytes)
     crowd = max(_NEVER_CROWDED, packs.mean_bytes // _PACK_BYTES_PER_PIECE)
     router = _Router(symbols, window, packs.count, crowd)
 
@@ -94,7 +142,7 @@ def remove_windows(
     compare = partial(_compare_windows, symbols, window)
     runs = packs.answer(pieces, compare, f"bucket int, pack int, {_RUNS}")
     schema = StructType([rows.schema["others"], *result]).toNullable()
-    return packs.apply(router.remove, schema, [*censuses, runs]).select("others.*", *result.names)
+    return packs.apply(router.remove, schema, [*censuses, runs])
 
 
 @dataclass(frozen=True)

@@ -60,11 +60,21 @@ def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
     return rows + [(copy % 20 * 50, rows[0][1]) for copy in range(30)]
 
 
+def with_heaps(rows: list[tuple[int, str]]) -> list[tuple]:
+    """Add hundreds of equal rows: with a known id, with null ids, and without a text."""
+    return rows + [rows[1], (None, rows[2][1]), (None, "only in a heap " * 2), (7, None)] * 200
+
+
 def unordered(rows) -> list:
     return sorted(map(tuple, rows), key=repr)
 
 
-def runs_python(rows: DataFrame) -> bool:
+def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as plan:
         rows.explain()
-    return any(word in plan.getvalue() for word in ("Python", "Pandas", "Arrow"))
+    return plan.getvalue()
+
+
+def runs_python(rows: DataFrame) -> bool:
+    plan = plan_of(rows)
+    return any(word in plan for word in ("Python", "Pandas", "Arrow"))

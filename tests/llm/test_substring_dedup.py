@@ -5,7 +5,15 @@ import pytest
 
 from podium.llm.substring_dedup import remove_repeated_passages
 from podium.session import temporary_settings
-from tests.llm.corpora import ODD_ROWS, documents, patchwork, prose, unordered, with_extras
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    patchwork,
+    prose,
+    unordered,
+    with_extras,
+    with_heaps,
+)
 
 
 def brute_force(rows, width):
@@ -42,6 +50,11 @@ def test_steps_agree_when_each_computes_its_packs_anew(spark):
         assert found(spark, rows, 6, pack_bytes=1500) == unordered(brute_force(rows, 6))
 
 
+def test_heaps_of_equal_rows_get_the_result_of_their_stand_ins(spark):
+    rows = with_heaps(patchwork(17, 40)) + ODD_ROWS
+    assert found(spark, rows, 6, pack_bytes=6000) == unordered(brute_force(rows, 6))
+
+
 def test_long_and_periodic_texts(spark):
     long = prose(random.Random(4), 70_000)
     rows = [

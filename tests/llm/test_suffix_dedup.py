@@ -7,8 +7,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from podium.llm import minimisers
+from podium.llm.packs import Packs
 from podium.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
-from tests.llm.corpora import ODD_ROWS, documents, patchwork, prose, unordered, with_extras
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    patchwork,
+    prose,
+    unordered,
+    with_extras,
+    with_heaps,
+)
 
 
 def brute_force(rows, width):
@@ -46,6 +56,25 @@ def test_equals_brute_force_with_crowded_minimisers_and_odd_rows(spark, width):
     assert found(spark, rows, width, pack_bytes=6000) == unordered(brute_force(rows, width))
 
 
+def test_heaps_of_equal_rows_stay_out_of_the_packs(spark, monkeypatch):
+    most_equal_rows = []
+
+    def watched_packs(rows, *settings):
+        most_equal_rows.append(rows.groupBy("id", "text").count().agg({"count": "max"}).first()[0])
+        return Packs(rows, *settings)
+
+    monkeypatch.setattr(minimisers, "Packs", watched_packs)
+    rows = with_heaps(patchwork(18, 40)) + ODD_ROWS
+    assert found(spark, rows, 20, pack_bytes=6000) == unordered(brute_force(rows, 20))
+    assert most_equal_rows == [2]
+
+
+def test_each_row_of_a_heap_keeps_its_own_other_columns(spark):
+    docs = spark.range(50).selectExpr("1L doc_id", "'abcd' text", "id heap", "map(1, id) deal")
+    result = remove_repeated_bytes(docs, 3, pack_bytes=1000).collect()
+    assert sorted((r.heap, r.deal, r.kept) for r in result) == [(n, {1: n}, b"") for n in range(50)]
+
+
 def test_long_and_periodic_texts_repeat_within_themselves(spark):
     long = " ".join(prose(random.Random(2), 40_000))
     rows = [
