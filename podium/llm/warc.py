@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from podium.llm.frames import named, saved
-from podium.llm.warc_records import Entry, record_bytes, salvage
+from podium.llm.warc_records import Entry, record_bytes, salvage, stretch
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.sources.folders import Folder, TaskFolder
@@ -24,6 +25,7 @@ from podium.sources.folders import Folder, TaskFolder
 _ENTRIES = """file string, offset long, length long, problem string, record_type string,
     record_id string, refers_to_record string, date string, url string, page_id long,
     payload binary"""
+_STRETCHES = "path string, start long, end long"
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -74,22 +76,38 @@ def write_warc(
     return rows.drop("key").mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, split_bytes: int = 2 << 30
+) -> DataFrame:
     """A row for each valid record of the archives under `path`, and one for each gap.
 
-    Archives are plain or made of gzip members. Each is streamed by one task. A record must have
-    a version line, the mandatory fields, its stated length and a right block digest, and a member
-    a right checksum. Bytes from a failed check to the next valid member or version line are
-    quarantined: their row has only `file`, `offset`, `length` and the `problem`, which is null for
-    records. A record or member that unpacks to over `max_record_bytes` is logged as a gap too.
+    Archives are plain or made of gzip members, and are streamed. A record must have a version
+    line, the mandatory fields, its stated length and a right block digest, and a member a right
+    checksum. Bytes from a failed check to the next valid member or version line are quarantined:
+    their row has only `file`, `offset`, `length` and the `problem`, which is null for records. A
+    record or member that unpacks to over `max_record_bytes` is logged as a gap too.
+
+    An archive of over `split_bytes` is shared by several tasks, with the same result. That costs
+    a second pass over it, which the default spares archives of the customary gigabyte.
 
     `payload` is the block without any HTTP header. Fields that a record lacks are null. Empty
     files and folders give no rows.
     """
+    if split_bytes < 1:
+        raise ValueError("A split holds at least one byte")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    large = F.col("length") > split_bytes
+    stretches = files.where(~large).selectExpr("path", "0L AS start", "length AS end")
+    numbers = F.expr(f"explode(sequence(0, (length - 1) DIV {split_bytes})) AS split")
+    splits = files.where(large).select("path", numbers)
+    if tasks := splits.count():
+        find = partial(_find_stretches, max_record_bytes, split_bytes)
+        found = splits.repartition(tasks).mapInArrow(find, _STRETCHES)
+        reached = found.groupBy("path").applyInArrow(_reached_from_start, _STRETCHES)
+        stretches = stretches.union(saved(reached).repartition(tasks))
     schema = StructType.fromDDL(_ENTRIES)
     read = partial(_read_archives, to_arrow_schema(schema), max_record_bytes)
-    return files.select("path").mapInArrow(read, schema)
+    return stretches.mapInArrow(read, schema)
 
 
 def payload_index(entries: DataFrame) -> DataFrame:
@@ -155,15 +173,39 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 
 
+def _open(path: str) -> BinaryIO:
+    folder, _, name = path.rpartition("/")
+    return TaskFolder(folder).open(name)
+
+
+def _find_stretches(
+    max_record_bytes: int, split_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _open(row["path"]) as file:
+            found = stretch(file, max_record_bytes, row["split"], split_bytes)
+        if found:
+            start, end = found
+            yield pa.record_batch({"path": [row["path"]], "start": [start], "end": [end]})
+
+
+def _reached_from_start(stretches: pa.Table) -> pa.Table:
+    """Of an archive's stretches, one per split at most, those that follow on from byte 0."""
+    rows = {start: row for row, start in enumerate(stretches["start"].to_pylist())}
+    ends, reached = stretches["end"].to_pylist(), [rows[0]]
+    while (end := ends[reached[-1]]) in rows:
+        reached.append(rows[end])
+    return stretches.take(reached)
+
+
 def _read_archives(
     schema: pa.Schema, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        folder, _, name = path.rpartition("/")
-        with TaskFolder(folder).open(name) as file:
-            for entry in salvage(file, max_record_bytes):
-                rows.append(_entry_row(path, entry))
+    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _open(part["path"]) as file:
+            for entry in salvage(file, max_record_bytes, part["start"], part["end"]):
+                rows.append(_entry_row(part["path"], entry))
                 size += len(entry.block)
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, schema)

@@ -4,9 +4,11 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import cache
 from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -49,15 +51,22 @@ def record_bytes(fields: dict[str, str], block: bytes, compress: bool) -> bytes:
     return zlib.compress(record, 3, _GZIP_FRAMING) if compress else record
 
 
-def salvage(file: BinaryIO, max_record_bytes: int, inflate: bool = True) -> Iterator[Entry]:
+def salvage(
+    file: BinaryIO,
+    max_record_bytes: int,
+    start: int = 0,
+    end: int = sys.maxsize,
+    inflate: bool = True,
+) -> Iterator[Entry]:
     """All records of a file that pass their checks, and the gaps between them, in order.
 
     After a failed check, the search goes on from the next byte for a gzip member or a version
-    line that starts something valid. A damaged record's own length is never trusted.
+    line that starts something valid. A damaged record's own length is never trusted. Only
+    records that begin from `start` up to `end` are read, but each of them whole.
     """
     archive = _Window(file)
-    at, gap = 0, None
-    while at < archive.size:
+    at, end, gap = start, min(end, archive.size), None
+    while at < end:
         try:
             if inflate and archive.read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
                 entries = _member(archive, at, max_record_bytes)
@@ -65,14 +74,40 @@ def salvage(file: BinaryIO, max_record_bytes: int, inflate: bool = True) -> Iter
                 entries = [_record(archive, at, max_record_bytes)]
         except _Damage as damage:
             gap = gap or Entry(at, 0, str(damage))
-            at = archive.search(_ANY_START, at + 1, archive.size)
+            at = archive.search(_ANY_START, at + 1, end)
             continue
         if gap:
             yield replace(gap, length=at - gap.offset)
         yield from entries
         at, gap = at + entries[0].length, None
     if gap:
-        yield replace(gap, length=archive.size - gap.offset)
+        yield replace(gap, length=end - gap.offset)
+
+
+def stretch(
+    file: BinaryIO, max_record_bytes: int, split: int, split_bytes: int
+) -> tuple[int, int] | None:
+    """From the first record of a split, how far reading goes until it meets that of another.
+
+    The file is thought of as cut into numbered splits of `split_bytes`. What looks like the first
+    record of one may lie in the payload of an earlier record. Reading from byte 0 then never meets
+    it, so the stretches that follow on from there hold exactly the entries of the whole file. A
+    split in which no record begins has no stretch.
+    """
+
+    def records(start: int, end: int = sys.maxsize) -> Iterator[int]:
+        entries = salvage(file, max_record_bytes, start, end)
+        return (entry.offset for entry in entries if not entry.problem)
+
+    @cache
+    def first_record(number: int) -> int | None:
+        start = number * split_bytes
+        return next(records(start, start + split_bytes), None) if number else 0
+
+    if (first := first_record(split)) is None:
+        return None
+    meetings = (at for at in records(first) if at > first and at == first_record(at // split_bytes))
+    return first, next(meetings, file.seek(0, io.SEEK_END))
 
 
 def _member(archive: "_Window", start: int, limit: int) -> list[Entry]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from podium.llm.html_extraction import with_main_text
 from podium.llm.warc import payload_index, read_warc, write_warc
-from podium.llm.warc_records import record_bytes, salvage
+from podium.llm.warc_records import record_bytes, salvage, stretch
 from podium.sources.tables import literal_table
 from tests.llm.corpora import unordered, with_extras
 
@@ -114,6 +114,45 @@ def test_gaps_of_a_folder_are_rows(spark, tmp_path):
     ]
 
 
+def confusing_parts():
+    """Records, damage, and records that hold whole or begun archives in their payloads."""
+    fields = b"WARC-Type: resource\r\nWARC-Record-ID: <r:9>\r\nWARC-Date: 1\r\n"
+    swallows_next = b"WARC/1.0\r\n%sContent-Length: %d\r\n\r\n" % (fields, len(record(0)))
+    return [
+        record(0),
+        record(1, True),
+        record(2)[:150],
+        record(3, True)[:-3],
+        b"junk" * 100,
+        record(4, block=record(5) + record(6, True) + record(7)),
+        gzip.compress(b"junk" + record(0) + record(1)),
+        record(8, block=swallows_next),
+    ]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(confusing_parts()), min_size=1, max_size=12), st.integers(20, 1500))
+def test_stretches_from_the_start_hold_the_entries_of_the_whole_file(parts, split_bytes):
+    data = b"".join(parts)
+    file, splits = io.BytesIO(data), range(len(data) // split_bytes + 1)
+    ends = dict(filter(None, (stretch(file, LIMIT, split, split_bytes) for split in splits)))
+    at, entries = 0, []
+    while at in ends:
+        entries += salvage(file, LIMIT, at, ends[at])
+        at = ends[at]
+    assert entries == salvaged(data)
+
+
+def test_a_large_archive_is_shared_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.warc").write_bytes(b"junk" + b"".join(confusing_parts()) * 3 + b"junk")
+    (tmp_path / "small.warc").write_bytes(record(0))
+    shared = read_warc(spark, str(tmp_path), split_bytes=700)
+    rows = shared.selectExpr("*", "spark_partition_id() AS task").collect()
+    in_one_task = read_warc(spark, str(tmp_path)).collect()
+    assert unordered(row[:-1] for row in rows) == unordered(in_one_task)
+    assert len({row.task for row in rows if row.file.endswith("large.warc")}) > 3
+
+
 def test_a_payload_that_is_not_utf8_still_gives_its_article(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(record(0, block=b"<nav>Home</nav><p>Caf\xe9 closed"))
     pages = with_main_text(read_warc(spark, str(tmp_path)), "payload")
