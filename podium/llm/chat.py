@@ -29,7 +29,8 @@ def prefix_examples(
     A null role or text is empty. Turns without a position come last, and ties go by role and then
     text. A repeated row is a repeated turn. Rows with a null conversation form one. Other columns
     are ignored, and no rows give no rows. Nothing is truncated, so a conversation must fit in one
-    string; its examples, whose size is quadratic, are spread over tasks `examples_per_task` apiece.
+    string. Its examples, whose size is quadratic, are `spread` over tasks if there are more than
+    `examples_per_task`. Those that are not can be grouped by `conv_id` without another shuffle.
     """
     conversations = _rendered(turns, trained_role, columns)
     few = F.size("cuts") <= examples_per_task
@@ -41,7 +42,8 @@ def prefix_examples(
         .withColumn("text", F.expr("left(text, element_at(cuts, -1).reach)"))
         .repartition("thread", "first")
     )
-    cuts = conversations.where(few).withColumn("first", F.lit(0)).unionByName(shares)
+    together = conversations.where(few).withColumns({"first": F.lit(0), "spread": F.lit(False)})
+    cuts = together.unionByName(shares.withColumn("spread", F.lit(True)))
     return cuts.select("*", F.posexplode("cuts").alias("number", "cut")).selectExpr(
         "thread AS conv_id",
         "first + number AS example",
@@ -51,6 +53,7 @@ def prefix_examples(
         f"cut.reach - {len(_CLOSE)} AS loss_end",
         "cut.trainable",
         "cut.complete",
+        "spread",
     )
 
 

@@ -2,7 +2,7 @@ import random
 
 from podium.llm.chat import masked_text, parse_turns, prefix_examples
 from podium.sources.tables import literal_table
-from tests.llm.corpora import runs_python, with_extras
+from tests.llm.corpora import plan_of, runs_python, with_extras
 
 # All conversations here are made up.
 TURNS = "conv_id long, turn long, role string, text string"
@@ -64,5 +64,14 @@ def test_nulls_ties_repeats_and_unanswered_turns(spark):
     assert list(map(tuple, examples[-1].turns[2:])) == [("user", ""), ("", "last")]
 
 
+def test_short_conversations_are_regrouped_without_another_shuffle(spark):
+    rows = [(size, turn, "assistant", "ok") for size in (2, 3) for turn in range(size)]
+    examples = prefix_examples(literal_table(spark, rows, TURNS), examples_per_task=2)
+    together = examples.where("NOT spread")
+    counts = together.groupBy("conv_id").count()
+    assert plan_of(counts).count("Exchange") == plan_of(together).count("Exchange")
+    assert counts.collect() == [(2, 2)]
+
+
 def test_no_rows(spark):
     assert examples_of(spark, []) == []
