@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from podium.llm.arrays import covered, merged_spans, offsets_of, ranges, run_offsets, slices
 from podium.llm.frames import named, repeated, saved
-from podium.llm.packs import Frequencies, Packs, addressed, opened, short_keys
+from podium.llm.packs import Frequencies, Packs, opened, short_keys
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 
@@ -45,9 +45,6 @@ _ROW_BYTES = 32
 # One stand-in would not show that a heap repeats its own text.
 _STAND_INS = 2
 
-_PIECES = "keys array<int>, numbers array<int>, pieces array<binary>, marks array<long>"
-_RUNS = "numbers array<int>, firsts array<int>, lengths array<int>, marks array<long>"
-
 
 class Symbols(Protocol):
     """The texts of a pack as one sequence of symbols, and the rule for removing their windows.
@@ -138,9 +135,7 @@ def _search(
 
     minimisers = packs.census(router.uncounted)
     censuses = [minimisers, packs.census(router.uncounted, [minimisers])]
-    pieces = packs.apply(router.send, f"pack int, bucket int, {_PIECES}", censuses)
-    compare = partial(_compare_windows, symbols, window)
-    runs = packs.answer(pieces, compare, f"bucket int, pack int, {_RUNS}")
+    runs = packs.enquire(router.send, _Comparison(symbols, window), censuses)
     schema = StructType([rows.schema["others"], *result]).toNullable()
     return packs.apply(router.remove, schema, [*censuses, runs])
 
@@ -161,7 +156,7 @@ class _Router:
                 yield hashes
 
     def send(self, rows: pa.Table, censuses: list[pa.Table]) -> list:
-        """Address each distinct piece to its bucket, with the combined marks of its copies."""
+        """Ask about each distinct piece, with the combined marks of its copies."""
         pack, combine = _Pack(self, rows, censuses), self.symbols.combine
         found = [np.zeros((3, 0), np.int64)]
         for starts, numbers, hashes in pack.numbered_pieces():
@@ -169,18 +164,13 @@ class _Router:
             found.append(_combined(combine, numbers, keys, pack.marks_at(starts)))
         _, keys, marks = _combined(combine, *np.concatenate(found, axis=1))
         order = np.argsort(keys)
-        keys, pieces = keys[order], pa.array(list(pack.numbering), pa.binary()).take(order)
-        return addressed(
-            rows["pack"], keys >> 32, keys.astype(np.int32), order, pieces, marks[order]
-        )
+        pieces = pa.array(list(pack.numbering), pa.binary())
+        return [keys[order], order, pieces.take(order), marks[order]]
 
     def remove(self, rows: pa.Table, replies: list[pa.Table]) -> list:
         """Apply what the buckets found for each distinct piece to all of its copies."""
         *censuses, runs = replies
-        _, *columns = opened(runs, "bucket", "numbers", "firsts", "lengths", "marks")
-        order = np.argsort(columns[0])
-        pieces, firsts, lengths, marks = (column[order] for column in columns)
-        offsets = run_offsets(pieces)
+        offsets, firsts, lengths, marks = _runs_by_piece(runs)
         pack = _Pack(self, rows, censuses)
         bounds, spans = pack.symbols.bounds, [pack.lost_to_copies]
         for starts, numbers, _ in pack.numbered_pieces():
@@ -264,28 +254,63 @@ def super_kmers(grams: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]
     return starts, np.diff(offsets)[chosen], lowest[starts]
 
 
-def _compare_windows(symbols: type[Symbols], window: int, mail: pa.Table) -> list:
-    """Reply to each piece of a bucket with its runs of windows that share a combined mark."""
-    packs, keys, numbers, pieces, marks = opened(mail, "pack", "keys", "numbers", "pieces", "marks")
-    encoded = pieces.dictionary_encode()
-    copy_of = encoded.indices.to_numpy()
-    _, keys, marks = _combined(symbols.combine, copy_of, keys, marks)
-    order = np.argsort(keys)
-    pieces, marks, copy_of = encoded.dictionary.take(order), marks[order], order.argsort()[copy_of]
-
-    groups = run_offsets(keys[order])
-    group_bytes = np.add.reduceat(pc.binary_length(pieces).to_numpy(), groups[:-1])
-    found = []
-    for first, last in slices(group_bytes, _SORTED_BYTES):
-        some = slice(groups[first], groups[last])
-        classes, windows = symbols.classes(pieces[some], window)
-        found.append(_marked_runs(symbols.combine, classes, windows, marks[some]))
-    counts, *runs = map(np.concatenate, zip(*found))
-
-    copied = counts[copy_of]
-    run = ranges(offsets_of(counts)[copy_of], copied)
-    columns = (np.repeat(numbers, copied), *(column[run] for column in runs))
-    return addressed(mail["bucket"], np.repeat(packs, copied), *columns)
+@dataclass(frozen=True)
+class _Comparison:
+    """The `Enquiry` that answers a piece with its runs of windows that share a combined mark."""
+
+    symbols: type[Symbols]
+    window: int
+
+    items = "numbers array<int>, pieces array<binary>, marks array<long>"
+    answers = "numbers array<int>, firsts array<int>, lengths array<int>, marks array<long>"
+
+    def answer(self, questions: pa.Table) -> list:
+        combine = self.symbols.combine
+        asked = _DistinctPieces(questions, combine)
+        groups = run_offsets(asked.keys)
+        group_bytes = np.add.reduceat(pc.binary_length(asked.pieces).to_numpy(), groups[:-1])
+        found = []
+        for first, last in slices(group_bytes, _SORTED_BYTES):
+            some = slice(groups[first], groups[last])
+            classes, windows = self.symbols.classes(asked.pieces[some], self.window)
+            found.append(_marked_runs(combine, classes, windows, asked.marks[some]))
+        return asked.to_copies(*map(np.concatenate, zip(*found)))
+
+    def merge(self, questions: pa.Table) -> list:
+        asked = _DistinctPieces(questions, self.symbols.combine)
+        return [asked.keys, np.arange(len(asked.keys)), asked.pieces, asked.marks]
+
+    def spread(self, questions: pa.Table, replies: pa.Table) -> list:
+        offsets, *runs = _runs_by_piece(replies)
+        return _DistinctPieces(questions, self.symbols.combine).to_copies(np.diff(offsets), *runs)
+
+
+class _DistinctPieces:
+    """The `pieces` that some packs ask about, once each in order of `keys`, with their `marks`."""
+
+    def __init__(self, questions: pa.Table, combine: np.ufunc):
+        columns = opened(questions, "pack", "numbers", "keys", "pieces", "marks")
+        self._packs, self._numbers, keys, pieces, marks = columns
+        encoded = pieces.dictionary_encode()
+        copy_of = encoded.indices.to_numpy()
+        _, keys, marks = _combined(combine, copy_of, keys, marks)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.marks = keys[order], marks[order]
+        self.pieces, self._copy_of = encoded.dictionary.take(order), order.argsort()[copy_of]
+
+    def to_copies(self, counts: np.ndarray, *runs: np.ndarray) -> list:
+        """Give each piece's runs, of which it has `counts`, to every pack that asked about it."""
+        copied = counts[self._copy_of]
+        run = ranges(offsets_of(counts)[self._copy_of], copied)
+        asking = (np.repeat(column, copied) for column in (self._packs, self._numbers))
+        return [*asking, *(column[run] for column in runs)]
+
+
+def _runs_by_piece(replies: pa.Table) -> list[np.ndarray]:
+    """The offsets between the pieces' runs; and each run's first window, length and mark."""
+    _, numbers, *runs = opened(replies, "bucket", "numbers", "firsts", "lengths", "marks")
+    order = np.argsort(numbers)
+    return [run_offsets(numbers[order]), *(column[order] for column in runs)]
 
 
 def _marked_runs(

@@ -4,12 +4,18 @@ Documents are hashed into packs of a few megabytes. A pack sends each distinct k
 bucket that owns the key, as one array per bucket, and meets the replies in a cogroup. So a key
 that is in a third of all documents reaches its bucket once per pack, and no positions travel.
 Packs depend on nothing but their rows' values, so any task can be repeated after a loss.
+
+With very many packs, those arrays would shrink to single items and a common key would flood its
+bucket. Mail then goes through relays, with the same answers. Of n packs and n buckets, a relay
+serves the square root of n of each. It merges what its packs ask of its buckets, asks like one
+pack, and spreads the answers again. So no step has more than that many correspondents.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
+from math import ceil, isqrt
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +34,32 @@ _SMALLEST_PACK_BYTES = 64 << 10
 # A task works off its packs one after the other, up to this much text.
 _TASK_BYTES = 256 << 20
 
+# Relays are used once a pack has fewer bytes than this for each bucket.
+_PACK_BYTES_PER_BUCKET = 256
+
 # A function of a pack's rows and of the replies to that pack, one table per earlier question.
 PackFunction = Callable[[pa.Table, list[pa.Table]], Iterable]
 
 
+class Enquiry(Protocol):
+    """A kind of question, which has a key and the columns `items`, and gets `answers`.
+
+    In `answers`, `{key}` stands for the type of a key. Each step is given mail for `opened`.
+    """
+
+    items: str
+    answers: str
+
+    def answer(self, questions: pa.Table) -> list:
+        """In a bucket: the pack that each answer is for, ascending, and the answers' columns."""
+
+    def merge(self, questions: pa.Table) -> list:
+        """In a relay: the ascending keys of the distinct questions, and their other columns."""
+
+    def spread(self, questions: pa.Table, replies: pa.Table) -> list:
+        """In a relay: what `answer` returns, taken from the replies to the merged questions."""
+
+
 class Packs:
     """Rows with an `id` and a `text`, hashed into `count` packs. There are as many buckets."""
 
@@ -39,6 +67,7 @@ class Packs:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(1, ceil(size / pack_bytes), min(tasks, size // _SMALLEST_PACK_BYTES))
         self.mean_bytes = size // self.count
+        self.relayed = self.count > max(1, pack_bytes // _PACK_BYTES_PER_BUCKET)
         self._tasks = min(self.count, max(tasks, ceil(size / _TASK_BYTES)))
         self._rows = rows.withColumn("pack", F.pmod(dealt_by, self.count).cast("int"))
 
@@ -46,29 +75,54 @@ class Packs:
         self, function: PackFunction, schema: str | StructType, replies: Sequence[DataFrame] = ()
     ) -> DataFrame:
         """Run `function` on each pack, in a fixed order. It returns the columns of `schema`."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        as_table = partial(_as_table, to_arrow_schema(schema))
         packs = self._grouped(self._rows, "pack")
         if not replies:
-            return packs.applyInArrow(lambda rows: as_table(function(_ordered(rows), [])), schema)
+            return _each(packs, lambda rows: function(_ordered(rows), []), schema)
 
         questions = range(len(replies))
 
-        def with_replies(rows: pa.Table, mail: pa.Table) -> pa.Table:
+        def with_replies(rows: pa.Table, mail: pa.Table) -> Iterable:
             sorted_mail = [mail.filter(pc.equal(mail["question"], number)) for number in questions]
-            return as_table(function(_ordered(rows), sorted_mail))
+            return function(_ordered(rows), sorted_mail)
 
         numbered = [reply.withColumn("question", F.lit(n)) for n, reply in enumerate(replies)]
         mail = reduce(lambda some, more: some.unionByName(more, True), numbered)
-        return packs.cogroup(self._grouped(mail, "pack")).applyInArrow(with_replies, schema)
+        return _each_with(packs, self._grouped(mail, "pack"), with_replies, schema)
 
-    def answer(
-        self, questions: DataFrame, function: Callable[[pa.Table], Iterable], schema: str
+    def enquire(
+        self, ask: PackFunction, enquiry: Enquiry, replies: Sequence[DataFrame] = ()
     ) -> DataFrame:
-        """Run `function` on all the questions that were sent to each bucket."""
-        as_table = partial(_as_table, to_arrow_schema(StructType.fromDDL(schema)))
-        buckets = self._grouped(questions, "bucket")
-        return buckets.applyInArrow(lambda mail: as_table(function(mail)), schema)
+        """The replies to each pack. `ask` returns ascending `short_keys` and the items' columns."""
+        to_buckets = f"pack int, bucket int, keys array<int>, {enquiry.items}"
+        to_packs = f"bucket int, pack int, {enquiry.answers}"
+        served = isqrt(self.count - 1) + 1
+
+        def ask_buckets(rows: pa.Table, mail: list[pa.Table]) -> list:
+            return _by_bucket(rows["pack"], *ask(rows, mail))
+
+        def ask_relays(rows: pa.Table, mail: list[pa.Table]) -> list:
+            keys, *columns = ask(rows, mail)
+            first_relay = rows["pack"][0].as_py() // served * served
+            return addressed(rows["pack"], first_relay + (keys >> 32) // served, keys, *columns)
+
+        def forward(mail: pa.Table) -> list:
+            return _by_bucket(mail["relay"], *enquiry.merge(mail))
+
+        def answer(mail: pa.Table) -> list:
+            return addressed(mail["bucket"], *enquiry.answer(mail))
+
+        def send_back(mail: pa.Table, answers: pa.Table) -> list:
+            return addressed(mail["relay"], *enquiry.spread(mail, answers))
+
+        def answered(questions: DataFrame) -> DataFrame:
+            return _each(self._grouped(questions, "bucket"), answer, to_packs.format(key="int"))
+
+        if not self.relayed:
+            return answered(self.apply(ask_buckets, to_buckets, replies))
+        to_relays = f"pack int, relay int, keys array<long>, {enquiry.items}"
+        relays = self._grouped(self.apply(ask_relays, to_relays, replies), "relay")
+        answers = self._grouped(answered(_each(relays, forward, to_buckets)), "pack")
+        return _each_with(relays, answers, send_back, to_packs.format(key="long"))
 
     def census(self, hashes_of: PackFunction, replies: Sequence[DataFrame] = ()) -> DataFrame:
         """Count hashes over the corpus. `hashes_of` yields a pack's hashes, in arrays.
@@ -84,19 +138,9 @@ class Packs:
             keys, seen = np.concatenate(parts, axis=1)
             order = np.argsort(keys, kind="stable")
             firsts = run_offsets(keys[order])[:-1]
-            keys, seen = keys[order[firsts]], np.add.reduceat(seen[order], firsts)
-            return addressed(rows["pack"], keys >> 32, keys.astype(np.int32), seen)
-
-        def tally(mail: pa.Table) -> list:
-            packs, keys, seen = opened(mail, "pack", "keys", "seen")
-            _, same = np.unique(keys, return_inverse=True)
-            totals = np.minimum(np.bincount(same, seen), 2**31 - 1).astype(np.int32)[same]
-            shared = totals > 1
-            return addressed(mail["bucket"], packs[shared], keys[shared], totals[shared])
+            return [keys[order[firsts]], np.add.reduceat(seen[order], firsts)]
 
-        counts = "keys array<int>, seen array<int>"
-        questions = self.apply(ask, f"pack int, bucket int, {counts}", replies)
-        return self.answer(questions, tally, f"bucket int, pack int, {counts}")
+        return self.enquire(ask, _Census(count), replies)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         return rows.repartitionById(self._tasks, F.col(number)).groupBy(number)
@@ -117,7 +161,8 @@ class Frequencies:
     @classmethod
     def from_reply(cls, reply: pa.Table, buckets: int) -> "Frequencies":
         senders, keys, counts = opened(reply, "bucket", "keys", "seen")
-        keys = senders.astype(np.int64) << 32 | keys.view(np.uint32)
+        if keys.dtype == np.int32:
+            keys = senders.astype(np.int64) << 32 | keys.view(np.uint32)
         return cls(np.append(keys, np.iinfo(np.int64).max), np.append(counts, 1), buckets)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
@@ -126,6 +171,41 @@ class Frequencies:
         return np.where(self.keys[at] == keys, self.counts[at], 1)
 
 
+@dataclass(frozen=True)
+class _Census:
+    """The `Enquiry` how often a key was seen. A key that was seen once gets no answer."""
+
+    buckets: int
+
+    items = "seen array<int>"
+    answers = "keys array<{key}>, seen array<int>"
+
+    def answer(self, questions: pa.Table) -> list:
+        packs, keys, seen = opened(questions, "pack", "keys", "seen")
+        _, totals, same = _summed(keys, seen)
+        return _shared(packs, keys, totals[same])
+
+    def merge(self, questions: pa.Table) -> list:
+        _, keys, seen = opened(questions, "pack", "keys", "seen")
+        return _summed(keys, seen)[:2]
+
+    def spread(self, questions: pa.Table, replies: pa.Table) -> list:
+        packs, keys = opened(questions, "pack", "keys")
+        totals = Frequencies.from_reply(replies, self.buckets).of(keys.view(np.uint64))
+        return _shared(packs, keys, totals)
+
+
+def _summed(keys: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys, their totals, and which of them each given key is."""
+    distinct, same = np.unique(keys, return_inverse=True)
+    return [distinct, np.minimum(np.bincount(same, seen), 2**31 - 1).astype(np.int32), same]
+
+
+def _shared(packs: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+    shared = totals > 1
+    return [packs[shared], keys[shared], totals[shared]]
+
+
 def text_size(docs: DataFrame, text: Column) -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
@@ -150,6 +230,27 @@ def opened(mail: pa.Table, sender: str, *names: str) -> list:
     return [senders, *(c.to_numpy() if pa.types.is_integer(c.type) else c for c in columns)]
 
 
+def _by_bucket(sender: pa.ChunkedArray, keys: np.ndarray, *columns: Sequence) -> list:
+    return addressed(sender, keys >> 32, keys.astype(np.int32), *columns)
+
+
+def _each(groups: GroupedData, function: Callable, schema: str | StructType) -> DataFrame:
+    as_table = _table_maker(schema)
+    return groups.applyInArrow(lambda rows: as_table(function(rows)), schema)
+
+
+def _each_with(
+    groups: GroupedData, others: GroupedData, function: Callable, schema: str | StructType
+) -> DataFrame:
+    as_table, pairs = _table_maker(schema), groups.cogroup(others)
+    return pairs.applyInArrow(lambda rows, more: as_table(function(rows, more)), schema)
+
+
+def _table_maker(schema: str | StructType) -> Callable[[Iterable], pa.Table]:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return partial(_as_table, to_arrow_schema(fields))
+
+
 def _ordered(pack: pa.Table) -> pa.Table:
     return pack.sort_by([("text", "ascending"), ("id", "ascending")])
 

@@ -98,3 +98,8 @@ def test_matches_do_not_cross_documents_and_other_columns_pass(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_search(spark, rows):
     assert found(spark, rows, 200) == unordered(brute_force(rows, 200))
+
+
+def test_equals_brute_force_when_many_packs_ask_through_relays(spark):
+    rows = patchwork(19, 150) + ODD_ROWS
+    assert found(spark, rows, 20, pack_bytes=700) == unordered(brute_force(rows, 20))
