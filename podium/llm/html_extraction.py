@@ -27,8 +27,12 @@ _AFTER_HEADLINE = 8.0
 # So many lines, such as a date and a byline, may stand between a headline and that paragraph.
 _BYLINES = 2
 
-# A line with more than this share of its text in links is a menu.
+# A box that opens with an advert's caption is that advert if it has no more lines than this.
+_ADVERT_LINES = 4
+
+# A line with more than this share of its text in links is a menu, unless it reads as a sentence.
 _MENU_LINKS = 0.7
+_SENTENCE_ENDS = (".", "!", "?", "。")
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -51,7 +55,7 @@ def with_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1
 def main_text(html: str, sigma: float = 1.0) -> str:
     lines, blocks = read_lines(html)
     unlinked = np.array([len(line.text) - line.linked for line in lines], float)
-    allowed = _outside_furniture(lines, blocks, unlinked)
+    allowed = _outside_furniture(lines, blocks, unlinked) & ~_under_captions(lines)
     menus = np.array([line.linked > _MENU_LINKS * len(line.text) for line in lines], bool)
     prose = unlinked * (allowed & ~menus)
     if not prose.any():
@@ -65,8 +69,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     content[ratios.argmax()] = True
 
     kept = _whole_region(lines, blocks, prose, content, ratios >= threshold) & allowed
-    headings = np.array([line.block.tag in HEADINGS for line in lines])
-    return " ".join(lines[at].text for at in np.flatnonzero(kept & (headings | ~menus)))
+    read = (at for at in np.flatnonzero(kept) if not menus[at] or _reads_as_text(lines[at]))
+    return " ".join(lines[at].text for at in read)
 
 
 def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -116,6 +120,50 @@ def _outside_furniture(lines: list[Line], blocks: list[Block], unlinked: np.ndar
     return ~_inside(others, len(lines)) & (headings | ~_inside(furniture, len(lines)))
 
 
+def _under_captions(lines: list[Line]) -> np.ndarray:
+    """The lines that the visible text calls comments or an advert, with those captions.
+
+    An advert fills the box that its caption opens. A thread is a series of boxes after its caption,
+    so a chapter of that name, which goes on in paragraphs or a plain list, is none.
+    """
+    under = np.zeros(len(lines), bool)
+    for at, line in enumerate(lines):
+        if under[at] or not (line.heads_advert or line.heads_comments):
+            continue
+        box = line.block
+        while box.end - box.first == 1 and box.parent:
+            box = box.parent
+        if line.heads_advert:
+            fills = box.first == at and not _may_be_article(box, lines)
+            under[at : box.end if fills else at + (line.block.tag not in HEADINGS)] = True
+        else:
+            later = (n for n in range(at + 1, box.end) if not _is_boxed(lines[n].block, box))
+            end = next(later, box.end)
+            under[at:end] = end > at + 1
+    return under
+
+
+def _may_be_article(box: Block, lines: list[Line]) -> bool:
+    if box.landmark or box.suggestive or box.tag == "body" or box.end - box.first > _ADVERT_LINES:
+        return True
+    return any(line.headline for line in lines[box.first : box.end])
+
+
+def _is_boxed(block: Block, outer: Block) -> bool:
+    """Whether a division, or a list item of several lines, lies around a block within `outer`."""
+    while block is not outer:
+        if block.tag not in TEXT_BLOCKS or (block.tag == "li" and block.end - block.first > 1):
+            return True
+        block = block.parent
+    return False
+
+
+def _reads_as_text(line: Line) -> bool:
+    """Whether a line of links is a heading, or a paragraph with words of its own or a full stop."""
+    is_sentence = line.linked < len(line.text) or line.text.endswith(_SENTENCE_ENDS)
+    return line.block.tag in HEADINGS or (line.block.tag == "p" and is_sentence)
+
+
 def _announced(lines: list[Line], blocks: list[Block], prose: np.ndarray) -> np.ndarray:
     """The weight of each line, given where the markup says that the content is."""
     body_text = (prose > 0) & [line.block.tag not in HEADINGS for line in lines]
@@ -145,7 +193,8 @@ def _whole_region(
         votes[home] *= _AFTER_HEADLINE
     best = max(votes, key=votes.get)
     if article := _enclosing_article(best):
-        return _inside([article], len(lines))
+        inside = _inside([article], len(lines))
+        return inside if inside[headlines].any() else _with_headline(inside, headlines)
 
     def continues(block: Block) -> bool:
         span = slice(block.first, block.end)
@@ -155,15 +204,25 @@ def _whole_region(
     parts = {block for block in blocks if block.kind == best.kind and continues(block)}
     if best.tag == "section" and best.parent.tag != "body":
         parts.add(best.parent)
+    # Under one headline in a landmark, a lead and a body may stand in boxes of different kinds.
+    if best.parent and best.parent.landmark and any(homes[at] is best.parent for at in headlines):
+        paragraphs = (at for at in np.flatnonzero(content & dense) if lines[at].block.tag == "p")
+        parts |= {homes[at] for at in paragraphs if homes[at].parent is best.parent}
     own, inside = np.array([home in parts for home in homes]), _inside(parts, len(lines))
     sure = inside & content & (dense | (own & [line.block.tag == "p" for line in lines]))
     # Where no element marks the edges, the clusters alone do.
     unmarked = best.tag in ("html", "body") and sure[own].any()
     ends = np.flatnonzero(own & sure if unmarked else own | sure)
     inside[: ends[0]] = inside[ends[-1] + 1 :] = False
-    before = [at for at in headlines if ends[0] - _BYLINES - 1 <= at < ends[0]]
-    inside[before[-1:]] = True
-    return inside
+    return _with_headline(inside, headlines)
+
+
+def _with_headline(region: np.ndarray, headlines: list[int]) -> np.ndarray:
+    """A region and the headline that stands just before it, if one does."""
+    first, widened = region.argmax(), region.copy()
+    before = [at for at in headlines if first - _BYLINES - 1 <= at < first]
+    widened[before[-1:]] = True
+    return widened
 
 
 def _enclosing_article(block: Block | None) -> Block | None:

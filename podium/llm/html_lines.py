@@ -43,6 +43,14 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 # A class or id that is made of only these words commonly names the article.
 _CONTENT_WORDS = frozenset("main article post entry story content body text".split())
 
+# Captions that commonly stand over readers' comments and over adverts.
+_COMMENTS_CAPTION = re.compile(
+    r"(\d+ |all |top |user |readers?'? )?(comments?|replies|responses)( \(?\d+\)?)?:?"
+    r"|(leave|add|post) a (comment|reply):?|join the (discussion|conversation)",
+    re.IGNORECASE,
+)
+_ADVERT_CAPTION = re.compile(r"advertisements?:?|sponsored( content| links)?:?", re.IGNORECASE)
+
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAMES = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -87,6 +95,14 @@ class Line:
     block: Block
     headline: bool
 
+    @property
+    def heads_comments(self) -> bool:
+        return not self.headline and bool(_COMMENTS_CAPTION.fullmatch(self.text))
+
+    @property
+    def heads_advert(self) -> bool:
+        return not self.headline and bool(_ADVERT_CAPTION.fullmatch(self.text))
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The visible lines and the blocks of a page, both in page order. Any string can be read."""
@@ -103,6 +119,7 @@ class _LineReader(HTMLParser):
         self.lines, self.blocks = [], [self._block]
         self._open: list[tuple[str, bool]] = []
         self._open_counts, self._title = Counter(), ""
+        self._anchor_is_link = self._article_has_begun = False
         self._parts, self._linked, self._tags, self._unread = [], 0, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,7 +144,7 @@ class _LineReader(HTMLParser):
             self._title = " ".join(data.split())
         if not self._unread:
             self._parts.append(data)
-            if self._open_counts["a"]:
+            if self._open_counts["a"] and self._anchor_is_link:
                 self._linked += len(" ".join(data.split())) + 1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -144,16 +161,19 @@ class _LineReader(HTMLParser):
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         names, unread = [], tag in _UNREAD
         if attributes and tag not in ("html", "body"):
-            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
             spelt = _STATE_NAMES.sub("", " ".join(attributes.get(name, "") for name in naming))
             names = [set(map(str.lower, _NAME_WORDS.findall(name))) for name in spelt.split()]
             unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unread |= bool(_INVISIBLE.search(attributes.get("style", "")))
         words = set().union(*names)
-        furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+        comments = not words.isdisjoint(_COMMENT_WORDS) or self._is_remark(tag, attributes)
+        furniture = comments or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+        if tag == "a":
+            self._anchor_is_link = "href" in attributes or not attributes.keys() & {"name", "id"}
         if tag in _BLOCKS:
             block = Block(tag, attributes.get("class", ""), self._block, len(self.lines))
-            block.furniture, block.comments = furniture, not words.isdisjoint(_COMMENT_WORDS)
+            block.furniture, block.comments = furniture, comments
             role = attributes.get("role") or attributes.get("itemprop") or tag
             block.landmark = role in ("main", "article", "articleBody")
             block.in_landmark = self._block.landmark or self._block.in_landmark
@@ -166,6 +186,12 @@ class _LineReader(HTMLParser):
         self._open_counts[tag] += 1
         self._unread += unread
 
+    def _is_remark(self, tag: str, attributes: dict[str, str]) -> bool:
+        """HTML's own way to mark a comment is an article after the text of another, inside it."""
+        if tag == "article" and self._article_has_begun:
+            return True
+        return bool(_COMMENTS_CAPTION.fullmatch(attributes.get("aria-label", "")))
+
     def _close_through(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -176,6 +202,7 @@ class _LineReader(HTMLParser):
                 self._end_line()
                 self._block.end = len(self.lines)
                 self._block = self._block.parent
+        self._article_has_begun &= self._open_counts["article"] > 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -183,4 +210,6 @@ class _LineReader(HTMLParser):
             headline, linked = titular or self._block.tag == "h1", min(self._linked, len(text))
             self.lines.append(Line(text, linked, self._tags, self._block, headline))
             self._tags = 0
+            if self._block.tag == "p" and self._open_counts["article"]:
+                self._article_has_begun |= not self._open_counts["header"]
         self._parts, self._linked = [], 0

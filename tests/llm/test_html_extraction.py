@@ -40,6 +40,19 @@ LAYOUTS = {
         <h1>Flood</h1>{BODY}<div>Print</div></div><div class="box"><p>Imprint</p></div>""",
     "split": f"""<form><h1>Flood</h1><div class="t"><p>{ONE}</p><h2>Later</h2></div><div>{PITCH}
         </div><div class="t"><p>Short.</p><p>{TWO}</p><p>End.</p></div>{MENU}</form>""",
+    "thread inside": f"<div><h1>Flood</h1>{BODY}<h3>12 Comments</h3>{REMARK * 12}</div>",
+    "thread beside": f"""<div><h2>Flood</h2>{BODY}</div><div><h3>Leave a reply</h3>
+        <ol>{f"<li><b>reader</b><p>{PITCH * 9}</p>" * 3}</ol></div>""",
+    "inner articles": f"""<article><h1>Flood</h1>{BODY}
+        {f"<article>{REMARK}</article>" * 9}</article>""",
+    "labelled": f"""<article><h1>Flood</h1>{BODY}<div aria-label="Comments">{REMARK}</div>
+        <div itemprop="comment">{REMARK}</div></article>""",
+    "captioned advert": f"""<article><p>Advertisement</p><h1>Flood</h1>
+        <div><span>Sponsored</span><p>{PITCH}</p></div>{BODY}</article>""",
+    "open anchor": f"{MENU}<div><a name=top><h1>Flood</h1>{BODY}</div>",
+    "lead and body": f"""<main><h1>Flood</h1><div class="a"><p>{ONE}</p></div><div class="b">
+        <h2>Later</h2><p>Short.</p><p>{TWO}</p><p>End.</p></div><div>{MENU}</div></main>""",
+    "doubled article": f"<article><h1>Flood</h1><article>{BODY}</article></article>",
 }
 
 
@@ -58,8 +71,10 @@ def test_the_article_is_found_whole_in_any_layout(layout):
         (f"<nav>{MENU}</nav><footer>{PITCH}</footer>", ""),
         ("<![odd[x]]><p>a&#" + "9" * 5000 + ";", "a�"),
         ("<div>" * 5000 + "deep", "deep"),
+        (f"<article><p>{ONE}<p><a href=x>See why.</a><p><a href=y>More", f"{ONE} See why."),
+        (f"<article><h2>Comments</h2><p>{ONE}<ul><li>a<li>b</ul></article>", f"Comments {ONE} a b"),
     ],
-    ids=["markup", "short", "flat", "bare", "no article", "broken", "nested"],
+    ids=["markup", "short", "flat", "bare", "no article", "broken", "nested", "links", "chapter"],
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
