@@ -73,7 +73,7 @@ def test_equals_brute_force_across_small_shards(spark, percent, width, shard_siz
     assert unordered(found.drop("text").collect()) == unordered(expected)
 
 
-def test_equals_brute_force_when_many_packs_ask_through_relays(spark):
+def test_equals_brute_force_when_many_packs_ask_through_relays(spark, relays):
     rows = families(80)
     found = with_jaccard_groups(documents(spark, rows), pack_bytes=2000).drop("text")
     assert unordered(found.collect()) == unordered(row[:3] for row in brute_force(rows, 80, 5))

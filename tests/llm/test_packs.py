@@ -30,7 +30,7 @@ def packed(spark, pack_bytes):
     return Packs(rows, F.col("id"), PACKS * pack_bytes, pack_bytes)
 
 
-@pytest.mark.parametrize("pack_bytes, relayed", [(50_000, False), (1000, True)])
+@pytest.mark.parametrize("pack_bytes, relayed", [(50_000, False), (500, True)])
 def test_every_pack_learns_the_counts_of_the_whole_corpus(spark, counting, pack_bytes, relayed):
     (hashes, counts), packs = counting, packed(spark, pack_bytes)
     assert (packs.count, packs.relayed) == (PACKS, relayed)
@@ -44,10 +44,10 @@ def test_relays_leave_a_pack_the_square_root_of_its_correspondents(spark, counti
         replies = packed(spark, pack_bytes).census(counting[0])
         return replies.groupBy("pack").count().agg(F.max("count")).first()[0]
 
-    assert (most_rows(50_000), most_rows(1000)) == (PACKS, 7)
+    assert (most_rows(50_000), most_rows(500)) == (PACKS, 7)
 
 
 def test_a_relay_reads_its_questions_twice_from_one_shuffle(spark, counting):
-    replies = packed(spark, 1000).census(counting[0])
+    replies = packed(spark, 500).census(counting[0])
     replies.collect()
     assert "ReusedExchange" in plan_of(replies)

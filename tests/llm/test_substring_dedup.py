@@ -44,16 +44,18 @@ def test_equals_brute_force_with_crowded_minimisers_and_odd_rows(spark, width):
     assert found(spark, rows, width, pack_bytes=6000) == unordered(brute_force(rows, width))
 
 
-def test_equals_brute_force_when_many_packs_ask_through_relays(spark):
+def test_equals_brute_force_when_many_packs_ask_through_relays(spark, relays):
     rows = patchwork(18, 150) + ODD_ROWS
     assert found(spark, rows, 6, pack_bytes=700) == unordered(brute_force(rows, 6))
 
 
-@pytest.mark.parametrize("pack_bytes", [3000, 1500], ids=["direct", "relayed"])
-def test_steps_agree_when_each_computes_its_packs_anew(spark, pack_bytes):
+@pytest.mark.parametrize("relayed", [False, True])
+def test_steps_agree_when_each_computes_its_packs_anew(spark, request, relayed):
+    if relayed:
+        request.getfixturevalue("relays")
     rows = patchwork(16, 60)
     with temporary_settings(spark, {"spark.sql.exchange.reuse": "false"}):
-        assert found(spark, rows, 6, pack_bytes=pack_bytes) == unordered(brute_force(rows, 6))
+        assert found(spark, rows, 6, pack_bytes=1500) == unordered(brute_force(rows, 6))
 
 
 def test_heaps_of_equal_rows_get_the_result_of_their_stand_ins(spark):

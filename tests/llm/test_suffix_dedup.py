@@ -100,6 +100,6 @@ def test_nothing_to_search(spark, rows):
     assert found(spark, rows, 200) == unordered(brute_force(rows, 200))
 
 
-def test_equals_brute_force_when_many_packs_ask_through_relays(spark):
+def test_equals_brute_force_when_many_packs_ask_through_relays(spark, relays):
     rows = patchwork(19, 150) + ODD_ROWS
     assert found(spark, rows, 20, pack_bytes=700) == unordered(brute_force(rows, 20))
