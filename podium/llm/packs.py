@@ -34,7 +34,8 @@ _SMALLEST_PACK_BYTES = 64 << 10
 # A task works off its packs one after the other, up to this much text.
 _TASK_BYTES = 256 << 20
 
-# Relays cost two more shuffles, which pay once a pack has fewer bytes than this for each bucket.
+# Relays are used once a pack has fewer bytes than this for each bucket. From there on their two
+# further shuffles add few bytes, and save most of the rows.
 _PACK_BYTES_PER_BUCKET = 16
 
 # A function of a pack's rows and of the replies to that pack, one table per earlier question.
