@@ -6,17 +6,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import bpe, warc
+from podium.llm import bpe, merkle, warc
 from podium.llm.decontamination import with_contamination
 from podium.llm.html_extraction import with_main_text
 from podium.llm.jaccard_join import with_jaccard_groups
 from podium.llm.language_id import fit_language_model, with_languages
+from podium.llm.lexical_search import ranked_search
 from podium.llm.substring_dedup import remove_repeated_passages
 from podium.llm.suffix_dedup import remove_repeated_bytes
+from podium.llm.token_counts import TokenizerFile, with_token_counts
 from podium.operators.execution import scratch_folder
 from podium.sources.tables import read_table
 
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+_WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -102,3 +105,32 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, source, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
     )
+
+
+def token_counts(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """The size of every document in bytes and in word-level tokens, and whether it is too long."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    docs = read_table(spark, source, "documents")
+    counted = with_token_counts(docs, TokenizerFile.read(folder / _WORD_TOKENIZER))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {limit} AS over_limit")
+
+
+def manifest_check(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Make the manifest of a corpus, and check every row of a supposed copy against it."""
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return merkle.verify(copy, merkle.build_manifest(docs)).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
+def best_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search(*(read_table(spark, source, name) for name in ("documents", "benchmark")))

@@ -8,14 +8,18 @@ from zlib import crc32
 import pyarrow.parquet as pq
 import pytest
 
-from podium.llm import queries
-from tests.helpers import assert_rows, rows_of
+from podium.llm import duckdb_sql, queries
+from podium.llm.merkle import LEAF_FIELDS
+from podium.sources.tables import read_table
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 from tests.llm import (
     test_bpe,
     test_decontamination,
     test_jaccard_join,
+    test_merkle,
     test_substring_dedup,
     test_suffix_dedup,
+    test_token_counts,
 )
 
 
@@ -91,3 +95,25 @@ def test_repeated_passages(spark, sample, docs):
     found = test_substring_dedup.brute_force(docs, 50)
     expected = [(*counts, digest(b" ".join(kept))) for *counts, kept in found]
     assert_rows(queries.repeated_passages(spark, sample), expected)
+
+
+def test_token_counts_of_documents(spark, sample, docs):
+    count = test_token_counts.library_count("word_bpe_49k.json")
+    counted = ((doc_id, len(text.encode()), count(text)) for doc_id, text in docs)
+    assert_rows(queries.token_counts(spark, sample), [(*row, row[2] > 2048) for row in counted])
+
+
+def test_manifest_check(spark, sample):
+    root, places = test_merkle.brute_force(read(sample, "documents", *LEAF_FIELDS), 16)
+    table = read_table(spark, sample, "documents")
+    assert_rows(
+        queries.manifest_check(table, table),
+        [
+            (row[0], leaf, subroot, root, digest("".join(map("".join, proof))), root, True)
+            for row, _, leaf, subroot, proof in places
+        ],
+    )
+
+
+def test_best_matches(spark, sample):
+    assert_matches_sql(queries.best_matches(spark, sample), sample, duckdb_sql.BEST_MATCHES_SQL)
