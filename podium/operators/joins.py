@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podium.operators.execution import staged
 
 _TILES_PER_TASK = 16
+_MAX_BROADCAST_BYTES = 128 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +24,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table of strings and numbers, and hint a broadcast if it is at most this large.
+
+    This is for joins that would otherwise shuffle all text, which is worth more than Spark's own
+    threshold. A larger table is returned as it is, and is joined by a shuffle.
+    """
+    strings = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{32 + 8 * len(table.columns)}L", *strings])
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact quantiles within groups of any size, without sorting the groups."""
+"""Exact quantiles and distances within groups of any size, without sorting the groups."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,6 +11,7 @@ from podium.operators.totals import aggregate
 # Bands rise with the value, 128 to each power of two, so that one band holds fewer than
 # 100,000 different 32-bit floats.
 _BAND = "IF({0} = 0, 0, int(sign({0})) * floor((least(log2(abs({0})), 1024) + 1100) * 128))"
+_BAND_OF_NAN = 1 << 30
 
 
 def exact_quantiles(
@@ -49,3 +50,34 @@ def exact_quantiles(
 
     measures = (quantile(name, position) for name, position in positions.items())
     return aggregate(values, [*group, "row_count"], *measures)
+
+
+def distribution_distances(
+    rows: DataFrame, group: Sequence[str], value: str, in_first: str
+) -> DataFrame:
+    """Per group, the largest `distance` between two samples' shares of values up to any bound.
+
+    `in_first` tells the samples apart, and a group that lacks one has no row. A first pass counts
+    both in narrow bands. That gives the distance at every band's end, and the most that it can be
+    within the band. A second pass orders the values of only those bands that may hold the largest.
+    """
+    partition = f"PARTITION BY {', '.join(group)}"
+    band = f"IF(isnan({value}), {_BAND_OF_NAN}, {_BAND.format(value)}) AS band"
+    banded = rows.where(f"{value} IS NOT NULL").selectExpr(*group, value, in_first, band)
+    counts = f"count_if({in_first}) AS a", f"count_if(NOT {in_first}) AS b"
+
+    def lead(a: str, b: str) -> str:
+        return f"(try_divide(before_a + {a}, all_a) - try_divide(before_b + {b}, all_b))"
+
+    bands = aggregate(banded, [*group, "band"], *counts).selectExpr(
+        "*",
+        *(f"sum({n}) OVER ({partition} ORDER BY band) - {n} AS before_{n}" for n in "ab"),
+        *(f"sum({n}) OVER ({partition}) AS all_{n}" for n in "ab"),
+    )
+    bands = bands.selectExpr("*", f"max(abs({lead('a', 'b')})) OVER ({partition}) AS reached")
+    contested = bands.where(f"greatest({lead('a', '0')}, -{lead('0', 'b')}) >= reached")
+    near = lookup(banded, staged(contested.drop("a", "b", "reached"), "bands"), [*group, "band"])
+    values = aggregate(near, near.drop(in_first).columns, *counts)
+    so_far = (f"sum({n}) OVER ({partition}, band ORDER BY {value})" for n in "ab")
+    gaps = values.selectExpr(*group, f"abs({lead(*so_far)}) AS gap")
+    return aggregate(gaps, group, "max(gap) AS distance")
