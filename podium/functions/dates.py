@@ -1,5 +1,20 @@
 """Reading the day on which a speech was given."""
 
+import re
+from collections.abc import Sequence
+
+# The usual ways to write a day: international, American, British and central European.
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy")
+
+# What each field of a date format matches.
+_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+}
+
 
 def spoken_day(column: str, pattern: str | None = None) -> str:
     """The day that a delivered date stands for, or null if it names no real day.
@@ -16,3 +31,25 @@ def spoken_day(column: str, pattern: str | None = None) -> str:
         f"CASE WHEN {text} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' "
         f"THEN try_cast(substr({text}, 1, 10) AS DATE) END"
     )
+
+
+def leading_day(column: str, date_format: str) -> str:
+    """The real day with which a value starts in a format, or else null. The rest is ignored.
+
+    A format has the year as `yyyy`, the month as `MM` and the day as `dd`, between any signs that
+    are no letters. `M` and `d` also take a single digit.
+    """
+    parts = re.findall("y+|M+|d+|[A-Za-z]+|[^A-Za-z]", date_format)
+    fields = [part[0] for part in parts if part in _FIELDS]
+    if sorted(fields) != sorted("yMd") or sum(map(str.isalpha, parts)) != len(fields):
+        raise ValueError(f"A date format has the fields yyyy, MM or M, and dd or d: {date_format}")
+    shape = "".join(f"({_FIELDS[p]})" if p in _FIELDS else rf"\x{{{ord(p):x}}}" for p in parts)
+    start = f"regexp_extract(CAST({column} AS STRING), r'^{shape}', 0)"
+    reordered = "-".join(f"${fields.index(field) + 1}" for field in "yMd")
+    return f"try_cast(regexp_replace({start}, r'^{shape}', '{reordered}') AS DATE)"
+
+
+def day_in_own_format(column: str, format_column: str, date_formats: Sequence[str]) -> str:
+    """The `leading_day` of each row in that one of the formats which the row names."""
+    cases = (f"WHEN {each!r} THEN {leading_day(column, each)}" for each in date_formats)
+    return f"CASE {format_column} {' '.join(cases)} END"

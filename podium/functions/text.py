@@ -1,14 +1,20 @@
 """Expressions over the text of a speech."""
 
 
-def distinct_words(column: str) -> str:
-    """The different words of a whole text: runs of letters, each lower-cased by itself.
+def lower_case(text: str) -> str:
+    """Lowering under the UNICODE collation keeps the machine's locale out of the result."""
+    return f"lower({text} COLLATE UNICODE) COLLATE UTF8_BINARY"
+
 
-    Lowering under the UNICODE collation keeps the machine's locale out of the result.
-    """
+def words(column: str) -> str:
+    """The words of a whole text, with repeats: runs of letters, each lower-cased by itself."""
     runs = rf"regexp_extract_all(coalesce({column}, ''), r'\p{{L}}+', 0)"
-    lowered = f"lower(array_join({runs}, ' ') COLLATE UNICODE) COLLATE UTF8_BINARY"
-    return f"array_remove(array_distinct(split({lowered}, ' ')), '')"
+    lowered = lower_case(f"array_join({runs}, ' ')")
+    return f"array_remove(split({lowered}, ' '), '')"
+
+
+def distinct_words(column: str) -> str:
+    return f"array_distinct({words(column)})"
 
 
 def fingerprint(column: str) -> str:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.sources.archive import FILE_ID, unpacked
-from podium.sources.csv_files import CsvFormat
+from podium.sources.csv_files import PLAIN_CSV
 from podium.sources.files import check_files
 from podium.sources.rds_files import RdsFormat
 
 
 def check_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Each archived CSV file's status: 'empty', 'unreadable', 'missing_columns' or 'ok'."""
-    return _by_file_id(check_files(spark, unpacked(spark, source, "csv_files"), CsvFormat()))
+    return _by_file_id(check_files(spark, unpacked(spark, source, "csv_files"), PLAIN_CSV))
 
 
 def check_rds_files(spark: SparkSession, source: str) -> DataFrame:

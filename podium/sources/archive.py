@@ -11,7 +11,11 @@ from podium.sources.tables import read_table
 
 ARCHIVE_SCHEMA = "file_id bigint, file_name string, content binary"
 
-# Recovers the id from the name that `unpack` gave a file.
+# The name that `unpack` gives a file, and how to recover the id from it.
+UNPACKED_NAME = (
+    "format_string('%019d_%s', file_id, "
+    "right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '-'), 200))"
+)
 FILE_ID = "CAST(substring_index(file_name, '_', 1) AS BIGINT) AS file_id"
 
 
@@ -31,8 +35,7 @@ def unpack(archive: DataFrame, folder: str) -> None:
                 target.put(name.as_py(), content.as_py())
             yield batch.select(["name"])
 
-    harmless = "right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '-'), 200)"
-    named = archive.selectExpr(f"format_string('%019d_%s', file_id, {harmless}) AS name", "content")
+    named = archive.selectExpr(f"{UNPACKED_NAME} AS name", "content")
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 

@@ -5,12 +5,21 @@ file. A first pass therefore records, for each piece, whether it ends inside quo
 outside them and if it starts inside them. Chaining those answers tells every piece its true
 state, and all pieces are then read in parallel (Ge et al., "Speculative Distributed CSV Data
 Parsing for Big Data Analytics", SIGMOD 2019, describe this two-pass scheme).
+
+A compressed file cannot be entered in the middle. One task unpacks it as a stream, a batch of
+records at a time, and the checksum at its end decides whether any of those records count.
 """
 
+import bz2
 import csv
+import gzip
+import io
+import lzma
 import re
+import sys
+import zlib
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice, zip_longest
 from typing import BinaryIO
@@ -45,7 +54,12 @@ MISSING_VALUE_MARKERS = (
     "-1.#QNAN",
 )
 
+# How to unpack a file, by the ending of its name.
+_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open}
+_COMPRESSED_NAME = f"(?i)[.]({'|'.join(_DECOMPRESSORS)})$"
+
 _RECORDS_PER_BATCH = 10_000
+_CHARS_PER_BATCH = 16 << 20
 _LONGEST_CELL = 2**31 - 1
 
 # Text that ends outside quotes. A quote opens a quoted cell only at the start of a cell.
@@ -58,10 +72,17 @@ _LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 
 @dataclass(frozen=True)
 class CsvFormat(FileFormat):
-    """Files above `piece_bytes` are split. Cells that equal a marker are read as null."""
+    """Plain files above `piece_bytes` are split. Cells that equal a marker are read as null.
+
+    With `decompress`, files whose names end in .gz, .bz2 or .xz are unpacked as they are read.
+    """
 
     missing_markers: tuple[str, ...] = MISSING_VALUE_MARKERS
     piece_bytes: int = 32 << 20
+    decompress: bool = True
+
+    def is_compressed(self) -> str:
+        return f"file_name RLIKE '{_COMPRESSED_NAME}'" if self.decompress else "false"
 
     def cell(self, column: str) -> str:
         markers = ", ".join(map(repr, self.missing_markers))
@@ -81,16 +102,11 @@ class CsvFormat(FileFormat):
         return _chain_states(pieces.mapInArrow(probe, f"{pieces.schema.toDDL()}, ends array<int>"))
 
     def decode(self, stream: BinaryIO, piece: dict) -> Iterator[Sequence[pa.Array]]:
-        csv.field_size_limit(_LONGEST_CELL)
-        start, stop = self._byte_range(piece)
         try:
-            header = next(_records(stream, 0, piece["size"], in_quotes=False), None)
-            if header is None:
+            records = self.records(stream, piece)
+            if (header := next(records, None)) is None:
                 raise RefusedFile("empty")
-            body = stream.tell()
-            in_quotes = start > body and piece["in_quotes"]
-            records = _records(stream, max(start, body), stop, in_quotes)
-            while batch := list(islice(records, _RECORDS_PER_BATCH)):
+            while batch := _next_batch(records):
                 columns = list(zip_longest(header, *batch))
                 if len(columns) > len(header):
                     raise csv.Error("a record has more cells than the header")
@@ -100,11 +116,21 @@ class CsvFormat(FileFormat):
             raise RefusedFile("unreadable", str(error)) from error
         require_columns(header)
 
+    def records(self, stream: BinaryIO, piece: dict) -> Iterator[list[str]]:
+        """The file's header, and then the records that begin in a piece."""
+        csv.field_size_limit(_LONGEST_CELL)
+        if decompressor := self._decompressor(piece):
+            yield from _unpacked_records(decompressor(stream))
+            return
+        yield from islice(_records(stream, 0, piece["size"], in_quotes=False), 1)
+        (start, stop), body = self._byte_range(piece), stream.tell()
+        yield from _records(stream, max(start, body), stop, start > body and piece["in_quotes"])
+
     def end_states(self, stream: BinaryIO, piece: dict) -> list[int]:
         """1 if the piece's lines end inside quotes, had they begun outside and inside them."""
         start, stop = self._byte_range(piece)
         lines = b""
-        if stop < piece["size"]:
+        if stop < piece["size"] and not self._decompressor(piece):
             end = _seek_line(stream, stop)
             lines = stream.read(end - _seek_line(stream, start))
         return [int(not _QUOTES_CLOSED.fullmatch(opening + lines)) for opening in (b"", b'"')]
@@ -113,6 +139,36 @@ class CsvFormat(FileFormat):
         start = piece["index"] * self.piece_bytes
         return start, min(start + self.piece_bytes, piece["size"])
 
+    def _decompressor(self, piece: dict) -> Callable[[BinaryIO], BinaryIO] | None:
+        ending = self.decompress and re.search(_COMPRESSED_NAME, piece.get("file_name", ""))
+        return _DECOMPRESSORS[ending[1].lower()] if ending else None
+
+
+# For files whose names say nothing about them, as in a table of archived files.
+PLAIN_CSV = CsvFormat(decompress=False)
+
+
+def _next_batch(records: Iterator[list[str]]) -> list[list[str]]:
+    batch, chars = [], 0
+    for record in islice(records, _RECORDS_PER_BATCH):
+        batch.append(record)
+        if (chars := chars + sum(map(len, record))) > _CHARS_PER_BATCH:
+            break
+    return batch
+
+
+def _unpacked_records(unpacked: BinaryIO) -> Iterator[list[str]]:
+    """Damage refuses the file, but a fault of the storage fails the task, which is retried."""
+    try:
+        yield from _records(io.BufferedReader(unpacked, 1 << 16), 0, sys.maxsize, in_quotes=False)
+    except (EOFError, gzip.BadGzipFile, zlib.error, lzma.LZMAError) as error:
+        raise RefusedFile("unreadable", str(error)) from error
+    except OSError as error:
+        # bz2 has no exception of its own.
+        if str(error) != "Invalid data stream":
+            raise
+        raise RefusedFile("unreadable", str(error)) from error
+
 
 def _chain_states(probed: DataFrame) -> DataFrame:
     """Derive each piece's starting state from the end states of the pieces before it.
@@ -146,7 +202,7 @@ def _records(stream: BinaryIO, start: int, stop: int, in_quotes: bool) -> Iterat
     if position >= stop:
         return
 
-    hidden = 0
+    hidden, record_start = 0, position
 
     def lines() -> Iterator[str]:
         nonlocal position, hidden
@@ -154,12 +210,16 @@ def _records(stream: BinaryIO, start: int, stop: int, in_quotes: bool) -> Iterat
             text, count = _LONE_CR.subn(_HIDDEN_CR, line.decode())
             position, hidden = position + len(line), hidden + count
             yield text
-        raise csv.Error("the file ends inside a quoted cell")
+        if position > record_start:
+            raise csv.Error("the file ends inside a quoted cell")
 
     reader = csv.reader(chain(['"'] if in_quotes else [], lines()))
     if in_quotes:
         next(reader)
     while position < stop:
-        if record := next(reader):
+        record_start = position
+        if (record := next(reader, None)) is None:
+            return
+        if record:
             yield [cell.replace(_HIDDEN_CR, "\r") for cell in record] if hidden else record
             hidden = 0

@@ -30,6 +30,7 @@ ROWS_PER_PIECE = 1 << 31
 
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 16 << 20, 128 << 20
 _BYTES_TO_OPEN = 128 << 10
+_USUAL_COMPRESSION = 4
 
 _LISTED = pa.schema({"file_name": pa.string(), "size": pa.int64()})
 
@@ -78,6 +79,10 @@ class FileFormat(ABC):
         """The expression that gives a decoded cell its value."""
         return column
 
+    def is_compressed(self) -> str:
+        """The expression that says whether a listed file can only be read from its start."""
+        return "false"
+
 
 def check_files(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """One row per file: `file_name`, `status`, the `detail` of a refusal, and `row_count`."""
@@ -136,12 +141,14 @@ def require_columns(names: Sequence[str | None]) -> None:
 
 def _pieces(folder: TaskFolder, listing: DataFrame, file_format: FileFormat) -> DataFrame:
     """The pieces of the files, spread over tasks. `piece` counts overall, `index` per file."""
-    last_index = f"int(greatest(size - 1, 0) DIV {file_format.piece_bytes})"
+    compressed = file_format.is_compressed()
+    last_index = f"IF({compressed}, 0, int(greatest(size - 1, 0) DIV {file_format.piece_bytes}))"
     pieces = listing.selectExpr("*", f"explode(sequence(0, {last_index})) AS index").selectExpr(
         "*", "spark_partition_id() AS lane", f"monotonically_increasing_id() % {2**33} AS piece"
     )
     pieces = checkpointed(pieces)
-    cost = f"sum(least(size, {file_format.piece_bytes}) + {_BYTES_TO_OPEN}) AS work"
+    size = f"IF({compressed}, {_USUAL_COMPRESSION} * size, least(size, {file_format.piece_bytes}))"
+    cost = f"sum({size} + {_BYTES_TO_OPEN}) AS work"
     lanes = aggregate(pieces, ["lane"], "count(*) AS pieces", cost, "max(index) AS cuts").collect()
     counts = [0] * (1 + max((lane.lane for lane in lanes), default=0))
     for lane in lanes:
