@@ -1,20 +1,32 @@
-"""Adding a delivery to an existing warehouse without rewriting what is there."""
+"""Adding to an existing warehouse without rewriting what is there.
 
+A batch is committed whole if it keeps the warehouse's keys and required columns, and otherwise
+refused whole with `BatchRefused`.
+"""
+
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from podium.operators.execution import run_together
 from podium.operators.totals import aggregate, content_digest
 from podium.plans.dimensions import Dimensions
-from podium.plans.intake import REJECTED_ROWS, Intake
-from podium.plans.variants import AS_IS, Variant
+from podium.plans.enforcement import Counts, require_sound
+from podium.plans.intake import FULL_LOAD, INBOX, Intake
+from podium.plans.variants import AS_IS, Variant, claim_variant
+from podium.schema import SPEECH, TABLES
 from podium.sources.store import TableStore
 from podium.warehouse import SPEECH_COLUMNS, Warehouse, copy_warehouse
 
 
 class Receipt(NamedTuple):
-    """What an append did. A new speech's id is its `row_id` plus `id_offset`."""
+    """What an append did. A new speech's id is its `row_id` plus `id_offset`.
+
+    `checked` has the counts of the check that the new rows passed.
+    """
 
     speeches_inserted: int
     rows_skipped: int
@@ -22,6 +34,7 @@ class Receipt(NamedTuple):
     first_speech_id: int
     first_politician_id: int
     last_speech_id: int = 2**63 - 1
+    checked: Counts | None = None
 
 
 def claim_name(store: TableStore, kind: str, name: str | None, *tables: DataFrame) -> str:
@@ -29,6 +42,8 @@ def claim_name(store: TableStore, kind: str, name: str | None, *tables: DataFram
 
     A name that the store has seen with other rows is refused.
     """
+    if name in (FULL_LOAD, INBOX):
+        raise ValueError(f"The name {name} is reserved")
     digest = content_digest(*tables)
     if name and store.marks.setdefault(f"content:{kind}:{name}", digest) != digest:
         raise ValueError(f"{store.root} already took other rows under the name {name}")
@@ -36,17 +51,17 @@ def claim_name(store: TableStore, kind: str, name: str | None, *tables: DataFram
 
 
 def append(
-    delivery: DataFrame, store: TableStore, variant: Variant, name: str | None = None
+    delivery: DataFrame, store: TableStore, variant: Variant | None = None, name: str | None = None
 ) -> Receipt:
     """Add a delivery once, reusing the parties, politicians and days that are known.
 
     The receipt is published together with the rows, under the delivery's name, by default a
     digest of its content. Appending the same delivery again only returns the receipt. Skipped
-    rows go to the table `rejected_rows_<name>`.
+    rows go to the table `rejected_rows_<name>`. The variant is by default the warehouse's own.
     """
     store.refresh()
     name = claim_name(store, "delivery", name, delivery)
-    mark = f"delivery:{name}"
+    variant, mark = claim_variant(store, variant, name), f"delivery:{name}"
     if mark in store.marks:
         return Receipt(**store.marks[mark])
 
@@ -56,22 +71,46 @@ def append(
         lambda: Dimensions(store),
         lambda: _require_unique_row_ids(delivery),
     )
-    tally = intake.tally
     first_speech_id = dimensions.last_speech_id() + 1
+    id_offset = first_speech_id - intake.tally.first_row_id
+    written = intake.write(store, dimensions, id_offset, name)
     receipt = Receipt(
-        speeches_inserted=tally.rows_accepted,
-        rows_skipped=tally.rows_read - tally.rows_accepted,
-        id_offset=first_speech_id - tally.first_row_id,
+        speeches_inserted=written.speeches_inserted,
+        rows_skipped=written.rows_skipped,
+        id_offset=id_offset,
         first_speech_id=first_speech_id,
         first_politician_id=dimensions.last_id("politician") + 1,
-        last_speech_id=first_speech_id - tally.first_row_id + tally.last_row_id,
+        last_speech_id=intake.tally.last_row_id + id_offset,
+        checked=require_sound(store, name),
     )
-    intake.write(store, dimensions, receipt.id_offset, quarantine=f"{REJECTED_ROWS}_{name}")
     store.marks[mark] = receipt._asdict()
     store.publish()
     return receipt
 
 
+def append_rows(
+    batch: Mapping[str, DataFrame], store: TableStore, name: str | None = None
+) -> Counts:
+    """Add finished rows, with their own ids, to any of the five tables, once.
+
+    The batch is known by its name, by default a digest of its content. Offering a committed batch
+    again only returns the counts of its check; under a new name it is judged anew.
+    """
+    if not batch or not batch.keys() <= TABLES.keys():
+        raise ValueError(f"A batch has rows for some of the tables {', '.join(TABLES)}")
+    store.refresh()
+    tables = {t: batch[t].to(StructType.fromDDL(TABLES[t].schema)) for t in TABLES if t in batch}
+    name = claim_name(store, "rows", name, *tables.values())
+    if (mark := f"rows:{name}") not in store.marks:
+        run_together(store.spark, *(partial(store.append, *table) for table in tables.items()))
+        if "speech_score" in tables:
+            # A stored key may now lead to scores that do not stand beside its speech.
+            store.adopt("speech", [], SPEECH.schema)
+        store.marks[mark] = require_sound(store, name)
+        store.publish()
+    return store.marks[mark]
+
+
 def append_delivery(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the scored speeches to the target, by default a new copy of the stored warehouse.
 
@@ -92,7 +131,7 @@ def append_delivery(spark: SparkSession, source: str, target: str | None = None)
 
 
 def _require_unique_row_ids(delivery: DataFrame) -> None:
-    """Row ids become primary keys, and an append does not audit the whole warehouse."""
+    """Row ids become primary keys, those of rejected rows too if they are recovered later."""
     counts = aggregate(delivery, ["row_id"], "count(*) AS rows")
     if clash := counts.where("row_id IS NULL OR rows > 1").first():
         raise ValueError(f"row_id must be filled and unique; {clash.rows} rows have {clash.row_id}")

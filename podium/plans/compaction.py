@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from podium.operators.execution import run_together
 from podium.plans.corrections import REPLACED_VERSIONS, drop_replaced
+from podium.plans.periods import is_arranged, write_by_day
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table
 
@@ -20,6 +21,7 @@ def compact(store: TableStore, file_bytes: int = FILE_BYTES) -> DataFrame:
 
     All tables are published together, with the record of applied deliveries and batches, so a
     stop changes nothing. Returns every table's number of files before and after, and its size.
+    Speeches that were arranged by day stay so: they are arranged again if anything was added.
     """
 
     def merge(table: str) -> tuple:
@@ -29,7 +31,7 @@ def compact(store: TableStore, file_bytes: int = FILE_BYTES) -> DataFrame:
         parts = {path.rpartition("/")[2] for path in store.paths(table) if store.part(table)}
         # Tiny files are mostly overhead, so a table may shrink enough to be merged once more.
         while max(math.ceil(4 * size / file_bytes), len(parts)) < files < files_earlier:
-            store.rewrite(table, math.ceil(size / file_bytes))
+            _rewrite(store, table, math.ceil(size / file_bytes))
             files_earlier, (files, size) = files, _extent(store, table)
         return table, files_before, files, size
 
@@ -38,11 +40,27 @@ def compact(store: TableStore, file_bytes: int = FILE_BYTES) -> DataFrame:
         raise ValueError(f"{store.root} has no published tables")
     if REPLACED_VERSIONS in store.tables:
         drop_replaced(store)
-    report = run_together(store.spark, *(partial(merge, table) for table in store.tables))
+    tables, report = store.tables, []
+    if is_arranged(store):
+        tables.remove("speech")
+        files_before, _ = _extent(store, "speech")
+        if len({folder.partition("/")[0] for folder in store.folders("speech")}) > 1:
+            write_by_day(store)
+        report.append(("speech", files_before, *_extent(store, "speech")))
+    report += run_together(store.spark, *(partial(merge, table) for table in tables))
     store.publish()
     return literal_table(store.spark, report, _REPORT)
 
 
+def _rewrite(store: TableStore, table: str, files: int) -> None:
+    """Write a table anew in so many files, or with a few files for each of its parts."""
+    rows = store.scan(table, store.folders(table))
+    # Only a shuffle can make more files than the scan has tasks.
+    rows = rows.repartition(files) if files > rows.rdd.getNumPartitions() else rows.coalesce(files)
+    store.keep_only(table, [])
+    store.append(table, rows, store.part(table), store.extras(table))
+
+
 def _extent(store: TableStore, table: str) -> tuple[int, int]:
     if not (paths := store.paths(table)):
         return 0, 0

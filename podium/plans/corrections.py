@@ -2,8 +2,10 @@
 
 A batch appends the versions that win to `speech_versions`, and the keys of those that they beat
 to `replaced_versions`. Stored text is neither read nor rewritten until `drop_replaced` runs.
+The same winners and losers keep the `corrected_summary` current, if the store has one.
 """
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.operators.execution import run_together, scratch_folder, staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
+from podium.plans.corrected_summary import CORRECTED_SUMMARY, SUMMED_COLUMNS, update_summary
 from podium.plans.screening import clean
-from podium.plans.variants import AS_IS, Variant
+from podium.plans.variants import AS_IS, Variant, claim_variant
 from podium.sources.store import TableStore, parts_of
 from podium.warehouse import SPEECH_COLUMNS
 
@@ -25,30 +28,47 @@ SPEECH_REF_PART = "pmod(shiftright(coalesce(speech_ref, -1), 20), 4096)"
 
 _KEY = ["speech_ref", "version"]
 _VERSION = f"struct(received_at, row_id, xxhash64({', '.join(SPEECH_COLUMNS)}) AS content)"
+_LATEST = f"max(struct(version, {', '.join(SUMMED_COLUMNS)}))"
 
 
-def upsert(batch: DataFrame, store: TableStore, variant: Variant = AS_IS) -> None:
+def upsert(
+    batch: DataFrame, store: TableStore, variant: Variant | None = None, summarize: bool = False
+) -> None:
     """Apply a batch, writing only the speeches that it changes.
 
     The latest arrival of a speech wins, and among equals the highest `row_id`. A hash of the
     content makes that order total, so batches may be applied in any order and any number of times.
+    `summarize` starts the monthly summary, which every later batch then keeps up.
     """
     store.refresh()
-    incoming = clean(batch, variant).where("speech_ref IS NOT NULL")
+    write_versions(batch, store, variant, summarize)
+    store.publish()
+
+
+def write_versions(
+    batch: DataFrame, store: TableStore, variant: Variant | None = None, summarize: bool = False
+) -> None:
+    """Do the work of `upsert` without publishing it."""
+    incoming = clean(batch, claim_variant(store, variant)).where("speech_ref IS NOT NULL")
     incoming = incoming.selectExpr("speech_ref", f"{_VERSION} AS version", *SPEECH_COLUMNS)
-    newest = staged(aggregate(incoming, ["speech_ref"], "max(version) AS version"), "newest")
+    newest = staged(aggregate(incoming, ["speech_ref"], f"{_LATEST} AS new"), "newest")
     stored = store.read(SPEECH_VERSIONS, incoming.schema, parts_of(newest, SPEECH_REF_PART))
-    held = aggregate(stored.join(newest, "speech_ref", "semi"), ["speech_ref"], "max(version) held")
-    winners = newest.join(held, "speech_ref", "left").where("held IS NULL OR version > held")
-    winners = staged(winners, "winners")
-    changed = lookup(incoming, winners, _KEY, "semi").dropDuplicates(["speech_ref"])
-    beaten = winners.where("held IS NOT NULL").selectExpr("speech_ref", "held AS version")
-    run_together(
-        store.spark,
-        lambda: store.append(SPEECH_VERSIONS, changed, SPEECH_REF_PART),
-        lambda: store.append(REPLACED_VERSIONS, beaten),
-    )
-    store.publish()
+    held = aggregate(stored.join(newest, "speech_ref", "semi"), ["speech_ref"], f"{_LATEST} held")
+    winners = newest.join(held, "speech_ref", "left")
+    winners = staged(winners.where("held IS NULL OR new.version > held.version"), "winners")
+    won = winners.selectExpr("speech_ref", "new.*", "1 AS weight")
+    beaten = winners.where("held IS NOT NULL").selectExpr("speech_ref", "held.*", "-1 AS weight")
+    changed = lookup(incoming, won.select(_KEY), _KEY, "semi").dropDuplicates(["speech_ref"])
+    writes = [
+        partial(store.append, SPEECH_VERSIONS, changed, SPEECH_REF_PART),
+        partial(store.append, REPLACED_VERSIONS, beaten.select(_KEY)),
+    ]
+    if summarize or CORRECTED_SUMMARY in store.tables:
+        changes = won.union(beaten).select(*SUMMED_COLUMNS, "weight")
+        if CORRECTED_SUMMARY not in store.tables and SPEECH_VERSIONS in store.tables:
+            changes = changes.union(current_speeches(store).selectExpr(*SUMMED_COLUMNS, "1"))
+        writes.append(partial(update_summary, store, changes))
+    run_together(store.spark, *writes)
 
 
 def current_speeches(store: TableStore) -> DataFrame:
@@ -75,5 +95,5 @@ def upsert_corrections(
     first, last = delivery.selectExpr("min(row_id)", "max(row_id)").fillna(0).first()
     cuts = [first + (last - first + 1) * step // batches for step in range(batches + 1)]
     for start, stop in pairwise(cuts):
-        upsert(delivery.where(f"row_id BETWEEN {start} AND {stop - 1}"), store)
+        upsert(delivery.where(f"row_id BETWEEN {start} AND {stop - 1}"), store, AS_IS)
     return current_speeches(store).drop("received_at")

@@ -91,7 +91,7 @@ class Dimensions:
             self._store.append("date_dim", self._unseen(DATE_DIM, wanted).select(*DATE_DIM.columns))
 
     def with_keys(self, speeches: DataFrame) -> DataFrame:
-        """Add the keys `speaker` and `speech_date` to accepted rows."""
+        """Add the keys `speaker` and `speech_date`, which are null where nothing matches."""
         warehouse = Warehouse.in_store(self._store)
         days = warehouse.table("date_dim").selectExpr("id AS speech_date", "date AS speech_day")
         parties = warehouse.table("party").toDF("party", "party_name")
@@ -100,7 +100,8 @@ class Dimensions:
         if "politician" in self._stored:
             # Parquet enforces no keys, and a pair that is stored twice must not double a speech.
             speakers = aggregate(speakers, pair, "min(speaker) AS speaker")
-        return lookup(speeches.join(days, "speech_day").join(parties, "party_name"), speakers, pair)
+        dated = speeches.join(days, "speech_day", "left")
+        return lookup(dated.join(parties, "party_name", "left"), speakers, pair, "left")
 
     def _add_unseen(self, table: Table, keys: DataFrame) -> None:
         numbered = with_new_ids(self._unseen(table, keys), table.unique, self.last_id(table.name))

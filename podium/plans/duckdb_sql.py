@@ -246,3 +246,26 @@ SELECT row_id,
     recovered.* EXCLUDE (row_id)
 FROM skipped LEFT JOIN recovered USING (row_id)
 """
+
+ROLL_BACK_LOAD_SQL = f"""
+WITH {DELIVERIES_SQL}, {SPEECHES_SQL}, seen AS (
+    SELECT unnest(['stopped', 'pinned', 'restored']) AS stage, {_SPEECH} FROM flat
+    UNION ALL SELECT 'switched', {_SPEECH} FROM accepted WHERE variant = 'as_is'
+)
+SELECT stage, speaker_name, party_name, count(*) AS speech_count, min(speech_day) AS first_day,
+    max(speech_day) AS last_day, {each("avg({e}) AS average_{e}")}
+FROM seen GROUP BY ALL
+"""
+
+SPEECHES_IN_PERIOD_SQL = f"""
+WITH {SPEECHES_SQL}, busiest AS (
+    SELECT year, month FROM flat WHERE speech_day IS NOT NULL
+    GROUP BY year, month ORDER BY count(*) DESC, year, month LIMIT 1
+)
+SELECT 'all' AS period, speech_id, {_SPEECH} FROM flat
+UNION ALL
+SELECT 'busiest_month', speech_id, {_SPEECH} FROM flat JOIN busiest USING (year, month)
+UNION ALL
+SELECT 'last_365_days', speech_id, {_SPEECH} FROM flat
+WHERE speech_day > (SELECT max(speech_day) FROM flat) - 365
+"""

@@ -1,23 +1,30 @@
 """Full loads from a folder of delivered CSV or R files."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.functions.dates import DATE_FORMATS
 from podium.operators.execution import run_together, scratch_folder
-from podium.plans.load import LoadReport, load, stored_speeches
+from podium.plans.intake import SPEECH_FILES, SPEECH_FILES_SCHEMA
+from podium.plans.load import LoadReport, load
 from podium.plans.variants import AS_IS, PROPORTIONAL, Variant
+from podium.quality.drift import Limits
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack, unpacked
-from podium.sources.csv_files import CsvFormat
+from podium.sources.csv_files import PLAIN_CSV, CsvFormat
+from podium.sources.date_formats import with_date_formats
 from podium.sources.files import FileFormat, read_files
 from podium.sources.rds_files import RdsFormat
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table, read_table
+from podium.warehouse import SPEECH_COLUMNS, Warehouse
 
 REFUSED_FILES = "refused_files"
+FILE_DATE_FORMATS = "file_date_formats"
 
 # R frames mark a count that was never taken, and its share stays unknown instead of becoming 0.
 RDS_PROPORTIONAL = replace(PROPORTIONAL, missing_as_nan=True)
@@ -46,32 +53,76 @@ def load_folder(
     variant: Variant,
     strict: bool = False,
     database: str | None = None,
+    limits: Limits | None = None,
 ) -> LoadReport:
     """Replace the target warehouse with the files in and below a folder, or with a single file.
 
     Every file is checked before a table is written. Refused files give no rows, stay where
     they are, and are listed with their reason in the report and in the table `refused_files`.
     If the folder is absent or empty or all files are refused, `NoUsableFile` is raised.
+
+    `speech_files` records the file of every speech. If the variant lists date formats, each file's
+    own is in the report and in `file_date_formats`. `strict` and `limits` are those of `load`.
     """
     nothing = LoadReport(variant.name, 0, 0, 0, 0, 0, 0, None, files_found=0, files_refused=0)
     try:
-        files, rows = read_files(spark, folder, file_format)
+        delivery = read_files(spark, folder, file_format)
     except FileNotFoundError as error:
         raise NoUsableFile(folder, nothing) from error
+    (files, rows), formats = with_date_formats(
+        delivery, variant.date_formats, variant.refuse_ambiguous
+    )
     found, refused = files.selectExpr("count(*)", "count_if(status != 'ok')").first()
     refusals = files.where("status != 'ok'").drop("row_count")
     counts = {"files_found": found, "files_refused": refused, "refusals": refusals}
     if found == refused:
         raise NoUsableFile(folder, nothing._replace(**counts))
     store = TableStore(spark, target, database)
-    report = load(rows, store, variant, strict, {REFUSED_FILES: refusals})._replace(**counts)
+    tables = {REFUSED_FILES: refusals} | ({} if formats is None else {FILE_DATE_FORMATS: formats})
+    report = load(rows, store, variant, strict, tables, limits)
+    report = report._replace(**counts, date_formats=formats)
     log.log(logging.WARNING if refused else logging.INFO, "Loaded %s: %s", folder, report)
     return report
 
 
+def load_archive(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    refuse_ambiguous: bool = False,
+) -> LoadReport:
+    """Load CSV files of many sources as they are: plain or compressed, each with its own dates.
+
+    A file is read in the candidate format that fits most of its dates. If two fit equally well, the
+    report calls the file ambiguous, and the first is taken unless `refuse_ambiguous` is set.
+    """
+    variant = replace(AS_IS, date_formats=tuple(date_formats), refuse_ambiguous=refuse_ambiguous)
+    return load_folder(spark, folder, target, CsvFormat(), variant)
+
+
+def load_if_usable(
+    spark: SparkSession, folder: str, target: str, file_format: FileFormat, variant: Variant
+) -> TableStore:
+    """What a load of a folder stored: nothing, with an error in the log, if no file was usable."""
+    try:
+        load_folder(spark, folder, target, file_format, variant)
+    except NoUsableFile as failure:
+        log.error("%s; nothing was published", failure)
+        target = scratch_folder(spark, "warehouse")
+    return TableStore(spark, target)
+
+
+def speeches_with_files(store: TableStore) -> DataFrame:
+    """The speeches that came in files, read back through their keys, each with its file."""
+    origins = store.read(SPEECH_FILES, SPEECH_FILES_SCHEMA)
+    speeches = Warehouse.in_store(store).flat_speeches().join(origins, "speech_id")
+    return speeches.select(*origins.columns, *SPEECH_COLUMNS)
+
+
 def load_csv_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build a warehouse from the archived CSV files, keeping the scores as delivered."""
-    return _loaded_speeches(spark, unpacked(spark, source, "csv_files"), target, CsvFormat(), AS_IS)
+    return _loaded_speeches(spark, unpacked(spark, source, "csv_files"), target, PLAIN_CSV, AS_IS)
 
 
 def load_rds_proportional(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -106,7 +157,7 @@ def file_load_report(spark: SparkSession, source: str) -> DataFrame:
 
     both = run_together(
         spark,
-        partial(runs, "csv_files", CsvFormat(), AS_IS),
+        partial(runs, "csv_files", PLAIN_CSV, AS_IS),
         partial(runs, "rds_files", RdsFormat(), RDS_PROPORTIONAL),
     )
     return literal_table(spark, list(chain(*both)), _RUNS)
@@ -115,11 +166,6 @@ def file_load_report(spark: SparkSession, source: str) -> DataFrame:
 def _loaded_speeches(
     spark: SparkSession, folder: str, target: str | None, file_format: FileFormat, variant: Variant
 ) -> DataFrame:
-    """The speeches that a load stored: none, with an error in the log, if no file was usable."""
-    unused = scratch_folder(spark, "warehouse")
-    try:
-        load_folder(spark, folder, target or unused, file_format, variant)
-    except NoUsableFile as failure:
-        log.error("%s; nothing was published", failure)
-        target = None
-    return stored_speeches(spark, target or unused).drop("speech_id")
+    target = target or scratch_folder(spark, "warehouse")
+    store = load_if_usable(spark, folder, target, file_format, variant)
+    return Warehouse.in_store(store).flat_speeches().select(*SPEECH_COLUMNS)

@@ -1,22 +1,35 @@
-"""Turning delivered rows into warehouse rows. Full loads, appends and streams all go this way."""
+"""Turning delivered rows into warehouse rows. Full loads, appends and streams all go this way.
 
-from pyspark.sql import DataFrame
+A delivery is parsed twice: without its text to find the names and days, and then whole to write
+it. That one write takes both the speeches and the rejected rows, and counts them as they pass.
+"""
+
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from podium.operators.execution import checkpointed, run_together
 from podium.operators.totals import aggregate
 from podium.plans.dimensions import NAME_PAIR, Dimensions
-from podium.plans.screening import accepted, rejected, screen
+from podium.plans.periods import note_days
+from podium.plans.screening import AS_DELIVERED, screen, stored_scores
 from podium.plans.variants import DayRange, Variant
-from podium.schema import EMOTIONS, SPEECH_SCORE
+from podium.schema import EMOTIONS, SPEECH, SPEECH_SCORE
 from podium.sources.store import TableStore
+from podium.warehouse import SCORES_BESIDE
 
 REJECTED_ROWS = "rejected_rows"
+SPEECH_FILES = "speech_files"
+SPEECH_FILES_SCHEMA = "speech_id bigint, delivery string, file_name string"
+
+# The names of the deliveries that are no appends.
+FULL_LOAD, INBOX = "load", "inbox"
 
 # Each figure of a tally: how it is found for one speaker, and how speakers are combined.
 _TALLY = {
-    "rows_read": ("count(*)", "coalesce(sum({}), 0)"),
-    "rows_accepted": ("count_if(reject_reason IS NULL)", "coalesce(sum({}), 0)"),
-    "zero_sum_rows": ("count_if(score_total = 0)", "coalesce(sum({}), 0)"),
+    "rows_seen": ("count(*)", "coalesce(sum({}), 0)"),
     "unreadable_dates": ("count(date) - count(speech_day)", "coalesce(sum({}), 0)"),
     "first_day": ("min(speech_day)", "min({})"),
     "last_day": ("max(speech_day)", "max({})"),
@@ -24,9 +37,44 @@ _TALLY = {
     "last_row_id": ("max(row_id)", "coalesce(max({}), 0)"),
 }
 
+# These are taken in the write's last stage, where Spark counts a retried task only once.
+_OBSERVED = (
+    "count(*) AS rows_read",
+    "count(rejected) AS rows_skipped",
+    "count_if(score_total = 0) AS zero_sum_rows",
+    "count_if(rejected IS NULL AND (speaker IS NULL OR speech_date IS NULL)) AS unresolved",
+)
+
+
+class Written(NamedTuple):
+    """The counts of a written delivery. `zero_sum_rows` includes skipped rows."""
+
+    rows_read: int
+    rows_skipped: int
+    zero_sum_rows: int
+
+    @property
+    def speeches_inserted(self) -> int:
+        return self.rows_read - self.rows_skipped
+
+
+class DeliveryChanged(RuntimeError):
+    """A delivery gave other rows when it was written than when it was first read."""
+
+
+def quarantine_of(delivery: str) -> str:
+    """The table of a delivery's skipped rows, which has that delivery's own columns."""
+    return REJECTED_ROWS if delivery == FULL_LOAD else f"{REJECTED_ROWS}_{delivery}"
+
+
+def quarantines(store: TableStore) -> dict[str, str]:
+    """The quarantine table of every delivery that a store has taken, by the delivery's name."""
+    names = [FULL_LOAD, *(table.removeprefix(f"{REJECTED_ROWS}_") for table in store.tables)]
+    return {name: quarantine_of(name) for name in names if quarantine_of(name) in store.tables}
+
 
 class Intake:
-    """A screened delivery. Creating one checks its columns and counts it, and writes no table.
+    """A screened delivery. Creating one checks its columns and surveys it, and writes no table.
 
     A single scan, which skips the text, condenses the delivery to one row per speaker. The
     `tally` and all three dimensions are derived from that.
@@ -51,29 +99,57 @@ class Intake:
         store: TableStore,
         dimensions: Dimensions,
         id_offset: int = 0,
-        quarantine: str = REJECTED_ROWS,
+        name: str = FULL_LOAD,
         default_days: DayRange | None = None,
-    ) -> None:
-        """Add the delivery to the store's tables, without publishing them.
+    ) -> Written:
+        """Add the delivery to the store's tables under a name, without publishing them.
 
         A speech and its score row both get the id `row_id + id_offset`, so the two tables agree
         without a join, however often a task is retried. The scores are written beside their
         speeches first, where reports can read them, and copied to their own table from there.
+        So are the rejected rows, and each speech's `file_name` if the delivery has one.
         """
-        rows = accepted(self.screened, self.variant).selectExpr("*", f"row_id + {id_offset}L AS id")
-
-        def write_speeches() -> None:
-            run_together(
-                store.spark,
-                lambda: dimensions.add_politicians(self._speakers),
-                lambda: dimensions.add_days(self.days or default_days),
-            )
-            columns = ("id", "speaker", "speech_date", "string(text) AS text", "id AS score_id")
-            speeches = dimensions.with_keys(rows).selectExpr(*columns, *EMOTIONS)
-            store.append("speech", speeches, extras=EMOTIONS)
-            scores = store.spark.read.schema(SPEECH_SCORE.schema).parquet(store.paths("speech")[-1])
-            store.append("speech_score", scores)
-
         run_together(
-            store.spark, write_speeches, lambda: store.append(quarantine, rejected(self.screened))
+            store.spark,
+            lambda: dimensions.add_politicians(self._speakers),
+            lambda: dimensions.add_days(self.days or default_days),
+        )
+        observation, from_files = Observation(), "file_name" in self.screened.columns
+        keyed = dimensions.with_keys(self._routed(id_offset, from_files))
+        rows = keyed.observe(observation, *map(F.expr, _OBSERVED)).select(
+            *SPEECH.columns, *EMOTIONS, *["file_name"] * from_files, "rejected"
+        )
+        folders = store.write("speech", rows.selectExpr("*", "rejected IS NULL AS kept"), "kept")
+        counts = observation.get
+        if counts.pop("unresolved") or counts["rows_read"] != self.tally.rows_seen:
+            raise DeliveryChanged("The delivery changed while it was being loaded; run again")
+
+        kept = [folder for folder in folders if folder.endswith("kept=true")]
+        store.adopt("speech", kept, SPEECH.schema, SCORES_BESIDE)
+        for folder in kept:
+            note_days(store, folder, (self.tally.first_day, self.tally.last_day))
+        speeches = store.scan("speech", kept, rows.schema)
+        skipped = store.scan("speech", [f for f in folders if f not in kept], rows.schema)
+        copies = {
+            "speech_score": speeches.select(*SPEECH_SCORE.columns),
+            quarantine_of(name): skipped.select("rejected.*"),
+        }
+        if from_files:
+            origins = speeches.select("id", F.lit(name), "file_name")
+            copies[SPEECH_FILES] = origins.toDF("speech_id", "delivery", "file_name")
+        run_together(store.spark, *(partial(store.append, *copy) for copy in copies.items()))
+        return Written(**counts)
+
+    def _routed(self, id_offset: int, from_files: bool) -> DataFrame:
+        """Every row as a speech. A skipped one holds all its delivered values in `rejected`."""
+        return self.screened.selectExpr(
+            *(f"row_id + {id_offset}L AS {key}" for key in ("id", "score_id")),
+            "speaker_name",
+            "speaker_party_name AS party_name",
+            "speech_day",
+            "IF(reject_reason IS NULL, string(text), NULL) AS text",
+            *stored_scores(self.variant),
+            "score_total",
+            *["string(file_name) AS file_name"] * from_files,
+            f"IF(reject_reason IS NULL, NULL, struct({AS_DELIVERED})) AS rejected",
         )

@@ -20,9 +20,11 @@ from podium.plans.variants import (
     VARIANTS,
     DayRange,
     Variant,
+    claim_variant,
     per_variant,
 )
 from podium.quality.constraints import audit
+from podium.quality.drift import Comparison, Limits, require_resemblance
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table, read_table
 from podium.warehouse import SPEECH_COLUMNS, Warehouse
@@ -34,6 +36,7 @@ class LoadReport(NamedTuple):
     """What a load read, stored and skipped. `zero_sum_rows` is counted only for shares.
 
     A load of files counts them, and lists the `refusals` by `file_name`, `status` and `detail`.
+    If it elected their `date_formats`, it lists those too. A gated load has its `comparison`.
     """
 
     variant: str
@@ -47,6 +50,8 @@ class LoadReport(NamedTuple):
     files_found: int | None = None
     files_refused: int | None = None
     refusals: DataFrame | None = None
+    date_formats: DataFrame | None = None
+    comparison: Comparison | None = None
 
 
 class UnreadableDates(ValueError):
@@ -63,36 +68,42 @@ def load(
     variant: Variant,
     strict: bool = False,
     extra_tables: Mapping[str, DataFrame] | None = None,
+    limits: Limits | None = None,
 ) -> LoadReport:
     """Replace the store's tables with the delivery, and quarantine the rows that are skipped.
 
     The delivery is checked before anything is written and the tables are audited before they
     are published. If the load fails or stops, readers go on seeing the earlier warehouse.
     With `strict`, a single unreadable date stops the load instead of costing only its row.
+    With `limits`, a delivery that does not resemble the stored load raises `UnlikeStoredLoad`.
     """
     store.refresh()
     intake = Intake(delivery, variant)
     tally = intake.tally
     if strict and tally.unreadable_dates:
         raise UnreadableDates(f"{tally.unreadable_dates} rows have a date that cannot be read")
+    stored = Warehouse.in_store(store)
+    comparison = require_resemblance(delivery, variant, stored, limits) if limits else None
 
     store.start_afresh()
-    run_together(
+    claim_variant(store, variant)
+    written, *_ = run_together(
         store.spark,
         lambda: intake.write(store, Dimensions(store), default_days=FIXED_CALENDAR),
         *(partial(store.replace, name, rows) for name, rows in (extra_tables or {}).items()),
     )
-    sizes = _audited_sizes(Warehouse.in_store(store), tally.rows_accepted)
+    sizes = _audited_sizes(Warehouse.in_store(store), written.speeches_inserted)
     store.publish()
     return LoadReport(
         variant=variant.name,
-        rows_read=tally.rows_read,
+        rows_read=written.rows_read,
         speeches_inserted=sizes["speech"],
-        rows_skipped=tally.rows_read - sizes["speech"],
+        rows_skipped=written.rows_skipped,
         parties=sizes["party"],
         politicians=sizes["politician"],
         calendar_days=sizes["date_dim"],
-        zero_sum_rows=tally.zero_sum_rows if variant.shares else None,
+        zero_sum_rows=written.zero_sum_rows if variant.shares else None,
+        comparison=comparison,
     )
 
 

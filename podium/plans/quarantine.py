@@ -1,48 +1,59 @@
 """Recovering the speeches that a load skipped only because their party was missing."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.operators.execution import scratch_folder, staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.plans.dimensions import Dimensions
-from podium.plans.intake import REJECTED_ROWS, Intake
+from podium.plans.enforcement import require_sound
+from podium.plans.intake import Intake, quarantine_of, quarantines
 from podium.plans.load import load_table, stored_speeches
 from podium.plans.screening import screen
-from podium.plans.variants import AS_IS, Variant
+from podium.plans.variants import AS_IS, Variant, claim_variant, stored_variant
 from podium.sources.store import TableStore
 from podium.warehouse import SPEECH_COLUMNS, Warehouse
 
 RECOVERED_ROWS = "recovered_rows"
 
-_RECOVERED_SCHEMA = "row_id bigint, donor_row_id bigint, speech_id bigint"
+_RECOVERED_SCHEMA = "delivery string, row_id bigint, donor_row_id bigint, speech_id bigint"
 _SPEAKER_DAY = ["speaker_name", "speech_day"]
 
 
-def recover_parties(store: TableStore, variant: Variant = AS_IS) -> None:
+def recover_parties(store: TableStore, variant: Variant | None = None) -> None:
     """Move each quarantined row that lacks only a party into the warehouse, if it has a donor.
 
     The donor is the speech of the same speaker that is fewest days away, and among equals the
     one with the lowest id. Recovered speeches never donate. `recovered_rows` records each donor.
     Speeches, quarantine and record are published together, so a stop or a repeat does no harm.
+
+    The quarantines of the load, all appends and the inbox are replayed, each with the settings
+    that it was screened with. A `variant` is needed only if the warehouse has not noted its own.
     """
     store.refresh()
-    quarantine = store.read(REJECTED_ROWS)
-    rows = _with_day_if_curable(quarantine, variant)
-    donors = _nearest_donors(rows.select(_SPEAKER_DAY).dropna(), store)
-    rows = staged(lookup(rows, donors, _SPEAKER_DAY, "left"), "replayed")
-    cured = rows.where("donor IS NOT NULL").withColumn("speaker_party_name", rows.donor.party_name)
-
-    intake = Intake(cured.select(quarantine.columns).drop("reject_reason"), variant)
-    dimensions = Dimensions(store)
-    offset = dimensions.last_speech_id() + 1 - intake.tally.first_row_id
-    store.replace(REJECTED_ROWS, rows.where("donor IS NULL").select(quarantine.columns))
-    intake.write(store, dimensions, offset)
-    record = ("row_id", "donor.speech_id AS donor_row_id", f"row_id + {offset}L AS speech_id")
-    store.append(RECOVERED_ROWS, cured.selectExpr(*record))
+    claim_variant(store, variant)
+    trials = _trials(store)
+    wanted = reduce(DataFrame.union, (rows.select(_SPEAKER_DAY) for rows in trials.values()))
+    donors = staged(_nearest_donors(wanted.dropna(), store).dropna(), "donors")
+    curable = [name for name in trials if not trials[name].join(donors, _SPEAKER_DAY).isEmpty()]
+    if not curable:
+        return
+    last_id = Dimensions(store).last_speech_id()
+    for name in curable:
+        rows = staged(lookup(trials[name], donors, _SPEAKER_DAY, "left"), "replayed")
+        last_id = _release(store, name, rows.drop("speech_day"), last_id)
+    require_sound(store, "recovery")
     store.publish()
 
 
+def recovered_rows(store: TableStore) -> DataFrame:
+    """Each recovered row by its `delivery` and `row_id`, with its donor's and its own speech id."""
+    return store.read(RECOVERED_ROWS, _RECOVERED_SCHEMA)
+
+
 def replay_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the scored speeches unless the target has a load, and replay what that load skipped.
 
@@ -53,13 +64,36 @@ def replay_quarantine(spark: SparkSession, source: str, target: str | None = Non
     if not store.tables:
         load_table(spark, source, store.root, AS_IS)
     recover_parties(store)
-    speeches = store.read(RECOVERED_ROWS).join(stored_speeches(spark, store.root), "speech_id")
+    speeches = recovered_rows(store).join(stored_speeches(spark, store.root), "speech_id")
     recovered = speeches.selectExpr(
         "row_id", "'recovered' AS outcome", "donor_row_id", *SPEECH_COLUMNS
     )
-    left = _with_day_if_curable(store.read(REJECTED_ROWS), AS_IS)
     outcome = "nvl2(speech_day, 'no_donor', 'other_fault') AS outcome"
-    return recovered.unionByName(left.selectExpr("row_id", outcome), allowMissingColumns=True)
+    left = (rows.selectExpr("row_id", outcome) for rows in _trials(store).values())
+    return recovered.unionByName(reduce(DataFrame.union, left), allowMissingColumns=True)
+
+
+def _trials(store: TableStore) -> dict[str, DataFrame]:
+    """The rows of each delivery's quarantine, with a `speech_day` if a party would cure them."""
+    if not (tables := quarantines(store)):
+        raise LookupError(f"{store.root} has no quarantine")
+    return {
+        name: _with_day_if_curable(store.read(table), stored_variant(store, name))
+        for name, table in tables.items()
+    }
+
+
+def _release(store: TableStore, delivery: str, rows: DataFrame, last_id: int) -> int:
+    """Load the rows of one quarantine that have a `donor`, and return the last id they took."""
+    cured = rows.where("donor IS NOT NULL").withColumn("speaker_party_name", rows.donor.party_name)
+    as_delivered = cured.toDF(*rows.columns).drop("donor", "reject_reason")
+    intake = Intake(as_delivered, stored_variant(store, delivery))
+    offset = last_id + 1 - intake.tally.first_row_id
+    store.replace(quarantine_of(delivery), rows.where("donor IS NULL").drop("donor"))
+    intake.write(store, Dimensions(store, scan_speeches=False), offset, delivery)
+    ids = ("bigint(row_id) row_id", "donor.speech_id donor_row_id", f"row_id + {offset}L speech_id")
+    store.append(RECOVERED_ROWS, cured.select(F.lit(delivery).alias("delivery"), *map(F.expr, ids)))
+    return intake.tally.last_row_id + offset
 
 
 def _with_day_if_curable(quarantine: DataFrame, variant: Variant) -> DataFrame:
@@ -73,8 +107,7 @@ def _with_day_if_curable(quarantine: DataFrame, variant: Variant) -> DataFrame:
 def _nearest_donors(wanted: DataFrame, store: TableStore) -> DataFrame:
     """The `donor` for each wanted speaker and day. The windows see days, never single speeches."""
     warehouse = Warehouse.in_store(store)
-    recovered = store.read(RECOVERED_ROWS, _RECOVERED_SCHEMA)
-    speeches = warehouse.speeches().join(recovered, "speech_id", "anti")
+    speeches = warehouse.speeches().join(recovered_rows(store), "speech_id", "anti")
     offers = warehouse.with_speaker(warehouse.with_day(speeches)).where("party_name IS NOT NULL")
     offers = offers.selectExpr(*_SPEAKER_DAY, "struct(speech_id, party_name, speech_day) AS offer")
     both = offers.unionByName(wanted, allowMissingColumns=True)

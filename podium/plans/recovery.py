@@ -17,17 +17,29 @@ class Stopped(Exception):
 
 
 class StoppingStore(TableStore):
-    """A store that stops its job, once, just before it would add to the given table."""
+    """A store that stops its job, once, before it writes a table or before it offers its view."""
 
-    def __init__(self, spark: SparkSession, root: str, before: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        before: str | None = None,
+        before_view: str | None = None,
+    ):
         super().__init__(spark, root)
-        self._before = before
+        self._before, self._before_view = before, before_view
 
-    def append(self, table: str, rows: DataFrame, *layout, **named_layout) -> None:
+    def write(self, table: str, rows: DataFrame, *layout, **options) -> list[str]:
         if table == self._before:
             self._before = None
             raise Stopped(f"Stopped before writing {table}")
-        super().append(table, rows, *layout, **named_layout)
+        return super().write(table, rows, *layout, **options)
+
+    def view_of(self, table: str) -> str:
+        if table == self._before_view:
+            self._before_view = None
+            raise Stopped(f"Stopped before making {table} available")
+        return super().view_of(table)
 
 
 def refresh_after_stop(spark: SparkSession, source: str) -> DataFrame:

@@ -5,11 +5,14 @@ Everything here works row by row, so it serves batch and streaming DataFrames al
 
 from pyspark.sql import DataFrame
 
-from podium.functions.dates import spoken_day
+from podium.functions.dates import day_in_own_format, spoken_day
 from podium.functions.scores import overflows_float, parsed_score, per_emotion, zero_filled
 from podium.plans.variants import Variant
 from podium.schema import DELIVERY_COLUMNS, EMOTIONS
 
+# The delivered columns of a screened row, and its `reject_reason`.
+AS_DELIVERED = "* EXCEPT (speech_day, scores, score_total)"
+
 
 class MissingColumns(ValueError):
     """A delivery lacks required columns, all of which are listed in `columns`."""
@@ -38,6 +41,9 @@ def screen(delivery: DataFrame, variant: Variant) -> DataFrame:
         outside = "speech_day NOT BETWEEN DATE'{}' AND DATE'{}'".format(*variant.calendar)
 
     day = spoken_day("date", variant.date_pattern)
+    if variant.date_formats and "date_format" in types:
+        elected = day_in_own_format("date", "date_format", variant.date_formats)
+        day = f"IF(date_format IS NULL, {day}, {elected})"
     # Behind a one-row generator, values are parsed once instead of in every test that uses them.
     parsed = f"inline(array(struct({day} AS speech_day, struct({numbers}) AS scores)))"
     return delivery.selectExpr("*", parsed).selectExpr(
@@ -53,22 +59,27 @@ def screen(delivery: DataFrame, variant: Variant) -> DataFrame:
     )
 
 
-def accepted(screened: DataFrame, variant: Variant) -> DataFrame:
-    """The rows that are loaded, with `party_name` and the five scores as they are stored."""
+def stored_scores(variant: Variant) -> list[str]:
+    """The expressions that give a screened row's five scores as they are stored."""
     score = zero_filled("scores.{e}")
     if variant.shares:
         count = "coalesce(scores.{e}, double('nan'))" if variant.missing_as_nan else score
         score = f"IF(score_total = 0, 0D, {count} / score_total)"
+    return per_emotion(f"float({score}) AS {{e}}")
+
+
+def accepted(screened: DataFrame, variant: Variant) -> DataFrame:
+    """The rows that are loaded, with `party_name` and the five scores as they are stored."""
     return screened.where("reject_reason IS NULL").selectExpr(
         f"* EXCEPT (date, speaker_party_name, reject_reason, {', '.join(EMOTIONS)})",
         "speaker_party_name AS party_name",
-        *per_emotion(f"float({score}) AS {{e}}"),
+        *stored_scores(variant),
     )
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The rows that are skipped, as delivered, with their `reject_reason`."""
-    return screened.where("reject_reason IS NOT NULL").drop("speech_day", "scores", "score_total")
+    return screened.where("reject_reason IS NOT NULL").selectExpr(AS_DELIVERED)
 
 
 def clean(delivery: DataFrame, variant: Variant) -> DataFrame:

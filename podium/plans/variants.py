@@ -1,14 +1,17 @@
 """The two ways to load a delivery, as settings of one load."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.functions.dates import leading_day
 from podium.schema import DELIVERY_SCHEMA
+from podium.sources.store import TableStore
 from podium.sources.tables import read_table
+from podium.warehouse import VARIANT
 
 DayRange = tuple[date, date]
 
@@ -27,6 +30,8 @@ class Variant:
         calendar: First and last day to accept. Without it the calendar follows the data.
         missing_as_nan: Give a missing count the share NaN instead of 0.
         date_pattern: How dates are written, if they do not start with yyyy-MM-dd.
+        date_formats: The formats among which each delivered file's own is elected instead.
+        refuse_ambiguous: Refuse a file whose dates fit two of those equally well.
     """
 
     name: str
@@ -35,10 +40,14 @@ class Variant:
     calendar: DayRange | None = None
     missing_as_nan: bool = False
     date_pattern: str | None = None
+    date_formats: tuple[str, ...] = ()
+    refuse_ambiguous: bool = False
 
     def __post_init__(self):
         if self.calendar and self.calendar[0] > self.calendar[1]:
             raise ValueError("The calendar's first day is after its last")
+        if len({leading_day("date", each) for each in self.date_formats}) < len(self.date_formats):
+            raise ValueError("A date format is listed twice")
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """The variant's delivery in the source folder."""
@@ -50,6 +59,37 @@ PROPORTIONAL = Variant("proportional", "counted_speeches", shares=True, calendar
 VARIANTS = (AS_IS, PROPORTIONAL)
 
 
+class WrongVariant(ValueError):
+    """Scores of one kind were about to be added to a warehouse of another."""
+
+
+def stored_variant(store: TableStore, delivery: str | None = None) -> Variant | None:
+    """The settings with which a warehouse was loaded, or one of its deliveries, if noted."""
+    if not (noted := store.marks.get(f"{VARIANT}:{delivery}") or store.marks.get(VARIANT)):
+        return None
+    calendar = noted["calendar"] and tuple(map(date.fromisoformat, noted["calendar"]))
+    return Variant(**noted | {"calendar": calendar, "date_formats": tuple(noted["date_formats"])})
+
+
+def claim_variant(
+    store: TableStore, variant: Variant | None, delivery: str | None = None
+) -> Variant:
+    """The variant for adding to a store: the given one, or else the store's, or else as-is.
+
+    The first variant is noted for good, and one that would store another kind of score is refused.
+    Other settings may differ. They are noted under the delivery's name, for replaying its rejects.
+    """
+    stored = stored_variant(store)
+    variant = variant or stored or AS_IS
+    if stored and (stored.name, stored.shares) != (variant.name, variant.shares):
+        raise WrongVariant(f"{store.root} holds {stored.name} scores, not {variant.name} ones")
+    if variant != stored_variant(store, delivery) and (delivery or not stored):
+        calendar = variant.calendar and [day.isoformat() for day in variant.calendar]
+        noted = asdict(variant) | {"calendar": calendar, "date_formats": [*variant.date_formats]}
+        store.marks[f"{VARIANT}:{delivery}" if stored else VARIANT] = noted
+    return variant
+
+
 def per_variant(compute: Callable[[Variant], DataFrame]) -> DataFrame:
     """The results for both variants in one table, told apart by a first column `variant`."""
     results = (compute(each).selectExpr(f"'{each.name}' AS variant", "*") for each in VARIANTS)

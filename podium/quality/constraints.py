@@ -40,7 +40,7 @@ def audit(warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> DataFrame:
     Each table is scanned once, and all rules share one count of how often each key occurs.
     There is no join, so a key held by a third of the rows shrinks to a row per task.
     """
-    scans = [scan for name in TABLES if (scan := _keys(warehouse, name, rules)) is not None]
+    scans = [scan for name in TABLES if (scan := rule_keys(warehouse, name, rules)) is not None]
     census = aggregate(
         reduce(DataFrame.union, scans),
         ["rule_number", "key", "label"],
@@ -111,7 +111,7 @@ def _with_staged_rows(spark: SparkSession, source: str) -> Warehouse:
     return stored.replacing(**{name: stored.table(name).union(staged[name]) for name in staged})
 
 
-def _keys(warehouse: Warehouse, table: str, rules: Sequence[Rule]) -> DataFrame | None:
+def rule_keys(warehouse: Warehouse, table: str, rules: Sequence[Rule]) -> DataFrame | None:
     """Each row's key under every rule that checks the table or has it as its parent."""
     entries = []
     for number, rule in enumerate(rules):
@@ -125,12 +125,16 @@ def _keys(warehouse: Warehouse, table: str, rules: Sequence[Rule]) -> DataFrame
     return warehouse.table(table).selectExpr(stack).where("rule_number IS NOT NULL")
 
 
-def _entry(number: int, rule: Rule) -> str:
+def key_and_label(rule: Rule) -> tuple[str, str]:
     """Ids are their own key. Other values have the key 0, or null if missing, and a label."""
     columns = rule.column_names
+    if rule.rule != "unique":
+        return columns, "string(NULL)"
+    filled = " AND ".join(f"{column} IS NOT NULL" for column in columns.split(","))
+    return f"IF({filled}, 0L, NULL)", f"to_json(struct({columns}))"
+
+
+def _entry(number: int, rule: Rule) -> str:
     if rule.rule == "not_null":
-        return f"IF({columns} IS NULL, {number}, NULL), bigint(NULL), string(NULL), true"
-    if rule.rule == "unique":
-        filled = " AND ".join(f"{column} IS NOT NULL" for column in columns.split(","))
-        return f"{number}, IF({filled}, 0L, NULL), to_json(struct({columns})), true"
-    return f"{number}, {columns}, string(NULL), true"
+        return f"IF({rule.column_names} IS NULL, {number}, NULL), bigint(NULL), string(NULL), true"
+    return f"{number}, {', '.join(key_and_label(rule))}, true"

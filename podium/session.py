@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load or a streaming batch needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A load writes speeches and rejected rows side by side, and need not sort them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,6 +13,9 @@ from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The entries of a folder that Spark does not hide.
+_VISIBLE = "[^._]*"
+
 
 class Folder:
     """Listings and small files, through the same file system and credentials that Spark uses."""
@@ -39,11 +42,11 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def count(self, pattern: str = "[^._]*") -> int:
-        """The number of entries that match a glob, by default those that Spark does not hide."""
+    def count(self, pattern: str = _VISIBLE) -> int:
+        """The number of entries that match a glob."""
         return len(self._matches(pattern))
 
-    def names(self, pattern: str) -> list[str]:
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def read_last(self, pattern: str) -> bytes | None:

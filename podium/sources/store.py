@@ -9,14 +9,17 @@ folder, and a small JSON manifest, written last, lists the folders that make up
 A run that stops early leaves folders that no manifest lists, and readers never notice them.
 Nothing is overwritten or deleted. A root takes one writer at a time.
 
-Other tools need not know any of this: given a `database`, a store keeps a catalog view
-`<database>.<table>` pointed at each table's current folders.
+Other tools need not know any of this: given a `database`, a store keeps the catalog views that
+`podium.sources.views` describes.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
+from copy import copy, deepcopy
+from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +27,13 @@ from pyspark.sql.types import StructType
 
 from podium.sources.folders import Folder
 from podium.sources.tables import literal_table
-from podium.sources.views import drop_views, point_views
+from podium.sources.views import frozen_view, point_views
 
 _MANIFESTS = "_manifests"
+_WRITE_ID = r"v(\d+)-[0-9a-f]{12}"
+
+# SQL for the file that a row was read from, named as `TableStore.folders` would name it.
+SOURCE_FILE = f"regexp_extract(_metadata.file_path, r'.*/({_WRITE_ID}/.*)', 1)"
 
 
 def is_store(spark: SparkSession, root: str) -> bool:
@@ -44,6 +51,7 @@ class TableStore:
     `marks` holds small JSON values that are published with the tables. Jobs note there which
     deliveries and batches they have applied, which is what makes repeating them harmless.
     A `database` is remembered, so every later job on the root keeps its views current too.
+    Manifests are numbered by `version`, and `began` is that of the last fresh start.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -56,36 +64,56 @@ class TableStore:
 
     def refresh(self) -> None:
         """Go to the latest manifest, and forget any writes that were not published."""
-        manifest = json.loads(self._manifests.read_last("*.json") or "{}")
-        self.database = self.database or manifest.get("database")
-        self.marks: dict[str, Any] = manifest.get("marks", {})
-        self._tables: dict[str, dict] = manifest.get("tables", {})
-        self._published = set(self._tables)
-        self._version: int = manifest.get("version", 0)
-        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._open(self._manifests.read_last("*.json"))
+
+    def at(self, version: int) -> "TableStore":
+        """The store as a manifest left it, for reading. Version 0 has no tables."""
+        manifest = self._manifests.read_last(f"{version:010d}.json")
+        if version and not manifest:
+            raise LookupError(f"{self.root} has no version {version}")
+        earlier = copy(self)
+        earlier._open(manifest)
+        return earlier
 
     @property
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
+    @property
+    def content(self) -> tuple[dict, dict]:
+        """What two versions have in common exactly if one was restored from the other."""
+        return self._tables, self.marks
+
+    def folders(self, table: str) -> list[str]:
+        """The folders, and any single files, that make up a table, relative to its own folder."""
+        return list(self._tables.get(table, {}).get("folders", ()))
+
     def paths(self, table: str, parts: Container[int] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its parts."""
-        folders = self._tables[table]["folders"]
-        wanted = (folder for folder in folders if parts is None or _part(folder) in parts)
-        return [f"{self.root}/{table}/{folder}" for folder in wanted]
+        return [f"{self.root}/{table}/{folder}" for folder in self._folders_of(table, parts)]
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that replaced or stopped writes left behind, for a retention job to remove.
+    def part(self, table: str) -> str | None:
+        return self._tables[table].get("part")
+
+    def extras(self, table: str) -> dict[str, str]:
+        """The extra columns that all files of a table have, with their types."""
+        return self._tables.get(table, {}).get("extras", {})
+
+    def superseded_paths(self, *also_kept: "TableStore") -> list[str]:
+        """What replaced or stopped writes left behind, for a retention job to remove.
 
-        Writes that began after the last manifest may still be published and are not listed.
+        Writes that began after the last manifest may still be published and are not listed, nor
+        is anything that the given earlier versions use.
         """
         unused = []
-        for table, entry in self._tables.items():
-            in_use = _writes(entry)
-            for name in Folder(self.spark, f"{self.root}/{table}").names("v*"):
-                written_for = re.fullmatch(r"v(\d+)-[0-9a-f]{12}", name)
-                if written_for and int(written_for[1]) <= self._version and name not in in_use:
-                    unused.append(f"{self.root}/{table}/{name}")
+        for table in self._tables:
+            home = f"{self.root}/{table}"
+            used = {name for version in (self, *also_kept) for name in version.folders(table)}
+            partly_used = {str(above) for name in used for above in PurePosixPath(name).parents}
+            for name in Folder(self.spark, home).names("v*"):
+                written_for = re.fullmatch(_WRITE_ID, name)
+                if written_for and int(written_for[1]) <= self.version:
+                    unused += self._unused(home, name, used, partly_used)
         return unused
 
     def read(
@@ -95,108 +123,155 @@ class TableStore:
         parts: Container[int] | None = None,
     ) -> DataFrame:
         """Read a table. With `empty_schema`, one that was never written reads as empty."""
-        if table not in self._tables:
-            if empty_schema is None:
-                raise LookupError(f"{self.root} has no table {table}")
-            return literal_table(self.spark, [], empty_schema)
-        schema, paths = self._schema(table), tuple(self.paths(table, parts))
-        if not paths:
+        if table in self._tables:
+            return self.scan(table, self._folders_of(table, parts), self._schema(table))
+        if empty_schema is None:
+            raise LookupError(f"{self.root} has no table {table}")
+        return self.scan(table, [], empty_schema)
+
+    def scan(
+        self, table: str, folders: Sequence[str], schema: str | StructType | None = None
+    ) -> DataFrame:
+        """Read some folders or files of a table, by default with its columns and its extras."""
+        if schema is None:
+            extras = map(" ".join, self.extras(table).items())
+            schema = ", ".join([self._schema(table).toDDL(), *extras])
+        if not folders:
             return literal_table(self.spark, [], schema)
         # A written folder never changes, so its files need to be listed only once.
-        if paths not in self._opened:
-            self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
-        return self._opened[paths]
-
-    def read_with_extras(self, table: str) -> DataFrame | None:
-        """The table with the extra columns of its appends, if all of them had the same."""
-        if schema := self._tables.get(table, {}).get("with_extras"):
-            return self.spark.read.schema(schema).parquet(*self.paths(table))
-        return None
+        if (key := (table, str(schema), *folders)) not in self._opened:
+            paths = (f"{self.root}/{table}/{folder}" for folder in folders)
+            self._opened[key] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[key]
+
+    def write(
+        self, table: str, rows: DataFrame, folder_per: str | None = None, **options
+    ) -> list[str]:
+        """Write rows to new folders, which count as the table's only once it adopts them."""
+        if not re.fullmatch(r"[A-Za-z][\w-]*", table):
+            raise ValueError(f"Use only letters, digits, '_' and '-' in a name: {table!r}")
+        name = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{table}/{name}"
+        rows.write.options(**options).parquet(path, partitionBy=folder_per)
+        if folder_per is None:
+            return [name]
+        return [f"{name}/{leaf}" for leaf in Folder(self.spark, path).names(f"{folder_per}=*")]
+
+    def adopt(
+        self,
+        table: str,
+        folders: Sequence[str],
+        schema: str | StructType,
+        extras: Mapping[str, str] | None = None,
+        part: str | None = None,
+    ) -> None:
+        """Add written folders, whose files have the columns of `schema` and of `extras`."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "folders": []})
+        if _columns(schema) != _columns(self._schema(table)):
+            raise ValueError(f"The rows do not have the columns of {table}")
+        extras = dict(extras or {})
+        if entry["folders"]:
+            extras = dict(extra for extra in self.extras(table).items() if extra in extras.items())
+        entry.update(folders=[*entry["folders"], *folders], part=part, extras=extras)
 
-    def part(self, table: str) -> str | None:
-        return self._tables[table].get("part")
+    def keep_only(self, table: str, folders: Sequence[str]) -> None:
+        """Narrow a table to some of its folders, or to single files within them."""
+        self._tables[table]["folders"] = list(folders)
 
     def append(
-        self, table: str, rows: DataFrame, part: str | None = None, extras: Sequence[str] = ()
+        self, table: str, rows: DataFrame, part: str | None = None, extras: Container[str] = ()
     ) -> None:
         """Add rows. An integer expression `part` lets them be read and replaced part by part.
 
         The columns in `extras` are written along, but are not columns of the table.
         """
-        schema = rows.drop(*extras).schema if extras else rows.schema
-        if table in self._tables and _columns(schema) != _columns(self._schema(table)):
-            raise ValueError(f"The rows do not have the columns of {table}")
         if part is None:
-            folders = [self._write(table, rows)]
+            folders = self.write(table, rows)
         else:
-            name = self._write(table, rows.selectExpr("*", f"{part} AS part"), "part")
-            leaves = Folder(self.spark, f"{self.root}/{table}/{name}").names("part=*")
-            folders = [f"{name}/{leaf}" for leaf in leaves]
-        entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "folders": []})
-        with_extras = ", ".join(map(" ".join, rows.dtypes)) if extras else None
-        if entry["folders"] and entry.get("with_extras") != with_extras:
-            with_extras = None
-        entry.update(folders=entry["folders"] + folders, part=part, with_extras=with_extras)
+            # This gathers small values into few files and spreads a large one over many tasks.
+            parted = rows.selectExpr("*", f"{part} AS part").hint("rebalance", "part")
+            folders = self.write(table, parted, "part")
+        extras = {name: kind for name, kind in rows.dtypes if name in extras}
+        self.adopt(table, folders, rows.drop(*extras).schema, extras, part)
 
     def replace(self, table: str, rows: DataFrame, **options) -> None:
         """Make the rows the whole table. The options go to Spark's Parquet writer."""
-        name = self._write(table, rows, **options)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": [name]}
+        folders = self.write(table, rows, **options)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders}
 
     def replace_parts(self, table: str, rows: DataFrame, part: str, parts: Container[int]) -> None:
         """Put the rows in the place of the given parts and leave the other parts as they are."""
-        if entry := self._tables.get(table):
-            entry["folders"] = [name for name in entry["folders"] if _part(name) not in parts]
+        if table in self._tables:
+            self.keep_only(table, [n for n in self.folders(table) if _part(n) not in parts])
         self.append(table, rows, part)
 
-    def rewrite(self, table: str, files: int) -> None:
-        """Write a table anew in so many files, or with a few files for each of its parts."""
-        rows = self.read_with_extras(table) or self.read(table)
-        extras = [name for name in rows.columns if name not in self._schema(table).names]
-        self._tables[table]["folders"] = []
-        self.append(table, rows.coalesce(files), self.part(table), extras)
-
-    def start_afresh(self) -> None:
-        """Leave all earlier tables and marks out of the next manifest."""
-        self._tables, self.marks = {}, {}
+    def start_afresh(self, like: "TableStore | None" = None) -> None:
+        """Leave all tables and marks out of the next manifest, or take an earlier version's."""
+        self._tables, self.marks = deepcopy(like.content) if like else ({}, {})
+        self.began = self.version + 1
 
     def publish(self) -> None:
         """Make every write since the last manifest visible at once."""
-        version = self._version + 1
-        manifest = {"version": version, "marks": self.marks, "tables": self._tables}
-        manifest["database"] = self.database
+        views = {table: self.view_of(table) for table in self.tables if self.database}
+        manifest = {
+            "version": self.version + 1,
+            "began": self.began,
+            "published_at": datetime.now(UTC).isoformat(timespec="seconds"),
+            "database": self.database,
+            "views": views,
+            "marks": self.marks,
+            "tables": self._tables,
+        }
         try:
-            self._manifests.write_new(f"{version:010d}.json", json.dumps(manifest).encode())
+            name = f"{manifest['version']:010d}.json"
+            self._manifests.write_new(name, json.dumps(manifest).encode())
         except FileExistsError as error:
             raise RuntimeError(f"Another job published to {self.root} first; run again") from error
-        self._version = version
-        if self.database:
-            tables = {n: (self._schema(n), entry["folders"]) for n, entry in self._tables.items()}
-            point_views(self.spark, self.database, self.root, tables)
-            drop_views(self.spark, self.database, self._published - set(tables))
-        self._published = set(self._tables)
+        self.version, self.published_at = manifest["version"], manifest["published_at"]
+        self.views = views
+        self.point_readers()
+
+    def view_of(self, table: str) -> str:
+        """Make a table, as it is now, available in the catalog under a name of its own."""
+        layout = self._schema(table), self.folders(table)
+        return frozen_view(self.spark, self.database, self.root, table, *layout)
+
+    def point_readers(self) -> None:
+        """Send the catalog's readers to the last published tables. Repeating this is harmless."""
+        if self.views:
+            point_views(self.spark, self.database, self.version, self.views)
+
+    def _open(self, content: bytes | None) -> None:
+        manifest = json.loads(content or "{}")
+        self.database = self.database or manifest.get("database")
+        self.version: int = manifest.get("version", 0)
+        self.began: int = manifest.get("began", 1)
+        self.published_at: str | None = manifest.get("published_at")
+        self.views: dict[str, str] = manifest.get("views", {})
+        self.marks: dict[str, Any] = manifest.get("marks", {})
+        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
-    def _write(self, table: str, rows: DataFrame, folder_per: str | None = None, **options) -> str:
-        if not re.fullmatch(r"[A-Za-z][\w-]*", table):
-            raise ValueError(f"Use only letters, digits, '_' and '-' in a name: {table!r}")
-        name = f"v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        if folder_per:
-            # This gathers small values into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", folder_per)
-        rows.write.options(**options).parquet(f"{self.root}/{table}/{name}", partitionBy=folder_per)
-        return name
+    def _folders_of(self, table: str, parts: Container[int] | None) -> list[str]:
+        return [name for name in self.folders(table) if parts is None or _part(name) in parts]
+
+    def _unused(self, home: str, name: str, used: set, partly_used: set) -> Iterator[str]:
+        if name in used:
+            return
+        if name not in partly_used:
+            yield f"{home}/{name}"
+            return
+        for child in Folder(self.spark, f"{home}/{name}").names():
+            yield from self._unused(home, f"{name}/{child}", used, partly_used)
 
 
 def _columns(schema: StructType) -> list[tuple]:
     return [(field.name, field.dataType.simpleString()) for field in schema]
 
 
-def _writes(entry: dict) -> set[str]:
-    return {folder.partition("/")[0] for folder in entry["folders"]}
-
-
 def _part(folder: str) -> int:
     return int(folder.rpartition("part=")[2])

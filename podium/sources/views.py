@@ -1,5 +1,15 @@
-"""Fixed names in Spark's catalog for tables whose folders change with every write."""
+"""Fixed names in Spark's catalog for tables whose folders change with every write.
 
+Every state of a table has a frozen view, which is named after its folders and never changes. One
+pointer, `<database>.current_load`, lists the `address` of the frozen view of each `table_name`. It
+changes in a single step, so a reader that asks it once gets tables that belong together, and may
+go on reading them while later loads are published.
+
+For queries on one table there are also the plain names `<database>.<table>`. These follow the
+pointer one after another. No view copies data, and whoever shares the metastore sees them all.
+"""
+
+import hashlib
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -8,35 +18,67 @@ from pyspark.sql.types import StructType
 
 from podium.sources.folders import Folder
 
+POINTER = "current_load"
+
+_FROZEN = re.compile(r"\w+_at_[0-9a-f]{16}")
+
 
-def point_views(
+def frozen_view(
     spark: SparkSession,
     database: str,
     root: str,
-    tables: Mapping[str, tuple[StructType, Sequence[str]]],
-) -> None:
-    """Make `<database>.<table>` read the given columns from the folders under `<root>/<table>`.
-
-    No data is copied, and each view changes in one step. Whoever shares the metastore sees it.
-    """
+    table: str,
+    schema: StructType,
+    folders: Sequence[str],
+) -> str:
+    """The name of a view of the given columns in some folders under `<root>/<table>`."""
     root = Folder(spark, root).address
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {root!r}")
-    escaped_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
-    for table, (schema, folders) in tables.items():
-        if folders:
-            files = _quoted(f"{escaped_root}/{table}/{{{','.join(folders)}}}")
-            rows = f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{files}"
-        else:
-            rows = f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-        spark.sql(f"CREATE OR REPLACE VIEW {_view(database, table)} AS {rows}")
-
-
-def drop_views(spark: SparkSession, database: str, tables: Iterable[str]) -> None:
-    """Withdraw the names of tables that are no longer published. Their files stay."""
-    for table in tables:
+    if folders:
+        escaped_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+        files = _quoted(f"{escaped_root}/{table}/{{{','.join(folders)}}}")
+        rows = f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{files}"
+    else:
+        rows = f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))"
+    view = _view(database, f"{table}_at_{hashlib.sha256(rows.encode()).hexdigest()[:16]}")
+    if not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {root!r}")
+        spark.sql(f"CREATE VIEW {view} AS {rows}")
+    return view
+
+
+def point_views(spark: SparkSession, database: str, version: int, views: Mapping[str, str]) -> None:
+    """Move the pointer to the frozen views of one version, and then the plain names."""
+    withdrawn = current_views(spark, database).keys() - views.keys()
+    entries = ", ".join(f"'{table}', '{view}'" for table, view in views.items())
+    pointer = f"SELECT {version}L AS version, explode(map({entries})) AS (table_name, address)"
+    _define(spark, _view(database, POINTER), pointer)
+    for table, view in views.items():
+        _define(spark, _view(database, table), f"SELECT * FROM {view}")
+    for table in withdrawn:
         spark.sql(f"DROP VIEW IF EXISTS {_view(database, table)}")
 
 
+def current_views(spark: SparkSession, database: str) -> dict[str, str]:
+    """Follow the pointer: the address of each table of the current version."""
+    if not spark.catalog.tableExists(pointer := _view(database, POINTER)):
+        return {}
+    return dict(spark.sql(f"SELECT table_name, address FROM {pointer}").collect())
+
+
+def drop_frozen_views(spark: SparkSession, database: str, kept: Iterable[str]) -> None:
+    """Withdraw all frozen views but the given ones and the pointer's. Their files stay."""
+    kept = {view.lower() for view in (*kept, *current_views(spark, database).values())}
+    for row in spark.sql(f"SHOW VIEWS IN {_quoted(database)}").where("NOT isTemporary").collect():
+        view = _view(database, row.viewName)
+        if _FROZEN.fullmatch(row.viewName) and view.lower() not in kept:
+            spark.sql(f"DROP VIEW {view}")
+
+
+def _define(spark: SparkSession, view: str, query: str) -> None:
+    """Spark's CREATE OR REPLACE drops the view first, which a reader could run into."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+
 def _view(database: str, table: str) -> str:
     return f"{_quoted(database)}.{_quoted(table.replace('-', '_'))}"
 

@@ -1,6 +1,6 @@
 """What the streams of this package end with, stated as batch DuckDB SQL for the tests."""
 
-from podium.plans.duckdb_sql import DELIVERIES_SQL, LOAD_AS_IS_SQL, each
+from podium.plans.duckdb_sql import DELIVERIES_SQL, LOAD_AS_IS_SQL, UPSERT_CORRECTIONS_SQL, each
 from podium.reports.duckdb_sql import AVERAGES_SQL, LEADERBOARDS_SQL, dominant
 
 STREAM_LOAD_AS_IS_SQL = LOAD_AS_IS_SQL
@@ -17,6 +17,12 @@ SELECT party_name, date_trunc('month', speech_day)::DATE AS month_start, count(*
 FROM accepted WHERE variant = 'proportional' GROUP BY ALL
 """
 
+STREAM_CORRECTED_SUMMARY_SQL = f"""
+SELECT party_name, date_trunc('month', speech_day)::DATE AS month_start, count(*) AS speech_count,
+    {AVERAGES_SQL}
+FROM ({UPSERT_CORRECTIONS_SQL}) GROUP BY ALL
+"""
+
 STREAM_ARRIVAL_MONITOR_SQL = f"""
 WITH {DELIVERIES_SQL}, delays AS (
     SELECT received_at::DATE AS arrival_day, reject_reason,

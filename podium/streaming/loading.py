@@ -9,13 +9,16 @@ from podium.operators.execution import run_together, scratch_folder, staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.plans.dimensions import Dimensions
-from podium.plans.intake import REJECTED_ROWS, Intake
+from podium.plans.enforcement import require_sound
+from podium.plans.file_load import FILE_DATE_FORMATS
+from podium.plans.intake import INBOX, Intake, quarantine_of
 from podium.plans.load import stored_speeches
-from podium.plans.variants import AS_IS, Variant
+from podium.plans.variants import AS_IS, Variant, claim_variant
 from podium.schema import SPEECH
 from podium.session import FEWER_LISTING_TASKS, temporary_settings
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack
-from podium.sources.csv_files import CsvFormat
+from podium.sources.csv_files import PLAIN_CSV
+from podium.sources.date_formats import with_date_formats
 from podium.sources.files import FileDelivery, FileFormat, list_files, read_listed
 from podium.sources.folders import Folder, TaskFolder
 from podium.sources.store import TableStore
@@ -34,7 +37,7 @@ _LEDGER_SCHEMA = (
 
 
 def keep_loaded(
-    rows: DataFrame, target: str, variant: Variant = AS_IS, interval: str | None = None
+    rows: DataFrame, target: str, variant: Variant | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Load arriving rows into a new warehouse, in which a speech's id is its `row_id`.
 
@@ -45,12 +48,14 @@ def keep_loaded(
     def apply(batch: DataFrame, store: TableStore) -> None:
         if "speech" in store.tables and "stream:load" not in store.marks:
             raise ValueError(f"{target} holds speeches whose ids the stream's could clash with")
+        own = claim_variant(store, variant)
         intake, dimensions = run_together(
             store.spark,
-            lambda: Intake(_without_clashes(batch, store), variant),
+            lambda: Intake(_without_clashes(batch, store), own),
             lambda: Dimensions(store, scan_speeches=False),
         )
         intake.write(store, dimensions)
+        require_sound(store, "stream")
 
     return apply_batches(rows, target, "load", apply, interval)
 
@@ -60,7 +65,7 @@ def watch_inbox(
     inbox: str,
     target: str,
     file_format: FileFormat,
-    variant: Variant,
+    variant: Variant | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
     sweep_seconds: float = 3600,
@@ -68,12 +73,14 @@ def watch_inbox(
     """Append each file that arrives in or below the inbox once, and note it in the `file_ledger`.
 
     Files must be moved in complete. A refused file gives no rows and stays where it is; the
-    ledger has the reason. Skipped records go to the table `rejected_rows_inbox`.
+    ledger has the reason. Skipped records go to the table `rejected_rows_inbox`. The variant is by
+    default the warehouse's own, and one of another kind is refused before the stream starts.
 
     A batch opens only its own files. Spark reports no row for a file of no bytes, so the inbox is
     swept for those when the stream starts, and again after `sweep_seconds` at the earliest.
     """
     address = Folder(spark, inbox).address
+    variant = claim_variant(TableStore(spark, target), variant)
 
     def sweep() -> tuple[DataFrame, float]:
         return list_files(spark, inbox)[1].where("size = 0"), time.monotonic() + sweep_seconds
@@ -95,7 +102,7 @@ def watch_inbox(
         inbox, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
     listing = files.selectExpr(f"substr(path, {len(address) + 2}) AS file_name", "length AS size")
-    return apply_batches(listing, target, "inbox", apply, interval)
+    return apply_batches(listing, target, INBOX, apply, interval)
 
 
 def stream_load_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -111,7 +118,7 @@ def stream_csv_inbox(spark: SparkSession, source: str, target: str | None = None
     inbox = f"{target}/inbox"
     unpack(read_table(spark, source, "csv_files", ARCHIVE_SCHEMA), inbox)
     with temporary_settings(spark, FEWER_LISTING_TASKS):
-        query = watch_inbox(spark, inbox, target, CsvFormat(), AS_IS, batch_size(spark, inbox))
+        query = watch_inbox(spark, inbox, target, PLAIN_CSV, AS_IS, batch_size(spark, inbox))
         query.awaitTermination()
     ledger = TableStore(spark, target).read(FILE_LEDGER, _LEDGER_SCHEMA)
     return ledger.selectExpr(
@@ -134,31 +141,34 @@ def _without_clashes(batch: DataFrame, store: TableStore) -> DataFrame:
 
 def _append_files(delivery: FileDelivery, store: TableStore, variant: Variant) -> None:
     """A batch notes its last id, which spares the next a scan unless another job came between."""
-    noted = store.marks.get(_LAST_WRITE)
-    is_current = noted is not None and noted["folder"] == store.paths("speech")[-1]
-    intake, dimensions = run_together(
+    claim_variant(store, variant, INBOX)
+    noted = store.marks.get(_LAST_WRITE, {})
+    is_current = noted.get("version") == store.version
+    dimensions, ((files, rows), formats) = run_together(
         store.spark,
-        lambda: Intake(delivery.rows, variant),
         lambda: Dimensions(store, scan_speeches=not is_current),
+        lambda: with_date_formats(delivery, variant.date_formats, variant.refuse_ambiguous),
     )
-    last_id = noted["last_id"] if is_current else dimensions.last_speech_id()
-    entries = _ledger_entries(delivery.files, intake.screened)
-    run_together(
-        store.spark,
-        lambda: intake.write(store, dimensions, last_id, f"{REJECTED_ROWS}_inbox"),
-        lambda: store.append(FILE_LEDGER, entries),
-    )
-    last_id += intake.tally.last_row_id
-    store.marks[_LAST_WRITE] = {"folder": store.paths("speech")[-1], "last_id": last_id}
-
-
-def _ledger_entries(files: DataFrame, screened: DataFrame) -> DataFrame:
-    skipped = aggregate(screened, ["file_name"], "count(reject_reason) AS skipped")
+    # Rows are numbered on across batches, so that those in the quarantine stay apart too.
+    last_id = max(noted.get("last_id", 0), dimensions.last_speech_id())
+    intake = Intake(rows.withColumn("row_id", rows.row_id + last_id), variant)
+    intake.write(store, dimensions, name=INBOX)
+    skipped = store.scan(quarantine_of(INBOX), store.folders(quarantine_of(INBOX))[-1:])
+    store.append(FILE_LEDGER, _ledger_entries(files, skipped))
+    if formats is not None:
+        store.append(FILE_DATE_FORMATS, formats)
+    require_sound(store, INBOX)
+    last_id = max(last_id, intake.tally.last_row_id)
+    store.marks[_LAST_WRITE] = {"version": store.version + 1, "last_id": last_id}
+
+
+def _ledger_entries(files: DataFrame, rejects: DataFrame) -> DataFrame:
+    skipped = aggregate(rejects, ["file_name"], "count(*) AS skipped")
     return files.join(skipped, "file_name", "left").selectExpr(
         "file_name",
         "status",
         "detail",
         "coalesce(row_count, 0) AS rows_read",
-        "coalesce(row_count - skipped, 0) AS speeches_inserted",
+        "coalesce(row_count, 0) - coalesce(skipped, 0) AS speeches_inserted",
         "coalesce(skipped, 0) AS rows_skipped",
     )

@@ -1,10 +1,14 @@
 """Running summaries. Their state is one row per speaker, per party and month, or per day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.operators.execution import checkpointed
 from podium.operators.totals import AVERAGES, aggregate, score_totals
+from podium.plans.corrected_summary import CORRECTED_SUMMARY
+from podium.plans.corrections import write_versions
 from podium.plans.screening import clean, screen
 from podium.plans.variants import AS_IS, PROPORTIONAL, Variant
 from podium.reports.leaderboards import all_leaderboards
@@ -64,6 +68,19 @@ def keep_monthly_shares(
         return apply_batches(months, target, MONTHLY_SHARES, upsert, interval, "update")
 
 
+def keep_corrected_summary(
+    rows: DataFrame, target: str, variant: Variant | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each party's monthly counts and means over the current version of every speech.
+
+    A correction takes back what the replaced version had contributed, also if it moves the speech
+    to another party or month. Versions and `corrected_summary` are published together, batch by
+    batch. The versions lie in the table of `upsert`, so batch jobs may correct the target too.
+    """
+    apply = partial(write_versions, variant=variant, summarize=True)
+    return apply_batches(rows, target, CORRECTED_SUMMARY, apply, interval)
+
+
 def keep_arrival_report(
     rows: DataFrame,
     target: str,
@@ -104,6 +121,14 @@ def stream_monthly_shares(spark: SparkSession, source: str, target: str | None =
     return backfill(spark, source, target, PROPORTIONAL, keep_monthly_shares, MONTHLY_SHARES)
 
 
+def stream_corrected_summary(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Each party's monthly counts and means, once all versions of the scored speeches have come."""
+    summary = backfill(spark, source, target, AS_IS, keep_corrected_summary, CORRECTED_SUMMARY)
+    return summary.drop("exact_sums")
+
+
 def stream_arrival_monitor(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:

@@ -10,13 +10,21 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.execution import run_together, scratch_folder
-from podium.schema import EMOTIONS, TABLES
+from podium.schema import EMOTIONS, SPEECH, TABLES
 from podium.sources.store import TableStore, is_store
 from podium.sources.tables import read_table
 
 # A speech as people read it, with every key followed.
 SPEECH_COLUMNS = ("speech_day", "speaker_name", "party_name", "text", *EMOTIONS)
 
+# The extra columns that spare `speech` its join to the scores, and the mark of a store in which
+# they are null for speeches without a score row.
+SCORES_BESIDE = dict.fromkeys(EMOTIONS, "float")
+SOME_UNSCORED = "some_unscored"
+
+# The mark that says how a warehouse's scores were loaded.
+VARIANT = "variant"
+
 
 class Warehouse:
     """Five tables, fetched by name from `read` when they are first needed.
@@ -31,30 +39,55 @@ class Warehouse:
     def __init__(
         self,
         read: Callable[[str], DataFrame],
-        read_scored: Callable[[], DataFrame | None] = lambda: None,
+        read_scored: Callable[[str], DataFrame | None] = lambda how: None,
     ):
         self.table = cache(read)
         self._scored = cache(read_scored)
 
     @classmethod
-    def in_store(cls, store: TableStore) -> "Warehouse":
-        return cls(
-            lambda name: store.read(name, TABLES[name].schema),
-            lambda: store.read_with_extras("speech"),
+    def in_store(cls, store: TableStore, speech_folders: list[str] | None = None) -> "Warehouse":
+        """A store's five tables, with all its speeches or with those of the given folders."""
+
+        def speeches(schema: str) -> DataFrame:
+            folders = store.folders("speech") if speech_folders is None else speech_folders
+            return store.scan("speech", folders, schema)
+
+        def read(name: str) -> DataFrame:
+            schema = TABLES[name].schema
+            return speeches(schema) if name == "speech" else store.read(name, schema)
+
+        def read_scored(how: str) -> DataFrame | None:
+            if not has_scores_beside(store):
+                return None
+            rows = speeches(", ".join([SPEECH.schema, *map(" ".join, SCORES_BESIDE.items())]))
+            only_scored = how == "inner" and SOME_UNSCORED in store.marks
+            return rows.where(f"{EMOTIONS[0]} IS NOT NULL") if only_scored else rows
+
+        return cls(read, read_scored)
+
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Warehouse":
+        """This warehouse with only the speeches that `keep` leaves of a table of them."""
+
+        def kept(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else keep(rows).select(rows.columns)
+
+        return Warehouse(
+            lambda name: kept(self.table(name)) if name == "speech" else self.table(name),
+            lambda how: kept(self._scored(how)),
         )
 
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """This warehouse with some tables exchanged, say for the speeches of one year only."""
         return Warehouse(
             lambda name: tables[name] if name in tables else self.table(name),
-            lambda: None if tables.keys() & {"speech", "speech_score"} else self._scored(),
+            lambda how: None if tables.keys() & {"speech", "speech_score"} else self._scored(how),
         )
 
     def speeches(self) -> DataFrame:
         return self.table("speech").withColumnRenamed("id", "speech_id")
 
     def scored_speeches(self, how: str = "inner") -> DataFrame:
-        if (scored := self._scored()) is not None:
+        if (scored := self._scored(how)) is not None:
             return scored.withColumnRenamed("id", "speech_id")
         return self.with_scores(self.speeches(), how)
 
@@ -90,6 +123,10 @@ class Warehouse:
 WarehouseSource = str | Warehouse
 
 
+def has_scores_beside(store: TableStore) -> bool:
+    return SCORES_BESIDE.keys() <= store.extras("speech").keys()
+
+
 def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
     """Open the target of a load, or a folder that holds the tables as `<name>.parquet`."""
     if isinstance(source, Warehouse):
@@ -109,6 +146,10 @@ def copy_warehouse(
     """Publish a writable copy of the tables and return its folder, a scratch one by default."""
     warehouse = open_warehouse(spark, source)
     store = TableStore(spark, target or scratch_folder(spark, "warehouse"), database)
+    if set(tables) == set(TABLES):
+        store.start_afresh()
+    if isinstance(source, str) and (variant := TableStore(spark, source).marks.get(VARIANT)):
+        store.marks[VARIANT] = variant
     run_together(spark, *(partial(store.replace, name, warehouse.table(name)) for name in tables))
     store.publish()
     return store.root
