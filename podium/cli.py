@@ -12,14 +12,19 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.functions.dates import DATE_FORMATS
 from podium.models import debates, names, predictions, profiles, topics
-from podium.plans import compaction, corrections, exports, quarantine, staged
-from podium.plans.append import append
+from podium.plans import compaction, corrections, exports, history, periods, quarantine, staged
+from podium.plans.append import append, append_rows
 from podium.plans.catalog import publish_to_catalog
+from podium.plans.corrected_summary import read_summary
 from podium.plans.file_load import NoUsableFile, load_folder
 from podium.plans.load import BrokenWarehouse, LoadReport, load, load_both_with_report
-from podium.plans.variants import VARIANTS, Variant
+from podium.plans.rescoring import rescore
+from podium.plans.variants import AS_IS, VARIANTS, Variant, stored_variant
+from podium.plans.withdrawal import withdraw
 from podium.quality import constraints, deliveries, repeats
+from podium.quality.drift import Limits
 from podium.reports import (
     dictionaries,
     distributions,
@@ -30,15 +35,18 @@ from podium.reports import (
     speeches,
     timeline,
 )
+from podium.schema import TABLES
 from podium.session import get_session
 from podium.sources.csv_files import CsvFormat
 from podium.sources.database import Database
 from podium.sources.files import check_files
+from podium.sources.folders import Folder
 from podium.sources.rds_files import RdsFormat
 from podium.sources.store import TableStore
+from podium.sources.tables import literal_table, read_table
 from podium.streaming import loading, pairing, redeliveries, spells, summaries
 from podium.streaming.runner import watch
-from podium.warehouse import copy_warehouse, open_warehouse
+from podium.warehouse import WarehouseSource, copy_warehouse, open_warehouse
 
 _VARIANTS = {variant.name: variant for variant in VARIANTS}
 _FILE_FORMATS = {"csv": CsvFormat(), "rds": RdsFormat()}
@@ -46,6 +54,7 @@ _STREAMS = {
     "load": loading.keep_loaded,
     "leaderboards": summaries.keep_leaderboards,
     "monthly-shares": summaries.keep_monthly_shares,
+    "corrected-summary": summaries.keep_corrected_summary,
     "arrivals": summaries.keep_arrival_report,
     "versions": redeliveries.keep_versions,
     "spells": spells.keep_spells,
@@ -98,20 +107,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
     """Replace a warehouse with a Parquet delivery or a folder of CSV or R files."""
-    variant = _variant(args)
+    given = {"reject_share": args.max_reject_share, "distance": args.max_distance}
+    given = {name: limit for name, limit in given.items() if limit is not None}
+    variant, limits = _variant(spark, args), Limits(**given) if args.gated or given else None
     if args.format in _FILE_FORMATS:
-        settings = _FILE_FORMATS[args.format], variant, args.strict, args.database
+        settings = _FILE_FORMATS[args.format], variant, args.strict, args.database, limits
         return _told(load_folder(spark, args.source, args.target, *settings))
     store = TableStore(spark, args.target, args.database)
-    return _told(load(spark.read.parquet(args.source), store, variant, args.strict))
+    return _told(load(spark.read.parquet(args.source), store, variant, args.strict, limits=limits))
 
 
 def _told(report: LoadReport) -> dict:
-    """The counts of a load, after naming each refused file on the error stream."""
+    """The counts of a load, after naming each refused or ambiguous file on the error stream."""
     counts = report._asdict()
     if (refusals := counts.pop("refusals")) is not None:
         for name, *reason in refusals.toLocalIterator():
             print(f"podium: refused {name}: {', '.join(filter(None, reason))}", file=sys.stderr)
+    if (formats := counts.pop("date_formats")) is not None:
+        counts["files_by_date_format"] = dict(formats.groupBy("date_format").count().collect())
+        for file in formats.where("ambiguous").toLocalIterator():
+            print(f"podium: {file.file_name} may be dated {file.tied_formats}", file=sys.stderr)
+    if comparison := counts.pop("comparison"):
+        counts |= comparison._asdict()
     return counts
 
 
@@ -122,14 +139,60 @@ def _load_both(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _append(spark: SparkSession, args: Arguments) -> dict:
     """Add a Parquet delivery to a warehouse once. It is known by its NAME or its content."""
-    store = TableStore(spark, args.target)
-    return append(spark.read.parquet(args.source), store, _variant(args), args.name)._asdict()
+    store, variant = TableStore(spark, args.target), _variant(spark, args)
+    return append(spark.read.parquet(args.source), store, variant, args.name)._asdict()
+
+
+def _append_rows(spark: SparkSession, args: Arguments) -> dict:
+    """Add a folder's rows for any of the five tables, ids included, if all keep the rules."""
+    present = [name for name in TABLES if Folder(spark, args.source).count(f"{name}.parquet")]
+    batch = {name: read_table(spark, args.source, name) for name in present}
+    return append_rows(batch, TableStore(spark, args.target), args.name)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> dict:
+    """Take the speeches of wrongly loaded files back out of a warehouse."""
+    named = [(name, args.delivery) for name in args.files]
+    files = literal_table(spark, named, "file_name string, delivery string")
+    files = files if args.delivery else files.drop("delivery")
+    return {"speeches_withdrawn": withdraw(TableStore(spark, args.target), files)}
+
+
+def _loads(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the loads of a target by version, and whether each can still be restored."""
+    return history.list_loads(TableStore(spark, args.target))
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Make an earlier version of a target current again."""
+    history.restore(TableStore(spark, args.target), args.version)
+
+
+def _retire_views(spark: SparkSession, args: Arguments) -> None:
+    """Take the views of a target's older versions out of the catalog."""
+    history.retire_views(TableStore(spark, args.target), args.kept_loads)
+
+
+def _arrange(spark: SparkSession, args: Arguments) -> None:
+    """Arrange a warehouse's speeches by day, so that a period reads little more than itself."""
+    periods.arrange(TableStore(spark, args.target), args.span_speeches)
+
+
+def _period(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fetch the speeches that were given from the FIRST to the LAST day."""
+    days = map(date.fromisoformat, (args.first, args.last))
+    return periods.fetch_period(spark, args.source, *days)
+
+
+def _rescore(spark: SparkSession, args: Arguments) -> None:
+    """Score a warehouse's texts with a Parquet table of words and emotions, into a new one."""
+    rescore(spark, args.source, spark.read.parquet(args.dictionary), args.target)
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Apply a Parquet delivery to the table of each speech's current version."""
-    store = TableStore(spark, args.target)
-    corrections.upsert(spark.read.parquet(args.source), store, _variant(args))
+    store, variant = TableStore(spark, args.target), _variant(spark, args)
+    corrections.upsert(spark.read.parquet(args.source), store, variant, args.summarize)
 
 
 def _current(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -137,11 +200,16 @@ def _current(spark: SparkSession, args: Arguments) -> DataFrame:
     return corrections.current_speeches(TableStore(spark, args.target))
 
 
+def _summary(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read each party's monthly counts and means over the current versions of the speeches."""
+    return read_summary(TableStore(spark, args.target))
+
+
 def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the quarantined rows that lack only a party, with their speaker's party at the time."""
     store = TableStore(spark, args.target)
-    quarantine.recover_parties(store, _variant(args))
-    return store.read(quarantine.RECOVERED_ROWS)
+    quarantine.recover_parties(store, _variant(spark, args))
+    return quarantine.recovered_rows(store)
 
 
 def _publish_staged(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -172,12 +240,12 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a report, check or model on a warehouse or on a folder of tables."""
-    return reports()[args.name](spark, args.source, **args.options)
+    return reports()[args.name](spark, _source(spark, args), **args.options)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a SQL question about a warehouse's five tables."""
-    return questions.ad_hoc_questions(spark, args.source, args.question)
+    return questions.ad_hoc_questions(spark, _source(spark, args), args.question)
 
 
 def _tables(spark: SparkSession, args: Arguments) -> dict:
@@ -187,8 +255,8 @@ def _tables(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> list:
-    """List the folders of a target that no published table uses any more."""
-    return TableStore(spark, args.target).superseded_paths()
+    """List the folders of a target that none of its last loads uses any more."""
+    return history.expendable_paths(TableStore(spark, args.target), args.kept_loads)
 
 
 def _export_flat(spark: SparkSession, args: Arguments) -> None:
@@ -223,19 +291,26 @@ def _stream_pairs(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_inbox(spark: SparkSession, args: Arguments) -> None:
     """Append each CSV or R file that arrives in a folder to a warehouse."""
-    settings = _FILE_FORMATS[args.format], _variant(args)
+    settings = _FILE_FORMATS[args.format], _variant(spark, args)
     query = loading.watch_inbox(spark, args.source, args.target, *settings, interval=args.interval)
     query.awaitTermination()
 
 
-def _variant(args: Arguments) -> Variant:
-    variant = _VARIANTS[args.variant]
+def _source(spark: SparkSession, args: Arguments) -> WarehouseSource:
+    return periods.open_period(spark, args.source, *args.period) if args.period else args.source
+
+
+def _variant(spark: SparkSession, args: Arguments) -> Variant:
+    variant = _VARIANTS.get(args.variant) or stored_variant(TableStore(spark, args.target)) or AS_IS
+    elects = args.format in _FILE_FORMATS and not args.date_pattern
     missing = args.missing_counts or ("nan" if args.format == "rds" else "zero")
     return replace(
         variant,
         calendar=tuple(args.calendar) if args.calendar else variant.calendar,
         missing_as_nan=missing == "nan",
         date_pattern=args.date_pattern,
+        date_formats=tuple(args.date_formats) if elects else (),
+        refuse_ambiguous=args.refuse_ambiguous,
     )
 
 
@@ -246,9 +321,13 @@ def _parser() -> argparse.ArgumentParser:
 
     variant = argparse.ArgumentParser(add_help=False)
     variant.set_defaults(format="parquet")
-    variant.add_argument("--variant", choices=_VARIANTS, default="as_is")
+    variant.add_argument("--variant", choices=_VARIANTS, help="default: the target's, or as_is")
     variant.add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     variant.add_argument("--date-pattern", help="for dates that do not start with yyyy-MM-dd")
+    variant.add_argument(
+        "--date-formats", nargs="+", default=DATE_FORMATS, help="elect each file's own among these"
+    )
+    variant.add_argument("--refuse-ambiguous", action="store_true", help="if two formats tie")
     variant.add_argument(
         "--missing-counts", choices=["zero", "nan"], help="default: nan for R files, else zero"
     )
@@ -259,6 +338,12 @@ def _parser() -> argparse.ArgumentParser:
     views = argparse.ArgumentParser(add_help=False)
     views.add_argument("--database", help="keep views of the target's tables in this database")
 
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
+    kept = argparse.ArgumentParser(add_help=False)
+    kept.add_argument("--kept-loads", type=int, default=history.KEPT_LOADS)
+
     parser = argparse.ArgumentParser(prog="podium", description=sys.modules["podium"].__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -273,10 +358,26 @@ def _parser() -> argparse.ArgumentParser:
     loader = command(_load, "source target", variant, views)
     loader.add_argument("--format", choices=["parquet", *_FILE_FORMATS])
     loader.add_argument("--strict", action="store_true", help="stop at an unreadable date")
+    loader.add_argument("--gated", action="store_true", help="only if it is like the stored load")
+    for limit, default in Limits()._asdict().items():
+        flag = f"--max-{limit.replace('_', '-')}"
+        loader.add_argument(flag, type=float, help=f"implies --gated; default: {default}")
     command(_load_both, "source target", table)
     command(_append, "source target", variant).add_argument("name", metavar="NAME", nargs="?")
-    command(_upsert, "source target", variant)
+    command(_append_rows, "source target").add_argument("name", metavar="NAME", nargs="?")
+    withdrawer = command(_withdraw, "target")
+    withdrawer.add_argument("files", metavar="FILE", nargs="+")
+    withdrawer.add_argument("--delivery", help="only the files of the 'load' or of the 'inbox'")
+    command(_loads, "target", table)
+    command(_restore, "target").add_argument("version", metavar="VERSION", type=int)
+    arranger = command(_arrange, "target")
+    arranger.add_argument("--span-speeches", type=int, default=periods.SPAN_SPEECHES)
+    command(_period, "source first last", table)
+    command(_rescore, "source dictionary target")
+    upserter = command(_upsert, "source target", variant)
+    upserter.add_argument("--summarize", action="store_true", help="keep a monthly summary too")
     command(_current, "target", table)
+    command(_summary, "target", table)
     command(_recover, "target", table, variant)
     command(_publish_staged, "source target", table).add_argument("name", metavar="NAME", nargs="?")
     command(_copy, "source target", views)
@@ -285,12 +386,13 @@ def _parser() -> argparse.ArgumentParser:
     checker = command(_check_files, "source", table)
     checker.add_argument("--format", choices=_FILE_FORMATS, default="csv")
     command(_audit, "source", table)
-    reporter = command(_report, "source", table)
+    reporter = command(_report, "source", table, period)
     reporter.add_argument("name", choices=sorted(reports()), nargs="?", default="report_suite")
     reporter.add_argument("--options", type=json.loads, default={}, help='as JSON, e.g. {"k": 3}')
-    command(_sql, "source question", table)
+    command(_sql, "source question", table, period)
     command(_tables, "target")
-    command(_superseded, "target")
+    command(_superseded, "target", kept)
+    command(_retire_views, "target", kept)
     command(_export_flat, "source target")
     cataloguer = command(_export_catalog, "source target database")
     cataloguer.add_argument("--buckets", type=int, default=256)

@@ -1,12 +1,14 @@
 """Comparing Spark's results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from podium.reports.duckdb_sql import SCORES_SQL
 
@@ -65,6 +67,25 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function for the number of rows that the block's jobs have written to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))

@@ -2,7 +2,16 @@
 
 import pytest
 
-from podium.plans import corrections, dimensions, exports, load, quarantine, recovery, staged
+from podium.plans import (
+    corrections,
+    dimensions,
+    exports,
+    history,
+    load,
+    quarantine,
+    recovery,
+    staged,
+)
 from podium.plans import duckdb_sql as plan_sql
 from podium.quality import constraints, deliveries, repeats
 from podium.quality import duckdb_sql as quality_sql
@@ -27,6 +36,7 @@ PLANS = [
     load.strict_load_check,
     load.rejected_rows,
     recovery.refresh_after_stop,
+    history.roll_back_load,
     dimensions.calendar_from_data,
     dimensions.calendar_fixed,
     corrections.upsert_corrections,
@@ -87,6 +97,7 @@ STREAMS = [
     loading.stream_load_as_is,
     summaries.stream_leaderboards,
     summaries.stream_monthly_shares,
+    summaries.stream_corrected_summary,
     summaries.stream_arrival_monitor,
     redeliveries.stream_drop_redeliveries,
     pairing.stream_pair_dictionaries,

@@ -1,5 +1,6 @@
 """The command line, from files to reports."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import datetime
@@ -39,6 +40,34 @@ def test_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, tar
     assert main(["report", target]) == 1
 
 
+def test_gate_period_withdrawal_and_roll_back(spark, tmp_path, target, capsys):
+    def run(*command: str, status: int = 0) -> str:
+        assert main(command) == status, command
+        return "".join(capsys.readouterr())
+
+    american = HEADER + RECORD.replace(b"2020-03-01", b"03/04/2020")
+    files = lay_out(tmp_path, **{"a.csv": HEADER + RECORD, "b.csv.gz": gzip.compress(american)})
+    assert "b.csv.gz may be dated" in run("load", files, target, "--format", "csv")
+    counts, words = tmp_path / "counts.parquet", tmp_path / "words.parquet"
+    write_table(counts, [delivered(1, scores=(9.0,) * 5, ref=1)], DELIVERY_SCHEMA)
+    assert "joy distance 1.000" in run("load", str(counts), target, "--gated", status=1)
+
+    run("arrange", target)
+    assert "2020-03-01" not in run("period", target, "2020-03-02", "2020-03-31")
+    assert " 1|" in run("report", target, "total_speeches", "--period", "2020-03-04", "2020-03-04")
+    assert json.loads(run("withdraw", target, "b.csv.gz")) == {"speeches_withdrawn": 1}
+    run("restore", target, "2")
+    assert "as_is" in run("loads", target) and " 2|" in run("report", target, "total_speeches")
+
+    write_table(tmp_path / "rows" / "speech.parquet", [(-1, 404, None, "", None)], SPEECH.schema)
+    assert "foreign_key" in run("append-rows", f"{tmp_path}/rows", target, status=1)
+    write_table(words, [("order", "fear")], "word string, emotion string")
+    run("rescore", target, str(words), f"{tmp_path}/fearful")
+    assert "1.0" in run("report", f"{tmp_path}/fearful", "highest_fear")
+    run("upsert", str(counts), target, "--summarize")
+    assert "9.0" in run("summary", target)
+
+
 def test_stream_works_off_a_folder(spark, tmp_path, target, capsys):
     write_table(tmp_path / "arrivals" / "first.parquet", [delivered(1)], DELIVERY_SCHEMA)
     assert main(["stream", str(tmp_path / "arrivals"), target, "arrivals"]) == 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
-from podium.plans.intake import REJECTED_ROWS
+from podium.plans.intake import REJECTED_ROWS, DeliveryChanged
 from podium.plans.load import (
     BrokenWarehouse,
     LoadReport,
@@ -128,6 +128,32 @@ def test_a_load_survives_tasks_that_die_after_most_of_their_work(spark, target):
     assert_rows(speeches, [(key, f"S{key % 7}", float(key)) for key in range(50)])
 
 
+def test_a_delivery_is_parsed_twice_and_counted_once_despite_retries(spark, tmp_path, target):
+    def noted_and_unreliable(batches):
+        task = TaskContext.get()
+        Path(tmp_path, f"pass-{task.stageId()}").touch()
+        yield from batches
+        if task.attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    zeros = (0.0,) * 5
+    rows = [delivered(1), delivered(2, scores=zeros), delivered(3, None, scores=zeros)]
+    watched = delivery(spark, *rows).mapInArrow(noted_and_unreliable, DELIVERY_SCHEMA)
+    report = load(watched, TableStore(spark, target), PROPORTIONAL)
+    assert report == LoadReport("proportional", 3, 2, 1, 1, 1, 9497, 2)
+    assert len(list(tmp_path.glob("pass-*"))) == 2
+
+
+def test_a_delivery_that_changes_between_the_passes_is_not_published(spark, target):
+    def renamed(frames):
+        return (frame.assign(speaker_name=f"S{TaskContext.get().stageId()}") for frame in frames)
+
+    changing = delivery(spark, delivered(1)).mapInPandas(renamed, DELIVERY_SCHEMA)
+    with pytest.raises(DeliveryChanged):
+        load(changing, TableStore(spark, target), AS_IS)
+    assert TableStore(spark, target).tables == []
+
+
 def test_one_failing_load_does_not_stop_the_other(spark, tmp_path, target):
     write_table(tmp_path / "counted_speeches.parquet", [delivered(1)], DELIVERY_SCHEMA)
     with pytest.raises(AnalysisException):

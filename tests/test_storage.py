@@ -19,6 +19,7 @@ from podium.plans.recovery import Stopped, StoppingStore
 from podium.plans.screening import MissingColumns
 from podium.plans.variants import AS_IS
 from podium.schema import PARTY, POLITICIAN, TABLES
+from podium.session import temporary_settings
 from podium.sources.database import Database, in_process_database
 from podium.sources.store import TableStore
 from podium.sources.tables import literal_table
@@ -107,6 +108,15 @@ def test_compacted_files_are_near_the_wanted_size(spark, target):
     assert_rows(compact(store, file_bytes=100_000).drop("bytes_after"), [("noise", 40, 4)])
 
 
+def test_compacting_can_make_more_files_than_a_scan_has_tasks(spark, target):
+    store = TableStore(spark, target)
+    store.replace("noise", spark.range(80_000).selectExpr("xxhash64(id) n"), maxRecordsPerFile=500)
+    store.publish()
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        [(_, _, files, size)] = compact(store, file_bytes=30_000).collect()
+    assert 15_000 < size / files <= 30_000
+
+
 def test_views_follow_reloads_and_appends_but_not_failed_loads(spark, tmp_path, target):
     source = write_tables(
         tmp_path / "source",

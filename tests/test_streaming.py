@@ -17,7 +17,7 @@ from podium.sources.csv_files import CsvFormat
 from podium.sources.store import TableStore
 from podium.streaming import duckdb_sql, loading, pairing, redeliveries, spells, summaries
 from podium.streaming.runner import watch
-from podium.warehouse import open_warehouse
+from podium.warehouse import VARIANT, open_warehouse
 from tests.datasets import HEADER, RECORD, awkward_tables, delivered, delivery, lay_out, write_table
 from tests.helpers import assert_matches_sql, assert_rows, sql_for
 
@@ -52,6 +52,7 @@ ROW_STREAMS = [
     loading.stream_load_as_is,
     summaries.stream_leaderboards,
     summaries.stream_monthly_shares,
+    summaries.stream_corrected_summary,
     summaries.stream_arrival_monitor,
     redeliveries.stream_drop_redeliveries,
     pairing.stream_pair_dictionaries,
@@ -75,7 +76,8 @@ def test_restarts_and_arrival_order_change_nothing(spark, scattered, target, two
         with pytest.raises(StreamingQueryException, match="stopped"):
             stream(spark, scattered, target)
     assert_matches_sql(stream(spark, scattered, target), scattered, sql_for(stream, duckdb_sql))
-    assert list(TableStore(spark, target).marks.values()) == [2]
+    marks = TableStore(spark, target).marks
+    assert [batch for mark, batch in marks.items() if mark != VARIANT] == [2]
     assert audit(open_warehouse(spark, target)).where("violations > 0").isEmpty()
 
 
