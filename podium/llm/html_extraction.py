@@ -1,41 +1,24 @@
 """Finding the article in a web page by the ratio of text to tags in its lines.
 
-The method is that of Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010):
-ratios per line are smoothed with a Gaussian kernel and clustered by a threshold. Smoothing blurs
-the edges of a region, so these are then moved to the edges of the element that holds it.
+The method is that of Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010).
+Ratios per line are smoothed with a Gaussian kernel and split into two clusters by a threshold.
+The article is every region of the page that reaches the upper cluster. What markup and captions
+say about a line only scales its ratio, as `podium.llm.html_ratios` describes.
 """
 
-from collections import Counter
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from podium.llm.frames import valid_text, with_computed
-from podium.llm.html_lines import HEADINGS, TEXT_BLOCKS, Block, Line, read_lines
-
-# What text counts for outside the blocks that announce themselves as content, if any do.
-_UNANNOUNCED = 0.2
-
-# What a line of the lower cluster counts for when the element of the article is chosen.
-_SPARSE_LINE = 0.3
-
-# What text counts for in the element that has the first paragraph after a headline.
-_AFTER_HEADLINE = 8.0
-
-# So many lines, such as a date and a byline, may stand between a headline and that paragraph.
-_BYLINES = 2
-
-# A box that opens with an advert's caption is that advert if it has no more lines than this.
-_ADVERT_LINES = 4
+from podium.llm.html_lines import read_lines
+from podium.llm.html_ratios import measure
 
-# A line with more than this share of its text in links is a menu, unless it reads as a sentence.
-_MENU_LINKS = 0.7
-_SENTENCE_ENDS = (".", "!", "?", "。")
+# More characters per tag than this are no surer a sign of prose, and would distort the clusters.
+PROSE_RATIO = 12.0
 
 
-def with_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.0) -> DataFrame:
+def with_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 2.0) -> DataFrame:
     """Add `text`: the article of each page, without the page around it or readers' comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks
@@ -52,214 +35,44 @@ def with_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1
     return with_computed(pages, valid_text(html_column), extract, "text string")
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
+def main_text(html: str, sigma: float = 2.0) -> str:
     lines, blocks = read_lines(html)
-    unlinked = np.array([len(line.text) - line.linked for line in lines], float)
-    allowed = _outside_furniture(lines, blocks, unlinked) & ~_under_captions(lines)
-    menus = np.array([line.linked > _MENU_LINKS * len(line.text) for line in lines], bool)
-    prose = unlinked * (allowed & ~menus)
-    if not prose.any():
+    if not lines:
         return ""
-    prose *= _announced(lines, blocks, prose)
+    page = measure(lines, blocks)
+    smoothed = gaussian_smoothing(page.ratios, page.tags, page.regions, sigma)
+    content = upper_cluster(np.minimum(smoothed, PROSE_RATIO) * page.nearness)
+    selected = np.bincount(page.regions, content)[page.regions] > 0
+    return " ".join(lines[at].text for at in np.flatnonzero(selected & (page.ratios > 0)))
 
-    ratios = prose / [max(line.tags, 1) for line in lines]
-    smoothed = gaussian_smoothing(ratios, sigma)
-    threshold = cluster_threshold(smoothed)
-    content = (smoothed >= threshold) & (prose > 0)
-    content[ratios.argmax()] = True
-
-    kept = _whole_region(lines, blocks, prose, content, ratios >= threshold) & allowed
-    read = (at for at in np.flatnonzero(kept) if not menus[at] or _reads_as_text(lines[at]))
-    return " ".join(lines[at].text for at in read)
 
+def gaussian_smoothing(
+    ratios: np.ndarray, tags: np.ndarray, regions: np.ndarray, sigma: float
+) -> np.ndarray:
+    """Each ratio averaged with its neighbours in the same region, weighted by nearness and tags.
 
-def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
+    Stopping at a region's edges keeps an article from lifting the footer that follows it.
+    """
     radius = int(3 * sigma)
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2) if radius else np.ones(1)
-    return np.convolve(values, kernel / kernel.sum())[radius : radius + len(values)]
+    places = np.argsort(np.argsort(regions, kind="stable")) + radius * regions
 
+    def spread(values: np.ndarray) -> np.ndarray:
+        return np.convolve(np.bincount(places, values), kernel)[places + radius]
 
-def cluster_threshold(values: np.ndarray) -> float:
-    """Where the upper of two clusters begins, by exact two-means on a logarithmic scale.
+    return spread(ratios * tags) / spread(tags)
 
-    Values of over half that cluster's mean always belong to it, since a page may be all content.
+
+def upper_cluster(values: np.ndarray) -> np.ndarray:
+    """Which values lie above the threshold that exact two-means finds.
+
+    Values of over half the upper mean always do, since a page may be all content.
     """
+    if len(values) < 2:
+        return values > 0
     ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
-    sums, below = np.log1p(ordered).cumsum(), np.arange(1, len(ordered))
+    sums, below = ordered.cumsum(), np.arange(1, len(ordered))
     above = below[::-1]
     separation = below * above * ((sums[-1] - sums[:-1]) / above - sums[:-1] / below) ** 2
     upper = ordered[separation.argmax() + 1 :]
-    return min(upper[0], upper.mean() / 2)
-
-
-def _outside_furniture(lines: list[Line], blocks: list[Block], unlinked: np.ndarray) -> np.ndarray:
-    """The lines that the markup itself does not call a menu, footer, advert or the like.
-
-    Such a name is ignored on a wrapper around the article, and on the article's headline.
-    """
-    headings = np.array([line.block.tag in HEADINGS for line in lines], bool)
-    comments = _inside([block for block in blocks if block.comments], len(lines))
-    text = np.append(0, np.cumsum(unlinked * ~(headings | comments)))
-    landmarks = [b for b in blocks if b.landmark and b.first < b.end and not comments[b.first]]
-    headlines = {line.block for line, said in zip(lines, comments) if line.headline and not said}
-    around_article = _with_ancestors(_with_ancestors(headlines, blocks) & {*landmarks}, blocks)
-    telling = {block for block in landmarks if block.tag != "article" or len(landmarks) == 1}
-    central = _with_ancestors(headlines | telling, blocks)
-
-    def wraps_page(block: Block) -> bool:
-        most = text[block.end] - text[block.first] > text[-1] / 2
-        return block in around_article or (most and block in central and block.tag != "header")
-
-    def heads_article(block: Block) -> bool:
-        return block.in_landmark and "header" in f"{block.tag} {block.classes}"
-
-    furniture = [block for block in blocks if block.furniture and not wraps_page(block)]
-    others = [block for block in furniture if not heads_article(block)]
-    return ~_inside(others, len(lines)) & (headings | ~_inside(furniture, len(lines)))
-
-
-def _under_captions(lines: list[Line]) -> np.ndarray:
-    """The lines that the visible text calls comments or an advert, with those captions.
-
-    An advert fills the box that its caption opens. A thread is a series of boxes after its caption,
-    so a chapter of that name, which goes on in paragraphs or a plain list, is none.
-    """
-    under = np.zeros(len(lines), bool)
-    for at, line in enumerate(lines):
-        if under[at] or not (line.heads_advert or line.heads_comments):
-            continue
-        box = line.block
-        while box.end - box.first == 1 and box.parent:
-            box = box.parent
-        if line.heads_advert:
-            fills = box.first == at and not _may_be_article(box, lines)
-            under[at : box.end if fills else at + (line.block.tag not in HEADINGS)] = True
-        else:
-            later = (n for n in range(at + 1, box.end) if not _is_boxed(lines[n].block, box))
-            end = next(later, box.end)
-            under[at:end] = end > at + 1
-    return under
-
-
-def _may_be_article(box: Block, lines: list[Line]) -> bool:
-    if box.landmark or box.suggestive or box.tag == "body" or box.end - box.first > _ADVERT_LINES:
-        return True
-    return any(line.headline for line in lines[box.first : box.end])
-
-
-def _is_boxed(block: Block, outer: Block) -> bool:
-    """Whether a division, or a list item of several lines, lies around a block within `outer`."""
-    while block is not outer:
-        if block.tag not in TEXT_BLOCKS or (block.tag == "li" and block.end - block.first > 1):
-            return True
-        block = block.parent
-    return False
-
-
-def _reads_as_text(line: Line) -> bool:
-    """Whether a line of links is a heading, or a paragraph with words of its own or a full stop."""
-    is_sentence = line.linked < len(line.text) or line.text.endswith(_SENTENCE_ENDS)
-    return line.block.tag in HEADINGS or (line.block.tag == "p" and is_sentence)
-
-
-def _announced(lines: list[Line], blocks: list[Block], prose: np.ndarray) -> np.ndarray:
-    """The weight of each line, given where the markup says that the content is."""
-    body_text = (prose > 0) & [line.block.tag not in HEADINGS for line in lines]
-    in_landmark = _inside([block for block in blocks if block.landmark], len(lines))
-    if body_text[in_landmark].any():
-        certain = (in_landmark & [line.headline for line in lines]).any()
-        return np.where(in_landmark, 1, 0 if certain else _UNANNOUNCED)
-    suggested = _inside([block for block in blocks if block.suggestive], len(lines))
-    return np.where(suggested | ~body_text[suggested].any(), 1, _UNANNOUNCED)
-
-
-def _whole_region(
-    lines: list[Line],
-    blocks: list[Block],
-    prose: np.ndarray,
-    content: np.ndarray,
-    dense: np.ndarray,
-) -> np.ndarray:
-    """The lines of the element with the most content, of those like it, and of their headline."""
-    containers = _containers(blocks)
-    homes = [containers[line.block] for line in lines]
-    headlines = [at for at, line in enumerate(lines) if line.headline and prose[at]]
-    votes = Counter()
-    for at in np.flatnonzero(prose):
-        votes[homes[at]] += prose[at] * (1 if content[at] else _SPARSE_LINE)
-    for home in {homes[_first_paragraph(lines, at)] for at in headlines}:
-        votes[home] *= _AFTER_HEADLINE
-    best = max(votes, key=votes.get)
-    if article := _enclosing_article(best):
-        inside = _inside([article], len(lines))
-        return inside if inside[headlines].any() else _with_headline(inside, headlines)
-
-    def continues(block: Block) -> bool:
-        span = slice(block.first, block.end)
-        reads_on = bool(block.classes) and content[span].any() and prose[span].all()
-        return block is best or block.tag == "section" or reads_on
-
-    parts = {block for block in blocks if block.kind == best.kind and continues(block)}
-    if best.tag == "section" and best.parent.tag != "body":
-        parts.add(best.parent)
-    # Under one headline in a landmark, a lead and a body may stand in boxes of different kinds.
-    if best.parent and best.parent.landmark and any(homes[at] is best.parent for at in headlines):
-        paragraphs = (at for at in np.flatnonzero(content & dense) if lines[at].block.tag == "p")
-        parts |= {homes[at] for at in paragraphs if homes[at].parent is best.parent}
-    own, inside = np.array([home in parts for home in homes]), _inside(parts, len(lines))
-    sure = inside & content & (dense | (own & [line.block.tag == "p" for line in lines]))
-    # Where no element marks the edges, the clusters alone do.
-    unmarked = best.tag in ("html", "body") and sure[own].any()
-    ends = np.flatnonzero(own & sure if unmarked else own | sure)
-    inside[: ends[0]] = inside[ends[-1] + 1 :] = False
-    return _with_headline(inside, headlines)
-
-
-def _with_headline(region: np.ndarray, headlines: list[int]) -> np.ndarray:
-    """A region and the headline that stands just before it, if one does."""
-    first, widened = region.argmax(), region.copy()
-    before = [at for at in headlines if first - _BYLINES - 1 <= at < first]
-    widened[before[-1:]] = True
-    return widened
-
-
-def _enclosing_article(block: Block | None) -> Block | None:
-    while block and block.tag != "article":
-        block = block.parent
-    return block
-
-
-def _first_paragraph(lines: list[Line], headline: int) -> int:
-    following = range(headline + 1, min(headline + _BYLINES + 2, len(lines))) or [headline]
-    return next((at for at in following if lines[at].block.tag == "p"), following[0])
-
-
-def _containers(blocks: list[Block]) -> dict[Block, Block]:
-    """For each block, the nearest one that is more than a paragraph, list or table of another."""
-    kinds = Counter(block.kind for block in blocks if block.end - block.first == 1)
-    with_paragraphs = {block.parent for block in blocks if block.tag == "p"}
-    containers = {}
-    for block in blocks:
-        one_of_many = block.end - block.first == 1 and kinds[block.kind] > 1
-        as_paragraph = one_of_many and not block.landmark and block.parent not in with_paragraphs
-        is_part = block.tag in TEXT_BLOCKS or as_paragraph
-        containers[block] = containers[block.parent] if is_part else block
-    return containers
-
-
-def _with_ancestors(some: set[Block], blocks: list[Block]) -> set[Block]:
-    found = set(some)
-    for block in reversed(blocks):
-        if block in found and block.parent:
-            found.add(block.parent)
-    return found
-
-
-def _inside(blocks: Iterable[Block], line_count: int) -> np.ndarray:
-    depth = [0] * (line_count + 1)
-    for block in blocks:
-        depth[block.first] += 1
-        depth[block.end] -= 1
-    return np.cumsum(depth[:-1]) > 0
+    return values >= min(upper[0], upper.mean() / 2)

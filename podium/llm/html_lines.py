@@ -9,10 +9,10 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = HEADINGS | frozenset(
     """p pre blockquote address ul ol li dl dt dd table thead tbody tfoot tr th caption figure
-    figcaption details summary hgroup""".split()
+    figcaption details summary hgroup section""".split()
 )
 _FURNITURE = frozenset("nav menu header footer aside form fieldset dialog".split())
-_DIVISIONS = frozenset("html body main article section div center td".split())
+_DIVISIONS = frozenset("html body main article div center td".split())
 _BLOCKS = TEXT_BLOCKS | _FURNITURE | _DIVISIONS
 _UNREAD = frozenset(
     """title script style noscript template svg iframe object canvas audio video button select
@@ -30,18 +30,23 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that commonly name the parts of a page around its article.
-_COMMENT_WORDS = frozenset("comment comments commentlist reply replies respond disqus".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager
-    header masthead footer contentinfo copyright sidebar aside complementary widget related
-    recommended share sharing social cookie cookies consent gdpr notice alert banner popup modal
-    dialog newsletter subscribe signup login search ad ads adsbygoogle advert adverts advertisement
-    advertising sponsor sponsored promo""".split()
+# Words in a class, id or role that commonly name the parts of a page around its article, and
+# words that only say where or how such a part is laid out.
+_FURNITURE_WORDS = frozenset(
+    """comment comments commentlist reply replies respond disqus nav navbar navigation menu menubar
+    topbar toolbar breadcrumb breadcrumbs pagination pager header masthead footer contentinfo
+    copyright sidebar aside complementary widget related recommended share sharing social cookie
+    cookies consent gdpr notice alert banner popup modal dialog newsletter subscribe signup login
+    search ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored
+    promo""".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """top bottom left right site user reader area bar block box container list section slot
+    wrapper""".split()
 )
 
-# A class or id that is made of only these words commonly names the article.
-_CONTENT_WORDS = frozenset("main article post entry story content body text".split())
+# What text counts for in a block with such a name, and in one whose name only has such a word.
+NAMED, PARTLY_NAMED = 0.01, 0.5
 
 # Captions that commonly stand over readers' comments and over adverts.
 _COMMENTS_CAPTION = re.compile(
@@ -52,7 +57,6 @@ _COMMENTS_CAPTION = re.compile(
 _ADVERT_CAPTION = re.compile(r"advertisements?:?|sponsored( content| links)?:?", re.IGNORECASE)
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_NAMES = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -61,47 +65,50 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Block:
     """A block element, which holds the lines from `first` up to `end`.
 
-    By its tag or its names it may be `furniture` of the page, such as readers' `comments`, or a
-    `landmark` that announces the main content. A `suggestive` name only hints at that.
+    `worth` is what its text counts for, judged by its own tag and names alone.
     """
 
     tag: str
-    classes: str
     parent: "Block | None"
     first: int
     end: int = 0
-    furniture: bool = False
-    comments: bool = False
-    landmark: bool = False
-    in_landmark: bool = False
-    suggestive: bool = False
+    worth: float = 1
+
+    def __contains__(self, line_number: int | None) -> bool:
+        return line_number is not None and self.first <= line_number < self.end
 
     @property
-    def kind(self) -> tuple:
-        """What siblings have in common if one template made them."""
-        return self.parent, self.tag, self.classes
+    def line_count(self) -> int:
+        return self.end - self.first
+
+    def lineage(self) -> list["Block"]:
+        """This block and all that lie around it, from the inside out."""
+        blocks = [self]
+        while blocks[-1].parent:
+            blocks.append(blocks[-1].parent)
+        return blocks
 
 
 @dataclass(frozen=True)
 class Line:
-    """The text between two breaks, how much of it is in links, and the tags since the last line.
+    """The text between two breaks, how much of it is in links, and the tags that opened for it.
 
-    A `headline` is a first-level heading, or makes up most of the page's title.
+    A `titular` line makes up most of the page's title.
     """
 
     text: str
     linked: int
     tags: int
     block: Block
-    headline: bool
+    titular: bool
 
     @property
     def heads_comments(self) -> bool:
-        return not self.headline and bool(_COMMENTS_CAPTION.fullmatch(self.text))
+        return bool(_COMMENTS_CAPTION.fullmatch(self.text))
 
     @property
     def heads_advert(self) -> bool:
-        return not self.headline and bool(_ADVERT_CAPTION.fullmatch(self.text))
+        return bool(_ADVERT_CAPTION.fullmatch(self.text))
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
@@ -115,11 +122,10 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self._block = Block("body", "", None, 0)
+        self._block = Block("body", None, 0)
         self.lines, self.blocks = [], [self._block]
         self._open: list[tuple[str, bool]] = []
-        self._open_counts, self._title = Counter(), ""
-        self._anchor_is_link = self._article_has_begun = False
+        self._open_counts, self._title, self._anchor_is_link = Counter(), "", False
         self._parts, self._linked, self._tags, self._unread = [], 0, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,12 +134,12 @@ class _LineReader(HTMLParser):
                 self._close_through(self._block.tag)
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_line()
-        self._tags += 1
+        # The colouring of source code is no sign of a page's layout.
+        self._tags = 0 if tag == "body" else self._tags + (not self._open_counts["pre"])
         if tag not in _VOID:
             self._open_element(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
         if self._open_counts[tag]:
             self._close_through(tag)
         elif tag in ("p", "br"):
@@ -159,39 +165,21 @@ class _LineReader(HTMLParser):
         self._block.end = len(self.lines)
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        names, unread = [], tag in _UNREAD
-        if attributes and tag not in ("html", "body"):
-            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
-            spelt = _STATE_NAMES.sub("", " ".join(attributes.get(name, "") for name in naming))
-            names = [set(map(str.lower, _NAME_WORDS.findall(name))) for name in spelt.split()]
+        unread = tag in _UNREAD
+        if tag in ("html", "body"):
+            attributes = {}
+        elif attributes:
             unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unread |= bool(_INVISIBLE.search(attributes.get("style", "")))
-        words = set().union(*names)
-        comments = not words.isdisjoint(_COMMENT_WORDS) or self._is_remark(tag, attributes)
-        furniture = comments or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
         if tag == "a":
             self._anchor_is_link = "href" in attributes or not attributes.keys() & {"name", "id"}
         if tag in _BLOCKS:
-            block = Block(tag, attributes.get("class", ""), self._block, len(self.lines))
-            block.furniture, block.comments = furniture, comments
-            role = attributes.get("role") or attributes.get("itemprop") or tag
-            block.landmark = role in ("main", "article", "articleBody")
-            block.in_landmark = self._block.landmark or self._block.in_landmark
-            block.suggestive = any(name and name <= _CONTENT_WORDS for name in names)
-            self.blocks.append(block)
-            self._block = block
-        elif not (self._open_counts["pre"] or self._open_counts["code"]):
-            unread |= furniture
+            self._block = Block(tag, self._block, len(self.lines), worth=_worth(tag, attributes))
+            self.blocks.append(self._block)
         self._open.append((tag, unread))
         self._open_counts[tag] += 1
         self._unread += unread
 
-    def _is_remark(self, tag: str, attributes: dict[str, str]) -> bool:
-        """HTML's own way to mark a comment is an article after the text of another, inside it."""
-        if tag == "article" and self._article_has_begun:
-            return True
-        return bool(_COMMENTS_CAPTION.fullmatch(attributes.get("aria-label", "")))
-
     def _close_through(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -202,14 +190,25 @@ class _LineReader(HTMLParser):
                 self._end_line()
                 self._block.end = len(self.lines)
                 self._block = self._block.parent
-        self._article_has_begun &= self._open_counts["article"] > 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             titular = 2 * len(text) > len(self._title) and text in self._title
-            headline, linked = titular or self._block.tag == "h1", min(self._linked, len(text))
-            self.lines.append(Line(text, linked, self._tags, self._block, headline))
+            linked, tags = min(self._linked, len(text)), max(self._tags, 1)
+            self.lines.append(Line(text, linked, tags, self._block, titular))
             self._tags = 0
-            if self._block.tag == "p" and self._open_counts["article"]:
-                self._article_has_begun |= not self._open_counts["header"]
         self._parts, self._linked = [], 0
+
+
+def _worth(tag: str, attributes: dict[str, str]) -> float:
+    if tag in _FURNITURE:
+        return 0
+    worth = 1
+    for attribute in attributes.keys() & {"class", "id", "role", "itemprop", "aria-label"}:
+        # The id of a chapter or a heading is made from its title.
+        is_title = attribute == "id" and (tag == "section" or tag in HEADINGS)
+        for name in attributes[attribute].split():
+            words = set(map(str.lower, _NAME_WORDS.findall(name))) - _LAYOUT_WORDS
+            if words & _FURNITURE_WORDS and not (is_title and words != {"comments"}):
+                worth = min(worth, NAMED if words <= _FURNITURE_WORDS else PARTLY_NAMED)
+    return worth

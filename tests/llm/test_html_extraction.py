@@ -1,8 +1,15 @@
+import math
+from statistics import fmean, pvariance
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from podium.llm.html_extraction import main_text, with_main_text
+from podium.llm import html_extraction
+from podium.llm.html_extraction import gaussian_smoothing, main_text, upper_cluster, with_main_text
+from podium.llm.html_lines import read_lines
+from podium.llm.html_ratios import BARE_TAGS, LINK_TAGS, measure
 from podium.sources.tables import literal_table
 from tests.llm.corpora import unordered, with_extras
 
@@ -80,6 +87,77 @@ def test_small_cases(html, text):
     assert main_text(html) == text
 
 
+SENTENCE = "The council met on Monday."
+HEAVY_ADVERT = "<div>" + "<span><img src=x><b>Deal</b> <i>now</i></span><br>" * 6 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        (f'<section id="social-policy"><h2>Aid</h2><p>{SENTENCE}</section>', f"Aid {SENTENCE}"),
+        (f'<section id="search"><p>{SENTENCE}</section>', SENTENCE),
+        (f'<div class="binary-search"><p>{SENTENCE} {SENTENCE}</div>', f"{SENTENCE} {SENTENCE}"),
+        ('<p>See the <a class="related-link" href=x>map</a> for more.', "See the map for more."),
+        (f"<article><h2>Noon</h2><p>{SENTENCE}</article>" * 2, f"Noon {SENTENCE} Noon {SENTENCE}"),
+        ("<ul><li>Sand<li><a href=x>Bags</a><li>Rope</ul>", "Sand Bags Rope"),
+        ("<ul><li><a href=x>The report</a></ul>", "The report"),
+        ("<table><tr><td>1<td>2<tr><td>3</table>", "1 2 3"),
+        ("<div><pre>" + "<span>x</span> " * 20 + "</pre></div>", " ".join("x" * 20)),
+        (HEAVY_ADVERT, ""),
+        (f'<div class="kommentare">{REMARK * 5}</div>', ""),
+        (f'<div class="ad-slot"><p>{PITCH}</div><p class="notice">{SENTENCE}', ""),
+    ],
+)
+@pytest.mark.parametrize("tag", ['article class="tone-comment"', 'div class="post comments-open"'])
+def test_ratios_and_not_single_words_decide_inside_an_article(tag, inner, text):
+    page = f"<div>{MENU}</div><{tag}><h1>Flood</h1>{BODY}{inner}</{tag.split()[0]}><div>Imprint"
+    assert main_text(page) == f"{ARTICLE} {text}".strip()
+    assert main_text(page.replace("h1>", "h2>")) == f"{ARTICLE} {text}".strip()
+
+
+@pytest.mark.parametrize("count", range(1, 7))
+def test_under_an_adverts_caption_density_decides_whatever_the_number_of_lines(count):
+    for paragraph, kept in ((ONE, [ONE] * count), (SENTENCE, [])):
+        box = f"<div><p>Advertisement</p>{f'<p>{paragraph}</p>' * count}</div>"
+        assert main_text(f"<article><h1>Flood</h1>{BODY}{box}") == " ".join([ARTICLE, *kept])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_lost_if_the_clusters_are_swapped(monkeypatch, layout):
+    monkeypatch.setattr(html_extraction, "upper_cluster", lambda values: ~upper_cluster(values))
+    assert main_text(LAYOUTS[layout]) != ARTICLE
+
+
+def test_it_takes_smoothing_to_tell_a_comment_from_a_paragraph():
+    assert "I was there too" in main_text(LAYOUTS["inner articles"], sigma=0)
+
+
+def test_a_ratio_is_a_lines_text_over_its_tags():
+    html = "<div><p>Four <b>w</b>ords in it</p><p><a href=x>More</a></p></div><div>Alone</div>"
+    page = measure(*read_lines(html))
+    assert page.tags.tolist() == [3, 2 + LINK_TAGS, 1 + BARE_TAGS]
+    assert page.ratios.tolist() == [16 / 3, 0, 5 / (1 + BARE_TAGS)]
+    assert page.regions.tolist() == [0, 0, 1]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_smoothing_and_clustering_equal_plain_loops(seed):
+    chance = np.random.default_rng(seed)
+    ratios, tags = chance.exponential(9, 40), chance.integers(1, 9, 40)
+    regions, expected = chance.integers(0, 4, 40), []
+    for line in range(40):
+        own = [other for other in range(40) if regions[other] == regions[line]]
+        gaps = {other: abs(own.index(other) - own.index(line)) for other in own}
+        weights = {n: tags[n] * math.exp(-(gap**2) / 8) for n, gap in gaps.items() if gap <= 6}
+        expected.append(fmean([ratios[n] for n in weights], weights.values()))
+    assert gaussian_smoothing(ratios, tags, regions, 2.0) == pytest.approx(expected)
+
+    ordered = sorted(ratios)
+    splits = [(ordered[:cut], ordered[cut:]) for cut in range(1, 40)]
+    _, upper = min(splits, key=lambda split: sum(len(part) * pvariance(part) for part in split))
+    assert upper_cluster(ratios).tolist() == [r in upper or r >= fmean(upper) / 2 for r in ratios]
+
+
 TAGS = "div p a h1 li td section article nav main body script".split()
 EVENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["x", ONE, "<", "&", "<!"] * 3
 
