@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.arrays import byte_strings, lists, offsets_of, text_bytes
 from podium.llm.frames import named, repeated, valid_text, with_computed
+from podium.llm.split_patterns import SplitPattern
 
 # The pre-tokeniser of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,14 +156,14 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary, round_trip: bool):
         self._ranks = vocabulary.ranks
         self._tokens = vocabulary.tokens() if round_trip else None
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._pattern = SplitPattern(vocabulary.pattern)
         self._cache, self._cached_chars = {}, 0
 
     def piece_lengths(self, chunks: pa.Array) -> list:
-        return [[list(map(len, self._pattern.findall(chunk))) for chunk in chunks.to_pylist()]]
+        return [[list(map(len, self._pattern.pieces(chunk))) for chunk in chunks.to_pylist()]]
 
     def encode_texts(self, texts: pa.Array) -> list:
-        return self._encode(map(self._pattern.findall, texts.to_pylist()))
+        return self._encode(map(self._pattern.pieces, texts.to_pylist()))
 
     def encode_chunks(self, texts: pa.ListArray) -> list:
         return self._encode(self._stitched(chunks.values.sort(by="start")) for chunks in texts)
@@ -175,7 +176,7 @@ class _Encoder:
             list(accumulate(own[:-_UNSURE_PIECES], initial=start))
             for start, own in zip(starts, lengths)
         )
-        return (text[a:b] for a, b in pairwise(stitch(text, bounds, self._pattern)))
+        return (text[a:b] for a, b in pairwise(stitch(text, bounds, self._pattern.for_text(text))))
 
     def _encode(self, texts: Iterable[Iterable[str]]) -> list[pa.Array]:
         cached, merged = self._cache.get, self._merge

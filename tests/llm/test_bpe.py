@@ -1,6 +1,8 @@
 import os
 import random
+import sys
 from functools import cache
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -53,6 +55,17 @@ def test_any_chunking_gives_the_same_ids_and_decodes_to_the_text(
     )
 
 
+def test_every_code_point_gets_tiktokens_ids_beside_a_letter_a_digit_and_a_contraction(
+    spark, vocabulary
+):
+    signs = map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    texts = ["".join(f"a{sign}'s 1{sign}2" for sign in some) for some in batched(signs, 2400)]
+    encoded = encode(documents(spark, list(enumerate(texts))).repartition(8), vocabulary)
+    id_lists = encoded.toArrow().sort_by("doc_id")["token_ids"]
+    for text, ids in zip(texts, id_lists, strict=True):
+        assert ids.values.to_numpy().tolist() == expected_ids(text)
+
+
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     def decoded(*id_lists):
         rows = literal_table(spark, [(ids,) for ids in id_lists], "token_ids array<int>")
