@@ -37,6 +37,13 @@ _URL_ESCAPES = {code: quote(chr(code)) for code in range(ord(" ") + 1)}
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 256
 
+# No row of a DataFrame is larger, so neither is any record that `write_warc` can write.
+_LARGEST_ROW = 2**31
+
+
+class DamagedArchive(RuntimeError):
+    """Archives that should be whole have gaps, or not the expected number of records."""
+
 
 def write_warc(
     pages: DataFrame,
@@ -53,6 +60,7 @@ def write_warc(
     the others revisit it. Each task writes one archive and renames it into place when it is
     whole, so a repeated task only replaces its own file.
 
+    Texts and addresses of any length are written whole.
     A null text is an empty payload. A null address is written as `about:blank`; spaces and control
     characters in one are percent-encoded. A page with a null id is never revisited. A repeated row
     gives a repeated record. Other columns are ignored. No rows give an empty folder.
@@ -77,7 +85,7 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, split_bytes: int = 2 << 30
+    spark: SparkSession, path: str, max_record_bytes: int = _LARGEST_ROW, split_bytes: int = 2 << 30
 ) -> DataFrame:
     """A row for each valid record of the archives under `path`, and one for each gap.
 
@@ -85,7 +93,8 @@ def read_warc(
     line, the mandatory fields, its stated length and a right block digest, and a member a right
     checksum. Bytes from a failed check to the next valid member or version line are quarantined:
     their row has only `file`, `offset`, `length` and the `problem`, which is null for records. A
-    record or member that unpacks to over `max_record_bytes` is logged as a gap too.
+    record or member that unpacks to over `max_record_bytes` is logged as a gap too. By default
+    that is only one which no row could hold; lower it to guard against hostile archives.
 
     An archive of over `split_bytes` is shared by several tasks, with the same result. That costs
     a second pass over it, which the default spares archives of the customary gigabyte.
@@ -110,13 +119,16 @@ def read_warc(
     return stretches.mapInArrow(read, schema)
 
 
-def payload_index(entries: DataFrame) -> DataFrame:
+def payload_index(entries: DataFrame, expected: int | None = None) -> DataFrame:
     """The size and SHA-256 of the full payload of each response and revisit of `read_warc`.
 
     A revisit gets those of its response, and that page's id as `refers_to`. All three are null
-    if the response was lost.
+    if the response was lost. Given the `expected` number of records, any other number, or any gap,
+    raises `DamagedArchive` instead.
     """
-    records = entries.where("record_type IN ('response', 'revisit')").selectExpr(
+    records = entries.where("record_type IN ('response', 'revisit') OR problem IS NOT NULL")
+    records = records.selectExpr(
+        "problem",
         "page_id",
         "url",
         "record_type",
@@ -125,6 +137,10 @@ def payload_index(entries: DataFrame) -> DataFrame:
         "sha2(payload, 256) AS payload_digest",
     )
     records, payload = saved(records), ["payload_bytes", "payload_digest"]
+    if expected is not None:
+        found, gaps = records.selectExpr("count(record_type)", "count(problem)").first()
+        if gaps or found != expected:
+            raise DamagedArchive(f"Read {found} of {expected} records, with {gaps} gaps")
     responses = records.where("record_type = 'response'")
     held = f"min(struct(page_id AS refers_to, {', '.join(payload)})) AS held"
     holders = aggregate(responses, ["holder"], held).select("holder", "held.*")

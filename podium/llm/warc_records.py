@@ -17,7 +17,9 @@ _GZIP_FRAMING = 31
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _ANY_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = 11
-_LONGEST_HEADER = 1 << 20
+
+# A header of any length ends in a blank line, unless it breaks off and another record follows.
+_HEADER_END = re.compile(_BLANK_LINE + b"|\r\nWARC/")
 
 # The fields that every record has exactly once.
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -133,9 +135,11 @@ def _member(archive: "_Window", start: int, limit: int) -> list[Entry]:
 def _record(archive: "_Window", start: int, limit: int) -> Entry:
     if not _VERSION_LINE.match(archive.read(start, _LONGEST_START)):
         raise _Damage("no version line")
-    furthest = min(start + _LONGEST_HEADER, archive.size)
-    if (header_end := archive.search(re.compile(_BLANK_LINE), start, furthest)) == furthest:
+    header_end = archive.search(_HEADER_END, start, archive.size)
+    if archive.read(header_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("unfinished header")
+    if header_end - start > limit:
+        raise _Damage("larger than max_record_bytes")
     fields = _fields(archive.read(start, header_end - start).decode(errors="replace"))
     block_start, size = header_end + len(_BLANK_LINE), int(fields["content-length"])
     if archive.read(block_start + size, len(_BLANK_LINE)) != _BLANK_LINE:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from podium.llm.html_extraction import with_main_text
-from podium.llm.warc import payload_index, read_warc, write_warc
+from podium.llm.warc import DamagedArchive, payload_index, read_warc, write_warc
 from podium.llm.warc_records import record_bytes, salvage, stretch
 from podium.sources.tables import literal_table
 from tests.llm.corpora import unordered, with_extras
@@ -99,6 +99,18 @@ def test_pages_come_back_with_their_revisits_resolved(spark, target, compress):
         write_warc(pages, target)
 
 
+def test_a_huge_address_comes_back_and_a_loss_is_never_silent(spark, target):
+    url, html = "http://example.invalid/" + "x" * (3 << 20), "<p>the same page</p>" * 9
+    written = write_warc(literal_table(spark, [(1, url, html), (2, "u", html)], PAGES), target)
+    index = payload_index(read_warc(spark, target), written).drop("payload_digest")
+    expected = [(1, len(html), "response", None, url), (2, len(html), "revisit", 1, "u")]
+    assert unordered(index.collect()) == expected
+    with pytest.raises(DamagedArchive, match="1 of 2 records, with 1 gaps"):
+        payload_index(read_warc(spark, target, max_record_bytes=LIMIT), written)
+    with pytest.raises(DamagedArchive, match="2 of 3 records"):
+        payload_index(read_warc(spark, target), written + 1)
+
+
 def test_gaps_of_a_folder_are_rows(spark, tmp_path):
     good = record(0, True)
     (tmp_path / "day 1").mkdir()
