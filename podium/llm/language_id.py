@@ -2,8 +2,9 @@
 
 A document is a mixture: each word comes from one language, with a likelihood given by its byte
 n-grams. Expectation-maximisation estimates the proportions, and languages are admitted one by
-one while each raises the likelihood by more than a penalty. The approach follows Lui, Lau and
-Baldwin, "Automatic Detection and Language Identification of Multilingual Documents" (2014).
+one while each raises the likelihood by more than a penalty. Any that the later ones have made
+needless are then dismissed. The approach follows Lui, Lau and Baldwin, "Automatic Detection and
+Language Identification of Multilingual Documents" (2014).
 """
 
 from collections import defaultdict
@@ -34,7 +35,9 @@ from podium.llm.words import LETTERS, split_words
 UNDETERMINED = "und"
 
 _ORDERS = (2, 3, 4)
-_FEATURES = 1 << 17
+
+# N-grams are hashed to so many features, each with a probability of four bytes per language.
+_MOST_FEATURES, _FEWEST_FEATURES, _FEATURE_BYTES = 1 << 17, 1 << 8, 4
 
 # The part of each language's n-gram probabilities that is borrowed from all languages.
 _SMOOTHING = 0.01
@@ -59,26 +62,33 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, text_column: str = "text", lang_column: str = "lang", max_languages: int = 200
+    docs: DataFrame,
+    text_column: str = "text",
+    lang_column: str = "lang",
+    model_bytes: int = 64 << 20,
 ) -> LanguageModel:
     """Count the n-grams of every whole text that has a language. A repeated row counts again.
 
-    The model takes half a megabyte per language whatever the corpus. More than `max_languages`
-    labels are refused, which bounds what is collected and broadcast. Rows with a null label or
-    without words teach nothing; without any other rows the model knows no language.
+    The model is collected and broadcast, and takes at most `model_bytes` whatever the corpus. Each
+    language gets half a megabyte, or an equal share of the whole if there are very many. Only if
+    that leaves under a kilobyte each is the table refused. Rows with a null label or without words
+    teach nothing; without any other rows the model knows no language.
     """
     label, text = named(lang_column).cast("string"), valid_text(text_column)
     labelled = docs.select(label.alias("lang"), text.alias("text")).where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"The column {lang_column} has more than {max_languages} languages")
-    partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, feature int, seen double")
+    labels = labelled.select("lang").distinct().count()
+    features = min(model_bytes // (_FEATURE_BYTES * max(labels, 1)), _MOST_FEATURES)
+    if features < _FEWEST_FEATURES:
+        raise ValueError(f"A model of {model_bytes} bytes cannot hold {labels} languages")
+    count = partial(_count_ngrams, features)
+    partial_counts = labelled.mapInArrow(count, "lang string, feature int, seen double")
     totals = partial_counts.groupBy("lang", "feature").agg(F.sum("seen").alias("seen")).toArrow()
     languages = totals["lang"].unique().sort()
-    counts = np.zeros((len(languages), _FEATURES))
+    counts = np.zeros((len(languages), features))
     rows = pc.index_in(totals["lang"], languages).to_numpy()
     counts[rows, totals["feature"].to_numpy()] = totals["seen"].to_numpy()
     own = counts / counts.sum(axis=1, keepdims=True)
-    common = (own.sum(axis=0) + 1 / _FEATURES) / (len(languages) + 1)
+    common = (own.sum(axis=0) + 1 / features) / (len(languages) + 1)
     smoothed = (1 - _SMOOTHING) * own + _SMOOTHING * common
     return LanguageModel(languages.to_pylist(), np.log(smoothed).astype(np.float32))
 
@@ -150,15 +160,36 @@ def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray,
         better = likelihood - best[texts] > price[texts]
         texts = texts[better]
         best[texts], shares[ranking[:size, texts], texts] = likelihood[better], tried[:, better]
+    _dismiss_needless(evidence, shares, best, price)
     return shares, open_shares
 
 
+def _dismiss_needless(
+    evidence: _Evidence, shares: np.ndarray, best: np.ndarray, price: np.ndarray
+) -> None:
+    """Take languages out of `shares`, one at a time, while that costs less than their `price`."""
+    sizes = np.count_nonzero(shares, axis=0)
+    for size in range(sizes.max(), 1, -1):
+        if not len(texts := np.flatnonzero(sizes == size)):
+            continue
+        members = np.argsort(-shares[:, texts], axis=0, kind="stable")[:size]
+        to_beat = (best - price)[texts]
+        for left_out in reversed(range(size)):
+            rest = np.delete(members, left_out, axis=0)
+            tried, likelihood = evidence.only(texts, rest).maximise()
+            better = likelihood > to_beat
+            won = texts[better]
+            shares[:, won], sizes[won] = 0, size - 1
+            shares[rest[:, better], won] = tried[:, better]
+            best[won] = to_beat[better] = likelihood[better]
+
+
 def _identify(languages: list[str], table: Broadcast, penalty: float, texts: pa.Array) -> list:
     names = pa.array([*languages, UNDETERMINED])
     shares, scores = np.zeros((len(texts), len(names))), np.zeros((len(texts), len(names)))
     readable = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
     if languages and readable.any():
-        grams = _Ngrams(texts.filter(readable))
+        grams = _Ngrams(texts.filter(readable), table.value.shape[1])
         logs = sum(np.add.reduceat(table.value[:, f], grams.firsts, axis=1) for f in grams.features)
         likelihoods = np.exp((logs - logs.max(axis=0)) / len(_ORDERS)).clip(_WORD_FLOOR)
         weights = grams.lengths[grams.words].astype(np.float32) / _WORD_BYTES
@@ -183,7 +214,7 @@ class _Ngrams:
     space before it. No n-gram reaches beyond the space after its word.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, feature_count: int):
         words = split_words(pc.utf8_lower(texts), LETTERS)
         encoded = words.strings().dictionary_encode()
         self.bounds, self.words = words.bounds, encoded.indices.to_numpy()
@@ -192,19 +223,21 @@ class _Ngrams:
         remaining = np.repeat(offsets[1:], self.lengths) - np.arange(len(data)) + 1
         grams = eight_bytes(b" " + data.tobytes())[:-1] & BYTE_MASKS[np.minimum(remaining, 8)]
         hashes = (mix((grams & BYTE_MASKS[order]) << 8 | order) for order in _ORDERS)
-        self.features = [(values % _FEATURES).view(np.int64) for values in hashes]
+        self.features = [(values % feature_count).view(np.int64) for values in hashes]
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(partial(np.zeros, _FEATURES))
+def _count_ngrams(
+    feature_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(partial(np.zeros, feature_count))
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language)).drop_null()
             for low, high in slices(pc.binary_length(texts).to_numpy(), 1 << 20):
-                grams = _Ngrams(texts[low:high])
+                grams = _Ngrams(texts[low:high], feature_count)
                 uses = np.repeat(np.bincount(grams.words), grams.lengths)
                 for features in grams.features:
-                    counts[language.as_py()] += np.bincount(features, uses, _FEATURES)
+                    counts[language.as_py()] += np.bincount(features, uses, feature_count)
     for language, seen in counts.items():
         features = np.flatnonzero(seen).astype(np.int32)
         columns = [pa.repeat(language, len(features)), features, seen[features]]

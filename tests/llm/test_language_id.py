@@ -1,4 +1,7 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -55,6 +58,60 @@ def test_the_shares_of_a_mixture_are_recovered_from_the_whole_text(spark, model,
     assert row.score == pytest.approx(max(shares.values()), abs=0.03)
 
 
+def brute_force(training: dict[str, str], text: str) -> dict[str, float]:
+    """The shares in the set of languages with the best penalised likelihood, of all sets."""
+
+    def grams(word: str) -> list[tuple]:
+        spaced = f" {word} ".encode()
+        return [(n, spaced[at : at + n]) for n in (2, 3, 4) for at in range(len(spaced) - 1)]
+
+    seen = {lang: Counter(g for w in training[lang].split() for g in grams(w)) for lang in training}
+    totals = {lang: counts.total() for lang, counts in seen.items()}
+
+    def likelihoods(word: str) -> dict[str, float]:
+        logs = dict.fromkeys(seen, 0.0)
+        for gram in grams(word):
+            own = {lang: seen[lang][gram] / totals[lang] for lang in seen}
+            common = (sum(own.values()) + 2**-17) / (len(seen) + 1)
+            for lang in seen:
+                logs[lang] += math.log(0.99 * own[lang] + 0.01 * common) / 3
+        return {lang: max(math.exp(log - max(logs.values())), 1e-6) for lang, log in logs.items()}
+
+    words = [((len(word.encode()) + 1) / 6, likelihoods(word)) for word in text.split()]
+    length, fits = sum(weight for weight, _ in words), []
+    for chosen in (c for size in range(len(seen)) for c in combinations(seen, size + 1)):
+        shares = dict.fromkeys(chosen, 1 / len(chosen))
+
+        def mixed(word: dict[str, float]) -> float:
+            return sum(shares[lang] * word[lang] for lang in chosen)
+
+        for _ in range(100):
+            claims = {lang: sum(w * p[lang] / mixed(p) for w, p in words) for lang in chosen}
+            shares = {lang: shares[lang] * claims[lang] / length for lang in chosen}
+        likelihood = sum(weight * math.log(mixed(word)) for weight, word in words)
+        fits.append((likelihood - 2 * math.log(2 + length) * len(chosen), shares))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_sets_and_shares_equal_a_plain_search_over_all_sets_of_languages(spark):
+    chance = random.Random(11)
+    training = {lang: speak(chance, lang, 600) for lang in SYLLABLES}
+    sizes = [[chance.choice([0, 0, 1, 4, 25]) for _ in SYLLABLES] for _ in range(40)]
+    texts = [" ".join(map(speak, [chance] * 3, SYLLABLES, words)) for words in sizes if any(words)]
+    rows = identified(spark, fit_language_model(labelled(spark, list(training.items()))), texts)
+    for row, text in zip(rows, texts, strict=True):
+        assert dict(row.languages) == pytest.approx(brute_force(training, text), abs=0.002)
+    assert {len(row.languages) for row in rows} == {1, 2, 3}
+
+
+def test_hundreds_of_languages_share_a_model_of_bounded_size(spark):
+    rows = [(f"l{n:03}", f"{chr(0x4E00 + n) * 3} " * 5) for n in range(250)]
+    model = fit_language_model(labelled(spark, rows))
+    assert model.log_probabilities.nbytes <= 64 << 20
+    found = identified(spark, model, [text for _, text in rows])
+    assert [row.lang_pred for row in found] == [lang for lang, _ in rows]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = identified(spark, model, [None, "", " 12 !? 🙂 ½", "語", "x", "kati", "kati"])
     assert [(row.lang_pred, row.score, row.languages) for row in rows[:3]] == [("und", 0, [])] * 3
@@ -72,4 +129,4 @@ def test_empty_tables_and_too_many_labels(spark, model):
     [row] = identified(spark, fit_language_model(labelled(spark, [])), ["kati"])
     assert row.lang_pred == "und"
     with pytest.raises(ValueError):
-        fit_language_model(labelled(spark, [("x", "a"), ("y", "b")]), max_languages=1)
+        fit_language_model(labelled(spark, [("x", "a"), ("y", "b")]), model_bytes=2000)
