@@ -19,21 +19,23 @@ from podium.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 # The share of a document that its main language must have. A quotation in another language may
-# stay, but an evenly mixed or doubtful text goes.
+# stay, but an evenly mixed text goes.
 MIN_LANGUAGE_SHARE = 0.65
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not mostly in one known language.
 
-    Languages are learnt from the labelled documents. If none has a label, nothing can be judged
-    and all documents stay. Repeated rows stay or go together.
+    Shares are those among the languages selected for the document, so two labels for nearly the
+    same language do not split it. Languages are learnt from the labelled documents. If none has a
+    label, nothing can be judged and all documents stay. Repeated rows stay or go together.
     """
     docs = docs.select(COLUMNS)
     model = fit_language_model(docs)
     if not model.languages:
         return docs
-    return with_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SHARE).select(COLUMNS)
+    main_share = F.get("languages", 0).share
+    return with_languages(docs, model).where(main_share >= MIN_LANGUAGE_SHARE).select(COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +59,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that has a twentieth of its words in benchmark passages. Null texts stay."""
+    """Drop each row that has a twentieth of its words in benchmark passages.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     judged = with_contamination(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
     return judged.where("NOT contaminated").select(COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoding. Null texts have none."""
+    """Each row's token ids, with digests of them and of their decoding.
+
+    A null or empty text has no tokens. A repeated row is returned as often.
+    """
     return tokenised(docs)
 
 
