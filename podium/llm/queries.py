@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import bpe, merkle, warc
+from podium.llm.chat import masked_text, parse_turns, prefix_examples
 from podium.llm.decontamination import with_contamination
 from podium.llm.html_extraction import with_main_text
 from podium.llm.jaccard_join import with_jaccard_groups
@@ -16,6 +17,7 @@ from podium.llm.substring_dedup import remove_repeated_passages
 from podium.llm.suffix_dedup import remove_repeated_bytes
 from podium.llm.token_counts import TokenizerFile, with_token_counts
 from podium.operators.execution import scratch_folder
+from podium.operators.totals import aggregate
 from podium.sources.tables import read_table
 
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -48,8 +50,8 @@ def token_round_trip(
 def archive_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write all pages to web archives, by default in scratch space, and index what is read back."""
     target = target or scratch_folder(spark, "archives")
-    warc.write_warc(read_table(spark, source, "pages"), target)
-    return warc.payload_index(warc.read_warc(spark, target))
+    written = warc.write_warc(read_table(spark, source, "pages"), target)
+    return warc.payload_index(warc.read_warc(spark, target), expected=written)
 
 
 def held_out_languages(spark: SparkSession, source: str) -> DataFrame:
@@ -74,6 +76,12 @@ def main_texts(spark: SparkSession, source: str) -> DataFrame:
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: the turns parsed from its last example, and the text under all masks."""
+    examples = prefix_examples(turns)
+    return _read_back(examples.where("NOT spread")).union(_read_back(examples.where("spread")))
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document lies in 13-word passages of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
@@ -134,3 +142,31 @@ def manifest_check(docs: DataFrame, copy: DataFrame) -> DataFrame:
 def best_matches(spark: SparkSession, source: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return ranked_search(*(read_table(spark, source, name) for name in ("documents", "benchmark")))
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
+    parsed = examples.select(
+        "conv_id",
+        "example",
+        F.length("text").alias("chars"),
+        masked_text(examples.text, examples.loss_start, examples.loss_end).alias("reply"),
+        F.when(examples.complete, parse_turns(examples.text)).alias("turns"),
+    )
+    spelt = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return aggregate(
+        parsed,
+        ["conv_id"],
+        "bigint(max(array_size(turns))) AS n_turns",
+        f"max(sha2({spelt}, 256)) AS turns_sha256",
+        "array_join(sort_array(collect_list(struct(example, reply))).reply, '') AS loss",
+        "sum(chars) AS formatted_chars",
+        "count(*) AS n_examples",
+    ).selectExpr(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_examples",
+    )

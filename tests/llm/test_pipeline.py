@@ -67,3 +67,37 @@ def test_the_whole_run_encodes_what_is_left(spark, planted):
 def test_no_documents(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, literal_table(spark, [], DOCUMENTS), planted[0]).isEmpty()
+
+
+ODD = [(1, None), (2, ""), (3, "kati mo"), (3, "kati mo"), (None, "ruse " * 30_000), (None, None)]
+
+
+@pytest.mark.parametrize(
+    "stage, label, kept",
+    [
+        ("language_id", "aa", ODD[2:5]),
+        ("language_id", None, ODD),
+        ("jaccard_join", None, ODD[:3] + ODD[4:]),
+        ("substring_dedup", None, ODD),
+        ("decontamination", None, ODD),
+        ("bpe_encoding", None, ODD),
+    ],
+    ids=["labelled", "unlabelled", "near duplicates", "passages", "benchmark", "tokens"],
+)
+def test_each_stage_meets_odd_rows_directly(spark, planted, stage, label, kept):
+    docs = literal_table(spark, [(*row, label, None, None) for row in ODD], DOCUMENTS)
+    docs = with_extras(docs, "languages", "kept", "n_words", "token_ids", "decoded")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, planted[0])
+    digest = "sha2(nvl(text, ''), 256)" if "text" in result.columns else "decoded_sha256"
+    digests = ((doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in kept)
+    assert unordered(result.selectExpr("doc_id", digest).collect()) == unordered(digests)
+
+
+def test_a_language_with_two_labels_stays_and_an_even_mixture_goes(spark, planted):
+    chance = random.Random(16)
+    labels = ["aa", "aa-GB", "bb"] * 100
+    rows = [(n, speak(chance, label[:2], 150), label) for n, label in enumerate(labels)]
+    rows.append((-1, f"{speak(chance, 'aa', 100)} {speak(chance, 'bb', 85)}", None))
+    docs = literal_table(spark, [(*row, None, None) for row in rows], DOCUMENTS)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, planted[0])
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(300))

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from hashlib import sha256
 from zlib import crc32
 
@@ -9,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from podium.llm import duckdb_sql, queries
+from podium.llm.html_extraction import main_text
 from podium.llm.merkle import LEAF_FIELDS
 from podium.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.datasets import write_table
+from tests.helpers import ask, assert_matches_sql, assert_rows, rows_of
 from tests.llm import (
     test_bpe,
     test_decontamination,
@@ -44,12 +47,18 @@ def test_token_round_trip(spark, sample, docs):
     )
 
 
-def test_archive_round_trip(spark, sample):
+def test_archive_round_trip(spark, sample, tmp_path):
     pages = read(sample, "pages", "page_id", "html", "url")
-    assert_rows(
-        queries.archive_round_trip(spark, sample).drop("record_type", "refers_to"),
-        [(page_id, len(page.encode()), digest(page), url) for page_id, page, url in pages],
-    )
+    pages += [((-1) ** n * (9000 + n), pages[n % 7][1], "copy") for n in range(20)]
+    pages += [(8000 + n, [None, "é" * 49, "é" * 50][n % 3], "small") for n in range(6)]
+    write_table(tmp_path / "pages.parquet", pages, "page_id bigint, html string, url string")
+    firsts, expected = {}, []
+    for page_id, page, url in sorted(pages):
+        payload = (page or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), digest(payload), *record, url))
+    assert_rows(queries.archive_round_trip(spark, str(tmp_path)), expected)
 
 
 def test_held_out_languages(spark, sample):
@@ -75,6 +84,25 @@ def test_main_texts(spark, sample):
     assert_rows(queries.main_texts(spark, sample), expected)
 
 
+def test_pages_give_the_same_article_without_their_telling_tags_and_classes(sample):
+    for (page,) in read(sample, "pages", "html"):
+        plain = re.sub(' class="[^"]*"', "", re.sub("<(/?)(nav|article|footer)>", r"<\1div>", page))
+        assert main_text(plain) == main_text(page) != ""
+
+
+def test_chat_digests(spark, sample):
+    conversations, expected = defaultdict(list), []
+    in_order = "SELECT conv_id, role, ifnull(text, '') FROM conversations ORDER BY turn"
+    for conv_id, *turn in ask(sample, in_order):
+        conversations[conv_id].append(turn)
+    for conv_id, turns in conversations.items():
+        spelt = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(spelt), len(loss), digest(loss)))
+    digests = queries.chat_digests(read_table(spark, sample, "conversations"))
+    assert_rows(digests.drop("formatted_chars", "n_examples"), expected)
+
+
 def test_benchmark_overlap(spark, sample, docs):
     found = test_decontamination.brute_force(docs, read(sample, "benchmark", "item_id", "text"), 13)
     assert_rows(

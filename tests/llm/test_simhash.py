@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from podium.llm.revisions import compare_revisions
 from podium.llm.simhash import close_pairs, count_neighbours, likeness, simhash
 from podium.sources.tables import literal_table
 from tests.llm.corpora import (
@@ -85,3 +86,20 @@ def test_neighbours_include_copies(spark, clustered):
 
 def test_no_rows(spark):
     assert close_pairs(simhash(documents(spark, []))).isEmpty()
+
+
+def test_revisions_are_compared_with_their_original_and_with_the_next_document(spark):
+    texts = [None, "", *(" ".join(prose(random.Random(n // 2), 80)) for n in range(6))]
+    rows = list(zip([None, *range(7)], texts))
+    compared = compare_revisions(
+        with_extras(documents(spark, rows + rows[-1:]), "edited", "version"),
+        lambda docs, order: docs.selectExpr("*", "concat(text, ' the end') AS edited"),
+    )
+    both = [*texts, *(f"{text or ''} the end" for text in texts)]
+    prints = dict(simhash(documents(spark, list(enumerate(both)))).collect())
+    expected = [
+        (doc_id, *(1 - distance(prints[n], prints[other]) / 64 for other in (n + 8, (n + 1) % 8)))
+        for n, (doc_id, _) in enumerate(rows)
+    ]
+    found = compared.select("doc_id", "near_edited", "near_next").collect()
+    assert unordered(found) == unordered(expected + expected[-1:]) and not runs_python(compared)

@@ -16,8 +16,8 @@ from podium.llm.token_counts import TokenizerFile, balanced_batches, with_token_
 from tests.llm.corpora import ODD_ROWS, documents, plan_of, unordered, with_extras
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-PARTS = [*" " * 12, "the", "It", "'s", "<|endoftext|>", "<s>", "é", "ΟΣ", "42"]
-PARTS += "\n\t\x00\x1c\x7f\x85\xa0 　́▁İ語🙂.'"
+PARTS = [*" " * 12, "the", "It", "'s", "<|endoftext|>", "<s>", "e\u0301", "ΟΣ", "42"]
+PARTS += "\n\t\x00\x1c\x7f\x85\xa0\u2003\u3000\u0301▁İ語🙂.'"
 
 
 def path_of(name: str) -> Path:
