@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.functions.dates import DATE_FORMATS
+from podium.functions.dates import MORE_DATE_FORMATS
 from podium.models import debates, names, predictions, profiles, topics
 from podium.plans import compaction, corrections, exports, history, periods, quarantine, staged
 from podium.plans.append import append, append_rows
@@ -325,7 +325,7 @@ def _parser() -> argparse.ArgumentParser:
     variant.add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     variant.add_argument("--date-pattern", help="for dates that do not start with yyyy-MM-dd")
     variant.add_argument(
-        "--date-formats", nargs="+", default=DATE_FORMATS, help="elect each file's own among these"
+        "--date-formats", nargs="+", default=MORE_DATE_FORMATS, help="the candidates for each file"
     )
     variant.add_argument("--refuse-ambiguous", action="store_true", help="if two formats tie")
     variant.add_argument(

@@ -6,9 +6,19 @@ from collections.abc import Sequence
 # The usual ways to write a day: international, American, British and central European.
 DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy")
 
+# The same with unpadded numbers too, and other ways in which spreadsheets and people write days.
+MORE_DATE_FORMATS = (
+    *("yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "M-d-yyyy", "d-M-yyyy"),
+    *("yyyy/M/d", "yyyyMMdd", "d MMM yyyy", "d-MMM-yyyy", "MMM d, yyyy"),
+)
+
+_MONTHS = """January February March April May June
+    July August September October November December""".split()
+
 # What each field of a date format matches.
 _FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
+    "MMM": f"(?i:{'|'.join(f'{month}|{month[:3]}' for month in _MONTHS)})",
     "MM": "[0-9]{2}",
     "M": "[0-9]{1,2}",
     "dd": "[0-9]{2}",
@@ -37,16 +47,19 @@ def leading_day(column: str, date_format: str) -> str:
     """The real day with which a value starts in a format, or else null. The rest is ignored.
 
     A format has the year as `yyyy`, the month as `MM` and the day as `dd`, between any signs that
-    are no letters. `M` and `d` also take a single digit.
+    are no letters. `M` and `d` also take a single digit, and `MMM` is a month's English name.
     """
     parts = re.findall("y+|M+|d+|[A-Za-z]+|[^A-Za-z]", date_format)
     fields = [part[0] for part in parts if part in _FIELDS]
     if sorted(fields) != sorted("yMd") or sum(map(str.isalpha, parts)) != len(fields):
-        raise ValueError(f"A date format has the fields yyyy, MM or M, and dd or d: {date_format}")
+        raise ValueError(f"A date format has a year, a month and a day of {[*_FIELDS]}")
     shape = "".join(f"({_FIELDS[p]})" if p in _FIELDS else rf"\x{{{ord(p):x}}}" for p in parts)
-    start = f"regexp_extract(CAST({column} AS STRING), r'^{shape}', 0)"
-    reordered = "-".join(f"${fields.index(field) + 1}" for field in "yMd")
-    return f"try_cast(regexp_replace({start}, r'^{shape}', '{reordered}') AS DATE)"
+    text, shape = f"CAST({column} AS STRING)", f"r'^{shape}'"
+    year, month, day = (f"regexp_extract({text}, {shape}, {fields.index(f) + 1})" for f in "yMd")
+    if "MMM" in parts:
+        month = f"find_in_set(initcap(left({month}, 3)), '{','.join(m[:3] for m in _MONTHS)}')"
+    found = f"try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE)"
+    return f"IF({text} RLIKE {shape}, {found}, NULL)"
 
 
 def day_in_own_format(column: str, format_column: str, date_formats: Sequence[str]) -> str:

@@ -17,9 +17,10 @@ import io
 import lzma
 import re
 import sys
+import zipfile
 import zlib
 from codecs import BOM_UTF8
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice, zip_longest
 from typing import BinaryIO
@@ -54,9 +55,8 @@ MISSING_VALUE_MARKERS = (
     "-1.#QNAN",
 )
 
-# How to unpack a file, by the ending of its name.
-_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open}
-_COMPRESSED_NAME = f"(?i)[.]({'|'.join(_DECOMPRESSORS)})$"
+_COMPRESSED_NAME = "(?i)[.](gz|bz2|xz|zip)$"
+_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, lzma.LZMAError, zipfile.BadZipFile)
 
 _RECORDS_PER_BATCH = 10_000
 _CHARS_PER_BATCH = 16 << 20
@@ -74,7 +74,7 @@ _LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 class CsvFormat(FileFormat):
     """Plain files above `piece_bytes` are split. Cells that equal a marker are read as null.
 
-    With `decompress`, files whose names end in .gz, .bz2 or .xz are unpacked as they are read.
+    With `decompress`, files whose names end in .gz, .bz2, .xz or .zip are unpacked while read.
     """
 
     missing_markers: tuple[str, ...] = MISSING_VALUE_MARKERS
@@ -119,8 +119,8 @@ class CsvFormat(FileFormat):
     def records(self, stream: BinaryIO, piece: dict) -> Iterator[list[str]]:
         """The file's header, and then the records that begin in a piece."""
         csv.field_size_limit(_LONGEST_CELL)
-        if decompressor := self._decompressor(piece):
-            yield from _unpacked_records(decompressor(stream))
+        if compression := self._compression(piece):
+            yield from _unpacked_records(stream, compression)
             return
         yield from islice(_records(stream, 0, piece["size"], in_quotes=False), 1)
         (start, stop), body = self._byte_range(piece), stream.tell()
@@ -130,7 +130,7 @@ class CsvFormat(FileFormat):
         """1 if the piece's lines end inside quotes, had they begun outside and inside them."""
         start, stop = self._byte_range(piece)
         lines = b""
-        if stop < piece["size"] and not self._decompressor(piece):
+        if stop < piece["size"] and not self._compression(piece):
             end = _seek_line(stream, stop)
             lines = stream.read(end - _seek_line(stream, start))
         return [int(not _QUOTES_CLOSED.fullmatch(opening + lines)) for opening in (b"", b'"')]
@@ -139,9 +139,9 @@ class CsvFormat(FileFormat):
         start = piece["index"] * self.piece_bytes
         return start, min(start + self.piece_bytes, piece["size"])
 
-    def _decompressor(self, piece: dict) -> Callable[[BinaryIO], BinaryIO] | None:
+    def _compression(self, piece: dict) -> str | None:
         ending = self.decompress and re.search(_COMPRESSED_NAME, piece.get("file_name", ""))
-        return _DECOMPRESSORS[ending[1].lower()] if ending else None
+        return ending[1].lower() if ending else None
 
 
 # For files whose names say nothing about them, as in a table of archived files.
@@ -157,11 +157,13 @@ def _next_batch(records: Iterator[list[str]]) -> list[list[str]]:
     return batch
 
 
-def _unpacked_records(unpacked: BinaryIO) -> Iterator[list[str]]:
+def _unpacked_records(stream: BinaryIO, compression: str) -> Iterator[list[str]]:
     """Damage refuses the file, but a fault of the storage fails the task, which is retried."""
+    unpack = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open, "zip": _only_member}[compression]
     try:
-        yield from _records(io.BufferedReader(unpacked, 1 << 16), 0, sys.maxsize, in_quotes=False)
-    except (EOFError, gzip.BadGzipFile, zlib.error, lzma.LZMAError) as error:
+        unpacked = io.BufferedReader(unpack(stream), 1 << 16)
+        yield from _records(unpacked, 0, sys.maxsize, in_quotes=False)
+    except _DAMAGE as error:
         raise RefusedFile("unreadable", str(error)) from error
     except OSError as error:
         # bz2 has no exception of its own.
@@ -170,6 +172,17 @@ def _unpacked_records(unpacked: BinaryIO) -> Iterator[list[str]]:
         raise RefusedFile("unreadable", str(error)) from error
 
 
+def _only_member(stream: BinaryIO) -> BinaryIO:
+    archive = zipfile.ZipFile(stream)
+    members = [member for member in archive.infolist() if not member.is_dir()]
+    if len(members) != 1:
+        raise RefusedFile("unreadable", f"the archive holds {len(members)} files instead of one")
+    try:
+        return archive.open(members[0])
+    except RuntimeError as encrypted_or_unsupported:
+        raise RefusedFile("unreadable", str(encrypted_or_unsupported)) from None
+
+
 def _chain_states(probed: DataFrame) -> DataFrame:
     """Derive each piece's starting state from the end states of the pieces before it.
 

@@ -5,6 +5,7 @@ import gzip
 import io
 import lzma
 import tracemalloc
+import zipfile
 from dataclasses import replace
 from datetime import date
 
@@ -28,6 +29,13 @@ def dated(*dates: str) -> bytes:
     return HEADER + b"".join(RECORD.replace(b"2020-03-01", each.encode()) for each in dates)
 
 
+def zipped(*members: bytes) -> bytes:
+    with zipfile.ZipFile(packed := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, content in enumerate(members):
+            archive.writestr(f"{number}.csv", content)
+    return packed.getvalue()
+
+
 def decoded_count(name: str, stream, file_format=CsvFormat()) -> int:
     piece = {"file_name": name, "index": 0, "size": 1 << 20}
     return sum(len(columns[0]) for columns in file_format.decode(stream, piece))
@@ -45,6 +53,9 @@ def test_a_value_must_start_with_a_real_day_of_the_format(spark):
         ("dd.MM.yyyy", "25x03x2020", None),
         ("dd.MM.yyyy", "01.01.0000", None),
         ("yyyyMMdd", "20200325", MARCH_25),
+        ("d MMM yyyy", "3 APRIL 2020", APRIL_3),
+        ("MMM d, yyyy", "mar 25, 2020", MARCH_25),
+        ("MMM d, yyyy", "Marc 25, 2020", None),
         ("d'M'yyyy", "", None),
     ]
     days = spark.range(1).selectExpr(*(leading_day(repr(text), form) for form, text, _ in cases))
@@ -113,8 +124,10 @@ def test_compressed_files_give_the_rows_of_the_plain_one_or_none(spark, tmp_path
     packed = gzip.compress(plain)
     sound = {"a": plain, "a.GZ": packed, "a.bz2": bz2.compress(plain), "a.xz": lzma.compress(plain)}
     sound["members.gz"] = gzip.compress(plain[:99]) + gzip.compress(plain[99:])
-    damaged = {f"cut_{name}": sound[name][:-3] for name in ("a.GZ", "a.bz2", "a.xz")}
+    sound["a.zip"] = zipped(plain)
+    damaged = {f"cut_{name}": sound[name][:-3] for name in ("a.GZ", "a.bz2", "a.xz", "a.zip")}
     damaged |= dict.fromkeys(["plain.gz", "plain.bz2", "plain.xz"], plain)
+    damaged["two_members.zip"] = zipped(plain, plain)
     damaged["checksum.gz"] = packed[:-8] + bytes(4) + packed[-4:]
     damaged["open_quote.gz"] = gzip.compress(HEADER + b'"never closed\n')
     damaged["late.gz"] = gzip.compress(HEADER + RECORD * 25_000)[:-1]
