@@ -22,6 +22,9 @@ from podium.warehouse import Warehouse, copy_warehouse, open_warehouse
 
 NAME_PAIR = ("speaker_name", "speaker_party_name")
 
+# The mark that keeps the ids of removed speeches from being given out again.
+LAST_RETIRED_ID = "last_retired_id"
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -68,7 +71,8 @@ class Dimensions:
 
     def last_speech_id(self) -> int:
         """Ids above this are free both for speeches and for their score rows."""
-        return max(self.last_id("speech"), self.last_id("speech_score"))
+        retired = self._store.marks.get(LAST_RETIRED_ID, 0)
+        return max(self.last_id("speech"), self.last_id("speech_score"), retired)
 
     def add_parties(self, rows: DataFrame) -> None:
         self._add_unseen(PARTY, party_names(rows))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium.operators.execution import run_together, scratch_folder, staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
+from podium.plans.dimensions import LAST_RETIRED_ID
 from podium.plans.file_load import load_if_usable, speeches_with_files
 from podium.plans.intake import SPEECH_FILES, quarantines
 from podium.plans.quarantine import RECOVERED_ROWS
@@ -33,7 +34,7 @@ def withdraw(store: TableStore, files: DataFrame) -> int:
     `files` has each `file_name` as the load reported it. A further column `delivery`, 'load' or
     'inbox', tells equally named files apart. The speeches are kept, as people read them, in
     `withdrawn_speeches`. The files' quarantined rows move to `withdrawn_<quarantine>`, so that no
-    recovery brings them back. Parties, politicians, days and all other rows keep their ids.
+    recovery brings them back. All other rows keep their ids, and no id is ever given out again.
 
     All of this is published at once. An unknown file, or one withdrawn before, changes nothing.
     """
@@ -43,11 +44,12 @@ def withdraw(store: TableStore, files: DataFrame) -> int:
     key = ["file_name", "delivery"] if "delivery" in files.columns else ["file_name"]
     files = staged(files.select(key), "files")
     origins = staged(lookup(store.read(SPEECH_FILES), files, key, "semi"), "withdrawn")
-    count = origins.count()
+    count, last_id = origins.selectExpr("count(*)", "max(speech_id)").first()
     tasks = [partial(_move_rejects, store, files, *each) for each in quarantines(store).items()]
     moved = run_together(store.spark, *tasks)
     if count:
         _remove_speeches(store, origins)
+        store.marks[LAST_RETIRED_ID] = max(last_id, store.marks.get(LAST_RETIRED_ID, 0))
     if count or any(moved):
         store.publish()
     return count

@@ -73,3 +73,11 @@ def test_namesakes_of_other_deliveries_and_shared_score_rows_stay(spark, target)
     assert withdraw(store, files) == 1
     assert_rows(stored_speeches(spark, target).select("speech_id", "anger"), [(2, 1.0), (9, 1.0)])
     assert audit(open_warehouse(spark, target)).where("violations > 0").isEmpty()
+
+
+def test_a_withdrawn_id_is_not_given_out_again(spark, target):
+    store, rows = TableStore(spark, target), from_files(spark, (*delivered(1), "a.csv"))
+    load(rows, store, AS_IS)
+    withdraw(store, rows)
+    assert stored_speeches(spark, target).isEmpty()
+    assert append(rows, store).first_speech_id == 2
