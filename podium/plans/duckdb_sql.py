@@ -228,25 +228,30 @@ FLAT_SPEECH_EXPORT_SQL = f"WITH {SPEECHES_SQL} SELECT * EXCLUDE (politician_id)
 
 EXPORT_TO_DATABASE_SQL = f"WITH {SPEECHES_SQL} SELECT speech_id, {_SPEECH} FROM flat"
 
-REPLAY_QUARANTINE_SQL = f"""
+_REPLAYED = f"""
 WITH {DELIVERIES_SQL}, skipped AS (
-    SELECT *,
-        reject_reason = 'missing_party' AND speech_day IS NOT NULL AND NOT overflows AS curable
-    FROM screened WHERE variant = 'as_is' AND reject_reason IS NOT NULL
+    SELECT *, reject_reason = 'missing_party' AND speech_day IS NOT NULL AND NOT overflows
+        AND (variant = 'as_is' OR year(speech_day) BETWEEN 2000 AND 2025) AS curable
+    FROM screened WHERE reject_reason IS NOT NULL
 ), recovered AS (
-    SELECT s.row_id, donor.row_id AS donor_row_id, s.speech_day, s.speaker_name, donor.party_name,
-        s.text, {each("try_cast(s.stored_{e} AS FLOAT) AS {e}")}
+    SELECT variant, s.row_id, donor.row_id AS donor_row_id, s.speech_day, s.speaker_name,
+        donor.party_name, s.text, {each("try_cast(s.stored_{e} AS FLOAT) AS {e}")}
     FROM skipped s JOIN accepted donor USING (variant, speaker_name) WHERE curable
     QUALIFY row_number() OVER (
-        PARTITION BY s.row_id ORDER BY abs(s.speech_day - donor.speech_day), donor.row_id) = 1
+        PARTITION BY variant, s.row_id
+        ORDER BY abs(s.speech_day - donor.speech_day), donor.row_id) = 1
 )
 SELECT row_id,
     CASE WHEN NOT curable THEN 'other_fault' WHEN donor_row_id IS NULL THEN 'no_donor'
          ELSE 'recovered' END AS outcome,
-    recovered.* EXCLUDE (row_id)
-FROM skipped LEFT JOIN recovered USING (row_id)
+    recovered.* EXCLUDE (variant, row_id)
+FROM skipped LEFT JOIN recovered USING (variant, row_id)
 """
 
+REPLAY_QUARANTINE_SQL = f"{_REPLAYED} WHERE variant = 'as_is'"
+
+REPLAY_PROPORTIONAL_QUARANTINE_SQL = f"{_REPLAYED} WHERE variant = 'proportional'"
+
 ROLL_BACK_LOAD_SQL = f"""
 WITH {DELIVERIES_SQL}, {SPEECHES_SQL}, seen AS (
     SELECT unnest(['stopped', 'pinned', 'restored']) AS stage, {_SPEECH} FROM flat

@@ -108,11 +108,16 @@ def load(
 
 
 def load_table(
-    spark: SparkSession, source: str, target: str, variant: Variant, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    variant: Variant,
+    strict: bool = False,
+    limits: Limits | None = None,
 ) -> LoadReport:
     """Load the variant's delivery from the source folder, with whatever columns it really has."""
     delivery = read_table(spark, source, variant.delivery)
-    return load(delivery, TableStore(spark, target), variant, strict)
+    return load(delivery, TableStore(spark, target), variant, strict, limits=limits)
 
 
 def unreadable_dates(delivery: DataFrame, variant: Variant) -> DataFrame:

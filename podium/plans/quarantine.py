@@ -13,7 +13,7 @@ from podium.plans.enforcement import require_sound
 from podium.plans.intake import Intake, quarantine_of, quarantines
 from podium.plans.load import load_table, stored_speeches
 from podium.plans.screening import screen
-from podium.plans.variants import AS_IS, Variant, claim_variant, stored_variant
+from podium.plans.variants import AS_IS, PROPORTIONAL, Variant, claim_variant, stored_variant
 from podium.sources.store import TableStore
 from podium.warehouse import SPEECH_COLUMNS, Warehouse
 
@@ -60,9 +60,20 @@ def replay_quarantine(spark: SparkSession, source: str, target: str | None = Non
     Every skipped row is 'recovered', with its donor and the speech as stored, or stays in the
     quarantine for 'no_donor' or an 'other_fault'.
     """
+    return _replay(spark, source, target, AS_IS)
+
+
+def replay_proportional_quarantine(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """The same for the word counts, which are recovered as shares and only within the calendar."""
+    return _replay(spark, source, target, PROPORTIONAL)
+
+
+def _replay(spark: SparkSession, source: str, target: str | None, variant: Variant) -> DataFrame:
     store = TableStore(spark, target or scratch_folder(spark, "warehouse"))
     if not store.tables:
-        load_table(spark, source, store.root, AS_IS)
+        load_table(spark, source, store.root, variant)
     recover_parties(store)
     speeches = recovered_rows(store).join(stored_speeches(spark, store.root), "speech_id")
     recovered = speeches.selectExpr(
@@ -86,6 +97,7 @@ def _trials(store: TableStore) -> dict[str, DataFrame]:
 def _release(store: TableStore, delivery: str, rows: DataFrame, last_id: int) -> int:
     """Load the rows of one quarantine that have a `donor`, and return the last id they took."""
     cured = rows.where("donor IS NOT NULL").withColumn("speaker_party_name", rows.donor.party_name)
+    # The delivery may spell its column names in another case.
     as_delivered = cured.toDF(*rows.columns).drop("donor", "reject_reason")
     intake = Intake(as_delivered, stored_variant(store, delivery))
     offset = last_id + 1 - intake.tally.first_row_id

@@ -108,7 +108,7 @@ def watch_inbox(
 def stream_load_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the scored speeches into a new warehouse and read them back through their keys."""
     target = target or scratch_folder(spark, "warehouse")
-    keep_loaded(replay(spark, source, AS_IS, target), target).awaitTermination()
+    keep_loaded(replay(spark, source, AS_IS, target), target, AS_IS).awaitTermination()
     return stored_speeches(spark, target)
 
 

@@ -125,8 +125,8 @@ def stream_corrected_summary(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Each party's monthly counts and means, once all versions of the scored speeches have come."""
-    summary = backfill(spark, source, target, AS_IS, keep_corrected_summary, CORRECTED_SUMMARY)
-    return summary.drop("exact_sums")
+    start = partial(keep_corrected_summary, variant=AS_IS)
+    return backfill(spark, source, target, AS_IS, start, CORRECTED_SUMMARY).drop("exact_sums")
 
 
 def stream_arrival_monitor(

@@ -42,6 +42,7 @@ PLANS = [
     corrections.upsert_corrections,
     staged.publish_staged,
     quarantine.replay_quarantine,
+    quarantine.replay_proportional_quarantine,
     exports.flat_speech_export,
     exports.export_to_database,
 ]
