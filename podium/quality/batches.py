@@ -77,9 +77,11 @@ def check_batch(
         return Findings(counts, {})
 
     broken, offenders = staged(broken, "broken-keys"), {}
+    numbers = broken.select("rule_number").distinct().collect()
+    keys = {_RULES[number]: broken.where(f"rule_number = {number}") for (number,) in numbers}
 
     def examine(name: str) -> None:
-        rows = staged(_offenders(batch.table(name), name, broken), "offenders")
+        rows = staged(_offenders(batch.table(name), name, keys), "offenders")
         tests = (f"exists(broken_rules, r -> startswith(r, '{rule}'))" for rule in FAULTS.values())
         faults = rows.select(*(F.count_if(F.expr(test)) for test in tests)).first()
         counts[name].update(zip(FAULTS, faults))
@@ -116,17 +118,19 @@ def _broken_keys(asked: DataFrame, held: DataFrame) -> DataFrame:
     return broken.select("rule_number", "key", "label")
 
 
-def _offenders(rows: DataFrame, table: str, broken: DataFrame) -> DataFrame:
+def _offenders(rows: DataFrame, table: str, broken_keys: dict[Rule, DataFrame]) -> DataFrame:
+    """The rows at fault. They are joined only to the keys of rules that some row breaks."""
     names = []
     for number, rule in enumerate(_RULES):
         if rule.table_name != table:
             continue
         tests = [f"{rule.column_names} IS NULL"] * (rule.rule in ("primary_key", "not_null"))
-        if rule.rule != "not_null":
+        if rule in broken_keys:
             tests.append(flag := f"breaks_{number}")
-            keys = broken.where(f"rule_number = {number}").drop("rule_number")
+            keys = broken_keys[rule].selectExpr("key", "label", f"true AS {flag}")
             keyed = rows.withColumns(dict(zip(("key", "label"), map(F.expr, key_and_label(rule)))))
-            rows = lookup(keyed, keys.withColumn(flag, F.lit(True)), ["key", "label"], "left")
-        names.append(f"IF({' OR '.join(tests)}, '{rule.rule} ({rule.column_names})', NULL)")
+            rows = lookup(keyed, keys, ["key", "label"], "left")
+        is_broken = " OR ".join(tests) or "false"
+        names.append(f"IF({is_broken}, '{rule.rule} ({rule.column_names})', NULL)")
     rules = f"array_compact(array({', '.join(names)})) AS broken_rules"
     return rows.selectExpr(*TABLES[table].columns, rules).where("size(broken_rules) > 0")
