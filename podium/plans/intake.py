@@ -4,13 +4,14 @@ A delivery is parsed twice: without its text to find the names and days, and the
 it. That one write takes both the speeches and the rejected rows, and counts them as they pass.
 """
 
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from podium.operators.execution import checkpointed, run_together
+from podium.operators.execution import run_together, staged
 from podium.operators.totals import aggregate
 from podium.plans.dimensions import NAME_PAIR, Dimensions
 from podium.plans.periods import note_days
@@ -31,8 +32,8 @@ FULL_LOAD, INBOX = "load", "inbox"
 _TALLY = {
     "rows_seen": ("count(*)", "coalesce(sum({}), 0)"),
     "unreadable_dates": ("count(date) - count(speech_day)", "coalesce(sum({}), 0)"),
-    "first_day": ("min(speech_day)", "min({})"),
-    "last_day": ("max(speech_day)", "max({})"),
+    "first_day": ("min(speech_day)", "string(min({}))"),
+    "last_day": ("max(speech_day)", "string(max({}))"),
     "first_row_id": ("min(row_id)", "coalesce(min({}), 1)"),
     "last_row_id": ("max(row_id)", "coalesce(max({}), 0)"),
 }
@@ -77,7 +78,7 @@ class Intake:
     """A screened delivery. Creating one checks its columns and surveys it, and writes no table.
 
     A single scan, which skips the text, condenses the delivery to one row per speaker. The
-    `tally` and all three dimensions are derived from that.
+    `tally` is observed on the way, and all three dimensions are derived from those rows.
     """
 
     def __init__(self, delivery: DataFrame, variant: Variant):
@@ -85,14 +86,20 @@ class Intake:
         self.screened = screen(delivery, variant)
         per_speaker = (f"{figure} AS {name}" for name, (figure, _) in _TALLY.items())
         combined = (f"{combine.format(name)} AS {name}" for name, (_, combine) in _TALLY.items())
-        self._speakers = checkpointed(aggregate(self.screened, NAME_PAIR, *per_speaker))
-        self.tally = self._speakers.selectExpr(*combined).first()
+        speakers, observation = aggregate(self.screened, NAME_PAIR, *per_speaker), Observation()
+        self._speakers = staged(speakers.observe(observation, *map(F.expr, combined)), "speakers")
+        self.tally = Row(**observation.get)
+
+    @property
+    def spoken_days(self) -> DayRange | None:
+        """The first and the last readable day, if there is one."""
+        ends = self.tally.first_day, self.tally.last_day
+        return tuple(map(date.fromisoformat, ends)) if all(ends) else None
 
     @property
     def days(self) -> DayRange | None:
         """The days that the calendar must hold for this delivery."""
-        tally = self.tally
-        return self.variant.calendar or (tally.first_day and (tally.first_day, tally.last_day))
+        return self.variant.calendar or self.spoken_days
 
     def write(
         self,
@@ -127,7 +134,7 @@ class Intake:
         kept = [folder for folder in folders if folder.endswith("kept=true")]
         store.adopt("speech", kept, SPEECH.schema, SCORES_BESIDE)
         for folder in kept:
-            note_days(store, folder, (self.tally.first_day, self.tally.last_day))
+            note_days(store, folder, self.spoken_days)
         speeches = store.scan("speech", kept, rows.schema)
         skipped = store.scan("speech", [f for f in folders if f not in kept], rows.schema)
         copies = {
