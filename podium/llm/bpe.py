@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.arrays import byte_strings, lists, offsets_of, text_bytes
 from podium.llm.frames import named, repeated, valid_text, with_computed
-from podium.llm.split_patterns import SplitPattern
+from podium.llm.split_patterns import split_pattern
 
 # The pre-tokeniser of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -156,7 +156,7 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary, round_trip: bool):
         self._ranks = vocabulary.ranks
         self._tokens = vocabulary.tokens() if round_trip else None
-        self._pattern = SplitPattern(vocabulary.pattern)
+        self._pattern = split_pattern(vocabulary.pattern)
         self._cache, self._cached_chars = {}, 0
 
     def piece_lengths(self, chunks: pa.Array) -> list:

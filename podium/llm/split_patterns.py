@@ -8,6 +8,7 @@ corrected by asking tiktoken once which characters it holds.
 import re
 import sys
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
 
@@ -18,25 +19,32 @@ _UNICODE_CLASS = re.compile(r"\\p\{\w+\}")
 _SURROGATES = range(0xD800, 0xE000)
 
 
+@dataclass(frozen=True)
 class SplitPattern:
-    """The pattern in two forms. The corrected one is slower, and few texts need it."""
+    """A pattern in two forms. The corrected one is slower, and only `suspect` texts need it."""
 
-    def __init__(self, pattern: str):
-        self._plain = regex.compile(pattern)
-        self._corrected = regex.compile(_UNICODE_CLASS.sub(_corrected, pattern), regex.VERSION1)
-        disputed = set().union(*map(_disputed, _UNICODE_CLASS.findall(pattern)))
-        # One range for all higher planes keeps the search a table lookup.
-        basic = _ranges(code for code in disputed if code <= 0xFFFF)
-        self._suspect = re.compile(rf"[{basic}\U00010000-\U0010ffff]")
+    plain: "regex.Pattern"
+    corrected: "regex.Pattern"
+    suspect: re.Pattern
 
     def for_text(self, text: str) -> "regex.Pattern":
         """The quicker form that splits this text as tiktoken does."""
-        return self._corrected if not text.isascii() and self._suspect.search(text) else self._plain
+        return self.corrected if not text.isascii() and self.suspect.search(text) else self.plain
 
     def pieces(self, text: str) -> list[str]:
         return self.for_text(text).findall(text)
 
 
+def split_pattern(pattern: str) -> SplitPattern:
+    """Compile a pattern where the job is submitted. Executors then need only `regex`."""
+    corrected = regex.compile(_UNICODE_CLASS.sub(_corrected, pattern), regex.VERSION1)
+    disputed = set().union(*map(_disputed, _UNICODE_CLASS.findall(pattern)))
+    # One range for all higher planes keeps the search a table lookup.
+    basic = _ranges(code for code in disputed if code <= 0xFFFF)
+    suspect = re.compile(rf"[{basic}\U00010000-\U0010ffff]")
+    return SplitPattern(regex.compile(pattern), corrected, suspect)
+
+
 @cache
 def _disputed(unicode_class: str) -> frozenset[int]:
     """The code points that are in a class for exactly one of the two libraries."""
