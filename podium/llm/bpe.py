@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.arrays import byte_strings, lists, offsets_of, text_bytes
 from podium.llm.frames import named, repeated, valid_text, with_computed
-from podium.llm.split_patterns import split_pattern
+from podium.llm.split_patterns import SplitPattern, split_pattern
 
 # The pre-tokeniser of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,7 +79,7 @@ def encode(
     """
     if chunk_chars < 1 or overlap < 0:
         raise ValueError("Chunks have at least one character and no negative overlap")
-    encoder = _Encoder(vocabulary, round_trip)
+    encoder = _Encoder(vocabulary, split_pattern(vocabulary.pattern), round_trip)
     tokens = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
     text = F.coalesce(named(text_column).cast("string"), F.lit(""))
     rows = docs.select(named(id_column).alias("id"), text.alias("text"))
@@ -153,10 +153,10 @@ def stitch(text: str, chunk_bounds: Iterable[list[int]], pattern: "regex.Pattern
 class _Encoder:
     """One task's encoder, with a bounded cache of each piece's ids as packed integers."""
 
-    def __init__(self, vocabulary: Vocabulary, round_trip: bool):
+    def __init__(self, vocabulary: Vocabulary, pattern: SplitPattern, round_trip: bool):
         self._ranks = vocabulary.ranks
         self._tokens = vocabulary.tokens() if round_trip else None
-        self._pattern = split_pattern(vocabulary.pattern)
+        self._pattern = pattern
         self._cache, self._cached_chars = {}, 0
 
     def piece_lengths(self, chunks: pa.Array) -> list:

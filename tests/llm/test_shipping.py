@@ -9,12 +9,14 @@ import pytest
 from pyspark import cloudpickle
 
 from podium.llm import bpe, html_extraction, lexical_index, lexical_search, token_counts
+from podium.llm.split_patterns import split_pattern
 
 
 def shipped(name: str):
     folder = Path(os.environ["TOKENIZER_DIR"])
     if name == "encoder":
-        return bpe._Encoder(bpe.Vocabulary.from_rank_file(folder / "byte_bpe_50k.tiktoken"), True)
+        vocabulary = bpe.Vocabulary.from_rank_file(folder / "byte_bpe_50k.tiktoken")
+        return bpe._Encoder(vocabulary, split_pattern(vocabulary.pattern), round_trip=True)
     return {
         "tokenizer": token_counts.TokenizerFile.read(folder / "word_bpe_49k.json"),
         "extraction": html_extraction.main_text,
