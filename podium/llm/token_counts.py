@@ -86,7 +86,8 @@ def with_token_counts(
     """
     if batch_bytes < 1:
         raise ValueError("A batch holds at least one byte")
-    counter = _Counter(docs.sparkSession.sparkContext.broadcast(tokenizer), batch_bytes)
+    content = docs.sparkSession.sparkContext.broadcast(tokenizer.content)
+    counter = _Counter(tokenizer.suffix, content, batch_bytes)
     fields = "n_bytes long, n_tokens long"
     return with_computed(docs, valid_text(text_column), counter.count, fields, 16 * batch_bytes)
 
@@ -125,13 +126,13 @@ def balanced_batches(
 class _Counter:
     """One task's tokenizer, with a bounded cache of the number of tokens of each piece."""
 
-    def __init__(self, file: Broadcast, batch_bytes: int):
-        self._file, self._batch_bytes = file, batch_bytes
+    def __init__(self, suffix: str, content: Broadcast, batch_bytes: int):
+        self._suffix, self._content, self._batch_bytes = suffix, content, batch_bytes
         self._known, self._known_bytes = {}, 0
 
     @cached_property
     def _tokenizer(self) -> "_JsonTokenizer | _PieceTokenizer":
-        return self._file.value.load()
+        return TokenizerFile(self._suffix, self._content.value).load()
 
     def count(self, texts: pa.Array) -> list[np.ndarray]:
         data, bounds = text_bytes(texts)

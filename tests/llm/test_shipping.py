@@ -1,15 +1,23 @@
 """The functions that tasks run travel with them, so executors need not have this package."""
 
 import os
+import pickle
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
 
 from podium.llm import bpe, html_extraction, lexical_index, lexical_search, token_counts
 from podium.llm.split_patterns import split_pattern
+from tests.llm.corpora import documents
+
+
+def load_in_a_bare_worker(pickled: bytes) -> None:
+    worker = "import pickle, sys; sys.modules['podium'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=pickled, check=True)
 
 
 def shipped(name: str):
@@ -18,7 +26,7 @@ def shipped(name: str):
         vocabulary = bpe.Vocabulary.from_rank_file(folder / "byte_bpe_50k.tiktoken")
         return bpe._Encoder(vocabulary, split_pattern(vocabulary.pattern), round_trip=True)
     return {
-        "tokenizer": token_counts.TokenizerFile.read(folder / "word_bpe_49k.json"),
+        "tokenizer": token_counts._Counter,
         "extraction": html_extraction.main_text,
         "index": lexical_index._index_partition,
         "search": lexical_search._search_segment,
@@ -26,7 +34,13 @@ def shipped(name: str):
 
 
 @pytest.mark.parametrize("name", ["encoder", "tokenizer", "extraction", "index", "search"])
-def test_a_worker_without_the_package_can_load_the_work(tmp_path, name):
-    worker = "import pickle, sys; sys.modules['podium'] = None; pickle.load(sys.stdin.buffer)"
-    work = cloudpickle.dumps(shipped(name))
-    subprocess.run([sys.executable, "-c", worker], input=work, cwd=tmp_path, check=True)
+def test_a_worker_without_the_package_can_load_the_work(name):
+    load_in_a_bare_worker(cloudpickle.dumps(shipped(name)))
+
+
+def test_a_tokenizer_is_broadcast_as_plain_data(spark, monkeypatch):
+    broadcast = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_counts.with_token_counts(documents(spark, []), token_counts.TokenizerFile.read(path))
+    load_in_a_bare_worker(pickle.dumps(broadcast.call_args.args))
