@@ -75,7 +75,7 @@ def quarantines(store: TableStore) -> dict[str, str]:
 
 
 class Intake:
-    """A screened delivery. Creating one checks its columns and surveys it, and writes no table.
+    """A screened delivery. Creating one checks its columns and tallies it, and writes no table.
 
     A single scan, which skips the text, condenses the delivery to one row per speaker. The
     `tally` is observed on the way, and all three dimensions are derived from those rows.
