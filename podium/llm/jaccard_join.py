@@ -4,15 +4,18 @@
    many shingles of its own can have no partner and leaves the search. Most texts do.
 2. The others are placed in shards of bounded size, likely partners together, and each shard is
    searched for links. All shards of a large family also hold its most typical text, the pivot.
-3. A text then visits every other shard that shares one of its rarest shingles, unless both sides
-   are already joined to one pivot. By the prefix filter of Xiao et al., "Efficient Similarity
-   Joins for Near Duplicate Detection" (2008), no partner can lie in any other shard.
+3. Shards form districts. A text sends a small sketch to every district that shares one of its
+   rarest shingles, unless both sides are already joined to one pivot. By the prefix filter of Xiao
+   et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), no partner can lie in
+   any other district.
+4. Its shingles then visit only the shards where sizes and sketches leave room for a partner. So
+   texts that fill one template differently, and have no rare shingle, stay where they are.
 
 Every search is a T-occurrence search in the shard's inverted index. Only changes of group leave
 a task, so a family of near copies costs work in proportion to its size and not to its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -22,13 +25,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from podium.llm.arrays import gram_hashes, lists, offsets_of, run_offsets
 from podium.llm.frames import named, saved, sliced, unpacked
 from podium.llm.occurrences import InvertedIndex, divide_skip
 from podium.llm.packs import PACK_BYTES, Frequencies, Packs, text_size
+from podium.llm.parity_sketches import SketchTable, parity_sketch
 from podium.llm.words import LOWER_CASE, split_words
 from podium.operators.graphs import connected_components
 from podium.operators.joins import lookup
@@ -40,10 +44,15 @@ _BADGES = 4
 # A text takes one place in a shard, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 2048
 
+# A task compares the sketches of about so many shards with as many that ask.
+_DISTRICT_SHARDS = 64
+
 _TEXTS = "text string, copies long, id long"
 _PROFILES = """digest binary, node long, copies long, lowest long, size long,
-    shared array<long>, badges array<long>, oddness double"""
+    shared array<long>, sketch binary, badges array<long>, oddness double"""
 _SEARCHED = ("node", "root", "copies", "size", "shared")
+_SHARD = ("pivot", "core", "slice")
+_VISITS = "node long, size long, pivot long, core boolean, target int"
 _FOUND = "node long, root long, reached long, links long"
 
 
@@ -137,53 +146,93 @@ def _placed(candidates: DataFrame, join: "_Join") -> DataFrame:
     wearers = aggregate(badges, ["badge"], "min(struct(oddness, node)) AS best")
     pivots = aggregate(lookup(badges, wearers, ["badge"]), ["node", "size"], "min(best).node pivot")
     shards = saved(sliced(pivots, ["pivot"], "node", join.load()).drop("size"))
-    sets = candidates.selectExpr("node", "node AS root", "copies", "size", "shared")
+    sets = candidates.selectExpr("node", "node AS root", "copies", "size", "shared", "sketch")
     members = shards.join(sets, "node")
     if join.count_links:
         return saved(members)
     seats = shards.selectExpr("pivot AS node", "pivot", "slices", "slice").distinct()
-    guests = lookup(seats, sets, ["node"]).withColumn("guest", F.lit(True))
-    present = members.withColumn("guest", F.lit(False)).unionByName(guests)
-    shards, schema = present.groupBy("pivot", "slice"), members.schema.toNullable()
+    present = _meeting(lookup(seats, sets, ["node"]), members)
+    shards, schema = _dealt(present, ["pivot"], "slice"), members.schema.toNullable()
     return saved(shards.applyInArrow(lambda texts: join.search_at_home(texts), schema))
 
 
 def _search_other_shards(placed: DataFrame, join: "_Join") -> DataFrame:
     """Send each text to the shards where it may have partners that it is not yet joined to.
 
-    The texts of a shard that are joined to its pivot, its `core`, are visited apart from the
-    rest. The cores of one family are listed as one, so that a large family has a short list.
+    The texts of a shard that are joined to its pivot, its `core`, are visited apart from the rest.
+    Partners differ in fewer shared shingles than their `slack` adds up to, and the smaller one,
+    which is the host, has some.
+    """
+    slack = F.size("shared") - join.overlap_with_larger(F.col("size")) + 1
+    core = F.expr("root = pivot") & F.lit(not join.count_links)
+    placed = placed.withColumns({"core": core, "slack": slack})
+    indexed = placed.where("slack > 0")
+    visits = saved(_visits(placed, indexed, join))
+    visits = sliced(visits, ["pivot", "core", "target"], "node", join.load())
+    visits = saved(visits.selectExpr("node", "pivot", "core", "target AS slice", "slice AS lane"))
+
+    guests = lookup(visits, placed.select(*_SEARCHED), ["node"])
+    hosts = lookup(visits.drop("node").distinct(), indexed.select(*_SHARD, *_SEARCHED), _SHARD)
+    lanes = _dealt(_meeting(guests, hosts), _SHARD, "lane")
+    return lanes.applyInArrow(lambda texts: join.search_as_guests(texts), _FOUND)
+
+
+def _visits(placed: DataFrame, indexed: DataFrame, join: "_Join") -> DataFrame:
+    """The shards that each text has to visit, found without moving any set of shingles."""
+    load = join.load() / _DISTRICT_SHARDS
+    districts = placed.agg(F.ceil(F.sum(load))).first()[0] or 1
+    district = _in_turn(["pivot"], "run", districts).alias("district")
+    indexed = indexed.withColumn("run", F.expr(f"slice div {_DISTRICT_SHARDS}"))
+    asked = _runs_to_ask(placed, indexed, join).select("node", "size", district).distinct()
+    asked = sliced(saved(asked), ["district"], "node", load)
+    asked = asked.selectExpr("node", "district", "slice AS lane")
+
+    outline = ["node", "root", "size", "slack", "sketch", *_SHARD]
+    guests = lookup(asked, placed.select(outline), ["node"])
+    hosts = lookup(asked.drop("node").distinct(), indexed.select(district, *outline), ["district"])
+    lanes = _dealt(_meeting(guests, hosts), ["district"], "lane")
+    return lanes.applyInArrow(lambda texts: join.plan_visits(texts), _VISITS)
+
+
+def _runs_to_ask(placed: DataFrame, indexed: DataFrame, join: "_Join") -> DataFrame:
+    """Each text with every `run`, a family's shards in one district, that its prefix leads to.
+
+    The cores of one family are listed as one, so that a large family has a short list.
     """
-    shard = ["pivot", "core", "slice"]
-    placed = placed.withColumn("core", F.expr("root = pivot") & F.lit(not join.count_links))
-    indexed = placed.where(F.size("shared") >= join.overlap_with_larger(F.col("size")))
     directory = indexed.select(
         "pivot",
         "core",
-        F.expr("IF(core, 0, slice) AS first"),
-        F.expr("IF(core, slices - 1, slice) AS last"),
+        F.expr("IF(core, 0, run) AS first"),
+        F.expr(f"IF(core, (slices - 1) div {_DISTRICT_SHARDS}, run) AS last"),
         _prefix(join.overlap_with_larger(F.col("size"))),
     ).distinct()
     probes = placed.select(
         "node",
         "size",
-        F.struct("root", "pivot", "slice").alias("own"),
+        F.struct("root", "pivot", "slices").alias("own"),
         _prefix(join.overlap_with_smaller(F.col("size"))),
     )
-    visits = lookup(probes, directory, ["shingle"])
+    runs = lookup(probes, directory, ["shingle"])
     if not join.count_links:
-        searched = "own.pivot = pivot AND own.slice = first AND first = last"
-        visits = visits.where(f"NOT (core AND own.root = pivot OR {searched})")
-    visits = visits.select("node", "size", "pivot", "core", "first", "last").distinct()
-    visits = visits.selectExpr("node", "size", *shard[:2], "explode(sequence(first, last)) target")
-    visits = sliced(saved(visits), ["pivot", "core", "target"], "node", join.load())
-    visits = saved(visits.selectExpr("node", *shard[:2], "target AS slice", "slice AS lane"))
-
-    visitors = lookup(visits, placed.select(*_SEARCHED), ["node"])
-    hosts = lookup(visits.drop("node").distinct(), indexed.select(*shard, *_SEARCHED), shard)
-    guests = visitors.withColumn("guest", F.lit(True))
-    lanes = guests.unionByName(hosts.withColumn("guest", F.lit(False))).groupBy(*shard, "lane")
-    return lanes.applyInArrow(lambda texts: join.search_as_guests(texts), _FOUND)
+        runs = runs.where("NOT (core AND own.root = pivot OR own.pivot = pivot AND own.slices = 1)")
+    return runs.selectExpr("node", "size", "pivot", "explode(sequence(first, last)) AS run")
+
+
+def _meeting(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    guests = guests.withColumn("guest", F.lit(True))
+    return hosts.withColumn("guest", F.lit(False)).unionByName(guests)
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], part: str) -> GroupedData:
+    """Group by the keys and the number `part`. The parts of one key go to different tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("task", _in_turn(keys, part, tasks)).repartitionById(tasks, "task")
+    return dealt.groupBy("task", *keys, part)
+
+
+def _in_turn(keys: Sequence[str], part: str, places: int) -> Column:
+    """One of `places`: by a hash of the keys for part 0, and the next one for each further part."""
+    return F.pmod(F.pmod(F.xxhash64(*keys), places) + F.col(part), places).cast("int")
 
 
 def _prefix(overlap: Column) -> Column:
@@ -222,10 +271,12 @@ class _Join:
         seen = Frequencies.from_reply(replies[0], buckets).of(shingles)
         sizes, shared_counts = np.diff(offsets), np.diff(offsets_of(seen > 1)[offsets])
         hopeful = (sizes > 0) & (shared_counts >= self.overlap_with_smaller(sizes))
-        shared, badges, oddness = [shingles[:0]], [None] * len(texts), [None] * len(texts)
+        shared = [shingles[:0]]
+        sketches, badges, oddness = ([None] * len(texts) for _ in range(3))
         for text in np.flatnonzero(hopeful):
             own, counts = (values[offsets[text] : offsets[text + 1]] for values in (shingles, seen))
             shared.append(own[np.argsort(counts, kind="stable")[-shared_counts[text] :]])
+            sketches[text] = parity_sketch(shared[-1], len(own))
             usual = np.sort(counts)[len(counts) // 2]
             typical = own[(counts > usual / 2) & (counts / 2 < usual)]
             badges[text] = typical[:_BADGES].view(np.int64)
@@ -233,7 +284,8 @@ class _Join:
         digests = [sha256(text.as_buffer()).digest() for text in texts["text"]]
         nodes = (rows["pack"][0].as_py() << 32) + np.arange(len(texts))
         shared = lists(np.concatenate(shared).view(np.int64), offsets_of(shared_counts * hopeful))
-        return [digests, nodes, texts["copies"], texts["id"], sizes, shared, badges, oddness]
+        facts = [digests, nodes, texts["copies"], texts["id"], sizes]
+        return [*facts, shared, sketches, badges, oddness]
 
     def search_at_home(self, shard: pa.Table) -> pa.Table:
         """Join the members of a shard. Those that reach its guest, the pivot, get it as root."""
@@ -242,7 +294,35 @@ class _Join:
         roots, _ = self._search(shard, everyone, everyone)
         roots = np.where(roots == roots[guest][0], shard["pivot"].to_numpy(), roots)
         shard = shard.set_column(shard.column_names.index("root"), "root", pa.array(roots))
-        return shard.drop_columns("guest").filter(~guest)
+        return shard.drop_columns(["guest", "task"]).filter(~guest)
+
+    def plan_visits(self, district: pa.Table) -> pa.Table:
+        """Each guest with the shards that have a host whom size and sketch do not rule out."""
+        district = district.sort_by([(name, "ascending") for name in ("size", "node")])
+        guest = district["guest"].to_numpy()
+        guests, hosts = district.filter(guest), district.filter(~guest)
+        sizes, slacks, nodes, roots, pivots, cores, slices = (
+            hosts[name].to_numpy() for name in ("size", "slack", "node", "root", *_SHARD)
+        )
+        addresses = np.column_stack([pivots, cores, slices])
+        _, examples, shards = np.unique(addresses, axis=0, return_index=True, return_inverse=True)
+        starts = sizes.searchsorted(self.overlap_with_smaller(guests["size"].to_numpy())).tolist()
+        stops = np.cumsum(~guest)[guest].tolist()
+        sketches, targets = SketchTable(hosts["sketch"]), []
+        for own, start, stop in zip(guests.to_pylist(), starts, stops):
+            apart = sketches.least_differences(own["sketch"], start, stop)
+            near = start + np.flatnonzero(apart - own["slack"] < slacks[start:stop])
+            if self.count_links:
+                near = near[nodes[near] != own["node"]]
+            else:
+                elsewhere = (pivots[near] != own["pivot"]) | (slices[near] != own["slice"])
+                near = near[elsewhere & (roots[near] != own["root"])]
+            targets.append(np.unique(shards[near]))
+        askers = np.repeat(np.arange(len(guests)), list(map(len, targets)))
+        visitors = guests.select(["node", "size"]).take(askers)
+        visited = hosts.select(_SHARD).take(examples[np.concatenate([shards[:0], *targets])])
+        names = ["node", "size", "pivot", "core", "target"]
+        return pa.table(visitors.columns + visited.columns, names)
 
     def search_as_guests(self, shard: pa.Table) -> pa.Table:
         """The texts that gain links when a shard's guests are looked up among its members."""

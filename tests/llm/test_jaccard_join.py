@@ -2,12 +2,16 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from podium.llm.jaccard_join import drop_near_duplicates, with_jaccard_groups
 from podium.llm.occurrences import divide_skip
+from podium.llm.parity_sketches import SketchTable, parity_sketch
+from tests.helpers import shuffled_rows
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, unordered, with_extras
 
 
@@ -44,6 +48,27 @@ def families(seed):
     return list(zip(chance.sample(range(800), len(texts)), map(" ".join, texts))) + ODD_ROWS
 
 
+def filled_forms(count, values):
+    """Texts of 120 words that differ only in twelve slots, each with one of a few values."""
+    chance = random.Random(count)
+    words = prose(random.Random(1), 120)
+    for doc_id in range(count):
+        words[5::10] = (f"slot{slot}is{chance.randrange(values)}" for slot in range(12))
+        yield doc_id, " ".join(words)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 999), max_size=150), min_size=1, max_size=6), st.data())
+def test_sketches_count_the_bits_that_unshared_members_flip(sets, data):
+    *others, own = sets = sorted(sets, key=len)
+    sketches = [parity_sketch(np.array(list(one), np.uint64), 4 * len(one)) for one in sets]
+    start, stop = sorted(data.draw(st.integers(0, len(others))) for _ in range(2))
+    found = SketchTable(pa.array(sketches)).least_differences(sketches[-1], start, stop)
+    for at, least in zip(range(start, stop), found, strict=True):
+        flips = Counter(member % (8 * len(sketches[at])) for member in own ^ others[at])
+        assert least == sum(count % 2 for count in flips.values()) <= len(own ^ others[at])
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.tuples(st.sets(st.integers(0, 15), min_size=1), st.integers(1, 4)), max_size=12),
@@ -79,6 +104,29 @@ def test_equals_brute_force_when_many_packs_ask_through_relays(spark, relays):
     assert unordered(found.collect()) == unordered(row[:3] for row in brute_force(rows, 80, 5))
 
 
+@pytest.mark.parametrize("count_links", [False, True])
+def test_forms_with_few_links_equal_brute_force_across_districts(spark, count_links):
+    # Tails of up to 19 words put the sizes on both sides of a doubling of the sketches' width.
+    tail = prose(random.Random(2), 20)
+    rows = [(n, " ".join([text, *tail[: n % 20]])) for n, text in filled_forms(900, values=3)]
+    expected = list(brute_force(rows, 80, 5))
+    assert 50 < sum(links > 0 for *_, links in expected) < 800
+    found = with_jaccard_groups(documents(spark, rows), shard_size=2, count_links=count_links)
+    assert unordered(found.drop("text").collect()) == unordered(
+        row[: 3 + count_links] for row in expected
+    )
+
+
+def test_four_times_the_forms_shuffle_about_four_times_the_rows(spark):
+    def shuffled(count):
+        with shuffled_rows(spark) as rows:
+            forms = documents(spark, list(filled_forms(count, values=8)))
+            with_jaccard_groups(forms, shard_size=64).collect()
+            return rows()
+
+    assert shuffled(3600) < 4.6 * shuffled(900)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(random.Random(9), 150_000)
     rows = [
