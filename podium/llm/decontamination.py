@@ -3,10 +3,10 @@
 See "A Fast Algorithm for Multi-Pattern Searching" (1994). The symbols here are words.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
@@ -48,6 +48,7 @@ def with_contamination(
     min_percent: int = 5,
     text_column: str = "text",
     block_bytes: int = 8 << 20,
+    blocks_per_scan: int = 4,
 ) -> DataFrame:
     """Add what each document has of a `benchmark`, a table of `item_id` and `text`.
 
@@ -57,29 +58,32 @@ def with_contamination(
     `n_hit`; the `items` that occur, as sorted strings; and whether the document is `contaminated`,
     that is, has hits in at least `min_percent` of its words.
 
-    The benchmark is broadcast in blocks of about `block_bytes` of text, and the documents are
-    read once per block. A null text has no words. A repeated item counts once, and an item with a
-    null id hits words but is not listed. Every row is judged alone and whole, however long or
-    often repeated. Other columns pass through, unless they have the name of a result. An empty
-    benchmark hits nothing, and no rows give no rows.
+    The benchmark is broadcast in blocks of about `block_bytes` of text. The documents are read and
+    split into words once for `blocks_per_scan` of them; allow a task ten times their bytes.
+
+    A null text has no words. A repeated item counts once, and an item with a null id hits words
+    but is not listed. Every row is judged alone and whole, however long or often repeated. Other
+    columns pass through, unless they have the name of a result. An empty benchmark hits nothing,
+    and no rows give no rows.
     """
-    if window < 1:
-        raise ValueError("A window holds at least one word")
+    if window < 1 or blocks_per_scan < 1:
+        raise ValueError("A window holds at least one word, and a scan at least one block")
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     blocks = max(1, ceil(text_size(items, F.concat_ws(" ", "item_id", "text")) / block_bytes))
     text = named(text_column).cast("string")
 
-    def search(rows: DataFrame, source: Column, block: int) -> DataFrame:
+    def compiled(block: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
-        tables = docs.sparkSession.sparkContext.broadcast(compile_patterns(own.toArrow(), window))
-        return with_computed(rows, source, partial(_search_texts, tables), _FOUND)
-
-    rows = docs.select(F.struct("*").alias("row"))
-    found = search(rows, F.col("row").getField(text_column).cast("string"), 0)
-    if blocks > 1:
-        texts = docs.select(text.alias("text"))
-        hits = (search(texts, F.col("text"), block) for block in range(1, blocks))
-        found = _with_more_hits(found, F.col("row").getField(text_column), hits)
+        return docs.sparkSession.sparkContext.broadcast(compile_patterns(own.toArrow(), window))
+
+    *early_scans, last_scan = batched(range(blocks), blocks_per_scan)
+    texts = docs.select(text.alias("text"))
+    stored = [_stored_hits(texts, list(map(compiled, scan))) for scan in early_scans]
+    search = partial(_search_texts, list(map(compiled, last_scan)))
+    row_text = F.col("row").getField(text_column).cast("string")
+    found = with_computed(docs.select(F.struct("*").alias("row")), row_text, search, _FOUND)
+    if stored:
+        found = _with_more_hits(found, row_text, stored)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     results = ["n_words", "n_hit", "spans", "items", "contaminated"]
     judged = found.withColumn("n_hit", hit).withColumn(
@@ -88,17 +92,26 @@ def with_contamination(
     return judged.select(*unpacked("row", docs.drop(*results).columns), *results)
 
 
-def _with_more_hits(found: DataFrame, text: Column, passes: Iterable[DataFrame]) -> DataFrame:
-    """Merge in what further passes found. Only their hits are stored, once per distinct text."""
-    columns = ("sha2(text, 256) AS digest", "spans", "items")
-    stored = [saved(one.where("size(spans) > 0").selectExpr(*columns)) for one in passes]
+def _stored_hits(texts: DataFrame, blocks: Sequence[Broadcast]) -> DataFrame:
+    """Write down what some blocks hit, by the `digest` of the text, and free the blocks."""
+    found = with_computed(texts, F.col("text"), partial(_search_texts, blocks), _FOUND)
+    hits = found.where("size(spans) > 0").selectExpr("sha2(text, 256) AS digest", "spans", "items")
+    hits = saved(hits)
+    for block in blocks:
+        block.destroy()
+    return hits
+
+
+def _with_more_hits(found: DataFrame, text: Column, stored: Iterable[DataFrame]) -> DataFrame:
+    """Merge in what earlier scans found."""
+    merged = ("spans", "items")
     more = (
         reduce(DataFrame.union, stored)
         .groupBy("digest")
-        .agg(*(F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in columns[1:]))
+        .agg(*(F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in merged))
     )
     both = lookup(found.withColumn("digest", F.sha2(text, 256)), more, ["digest"], "left")
-    spans, items = (F.expr(f"concat({name}, nvl(more_{name}, array()))") for name in columns[1:])
+    spans, items = (F.expr(f"concat({name}, nvl(more_{name}, array()))") for name in merged)
     both = both.withColumn("items", F.array_sort(F.array_distinct(items)))
     return with_computed(both, spans, _unite_spans, f"spans {SPANS}")
 
@@ -217,20 +230,29 @@ def _block_hashes(hashes: np.ndarray, starts: np.ndarray, block: int) -> np.ndar
     return combined.astype(np.uint32)
 
 
-def _search_texts(compiled: Broadcast, texts: pa.Array) -> list:
-    names, tables = compiled.value
+def _search_texts(blocks: Sequence[Broadcast], texts: pa.Array) -> list:
     words = split_words(texts, NO_PUNCTUATION)
     hashes = words.hashes()
-    spans, sightings = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
-    for patterns in (_Patterns(**fields) for fields in tables):
-        starts, found = patterns.occurrences(words, hashes)
-        spans.append([starts, starts + patterns.lengths[found]])
-        in_text = words.bounds.searchsorted(starts, "right") - 1
-        in_text, found = divmod(np.unique(in_text << 32 | found), 1 << 32)
-        owners = patterns.owners[found + 1] - patterns.owners[found]
-        items = patterns.items[ranges(patterns.owners[found], owners)]
-        sightings.append((np.repeat(in_text, owners) << 32 | items)[items >= 0])
-    in_text, items = divmod(np.unique(np.concatenate(sightings)), 1 << 32)
+    spans, sighted_in = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
+    sighted = [pa.array([], pa.string())]
+    for names, tables in (block.value for block in blocks):
+        for patterns in (_Patterns(**fields) for fields in tables):
+            starts, found = patterns.occurrences(words, hashes)
+            spans.append([starts, starts + patterns.lengths[found]])
+            in_text, found = _distinct_pairs(words.bounds.searchsorted(starts, "right") - 1, found)
+            owners = patterns.owners[found + 1] - patterns.owners[found]
+            items = patterns.items[ranges(patterns.owners[found], owners)]
+            in_text, items = _distinct_pairs(in_text.repeat(owners)[items >= 0], items[items >= 0])
+            sighted_in.append(in_text)
+            sighted.append(names.take(items).cast(pa.string()))
+    sighted = pa.concat_arrays(sighted)
+    names = sighted.unique().sort()
+    numbers = pc.index_in(sighted, names).to_numpy()
+    in_text, items = _distinct_pairs(np.concatenate(sighted_in), numbers)
     hit = merged_spans(*np.concatenate(spans, axis=1), words.bounds)
     listed = lists(names.take(items), in_text.searchsorted(np.arange(len(texts) + 1)))
     return [np.diff(words.bounds), span_lists(*hit, words.bounds), listed]
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return divmod(np.unique(firsts << 32 | seconds), 1 << 32)

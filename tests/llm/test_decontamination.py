@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark import Broadcast
 
 from podium.llm.decontamination import with_contamination
 from podium.sources.tables import literal_table
@@ -36,7 +37,9 @@ def found(spark, rows, items, window=13, **options):
     return unordered(result.select("doc_id", "n_words", "n_hit", "items", "contaminated").collect())
 
 
-@pytest.mark.parametrize("window, block_bytes", [(13, 1 << 20), (13, 1200), (2, 1 << 20)])
+@pytest.mark.parametrize(
+    "window, block_bytes", [(13, 1 << 20), (13, 1200), (13, 250), (2, 1 << 20)]
+)
 def test_equals_brute_force(spark, window, block_bytes):
     chance = random.Random(14)
     items = [(n, " ".join(prose(chance, n, 4 if n > 4 else 40))) for n in range(35)]
@@ -61,6 +64,18 @@ def test_a_twentieth_of_the_words_contaminates_and_no_match_crosses_documents(sp
     ]
 
 
+def test_blocks_share_scans_and_are_freed_once_their_hits_are_stored(spark, monkeypatch):
+    freed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: freed.append(destroy(block)))
+    # Six blocks of ten bytes, with texts of both items in several of them.
+    items = [(n % 2, f"w{n:02}") for n in range(12)]
+    rows = [(1, " ".join(text for _, text in items)), (2, "w03 x"), (2, "w03 x"), (3, None)]
+    for blocks_per_scan, stored_blocks in [(6, 0), (4, 4)]:
+        result = found(spark, rows, items, block_bytes=10, blocks_per_scan=blocks_per_scan)
+        assert result == unordered(brute_force(rows, items, 13))
+        assert len(freed) == stored_blocks
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, "a")]) == []
     assert found(spark, [(1, "a")], []) == [(1, 1, 0, [], False)]
