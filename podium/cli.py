@@ -18,6 +18,7 @@ from podium.plans import compaction, corrections, exports, history, periods, qua
 from podium.plans.append import append, append_rows
 from podium.plans.catalog import publish_to_catalog
 from podium.plans.corrected_summary import read_summary
+from podium.plans.file_append import append_folder
 from podium.plans.file_load import NoUsableFile, load_folder
 from podium.plans.load import BrokenWarehouse, LoadReport, load, load_both_with_report
 from podium.plans.rescoring import rescore
@@ -25,6 +26,7 @@ from podium.plans.variants import AS_IS, VARIANTS, Variant, stored_variant
 from podium.plans.withdrawal import withdraw
 from podium.quality import constraints, deliveries, repeats
 from podium.quality.drift import Limits
+from podium.quality.file_drift import compare_files
 from podium.reports import (
     dictionaries,
     distributions,
@@ -39,7 +41,8 @@ from podium.schema import TABLES
 from podium.session import get_session
 from podium.sources.csv_files import CsvFormat
 from podium.sources.database import Database
-from podium.sources.files import check_files
+from podium.sources.date_formats import with_date_formats
+from podium.sources.files import check_files, read_files
 from podium.sources.folders import Folder
 from podium.sources.rds_files import RdsFormat
 from podium.sources.store import TableStore
@@ -107,9 +110,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: Arguments) -> dict:
     """Replace a warehouse with a Parquet delivery or a folder of CSV or R files."""
-    given = {"reject_share": args.max_reject_share, "distance": args.max_distance}
-    given = {name: limit for name, limit in given.items() if limit is not None}
-    variant, limits = _variant(spark, args), Limits(**given) if args.gated or given else None
+    variant, limits = _variant(spark, args), _limits(args)
     if args.format in _FILE_FORMATS:
         settings = _FILE_FORMATS[args.format], variant, args.strict, args.database, limits
         return _told(load_folder(spark, args.source, args.target, *settings))
@@ -143,6 +144,12 @@ def _append(spark: SparkSession, args: Arguments) -> dict:
     return append(spark.read.parquet(args.source), store, variant, args.name)._asdict()
 
 
+def _append_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the CSV or R files of a folder whose records the warehouse has not taken before."""
+    settings = _FILE_FORMATS[args.format], _variant(spark, args), _limits(args), args.take_resent
+    return append_folder(spark, args.source, args.target, *settings)
+
+
 def _append_rows(spark: SparkSession, args: Arguments) -> dict:
     """Add a folder's rows for any of the five tables, ids included, if all keep the rules."""
     present = [name for name in TABLES if Folder(spark, args.source).count(f"{name}.parquet")]
@@ -233,6 +240,14 @@ def _check_files(spark: SparkSession, args: Arguments) -> DataFrame:
     return check_files(spark, args.source, _FILE_FORMATS[args.format])
 
 
+def _compare_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure how far each readable file of a folder is from the speeches of a warehouse."""
+    variant, warehouse = _variant(spark, args), open_warehouse(spark, args.target)
+    delivery = read_files(spark, args.source, _FILE_FORMATS[args.format])
+    delivery, _ = with_date_formats(delivery, variant.date_formats, variant.refuse_ambiguous)
+    return compare_files(delivery.rows, variant, warehouse, _limits(args) or Limits())
+
+
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the rows of a warehouse that break each of its rules."""
     return constraints.audit(open_warehouse(spark, args.source))
@@ -300,6 +315,12 @@ def _source(spark: SparkSession, args: Arguments) -> WarehouseSource:
     return periods.open_period(spark, args.source, *args.period) if args.period else args.source
 
 
+def _limits(args: Arguments) -> Limits | None:
+    given = {"reject_share": args.max_reject_share, "distance": args.max_distance}
+    given = {name: limit for name, limit in given.items() if limit is not None}
+    return Limits(**given) if args.gated or given else None
+
+
 def _variant(spark: SparkSession, args: Arguments) -> Variant:
     variant = _VARIANTS.get(args.variant) or stored_variant(TableStore(spark, args.target)) or AS_IS
     elects = args.format in _FILE_FORMATS and not args.date_pattern
@@ -332,6 +353,15 @@ def _parser() -> argparse.ArgumentParser:
         "--missing-counts", choices=["zero", "nan"], help="default: nan for R files, else zero"
     )
 
+    gate = argparse.ArgumentParser(add_help=False)
+    gate.add_argument("--gated", action="store_true", help="only what is like the stored load")
+    for limit, default in Limits()._asdict().items():
+        flag = f"--max-{limit.replace('_', '-')}"
+        gate.add_argument(flag, type=float, help=f"implies --gated; default: {default}")
+
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--format", choices=_FILE_FORMATS, default="csv")
+
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
 
@@ -355,19 +385,17 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional, metavar=positional.upper())
         return added
 
-    loader = command(_load, "source target", variant, views)
+    loader = command(_load, "source target", variant, views, gate)
     loader.add_argument("--format", choices=["parquet", *_FILE_FORMATS])
     loader.add_argument("--strict", action="store_true", help="stop at an unreadable date")
-    loader.add_argument("--gated", action="store_true", help="only if it is like the stored load")
-    for limit, default in Limits()._asdict().items():
-        flag = f"--max-{limit.replace('_', '-')}"
-        loader.add_argument(flag, type=float, help=f"implies --gated; default: {default}")
     command(_load_both, "source target", table)
     command(_append, "source target", variant).add_argument("name", metavar="NAME", nargs="?")
+    appender = command(_append_files, "source target", table, variant, files, gate)
+    appender.add_argument("--take-resent", action="store_true", help="also files that it knows")
     command(_append_rows, "source target").add_argument("name", metavar="NAME", nargs="?")
     withdrawer = command(_withdraw, "target")
     withdrawer.add_argument("files", metavar="FILE", nargs="+")
-    withdrawer.add_argument("--delivery", help="only the files of the 'load' or of the 'inbox'")
+    withdrawer.add_argument("--delivery", help="only those of the 'load', 'inbox' or an append")
     command(_loads, "target", table)
     command(_restore, "target").add_argument("version", metavar="VERSION", type=int)
     arranger = command(_arrange, "target")
@@ -383,8 +411,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_copy, "source target", views)
     compactor = command(_compact, "target", table)
     compactor.add_argument("--file-bytes", type=int, default=compaction.FILE_BYTES)
-    checker = command(_check_files, "source", table)
-    checker.add_argument("--format", choices=_FILE_FORMATS, default="csv")
+    command(_check_files, "source", table, files)
+    command(_compare_files, "source target", table, variant, files, gate)
     command(_audit, "source", table)
     reporter = command(_report, "source", table, period)
     reporter.add_argument("name", choices=sorted(reports()), nargs="?", default="report_suite")
@@ -399,6 +427,5 @@ def _parser() -> argparse.ArgumentParser:
     command(_export_database, "source url").add_argument("--connections", type=int, default=8)
     command(_stream, "source target", stream).add_argument("job", choices=_STREAMS)
     command(_stream_pairs, "scored counted target", stream)
-    inbox = command(_stream_inbox, "source target", stream, variant)
-    inbox.add_argument("--format", choices=_FILE_FORMATS, default="csv")
+    command(_stream_inbox, "source target", stream, variant, files)
     return parser

@@ -1,4 +1,4 @@
-"""Exact quantiles and distances within groups of any size, without sorting the groups."""
+"""Exact quantiles and distances within groups of any size. No task sorts a whole group."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from podium.operators.execution import staged
 from podium.operators.joins import lookup
+from podium.operators.ordering import running_total
 from podium.operators.totals import aggregate
 
 # Bands rise with the value, 128 to each power of two, so that one band holds fewer than
@@ -81,3 +82,30 @@ def distribution_distances(
     so_far = (f"sum({n}) OVER ({partition}, band ORDER BY {value})" for n in "ab")
     gaps = values.selectExpr(*group, f"abs({lead(*so_far)}) AS gap")
     return aggregate(gaps, group, "max(gap) AS distance")
+
+
+def distances_from_baseline(
+    samples: DataFrame, baseline: DataFrame, sample: str, group: Sequence[str], value: str
+) -> DataFrame:
+    """That `distance` for each of many samples from one baseline, per group, and the two sizes.
+
+    A sample's share rises only at its own values, so the largest distance lies at or just below
+    one of them. The baseline is ranked once, block by block, and each distinct value of a sample
+    looks its rank up. The work therefore grows with the sum of the two tables, not their product.
+    Null values are ignored, and the distance is null in a group without a baseline.
+    """
+    point, present = [*group, value], f"{value} IS NOT NULL"
+    steps = aggregate(samples.where(present), [sample, *point], "count(*) AS copies")
+    steps = running_total(steps, [sample, *group], [value], "copies")
+    weighted = baseline.where(present).selectExpr(*point, "1L AS equal")
+    ranks = aggregate(weighted.union(steps.selectExpr(*point, "0L")), point, "sum(equal) AS equal")
+    ranks = running_total(ranks, group, [value], "equal")
+    ranks = ranks.withColumnsRenamed({"earlier": "below", "total": "baseline_size"})
+    gap = "abs((earlier + {}) / total - try_divide(below + {}, baseline_size))"
+    return aggregate(
+        lookup(steps, ranks, point),
+        [sample, *group],
+        f"max(greatest({gap.format(0, 0)}, {gap.format('copies', 'equal')})) AS distance",
+        "max(total) AS sample_size",
+        "max(baseline_size) AS baseline_size",
+    )

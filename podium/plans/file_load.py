@@ -17,6 +17,7 @@ from podium.quality.drift import Limits
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack, unpacked
 from podium.sources.csv_files import PLAIN_CSV, CsvFormat
 from podium.sources.date_formats import with_date_formats
+from podium.sources.file_contents import FILE_CONTENTS, content_digests
 from podium.sources.files import FileFormat, read_files
 from podium.sources.rds_files import RdsFormat
 from podium.sources.store import TableStore
@@ -61,8 +62,9 @@ def load_folder(
     they are, and are listed with their reason in the report and in the table `refused_files`.
     If the folder is absent or empty or all files are refused, `NoUsableFile` is raised.
 
-    `speech_files` records the file of every speech. If the variant lists date formats, each file's
-    own is in the report and in `file_date_formats`. `strict` and `limits` are those of `load`.
+    `speech_files` records the file of every speech, and `file_contents` a digest of every file, by
+    which later appends know it. If the variant lists date formats, each file's own is in the report
+    and in `file_date_formats`. `strict` and `limits` are those of `load`.
     """
     nothing = LoadReport(variant.name, 0, 0, 0, 0, 0, 0, None, files_found=0, files_refused=0)
     try:
@@ -78,7 +80,8 @@ def load_folder(
     if found == refused:
         raise NoUsableFile(folder, nothing._replace(**counts))
     store = TableStore(spark, target, database)
-    tables = {REFUSED_FILES: refusals} | ({} if formats is None else {FILE_DATE_FORMATS: formats})
+    tables = {REFUSED_FILES: refusals, FILE_CONTENTS: content_digests(rows)}
+    tables |= {} if formats is None else {FILE_DATE_FORMATS: formats}
     report = load(rows, store, variant, strict, tables, limits)
     report = report._replace(**counts, date_formats=formats)
     log.log(logging.WARNING if refused else logging.INFO, "Loaded %s: %s", folder, report)

@@ -1,7 +1,7 @@
 """Taking wrongly loaded files back out of a warehouse, without loading the others again.
 
-Loads and the inbox record each speech's file in `speech_files`. A withdrawal finds the Parquet
-files that hold such speeches from their id columns, and rewrites only those.
+Loads, appends and the inbox record each speech's file in `speech_files`. A withdrawal finds the
+Parquet files that hold such speeches from their id columns, and rewrites only those.
 """
 
 import posixpath
@@ -31,7 +31,7 @@ WITHDRAWN_SPEECHES = "withdrawn_speeches"
 def withdraw(store: TableStore, files: DataFrame) -> int:
     """Remove the speeches of some files, with their score rows, and return how many they were.
 
-    `files` has each `file_name` as the load reported it. A further column `delivery`, 'load' or
+    `files` has each `file_name` as the load reported it. A further column `delivery`, such as
     'inbox', tells equally named files apart. The speeches are kept, as people read them, in
     `withdrawn_speeches`. The files' quarantined rows move to `withdrawn_<quarantine>`, so that no
     recovery brings them back. All other rows keep their ids, and no id is ever given out again.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from podium.operators.execution import checkpointed, staged
+from podium.operators.joins import broadcast_if_small
 from podium.operators.totals import aggregate
 from podium.schema import DELIVERY_COLUMNS, FILE_COLUMNS
 from podium.sources.folders import Folder, TaskFolder
@@ -61,6 +62,18 @@ class FileDelivery(NamedTuple):
     files: DataFrame
     rows: DataFrame
 
+    def without(self, reasons: DataFrame, status: str) -> "FileDelivery":
+        """The delivery with further files refused. `reasons` has each one's name and a detail."""
+        reasons = staged(reasons.toDF("file_name", "reason"), "refusals")
+        files = self.files.join(reasons, "file_name", "left").selectExpr(
+            "file_name",
+            f"nvl2(reason, '{status}', status) AS status",
+            "coalesce(reason, detail) AS detail",
+            "nvl2(reason, NULL, row_count) AS row_count",
+        )
+        refused = broadcast_if_small(reasons.select("file_name"))
+        return FileDelivery(files, self.rows.join(refused, "file_name", "anti")[self.rows.columns])
+
 
 class FileFormat(ABC):
     """A kind of delivered file. Subclasses say how to decode a piece, and may split files."""

@@ -1,15 +1,16 @@
 """Keeping a warehouse loaded as rows or files arrive."""
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.operators.execution import run_together, scratch_folder, staged
 from podium.operators.joins import lookup
-from podium.operators.totals import aggregate
 from podium.plans.dimensions import Dimensions
 from podium.plans.enforcement import require_sound
+from podium.plans.file_append import ledger_entries
 from podium.plans.file_load import FILE_DATE_FORMATS
 from podium.plans.intake import INBOX, Intake, quarantine_of
 from podium.plans.load import stored_speeches
@@ -19,6 +20,7 @@ from podium.session import FEWER_LISTING_TASKS, temporary_settings
 from podium.sources.archive import ARCHIVE_SCHEMA, FILE_ID, unpack
 from podium.sources.csv_files import PLAIN_CSV
 from podium.sources.date_formats import with_date_formats
+from podium.sources.file_contents import FILE_CONTENTS, content_digests
 from podium.sources.files import FileDelivery, FileFormat, list_files, read_listed
 from podium.sources.folders import Folder, TaskFolder
 from podium.sources.store import TableStore
@@ -154,21 +156,9 @@ def _append_files(delivery: FileDelivery, store: TableStore, variant: Variant) -
     intake = Intake(rows.withColumn("row_id", rows.row_id + last_id), variant)
     intake.write(store, dimensions, name=INBOX)
     skipped = store.scan(quarantine_of(INBOX), store.folders(quarantine_of(INBOX))[-1:])
-    store.append(FILE_LEDGER, _ledger_entries(files, skipped))
-    if formats is not None:
-        store.append(FILE_DATE_FORMATS, formats)
+    notes = {FILE_LEDGER: ledger_entries(files, skipped), FILE_CONTENTS: content_digests(rows)}
+    notes |= {} if formats is None else {FILE_DATE_FORMATS: formats}
+    run_together(store.spark, *(partial(store.append, *note) for note in notes.items()))
     require_sound(store, INBOX)
     last_id = max(last_id, intake.tally.last_row_id)
     store.marks[_LAST_WRITE] = {"version": store.version + 1, "last_id": last_id}
-
-
-def _ledger_entries(files: DataFrame, rejects: DataFrame) -> DataFrame:
-    skipped = aggregate(rejects, ["file_name"], "count(*) AS skipped")
-    return files.join(skipped, "file_name", "left").selectExpr(
-        "file_name",
-        "status",
-        "detail",
-        "coalesce(row_count, 0) AS rows_read",
-        "coalesce(row_count, 0) - coalesce(skipped, 0) AS speeches_inserted",
-        "coalesce(skipped, 0) AS rows_skipped",
-    )
