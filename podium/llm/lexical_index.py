@@ -5,6 +5,7 @@ the documents that hold the term and how often they do, and one row with those d
 lengths. So a term that is in every document is many small rows, and no text is shuffled.
 """
 
+import secrets
 from collections.abc import Iterator
 from functools import partial
 
@@ -61,18 +62,22 @@ def build_index(
     Terms lie between ASCII characters other than letters and digits, with A to Z in lower case.
     A text that is null or has no term is not indexed. Ids may be null or equal, and a repeated row
     is as many documents. Other columns are ignored. No rows give no rows.
+
+    The rows for further documents may be appended to the same table, which then ranks like an index
+    of all. Each call numbers its segments from a random start, so that they stay apart.
     """
     if segment_bytes < 1:
         raise ValueError("A segment holds at least one byte")
     texts = docs.select(named(id_column).cast("long"), valid_text(text_column)).toDF("id", "text")
-    return texts.mapInArrow(partial(_index_partition, segment_bytes), from_arrow_schema(_ROWS))
+    index = partial(_index_partition, secrets.randbits(62), segment_bytes)
+    return texts.mapInArrow(index, from_arrow_schema(_ROWS))
 
 
 def _index_partition(
-    segment_bytes: int, batches: Iterator[pa.RecordBatch]
+    start: int, segment_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for number, parts in enumerate(_segments(batches, segment_bytes)):
-        yield from _inverted(TaskContext.get().partitionId() << 32 | number, parts)
+        yield from _inverted(start + (TaskContext.get().partitionId() << 32 | number), parts)
     pa.default_memory_pool().release_unused()
 
 

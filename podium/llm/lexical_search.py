@@ -59,14 +59,18 @@ def search(
         raise ValueError("k and the block size are positive, and the score's settings in range")
     spark = index.sparkSession
     totals = (f"coalesce(sum({name}), 0)" for name in ("documents", "occurrences"))
-    documents, occurrences = index.where(index.term == DOCUMENT_LIST).selectExpr(*totals).first()
+    listed, counts = index.where(index.term == DOCUMENT_LIST), ("*", "DISTINCT segment")
+    sizes = listed.selectExpr(*totals, *(f"count({counted})" for counted in counts))
+    documents, occurrences, segments, distinct = sizes.first()
+    if distinct < segments:
+        raise ValueError("The index holds a segment twice; append each part of it only once")
     queries = items.select(named(id_column), valid_text(text_column)).toDF("item_id", "text")
     queries = saved(queries.distinct().withColumn("query", F.monotonically_increasing_id()))
     (query_bytes,) = queries.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     blocks = query_bytes // block_bytes + 1
 
     wanted = saved(_wanted_terms(index, queries, documents, blocks))
-    searches = index.where(index.term == DOCUMENT_LIST).count() * blocks
+    searches = segments * blocks
     tasks = max(2 * spark.sparkContext.defaultParallelism, ceil(searches / _SEARCHES_PER_TASK))
     postings = index.join(wanted, "term").repartition(tasks, "segment", "block")
 

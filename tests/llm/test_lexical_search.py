@@ -62,6 +62,18 @@ def test_any_segments_and_blocks_give_the_ranking_of_brute_force(
     assert unordered(found.collect()) == unordered(brute_force(docs, items, k))
 
 
+def test_an_index_that_grew_in_parts_ranks_like_one_of_all_documents(spark, target):
+    chance = random.Random(3)
+    docs = [(n, skewed(chance, 40)) for n in range(120)]
+    items = [(f"q{n}", skewed(chance, n)) for n in range(1, 9)]
+    for part in (docs[:70], docs[70:]):
+        build_index(documents(spark, part)).write.parquet(target, mode="append")
+    index, asked = spark.read.parquet(target), questions(spark, items)
+    assert unordered(search(index, asked).collect()) == unordered(brute_force(docs, items, 20))
+    with pytest.raises(ValueError, match="segment twice"):
+        search(index.union(index), asked)
+
+
 def test_a_term_of_every_document_scores_nothing_and_places_never_overflow(spark):
     docs = spark.range(70_000, numPartitions=1).selectExpr(
         "id AS doc_id", "IF(id IN (5, 69000), 'all rare', 'all') AS text"
