@@ -176,7 +176,8 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     that the row as given leads to, and whether that is the root: `verified`. Of several places with
     one id, null included, a row takes the first that holds its leaf, or else the first of all. For
     an unknown id, all but `root` are null and `verified` is false. A repeated row is returned as
-    often. Columns outside the manifest's fields are ignored. No rows give no rows.
+    often. Columns outside the manifest's fields are ignored. No rows give no rows, so this does not
+    show what a copy lacks; `changes` does.
     """
     given = docs.select(named(manifest.id_column).cast("long"), leaf_digest(manifest.fields))
     given, entries = given.toDF("id", "leaf"), manifest.table(docs.sparkSession, "entries")
@@ -195,6 +196,38 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return proved.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
 
+def changes(spark: SparkSession, old: Manifest, new: Manifest) -> DataFrame:
+    """The id, `source` and `leaf` of each document that one corpus holds more often than the other.
+
+    `gained` is its number of copies in the new corpus less that in the old. So an altered document
+    is one leaf lost and one gained, and equal corpora give no rows. Either may be empty.
+
+    No text is read. Both DAGs are descended together, and a subtree that both hold cancels out
+    unopened. An alteration opens one path; an insertion or removal, the rest of its source.
+    """
+    if old.fields != new.fields:
+        raise ValueError("The leaves of the two manifests are made of different fields")
+
+    def both(name: str) -> DataFrame:
+        lost = old.table(spark, name).selectExpr("*", "-1L AS gained")
+        return lost.union(new.table(spark, name).selectExpr("*", "1L"))
+
+    def differing(level: DataFrame) -> DataFrame:
+        balance = aggregate(level, ["source", "height", "digest"], "sum(gained) AS gained")
+        return saved(balance.where("gained != 0"))
+
+    level = differing(both("sources").withColumnRenamed("subroot", "digest"))
+    nodes = both("nodes").select("digest", "children")
+    for height in range(max(each.height - each.top_height for each in (old, new)), 0, -1):
+        opened = level.where(f"height = {height}")
+        records = lookup(opened, nodes.join(opened, "digest", "semi").distinct(), ["digest"])
+        below = records.selectExpr("source", "height - 1", "explode(children)", "gained")
+        level = differing(level.where(f"height < {height}").union(below))
+    leaves, key = level.withColumnRenamed("digest", "leaf"), ["source", "leaf"]
+    ids = aggregate(lookup(both("entries"), leaves, key, "semi"), key, "min(id) AS id")
+    return lookup(leaves, ids, key).select(F.col("id").alias(new.id_column), *key, "gained")
+
+
 def _descended(wanted: DataFrame, manifest: Manifest) -> DataFrame:
     """For each node on the way to a wanted `parent`: its `children`, and the `segments` above."""
     spark = wanted.sparkSession

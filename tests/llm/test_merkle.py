@@ -1,10 +1,12 @@
 import random
+from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched, groupby
 
 import pytest
 
-from podium.llm.merkle import Manifest, build_manifest, verify, with_proofs
+from podium.llm.merkle import Manifest, build_manifest, changes, verify, with_proofs
 from podium.sources.tables import literal_table
 from tests.llm.corpora import unordered, with_extras
 
@@ -108,6 +110,23 @@ def test_only_unchanged_rows_are_verified(spark, manifest):
     assert [row.doc_id for row in checked if row.proof is None] == [77_777]
 
 
+def test_changes_are_the_rows_that_one_corpus_holds_more_often(spark, manifest):
+    # A deliberately faulty copy: rows and repeats lost, one altered, one doubled, a source added.
+    old = corpus()
+    new = [row for row in old[:-20] if row[1] != "é" and row[0] is not None]
+    new[150] = (*new[150][:4], "altered")
+    new += [old[301], (7000, "new", None, None, None)]
+    gained = Counter(new)
+    gained.subtract(old)
+    copy = build_manifest(literal_table(spark, new, SCHEMA))
+    assert unordered(changes(spark, manifest, copy).collect()) == unordered(
+        (*row[:2], leaf_of(row), count) for row, count in gained.items() if count
+    )
+    assert changes(spark, copy, copy).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        changes(spark, manifest, replace(copy, fields=["text"]))
+
+
 def test_a_request_for_no_leaf_gets_no_proof(spark, manifest):
     asked = [("Z", 16), ("é", 17), ("big", 4000), ("big", -1), ("big", None), ("unknown", 0)]
     answers = with_proofs(literal_table(spark, asked, "source string, rank long"), manifest)
@@ -122,3 +141,4 @@ def test_one_document_is_its_own_root_and_no_document_has_none(spark):
     assert verify(one.limit(0), alone).isEmpty()
     empty = build_manifest(one.limit(0))
     assert unordered(verify(one, empty).collect()) == [(row[0], *[None] * 5, False)]
+    assert unordered(changes(spark, alone, empty).collect()) == [(*row[:2], leaf, -1)]
