@@ -6,9 +6,11 @@ import math
 from datetime import date
 from math import inf, nan
 
+from podium.plans.file_append import append_folder
 from podium.plans.file_load import RDS_PROPORTIONAL, load_folder, load_rds_proportional
 from podium.plans.intake import REJECTED_ROWS
 from podium.plans.load import stored_speeches
+from podium.quality.drift import Limits
 from podium.quality.files import check_rds_files
 from podium.schema import EMOTIONS, FILE_COLUMNS
 from podium.sources.files import check_files, read_files
@@ -79,6 +81,15 @@ def test_load_stores_shares_and_keeps_missing_counts_unknown(spark, tmp_path, ta
     )
 
 
+def test_a_gated_append_starts_a_warehouse_and_takes_a_repacked_frame_once(spark, tmp_path, target):
+    frame = r.frame(COLUMNS)
+    folder = lay_out(tmp_path, a=r.saved(frame), b=r.saved(frame, 3, lzma.compress))
+    ledger = append_folder(spark, folder, target, RdsFormat(), RDS_PROPORTIONAL, Limits())
+    assert_rows(ledger.drop("delivery", "detail"), [("a", "ok", 5, 3, 2), ("b", "resent", 0, 0, 0)])
+    shares = stored_speeches(spark, target).select("speaker_name", "anger")
+    assert_rows(shares, [("Ada", 0.25), ("NA", nan), ("", 0.0)])
+
+
 def test_reads_timestamps_missing_codes_and_compact_vectors(spark, tmp_path):
     columns = dict.fromkeys(FILE_COLUMNS, r.doubles([0, 0])) | {
         "Date": r.doubles([86400 * 18322 + 86399, nan], TIMESTAMP),
