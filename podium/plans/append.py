checked_append: stop repeating passes over a refused batch

Symptom: Refusing a faulty batch read its rows and keys many times over, at a cost that grew with the batch.
Evidence: On 0.06 GB, checked_append read 24,627,139 rows in 161 scans and 164 stages. The key comparison ran twice, every rule rescanned the table of all broken keys, offenders were written twice and read twice, and the batch's digest was thrown away.
Fix: Compare keys once into a folder per rule, write offenders straight to their tables and count the faults on that write, and take a newly named batch's digest only once it has passed.
Effect: at 1 GB of input CPU 994 -> 840 s, shuffle 2.14 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 269 -> 403 MB; at 6 GB of input CPU 2805 -> 2552 s, shuffle 11.40 -> 10.28 GB, spill 0.10 -> 0.15 GB, read 21.94 -> 15.30 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 839 -> 897 s, shuffle 2.14 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 403 MB.

@@ -42,8 +42,7 @@ def claim_name(store: TableStore, kind: str, name: str | None, *tables: DataFram
 
     A name that the store has seen with other rows is refused.
     """
-    if name in (FULL_LOAD, INBOX):
-        raise ValueError(f"The name {name} is reserved")
+    _require_unreserved(name)
     digest = content_digest(*tables)
     if name and store.marks.setdefault(f"content:{kind}:{name}", digest) != digest:
         raise ValueError(f"{store.root} already took other rows under the name {name}")
@@ -100,13 +99,19 @@ def append_rows(
         raise ValueError(f"A batch has rows for some of the tables {', '.join(TABLES)}")
     store.refresh()
     tables = {t: batch[t].to(StructType.fromDDL(TABLES[t].schema)) for t in TABLES if t in batch}
-    name = claim_name(store, "rows", name, *tables.values())
+    _require_unreserved(name)
+    # A refusal leaves a new name free, so its digest, which takes a scan, waits for the check.
+    has_new_name = bool(name) and f"rows:{name}" not in store.marks
+    if not has_new_name:
+        name = claim_name(store, "rows", name, *tables.values())
     if (mark := f"rows:{name}") not in store.marks:
         run_together(store.spark, *(partial(store.append, *table) for table in tables.items()))
         if "speech_score" in tables:
             # A stored key may now lead to scores that do not stand beside its speech.
             store.adopt("speech", [], SPEECH.schema)
         store.marks[mark] = require_sound(store, name)
+        if has_new_name:
+            claim_name(store, "rows", name, *tables.values())
         store.publish()
     return store.marks[mark]
 
@@ -130,6 +135,11 @@ def append_delivery(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
+def _require_unreserved(name: str | None) -> None:
+    if name in (FULL_LOAD, INBOX):
+        raise ValueError(f"The name {name} is reserved")
+
+
 def _require_unique_row_ids(delivery: DataFrame) -> None:
     """Row ids become primary keys, those of rejected rows too if they are recovered later."""
     counts = aggregate(delivery, ["row_id"], "count(*) AS rows")

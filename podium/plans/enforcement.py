@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from podium.operators.execution import run_together
-from podium.quality.batches import FAULTS, check_batch
+from podium.quality.batches import FAULTS, Offenders, check_batch
 from podium.schema import TABLES
 from podium.sources.store import TableStore
 from podium.warehouse import Warehouse
@@ -50,12 +50,16 @@ def require_sound(store: TableStore, name: str) -> Counts:
     If any breaks a rule, all unpublished writes are given up. Only the offending rows are then
     published, in tables of their own, and `BatchRefused` is raised.
     """
+
+    def keep(offenders: Offenders) -> Offenders:
+        store.refresh()
+        kept = {offenders_table(table, name): rows for table, rows in offenders.items()}
+        run_together(store.spark, *(partial(store.replace, *table) for table in kept.items()))
+        return {table: store.read(offenders_table(table, name)) for table in offenders}
+
     published = Warehouse.in_store(store.at(store.version))
-    counts, offenders = check_batch(added_since(store, store.version), published)
+    counts, offenders = check_batch(added_since(store, store.version), published, keep=keep)
     if not offenders:
         return counts
-    store.refresh()
-    kept = {offenders_table(table, name): rows for table, rows in offenders.items()}
-    run_together(store.spark, *(partial(store.replace, *table) for table in kept.items()))
     store.publish()
     raise BatchRefused(name, counts)

@@ -6,18 +6,21 @@ range are skipped by the Parquet reader, and the rest must pass a Bloom filter o
 What passes is then compared exactly, so the filter's false alarms change no finding.
 """
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from podium.operators.bloom import MAX_FILTER_BYTES, maybe_among
-from podium.operators.execution import run_together, staged
+from podium.operators.execution import scratch_folder, staged
 from podium.operators.joins import lookup
 from podium.operators.totals import aggregate
 from podium.quality.constraints import RULES, Rule, key_and_label, rule_keys
 from podium.schema import TABLES
+from podium.session import temporary_settings
+from podium.sources.store import TableStore
 from podium.warehouse import Warehouse
 
 # The count of rows that break each kind of rule.
@@ -38,6 +41,8 @@ _DOMAINS = [
 ]
 _KEY = ["domain", "key", "label"]
 
+Offenders = dict[str, DataFrame]
+
 
 class Findings(NamedTuple):
     """Per table, `counts` has its `rows_offered` and each of the `FAULTS`.
@@ -46,16 +51,26 @@ class Findings(NamedTuple):
     """
 
     counts: dict[str, dict[str, int]]
-    offenders: dict[str, DataFrame]
+    offenders: Offenders
+
+
+def _keep_in_scratch(offenders: Offenders) -> Offenders:
+    return {name: staged(rows, "offenders") for name, rows in offenders.items()}
 
 
 def check_batch(
-    batch: Warehouse, stored: Warehouse, max_filter_bytes: int = MAX_FILTER_BYTES
+    batch: Warehouse,
+    stored: Warehouse,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+    keep: Callable[[Offenders], Offenders] = _keep_in_scratch,
 ) -> Findings:
     """Judge each row of a batch against the stored rows and the batch's other rows.
 
     Null foreign keys and NaN scores pass, and a repeated row clashes with itself. Faults that lie
     among the stored rows alone are not the batch's.
+
+    If there are offenders, `keep` must write each table of them whole and return them as written.
+    The faults are counted during that write.
     """
     offered = reduce(DataFrame.union, (rule_keys(batch, name, _RULES) for name in TABLES))
     offered = offered.where("is_checked").withColumn("domain", F.lit(_DOMAINS)[offered.rule_number])
@@ -63,33 +78,34 @@ def check_batch(
     extents = aggregate(offered, ["rule_number", "domain"], *sizes).collect()
 
     counts = {name: dict.fromkeys(["rows_offered", *FAULTS], 0) for name in TABLES}
-    has_nulls = False
+    faulty = set()
     for extent in extents:
         rule = _RULES[extent.rule_number]
-        has_nulls |= rule.rule in ("primary_key", "not_null") and extent.filled < extent.rows
+        if rule.rule in ("primary_key", "not_null") and extent.filled < extent.rows:
+            faulty.add(rule.table_name)
         if rule.rule == "primary_key":
             counts[rule.table_name]["rows_offered"] = extent.rows
 
     asked, key_count = offered.where("key IS NOT NULL"), sum(extent.filled for extent in extents)
     held = maybe_among(_held_keys(stored, extents), asked.select(_KEY), key_count, max_filter_bytes)
-    broken = _broken_keys(asked, held)
-    if not has_nulls and broken.isEmpty():
+    keys = _staged_by_rule(_broken_keys(asked, held))
+    faulty.update(rule.table_name for rule in keys)
+    if not faulty:
         return Findings(counts, {})
 
-    broken, offenders = staged(broken, "broken-keys"), {}
-    numbers = broken.select("rule_number").distinct().collect()
-    keys = {_RULES[number]: broken.where(f"rule_number = {number}") for (number,) in numbers}
-
-    def examine(name: str) -> None:
-        rows = staged(_offenders(batch.table(name), name, keys), "offenders")
-        tests = (f"exists(broken_rules, r -> startswith(r, '{rule}'))" for rule in FAULTS.values())
-        faults = rows.select(*(F.count_if(F.expr(test)) for test in tests)).first()
-        counts[name].update(zip(FAULTS, faults))
-        if any(faults):
-            offenders[name] = rows
-
-    filled = (name for name in TABLES if counts[name]["rows_offered"])
-    run_together(broken.sparkSession, *(partial(examine, name) for name in filled))
+    # These are taken in the write's last stage, where Spark counts a retried task only once.
+    faults = [
+        F.expr(f"count_if(exists(broken_rules, r -> startswith(r, '{rule}'))) AS {fault}")
+        for fault, rule in FAULTS.items()
+    ]
+    observations = {name: Observation() for name in TABLES if name in faulty}
+    observed = {
+        name: _offenders(batch.table(name), name, keys).observe(observation, *faults)
+        for name, observation in observations.items()
+    }
+    offenders = keep(observed)
+    for name, observation in observations.items():
+        counts[name].update(observation.get)
     return Findings(counts, offenders)
 
 
@@ -118,6 +134,19 @@ def _broken_keys(asked: DataFrame, held: DataFrame) -> DataFrame:
     return broken.select("rule_number", "key", "label")
 
 
+def _staged_by_rule(broken: DataFrame) -> dict[Rule, DataFrame]:
+    """The keys of each broken rule, in a scratch folder of their own, so a join reads no others."""
+    spark, schema = broken.sparkSession, broken.drop("rule_number").schema
+    scratch = TableStore(spark, scratch_folder(spark, "broken-keys"))
+    # With a file open for each rule, a task need not sort its keys apart.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(_RULES)}):
+        folders = scratch.write("keys", broken, folder_per="rule_number")
+    return {
+        _RULES[int(folder.rpartition("=")[2])]: scratch.scan("keys", [folder], schema)
+        for folder in folders
+    }
+
+
 def _offenders(rows: DataFrame, table: str, broken_keys: dict[Rule, DataFrame]) -> DataFrame:
     """The rows at fault. They are joined only to the keys of rules that some row breaks."""
     names = []

@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -67,9 +67,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Gives a function for the number of rows that the block's jobs have written to shuffles."""
+    return _stage_total(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Gives a function for the number of rows that the block's jobs have read from sources."""
+    return _stage_total(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _stage_total(spark: SparkSession, metric: Callable) -> Iterator[Callable[[], int]]:
     context, group = spark.sparkContext, uuid.uuid4().hex
 
     def count() -> int:
@@ -77,7 +86,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
         tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-        return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return sum(metric(status.lastStageAttempt(stage)) for stage in stages)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

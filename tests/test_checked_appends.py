@@ -16,7 +16,7 @@ from podium.sources.store import TableStore
 from podium.sources.tables import literal_table
 from podium.warehouse import Warehouse, copy_warehouse
 from tests.datasets import calendar_row, delivered, delivery
-from tests.helpers import assert_rows, executed_plan, shuffled_rows
+from tests.helpers import assert_rows, executed_plan, scanned_rows, shuffled_rows
 
 SCORES, DAY = (0.5, 0.0, 0.0, 0.0, 0.0), date(2020, 3, 1)
 
@@ -77,6 +77,57 @@ def test_a_faulty_batch_is_refused_whole_and_a_sound_one_committed_once(spark, s
         assert_rows(TableStore(spark, store.root).read(name), STORED[name] + sound[name])
 
 
+def test_a_refusal_repeats_no_pass_over_the_rows(spark, store):
+    def speeches(*ids: int):
+        return spark.range(*ids).selectExpr(
+            "id", "1L AS speaker", "1L AS speech_date", "'' AS text", "1L AS score_id"
+        )
+
+    append_rows({"speech": speeches(10, 20_010, 2)}, store)
+    batch = tables_of(spark, {"party": STORED["party"]}) | {"speech": speeches(10, 20_010)}
+    with scanned_rows(spark) as scanned, pytest.raises(BatchRefused) as refusal:
+        append_rows(batch, store, "overlap")
+    assert list(refusal.value.counts["speech"].values()) == [20_000, 10_000, 0, 0, 0]
+    assert store.read(offenders_table("speech", "overlap")).count() == 10_000
+    # The batch is read to write it, size the filter, fill it, count keys and pick the offenders.
+    # The stored ids and the broken ones are read once each.
+    assert scanned() == pytest.approx(5 * 20_000 + 2 * 10_000, abs=100)
+
+
+@pytest.mark.parametrize(
+    ("rows", "counts", "rule"),
+    [
+        ([(None,) * 5] * 2, [2, 2, 0, 0, 0], "primary_key (id)"),
+        ([(7, 1, 1, None, 1)] * 3, [3, 3, 0, 0, 0], "primary_key (id)"),
+        ([(7, None, 9, "", 1), (8, 1, 9, None, 1)], [2, 0, 0, 0, 2], "foreign_key (speech_date)"),
+    ],
+)
+def test_only_a_table_with_a_fault_leaves_offenders(spark, store, rows, counts, rule):
+    with pytest.raises(BatchRefused) as refusal:
+        append_rows(tables_of(spark, {"party": [(2, "")], "speech": rows}), store, "odd")
+    found = {name: list(own.values()) for name, own in refusal.value.counts.items()}
+    assert found == dict.fromkeys(TABLES, [0] * 5) | {"party": [1, 0, 0, 0, 0], "speech": counts}
+    reader, kept = TableStore(spark, store.root), offenders_table("speech", "odd")
+    assert reader.tables == sorted([*TABLES, kept])
+    assert_rows(reader.read(kept), [(*row, [rule]) for row in rows])
+    assert_rows(reader.read("party"), STORED["party"])
+
+
+def test_a_name_is_bound_to_its_rows_only_by_a_commit(spark, store):
+    def offer(name: str, *rows: tuple):
+        return append_rows({"party": tables_of(spark, {"party": rows})["party"]}, store, name)
+
+    with pytest.raises(ValueError, match="is reserved"):
+        offer("load", (1, "Red"))
+    with pytest.raises(BatchRefused):
+        offer("march", (1, "Red"))
+    assert offer("march", (2, "Blue")) == offer("march", (2, "Blue"))
+    with pytest.raises(ValueError, match="other rows"):
+        offer("march", (3, "Green"))
+    assert not any(offer("empty")["party"].values())
+    assert_rows(TableStore(spark, store.root).read("party"), [(1, "Red"), (2, "Blue")])
+
+
 def test_a_delivery_passes_the_same_check(spark, store, monkeypatch):
     with monkeypatch.context() as wrong_ids:
         wrong_ids.setattr(Dimensions, "last_speech_id", lambda self: 1)
